@@ -167,8 +167,8 @@ class ProductDimension:
         the next call goes on from there.
         """
         day = F.col("execution_date")
-        first = self.last_day + ONE_DAY if self.last_day else date.min
-        pending = staged.where(day.between(first, through)).select(day).distinct()
+        unloaded = staged.where(day > self.last_day) if self.last_day else staged
+        pending = unloaded.where(day <= through).select(day).distinct()
         days = sorted(row.execution_date for row in pending.collect())
         for start in range(0, len(days), days_per_commit):
             batch = days[start : start + days_per_commit]

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +33,16 @@ def repeat_purchases(orders: DataFrame, cutoff: date, days_ahead: int) -> DataFr
         share = (outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2)
         return customers.drop("features").withColumn("probability", F.lit(share))
 
-    labelled = examples.withColumn("label", F.col("ordered_again").cast("double"))
+    labelled = examples.select(
+        array_to_vector(F.col("features")).alias("features"),
+        F.col("ordered_again").cast("double").alias("label"),
+    )
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
+    terms = (F.col("features")[n] * float(weight) for n, weight in enumerate(model.coefficients))
+    log_odds = sum(terms, F.lit(model.intercept))
     # Partial sums are added in the order in which tasks end, which blurs the last digits.
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6).alias("probability")
-    return model.transform(customers).select(*customers.drop("features").columns, probability)
+    probability = F.round(1 / (1 + F.exp(-log_odds)), 6)
+    return customers.withColumn("probability", probability).drop("features")
 
 
 def _history(per_day: DataFrame, cutoff: date, days_ahead: int) -> DataFrame:
@@ -58,7 +63,6 @@ def _history(per_day: DataFrame, cutoff: date, days_ahead: int) -> DataFrame:
             F.array(*map(F.log1p, measures)).alias("features"),
         )
         .where(F.isnotnull("last_order"))
-        .withColumn("features", array_to_vector(F.col("features")))
     )
 
 

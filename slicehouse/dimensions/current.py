@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicehouse.functions.dates import period_label
 from slicehouse.operators.latest import latest_per
-from slicehouse.sources.journal import Change, touched_partitions
+from slicehouse.sources.journal import Change
 from slicehouse.sources.schemas import DATE, STAGED, schema
-from slicehouse.sources.tables import PartitionedTable
+from slicehouse.sources.tables import PartitionedTable, by_month
 from slicehouse.sources.warehouse import Warehouse
 from slicehouse.staging.loads import STAGING_ORDER
 
@@ -19,23 +18,23 @@ def current_table(warehouse: Warehouse, feed: str) -> PartitionedTable:
 
     It is partitioned by the month of arrival, because it is mostly recent orders that change.
     """
-    return warehouse.partitioned_table(
-        f"dds.{feed}_current",
-        schema(STAGED[feed], first_staged=DATE),
-        "arrived_in",
-        period_label("first_staged", "month"),
-        key=("source_id",),
-    )
+    columns = schema(STAGED[feed], first_staged=DATE)
+    months = by_month("arrived_in", "first_staged")
+    return warehouse.partitioned_table(f"dds.{feed}_current", columns, months)
 
 
 def merge_into_current(warehouse: Warehouse, feed: str, staged: DataFrame) -> None:
-    """Update known ids and insert new ones. Rows may be merged twice or out of order."""
+    """Update known ids and insert new ones. Rows may be merged twice or out of order.
+
+    Only the months of the staged rows, and those that hold one of their ids, are rewritten.
+    """
     table = current_table(warehouse, feed)
     journal = warehouse.journal(table.name, table)
-    arriving = _newest(staged.withColumn("first_staged", F.col("execution_date")))
-    months = touched_partitions(table, arriving)
-    journal.commit(Change(table, _newest(table.read(months).unionByName(arriving)), months))
-
-
-def _newest(states: DataFrame) -> DataFrame:
-    return latest_per(states, ["source_id"], STAGING_ORDER, first_staged=F.min("first_staged"))
+    arrivals = staged.groupBy("source_id").agg(F.min("execution_date").alias("first_staged"))
+    known = table.read().select(*arrivals.columns).join(arrivals, "source_id", "left_semi")
+    months = sorted(table.partitions_of(known.union(arrivals))) if table.partitions() else []
+
+    arriving = staged.withColumn("first_staged", F.col("execution_date"))
+    states = table.read(months).unionByName(arriving)
+    newest = latest_per(states, ["source_id"], STAGING_ORDER, first_staged=F.min("first_staged"))
+    journal.commit(Change(table, newest, months))

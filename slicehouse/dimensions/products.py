@@ -1,29 +1,36 @@
 """The stored type-2 product dimension, `dds.products`, and every way of loading it.
 
-The table is partitioned by the month in which a version ended, with the open versions in a partition
-of their own. A daily load thus rewrites the open versions and the current month, not the history.
+The table is partitioned by the month in which a version ended, and the open versions have a
+partition of their own. A daily load thus rewrites those and the current month, not the history.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicehouse.dimensions.keys import durable_keys
-from slicehouse.dimensions.versions import day_before_next, history, staged_versions, with_validity
-from slicehouse.functions.dates import ONE_DAY, day_of, period_label, timestamp
+from slicehouse.dimensions.versions import (
+    as_versions,
+    day_before_next,
+    history,
+    staged_versions,
+    with_validity,
+)
+from slicehouse.functions.dates import ONE_DAY, timestamp
 from slicehouse.operators.latest import latest_per
 from slicehouse.operators.lookup import lookup
 from slicehouse.operators.ordered import number_rows
 from slicehouse.operators.repeat import repeat_rows
-from slicehouse.scratch import materialize
+from slicehouse.scratch import materialize, materialize_with
 from slicehouse.sources.journal import upsert
 from slicehouse.sources.schemas import BIGINT, DATE, PRODUCT_ATTRIBUTES, TIMESTAMP, schema
-from slicehouse.sources.tables import PartitionedTable
+from slicehouse.sources.tables import PartitionedTable, Partitioning, by_month
 from slicehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,10 +51,8 @@ DIMENSION = schema(
 
 def dimension_table(warehouse: Warehouse) -> PartitionedTable:
     """The table itself, for readers."""
-    month_ended = period_label("valid_to", "month", missing=OPEN)
-    return warehouse.partitioned_table(
-        "dds.products", DIMENSION, "ended_in", month_ended, key=("id", "execution_date")
-    )
+    key = ("id", "execution_date")
+    return warehouse.partitioned_table("dds.products", DIMENSION, _month_ended("valid_to"), key)
 
 
 @dataclass(frozen=True)
@@ -60,6 +65,7 @@ class DayLoad:
 
     changes: DataFrame
     repeated_ids: DataFrame
+    deleted: int
     inserted: int
     closed: int
 
@@ -67,8 +73,8 @@ class DayLoad:
 class ProductDimension:
     """Loads the dimension. Opening it finishes a load that was interrupted while being stored.
 
-    The greatest key ever given out is kept in the journal, so none is given out twice even after
-    the versions that had it are deleted.
+    The table comes into being with its first load. The greatest key ever given out is kept in the
+    journal, so none is given out twice even after the versions that had it are deleted.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -87,13 +93,14 @@ class ProductDimension:
         return self._journal.notes.get("last_key", 0)
 
     def rebuild(self, staged: DataFrame, run_time: datetime) -> None:
-        """Replace the dimension by the whole history in `staged`, in one job instead of one a day."""
+        """Replace the dimension by the whole history in `staged`, all days in one job."""
         keys = durable_keys(staged, "id")
-        versions = with_validity(staged_versions(staged)).join(keys.rows, "id")
+        versions = with_validity(staged_versions(staged)).join(keys.rows, "id", "left")
+        last_day = staged.agg(F.max("execution_date").cast("string")).first()[0]
         self._journal.commit(rebuilding=True)
         self.table.overwrite(versions.withColumn("processed_dttm", timestamp(run_time)))
-        last_day = staged.agg(F.max("execution_date").cast("string")).first()[0]
         self._journal.commit(rebuilding=False, last_key=keys.count, last_day=last_day)
+        log.info("dds.products rebuilt through %s: %d products", last_day, keys.count)
 
     def load_day(self, staged: DataFrame, day: date, run_time: datetime) -> DayLoad:
         """Insert a version for each id in the slice of `day`, and close the one it follows.
@@ -101,9 +108,8 @@ class ProductDimension:
         Versions from an earlier load of `day` are deleted first; what they had closed stays closed.
         Dates aren't compared, so slices must come in order. `merge` takes those that don't.
         """
-        versions = staged_versions(staged.where(_of_day(day)))
-        earlier = self.table.read().where(~_of_day(day))
-        inserted, new_keys = self._with_keys(versions, earlier)
+        versions = self._versions_of_slice(staged, day)
+        inserted, new_keys = self._with_new_keys(versions)
         return self._close_and_insert(versions, inserted, new_keys, day, run_time)
 
     def load_day_matching_all_versions(
@@ -114,45 +120,49 @@ class ProductDimension:
         This is what a plain join of the slice with the dimension does. It doubles a product's rows
         with every load, and is only there to compare results with a warehouse loaded that way.
         """
-        rows = staged.where(_of_day(day))
-        earlier = self.table.read().where(~_of_day(day))
+        versions = self._versions_of_slice(staged, day)
+        earlier = self._stored_versions_of(versions).where(~_of_day(day))
         matches = earlier.groupBy("id", "sk").agg(F.count("*").alias("matches"))
-        matched = materialize(
-            lookup(rows, matches, "id", "left")
-            .withColumnRenamed("processed_dttm", "staged_dttm")
-            .withColumns({"valid_from": day_of("last_update"), "task": F.spark_partition_id()})
-        )
-        known = repeat_rows(matched, F.col("matches"), "copy").drop("copy")
+        matched = lookup(as_versions(staged.where(_of_day(day))), matches, "id", "left")
         # Exact copies of a row differ in `task` only, which lets them be numbered in several tasks.
+        matched = materialize(matched.withColumn("task", F.spark_partition_id()))
+        known = repeat_rows(matched, F.col("matches"), "copy").drop("copy")
         new = number_rows(
             matched.where(F.isnull("sk")), ["id", "staged_dttm", "task"], "sk", self.last_key + 1
         )
         inserted = known.unionByName(new.rows)
-        return self._close_and_insert(staged_versions(rows), inserted, new.count, day, run_time)
+        return self._close_and_insert(versions, inserted, new.count, day, run_time)
 
     def merge(self, staged: DataFrame, run_time: datetime) -> DataFrame:
         """Fit staged rows of any days into the history, as if all had come in order.
 
-        Only the new versions and those directly before them are written, and merging rows twice
-        changes nothing. Returns the written versions with their `action` (inserted or adjusted)
-        and `old_valid_to`.
+        Only the new versions and those directly before them change, and merging rows twice changes
+        nothing. Returns those versions with `action` (inserted or adjusted) and `old_valid_to`.
         """
-        stored = self.table.read()
-        arriving, new_keys = self._with_keys(staged_versions(staged), stored)
-        neighbours = stored.join(arriving, "id", "left_semi")
-        candidates = _opened(arriving, run_time).unionByName(_with_action(neighbours, "adjusted"))
+        arriving = _opened(as_versions(staged).withColumn("sk", F.lit(None)), run_time)
+        stored = _with_action(self._stored_versions_of(staged.select("id").distinct()), "adjusted")
         is_stored = F.col("action") == "adjusted"
-        versions = latest_per(candidates, self.table.key, ["staged_dttm", is_stored])
-
-        changes = materialize(
-            versions.withColumnRenamed("valid_to", "old_valid_to")
-            .withColumn("valid_to", day_before_next())
-            .withColumn("next_action", F.lead("action").over(history()))
-            .where(~is_stored | (F.col("next_action") == "inserted"))
-            .drop("next_action")
+        versions = latest_per(
+            arriving.unionByName(stored),
+            self.table.key,
+            ["staged_dttm", is_stored],
+            sk=F.max("sk"),
+            old_valid_to=F.max("valid_to"),
+        )
+        in_history = {
+            "sk": F.max("sk").over(Window.partitionBy("id")),
+            "valid_to": day_before_next(),
+            "changes": ~is_stored | ~F.lead(is_stored).over(history()),
+        }
+        changes, found = materialize_with(
+            versions.withColumns(in_history).where("changes"),
+            left=_partitions("old_valid_to"),
+            entered=_partitions("valid_to"),
+            last_day=F.max("execution_date"),
         )
-        self._commit(changes, new_keys, changes.agg(F.max("execution_date")).first()[0])
-        return changes
+        changes, new_keys = self._with_new_keys(changes)
+        self._commit(changes, [*found["left"], *found["entered"]], new_keys, found["last_day"])
+        return changes.selectExpr("action", *DIMENSION.names, "old_valid_to")
 
     def advance(
         self,
@@ -182,17 +192,41 @@ class ProductDimension:
         A feed only sees rows that exist, so deletions never reach staging. Returns those versions.
         """
         gone = self.table.read([OPEN]).join(source_products, "id", "left_anti")
-        closed = materialize(gone.withColumn("valid_to", F.lit(checked_on - ONE_DAY)))
-        self._commit(closed, new_keys=0, day=None)
+        closed, found = materialize_with(
+            gone.withColumn("valid_to", F.lit(checked_on - ONE_DAY)),
+            versions=F.count("*"),
+            entered=_partitions("valid_to"),
+        )
+        if found["versions"]:
+            self._commit(closed, [OPEN, *found["entered"]])
+        log.info("dds.products: %d versions of deleted products closed", found["versions"])
         return closed
 
-    def _with_keys(self, versions: DataFrame, stored: DataFrame) -> tuple[DataFrame, int]:
-        """`versions` with the `sk` that their id has in `stored` or a new one, and the new count."""
-        known = stored.groupBy("id").agg(F.min("sk").alias("known_sk"))
-        matched = materialize(versions.join(known, "id", "left"))
-        new = durable_keys(matched.where(F.isnull("known_sk")), "id", after=self.last_key)
-        keyed = matched.join(new.rows, "id", "left").withColumn("sk", F.coalesce("known_sk", "sk"))
-        return keyed, new.count
+    def _stored_versions_of(self, products: DataFrame) -> DataFrame:
+        """All stored versions of `products`, which holds each `id` once."""
+        return self.table.read().join(products, "id", "left_semi")
+
+    def _versions_of_slice(self, staged: DataFrame, day: date) -> DataFrame:
+        """The versions in the slice of `day`, with the `sk` that other days gave their id."""
+        rows = staged.where(_of_day(day))
+        earlier = self._stored_versions_of(rows.select("id").distinct()).where(~_of_day(day))
+        keys = earlier.groupBy("id").agg(F.min("sk").alias("sk"))
+        repeated_id = F.when(F.col("staged_rows") > 1, F.col("id"))
+        versions, repeats = materialize_with(
+            staged_versions(rows).join(keys, "id", "left"),
+            ids=F.count(repeated_id),
+            example=F.min(repeated_id),
+        )
+        if repeats["ids"]:
+            message = "%d ids, such as %d, come more than once in the product slice of %s"
+            log.warning(message, repeats["ids"], repeats["example"], day)
+        return versions
+
+    def _with_new_keys(self, versions: DataFrame) -> tuple[DataFrame, int]:
+        """Stored `versions` with a fresh `sk` for each id that has none, and how many those are."""
+        new = durable_keys(versions.where(F.isnull("sk")), "id", after=self.last_key)
+        keyed = versions.join(new.rows.selectExpr("id", "sk AS new_sk"), "id", "left")
+        return keyed.withColumn("sk", F.coalesce("sk", "new_sk")), new.count
 
     def _close_and_insert(
         self, versions: DataFrame, inserted: DataFrame, new_keys: int, day: date, run_time: datetime
@@ -200,37 +234,59 @@ class ProductDimension:
         still_open = self.table.read([OPEN]).where(~_of_day(day))
         ends = versions.select("id", F.date_sub("valid_from", 1).alias("valid_to"))
         closed = _with_action(still_open.drop("valid_to").join(ends, "id"), "closed")
-        changes = materialize(closed.unionByName(_opened(inserted, run_time)))
-        self._commit(changes, new_keys, day, delete=_of_day(day))
+        changes, found = materialize_with(
+            closed.unionByName(_opened(inserted, run_time)),
+            inserted=F.count_if(F.isnull("valid_to")),
+            closed=F.count("valid_to"),
+            entered=_partitions("valid_to"),
+        )
+        left_over = self._left_by_earlier_load(day)
+        self._commit(changes, [OPEN, *found["entered"], *left_over], new_keys, day, _of_day(day))
 
+        counts = sum(left_over.values()), found["inserted"], found["closed"]
+        log.info("dds.products, %s: %d deleted, %d inserted, %d closed", day, *counts)
         repeated = versions.where(F.col("staged_rows") > 1).select("id", "staged_rows")
-        tally = changes.select("action").union(repeated.select(F.lit("repeated")))
-        counts = dict(tally.groupBy("action").count().collect())
-        load = DayLoad(changes, repeated, counts.get("inserted", 0), counts.get("closed", 0))
-        log.info("dds.products, %s: %d inserted, %d closed", day, load.inserted, load.closed)
-        if "repeated" in counts:
-            log.warning("%d ids come more than once in the slice of %s", counts["repeated"], day)
-        return load
+        return DayLoad(changes, repeated, *counts)
+
+    def _left_by_earlier_load(self, day: date) -> dict[str, int]:
+        """How many versions of `day` each partition holds. Only a rerun has to look for them."""
+        if self.last_day is None or day > self.last_day:
+            return {}
+        return self.table.partitions_of(self.table.read().where(_of_day(day)))
 
     def _commit(
-        self, changes: DataFrame, new_keys: int, day: date | None, delete: Column | None = None
+        self,
+        changes: DataFrame,
+        partitions: Iterable[str],
+        new_keys: int = 0,
+        day: date | None = None,
+        delete: Column | None = None,
     ) -> None:
         if self._journal.notes.get("rebuilding"):
             raise RuntimeError("A rebuild of dds.products was interrupted; run it again first")
         last_day = max(filter(None, [day, self.last_day]), default=None)
         self._journal.commit(
-            upsert(self.table, changes, delete),
+            upsert(self.table, changes, partitions, delete),
             last_key=self.last_key + new_keys,
             last_day=last_day and last_day.isoformat(),
         )
 
 
+def _month_ended(valid_to: str) -> Partitioning:
+    return by_month("ended_in", valid_to, missing=OPEN)
+
+
+def _partitions(valid_to: str) -> Column:
+    """The partitions that versions belong in, going by the column `valid_to`."""
+    return F.collect_set(_month_ended(valid_to).value)
+
+
 def _of_day(day: date) -> Column:
     return F.col("execution_date") == day
 
 
 def _with_action(versions: DataFrame, action: str) -> DataFrame:
-    return versions.select(F.lit(action).alias("action"), *DIMENSION.names)
+    return versions.selectExpr(f"'{action}' AS action", *DIMENSION.names)
 
 
 def _opened(versions: DataFrame, run_time: datetime) -> DataFrame:

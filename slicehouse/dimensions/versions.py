@@ -29,21 +29,25 @@ def day_before_next(key: str = "id") -> Column:
     return F.date_sub(F.lead("valid_from").over(history(key)), 1)
 
 
-def staged_versions(staged: DataFrame) -> DataFrame:
-    """One version per id and slice: the row processed last, valid from the day of its update.
+def as_versions(staged: DataFrame) -> DataFrame:
+    """Each staged row as a version, valid from the day of its update.
 
-    `staged_dttm` is when that row was processed, and `staged_rows` how many rows the id has in the
-    slice.
+    `staged_dttm` is when the row was processed.
     """
-    rows = staged.select("id", "execution_date", *ATTRIBUTES, "last_update", "processed_dttm")
-    versions = latest_per(
-        rows.withColumnRenamed("processed_dttm", "staged_dttm"),
-        ["id", "execution_date"],
-        ["staged_dttm"],
-        staged_dttm=F.max("staged_dttm"),
-        staged_rows=F.count("*"),
+    return staged.select(
+        "id",
+        "execution_date",
+        *ATTRIBUTES,
+        "last_update",
+        day_of("last_update").alias("valid_from"),
+        F.col("processed_dttm").alias("staged_dttm"),
     )
-    return versions.withColumn("valid_from", day_of("last_update"))
+
+
+def staged_versions(staged: DataFrame) -> DataFrame:
+    """One version per id and slice: that of the row processed last, out of `staged_rows`."""
+    key = ["id", "execution_date"]
+    return latest_per(as_versions(staged), key, ["staged_dttm"], staged_rows=F.count("*"))
 
 
 def with_validity(versions: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.dimensions.versions import in_force_on, periods_in_force
-from slicehouse.functions.dates import period_label, timestamp
+from slicehouse.functions.dates import timestamp
 from slicehouse.functions.money import NET, line_net, total_net
 from slicehouse.operators.lookup import lookup
+from slicehouse.scratch import materialize
 from slicehouse.sources.schemas import BIGINT, DATE, FRACTION, INT, PRICE, STRING, conform, schema
-from slicehouse.sources.tables import PartitionedTable
+from slicehouse.sources.tables import PartitionedTable, by_day, by_month
 from slicehouse.sources.warehouse import Warehouse
 
 ORDER_LINE_FACTS = schema(
@@ -47,8 +48,8 @@ def dated_lines(lines: DataFrame, orders: DataFrame, *order_columns: str) -> Dat
 
 def fact_table(warehouse: Warehouse) -> PartitionedTable:
     """`mart.order_lines`, partitioned by the month of the order."""
-    month = period_label("order_date", "month")
-    return warehouse.partitioned_table("mart.order_lines", ORDER_LINE_FACTS, "order_month", month)
+    months = by_month("order_month", "order_date")
+    return warehouse.partitioned_table("mart.order_lines", ORDER_LINE_FACTS, months)
 
 
 def order_line_facts(
@@ -79,7 +80,7 @@ def order_line_facts(
 
 def daily_sales_table(warehouse: Warehouse) -> PartitionedTable:
     """`mart.daily_sales`, with a partition per order date."""
-    return warehouse.partitioned_table("mart.daily_sales", DAILY_SALES, "order_date")
+    return warehouse.partitioned_table("mart.daily_sales", DAILY_SALES, by_day("order_date"))
 
 
 def daily_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def daily_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     per_order = lines.groupBy("order_id", "currency_id").agg(
         F.count("*").alias("line_count"), total_net().alias("net")
     )
-    return (
+    return materialize(
         per_order.join(keyed_as(orders, "order_id", "order_date").dropna(), "order_id")
         .groupBy("order_date", "currency_id")
         .agg(

@@ -7,13 +7,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicehouse.session import shuffle_partitions
+from slicehouse.session import is_small, shuffle_partitions
 from slicehouse.sources.schemas import INT, schema, small_frame
 
 # The sample only decides which keys are spread over several tasks; every row is joined.
 KEY_SAMPLE_SHARE = 0.01
 # Keys beyond these hold under a thousandth of the rows each and are left to adaptive execution.
 MOST_HOT_KEYS = 1000
+# A hot key is cut into pieces that are small enough for this many of them to share a task.
+PIECES_PER_TASK = 8
 
 
 def lookup(
@@ -38,7 +40,7 @@ def lookup(
     if where is not None:
         matches &= where
 
-    if fits_broadcast(details):
+    if is_small(details):
         details = F.broadcast(details)
     elif salts_by_key := hot_keys(rows if keys_like is None else keys_like, key):
         layout = schema(_hot=rows.schema[key].dataType, _salts=INT)
@@ -55,14 +57,8 @@ def lookup(
     return rows.join(details, matches, how).drop("_key", "_salt", "_copy")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size figure for `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """The keys that hold over half a task's fair share of `rows`, with the salts each one needs."""
+    """The keys that hold too many of `rows` to go to one task, with the salts each one needs."""
     commonest = (
         rows.select(key)
         .sample(KEY_SAMPLE_SHARE, seed=0)
@@ -74,6 +70,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     if not commonest:
         return {}
     total, *keys = commonest
-    rows_per_salt = max(total["_rows"] / (2 * shuffle_partitions(rows.sparkSession)), 1)
+    pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    rows_per_salt = max(total["_rows"] / pieces, 1)
     salts = {row[key]: math.ceil(row["_rows"] / rows_per_salt) for row in keys}
     return {value: count for value, count in salts.items() if count > 1}

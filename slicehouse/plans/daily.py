@@ -6,8 +6,6 @@ from datetime import date, datetime
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import functions as F
-
 from slicehouse.dimensions.products import ProductDimension
 from slicehouse.session import run_side_by_side
 from slicehouse.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema, small_frame
@@ -70,7 +68,6 @@ def _stage(
 
 def _load_dimension(warehouse: Warehouse, day: date, run_time: datetime) -> Account:
     dimension = ProductDimension(warehouse)
-    deleted = dimension.table.read().where(F.col("execution_date") == day).count()
     load = dimension.load_day(warehouse.staging(PRODUCTS.name).read([day]), day, run_time)
     stored = dimension.table.read().count()
-    return Account("dds.products", deleted, load.inserted, load.closed, stored)
+    return Account("dds.products", load.deleted, load.inserted, load.closed, stored)

@@ -7,8 +7,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from slicehouse.sources import files
 
@@ -44,6 +45,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize `rows`, and find the named aggregates over them without another scan."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *(total.alias(name) for name, total in totals.items())))
+    return stored, seen.get
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's working files in a folder of its own, and remove that folder afterwards.

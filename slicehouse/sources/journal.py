@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from slicehouse.sources import files
 from slicehouse.sources.tables import PartitionedTable, Table
@@ -25,7 +24,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True, eq=False)
 class Change:
-    """Rows to add to a table, or to become the content of some of its partitions or of all of it."""
+    """Rows to add to a table, or to take the place of some of its partitions or of all of it."""
 
     table: Table
     rows: DataFrame
@@ -33,34 +32,22 @@ class Change:
     appends: bool = False
 
 
-def touched_partitions(
-    table: PartitionedTable, rows: DataFrame, delete: Column | None = None
-) -> list[str]:
-    """The partitions that hold a key of `rows` or a row to `delete`, or that `rows` belong in."""
-    stored = table.read()
-    touched = _by_key(table, stored, rows, "left_semi")
-    if delete is not None:
-        touched = touched.unionByName(stored.where(delete))
-    return table.partitions_of(touched.unionByName(rows.select(*table.schema.names)))
-
-
-def upsert(table: PartitionedTable, rows: DataFrame, delete: Column | None = None) -> Change:
+def upsert(
+    table: PartitionedTable,
+    rows: DataFrame,
+    partitions: Iterable[str],
+    delete: Column | None = None,
+) -> Change:
     """The change that puts `rows` in place of stored rows with their keys, as MERGE would.
 
-    Stored rows that meet `delete` go too. Partitions in which nothing changes aren't rewritten.
-    `rows` are read more than once, so costly ones should be materialized.
+    Stored rows that meet `delete` go too. Only `partitions` are read and rewritten, so they must
+    cover both the rows that come and those that go. `rows` are read twice.
     """
-    partitions = touched_partitions(table, rows, delete)
-    kept = _by_key(table, table.read(partitions), rows, "left_anti")
+    partitions = sorted(set(partitions))
+    kept = table.read(partitions).join(rows, list(table.key), "left_anti")
     if delete is not None:
         kept = kept.where(~delete.eqNullSafe(True))
-    return Change(table, kept.unionByName(rows.select(*table.schema.names)), partitions)
-
-
-def _by_key(table: Table, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """Semi- or anti-join `rows` with `others` on the table's key, in which null equals null."""
-    keys = others.select(*(F.col(name).alias(f"_{name}") for name in table.key))
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in table.key], how)
+    return Change(table, kept.unionByName(rows.selectExpr(*table.schema.names)), partitions)
 
 
 class Journal:
@@ -101,7 +88,7 @@ class Journal:
             table = self._tables[change["table"]]
             rows = self._aside(table).read()
             if change["appends"] and resumed:
-                table.append(_by_key(table, rows, table.read(), "left_anti"))
+                table.append(rows.join(table.read(), list(table.key), "left_anti"))
             elif change["appends"]:
                 table.append(rows)
             elif change["partitions"] is None:

@@ -6,10 +6,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slicehouse.functions.dates import period_label
+from slicehouse.session import is_small, run_side_by_side, shuffle_partitions
 from slicehouse.sources import files
 from slicehouse.sources.schemas import conform, small_frame
 
@@ -34,7 +36,7 @@ class Table:
         """The rows stored now."""
         if not files.exists(self.spark, self.path):
             return self.no_rows()
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
@@ -42,51 +44,80 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
-        self._writer(rows).mode("append").parquet(self.path)
+        conform(rows, self.schema).write.parquet(self.path, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table. They must not be computed from it; see `Journal` for that."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        """Make `rows` the whole table. Rows computed from it have to go through a `Journal`."""
+        conform(rows, self.schema).write.parquet(self.path, "overwrite")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return conform(rows, self.schema).write
+
+@dataclass(frozen=True, eq=False)
+class Partitioning:
+    """How a table is cut into subfolders called `name=value`.
+
+    The rows of a `fine` partitioning are shuffled together before they are written, or every task
+    would leave a small file in each of many folders. Months are few enough to spare that shuffle.
+    """
+
+    name: str
+    value: Column
+    fine: bool
+
+
+def by_day(column: str) -> Partitioning:
+    """A partition for each value of a date column that is never null."""
+    return Partitioning(column, F.col(column), fine=True)
+
+
+def by_week(name: str, column: str) -> Partitioning:
+    """A partition for each week of a date or timestamp column, and one for its nulls."""
+    return Partitioning(name, period_label(column, "week"), fine=True)
+
+
+def by_month(name: str, column: str, missing: str = "undated") -> Partitioning:
+    """A partition for each month of a date or timestamp column, and `missing` for its nulls."""
+    return Partitioning(name, period_label(column, "month", missing), fine=False)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class PartitionedTable(Table):
     """A table with one subfolder per day, week or month, so that jobs touch only those they need.
 
-    `partition_by` is a date column of the schema, or a name for the values of `derived_as`. Lists
-    of partitions are handled in Python: the calendar bounds them, whatever the number of rows.
+    Lists of partitions are handled in Python: the calendar bounds them, however many the rows.
     """
 
-    partition_by: str
-    derived_as: Column | None = None
+    partitioning: Partitioning
 
     def partitions(self) -> list[str]:
         """The partitions that have a folder, in ascending order."""
-        prefix = f"{self.partition_by}="
+        prefix = f"{self.partitioning.name}="
         names = files.names_in(self.spark, self.path)
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that `rows` belong in."""
-        found = rows.select(self._partition_value().cast("string")).distinct().collect()
-        return sorted(partition for (partition,) in found)
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions that `rows` belong in, and how many of them belong in each."""
+        return dict(rows.groupBy(self.partitioning.value.cast("string")).count().collect())
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of the whole table, or of some partitions without listing the others' files."""
         if partitions is None:
             return super().read()
-        folders = [self._folder(partition) for partition in self._stored(partitions)]
+        folders = self._folders(partitions)
         if not folders:
             return self.no_rows()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` to the partitions that they belong in."""
+        self._laid_out(rows).write.parquet(self.path, "append", self.partitioning.name)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table. Rows computed from it have to go through a `Journal`."""
+        self.replace(rows, self.partitions())
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> int:
-        """Make `rows`, which must belong in `partitions`, their content. Return the row count.
+        """Put `rows` in place of `partitions` and any others they belong in. Return their number.
 
         The old rows stay in place until the new ones are completely written. A dynamic overwrite
         skips the partitions that get no rows, so those are emptied afterwards.
@@ -95,33 +126,34 @@ class PartitionedTable(Table):
         observed = self._laid_out(rows).observe(
             written,
             F.count("*").alias("rows"),
-            F.collect_set(self.partition_by).cast("array<string>").alias("partitions"),
+            F.collect_set(self.partitioning.name).cast("array<string>").alias("partitions"),
         )
-        writer = observed.write.partitionBy(self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
-        self.clear(set(map(str, partitions)) - set(written.get["partitions"]))
-        return written.get["rows"]
+        writer = observed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", self.partitioning.name)
+        totals = written.get
+        self.clear(set(map(str, partitions)) - set(totals["partitions"]))
+        return totals["rows"]
 
     def clear(self, partitions: Iterable[Partition]) -> None:
         """Leave `partitions` without rows, as INSERT OVERWRITE of an empty result does."""
-        for partition in self._stored(partitions):
-            nothing = self.no_rows().drop(self.partition_by)
-            nothing.write.mode("overwrite").parquet(self._folder(partition))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._laid_out(rows).write.partitionBy(self.partition_by)
+        def empty(folder: str) -> None:
+            self.no_rows().drop(self.partitioning.name).write.parquet(folder, "overwrite")
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows for well-sized files: small partitions share a task, large ones are split."""
-        stored = conform(rows, self.schema).withColumn(self.partition_by, self._partition_value())
-        return stored.hint("rebalance", self.partition_by)
-
-    def _partition_value(self) -> Column:
-        return F.col(self.partition_by) if self.derived_as is None else self.derived_as
+        run_side_by_side(self.spark, empty, self._folders(partitions))
 
-    def _stored(self, partitions: Iterable[Partition]) -> list[str]:
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        name = self.partitioning.name
+        stored = conform(rows, self.schema).withColumn(name, self.partitioning.value)
+        if not self.partitioning.fine:
+            return stored
+        if is_small(stored):
+            # Opening files is then all the work, which a rebalance would leave to a single task.
+            return stored.repartition(shuffle_partitions(self.spark), name)
+        # Small partitions share a task, and large ones are split over as many as they need.
+        return stored.hint("rebalance", name)
+
+    def _folders(self, partitions: Iterable[Partition]) -> list[str]:
         wanted = set(map(str, partitions))
-        return sorted(wanted.intersection(self.partitions())) if wanted else []
-
-    def _folder(self, partition: str) -> str:
-        return f"{self.path}/{self.partition_by}={partition}"
+        stored = sorted(wanted.intersection(self.partitions())) if wanted else []
+        return [f"{self.path}/{self.partitioning.name}={partition}" for partition in stored]

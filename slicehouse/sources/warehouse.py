@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from slicehouse.scratch import new_folder
 from slicehouse.sources.journal import Journal
 from slicehouse.sources.schemas import STAGED
-from slicehouse.sources.tables import PartitionedTable, Table
+from slicehouse.sources.tables import PartitionedTable, Partitioning, Table, by_day
 
 
 @dataclass(frozen=True)
@@ -38,22 +38,14 @@ class Warehouse:
         return Table(self.spark, self.path(name), schema, key)
 
     def partitioned_table(
-        self,
-        name: str,
-        schema: StructType,
-        partition_by: str,
-        derived_as: Column | None = None,
-        key: Sequence[str] = (),
+        self, name: str, schema: StructType, partitioning: Partitioning, key: Sequence[str] = ()
     ) -> PartitionedTable:
         """A table kept in a folder per day, week or month."""
-        path = self.path(name)
-        return PartitionedTable(
-            self.spark, path, schema, key, partition_by=partition_by, derived_as=derived_as
-        )
+        return PartitionedTable(self.spark, self.path(name), schema, key, partitioning=partitioning)
 
     def staging(self, feed: str) -> PartitionedTable:
         """A feed's staging table, with one slice per `execution_date`."""
-        return self.partitioned_table(f"stg.{feed}", STAGED[feed], "execution_date")
+        return self.partitioned_table(f"stg.{feed}", STAGED[feed], by_day("execution_date"))
 
     def journal(self, job: str, *tables: Table) -> Journal:
         """Open the journal through which `job` updates `tables`."""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slicehouse.functions.dates import day_of, period_label
+from slicehouse.functions.dates import day_of
 from slicehouse.sources.schemas import SOURCE
-from slicehouse.sources.tables import PartitionedTable, Table
+from slicehouse.sources.tables import PartitionedTable, Table, by_week
 from slicehouse.sources.warehouse import Warehouse
 from slicehouse.staging.feeds import SOURCE_DB
 from slicehouse.streaming.arrivals import for_each_batch, resumable
@@ -17,7 +17,7 @@ from slicehouse.streaming.arrivals import for_each_batch, resumable
 def landed_lines(warehouse: Warehouse) -> PartitionedTable:
     """Streamed order-line staging. Spark's file sink owns it, so the daily feed has its own."""
     daily = warehouse.staging("order_items")
-    return warehouse.partitioned_table("stg.order_items_streamed", daily.schema, daily.partition_by)
+    return warehouse.partitioned_table("stg.order_items_streamed", daily.schema, daily.partitioning)
 
 
 def undated_lines(warehouse: Warehouse) -> Table:
@@ -34,20 +34,18 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame) -> list[DataStreamWriter
         "execution_date": day_of("last_update"),
     }
     dated = lines.where(F.isnotnull("last_update")).withColumns(lineage)
-    to_staging = resumable(dated.hint("rebalance", staging.partition_by), warehouse, staging.name)
+    to_staging = resumable(dated.hint("rebalance", "execution_date"), warehouse, staging.name)
     to_quarantine = resumable(lines.where(F.isnull("last_update")), warehouse, quarantine.name)
     return [
-        to_staging.format("parquet").option("path", staging.path).partitionBy(staging.partition_by),
+        to_staging.format("parquet").option("path", staging.path).partitionBy("execution_date"),
         to_quarantine.format("parquet").option("path", quarantine.path),
     ]
 
 
 def distinct_lines(warehouse: Warehouse) -> PartitionedTable:
     """The first copy of every line, by the week of its `last_update`, which all its copies share."""
-    week = period_label("last_update", "week")
-    return warehouse.partitioned_table(
-        "clean.distinct_order_items", SOURCE["order_items"], "updated_in", week
-    )
+    weeks = by_week("updated_in", "last_update")
+    return warehouse.partitioned_table("clean.distinct_order_items", SOURCE["order_items"], weeks)
 
 
 def drop_resent_lines(warehouse: Warehouse, lines: DataFrame) -> list[DataStreamWriter]:

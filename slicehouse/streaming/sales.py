@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType
 
-from slicehouse.functions.dates import day_of, period_label
+from slicehouse.functions.dates import day_of
 from slicehouse.functions.money import NET, or_zero, total_net
 from slicehouse.marts.facts import keyed_as
-from slicehouse.scratch import materialize
+from slicehouse.scratch import materialize, materialize_with
 from slicehouse.sources.journal import Change, upsert
 from slicehouse.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema
-from slicehouse.sources.tables import PartitionedTable, Table
+from slicehouse.sources.tables import PartitionedTable, Table, by_month
 from slicehouse.sources.warehouse import Warehouse
 from slicehouse.streaming.arrivals import for_each_batch
 
@@ -36,19 +36,17 @@ LINE_COUNTS = schema(order_id=BIGINT, created_on=DATE, lines=BIGINT)
 
 def hourly_revenue(warehouse: Warehouse) -> PartitionedTable:
     """Lines and net value per clock hour and currency, partitioned by month."""
-    month = period_label("hour_start", "month")
-    return warehouse.partitioned_table(
-        "mart.hourly_revenue", HOURLY_REVENUE, "month", month, key=("hour_start", "currency_id")
-    )
+    months = by_month("month", "hour_start")
+    return warehouse.partitioned_table("mart.hourly_revenue", HOURLY_REVENUE, months)
 
 
 def maintain_hourly_revenue(
     warehouse: Warehouse, lines: DataFrame, currencies: DataFrame
 ) -> list[DataStreamWriter]:
-    """Store the new total of every hour and currency that a batch adds to, past hours included.
+    """Store the total of every hour and currency after each batch, past hours corrected too.
 
-    The running totals live in the state store, which grows with the calendar only. Whole totals are
-    stored, not increments, so a batch applied twice does no harm.
+    The running totals live in the state store, where they grow with the calendar and not with the
+    lines. Whole totals are stored, not increments, so a batch applied twice does no harm.
     """
     table = hourly_revenue(warehouse)
     codes = keyed_as(currencies, "currency_id", F.col("code").alias("currency_code"))
@@ -56,22 +54,18 @@ def maintain_hourly_revenue(
         lines.groupBy(F.window("created", "1 hour"), "currency_id")
         .agg(F.count("*").alias("line_count"), total_net().alias("net"))
         .withColumn("hour_start", F.col("window.start"))
-        .drop("window")
     )
 
-    def store(changed: DataFrame, _: int) -> None:
-        journal = warehouse.journal(table.name, table)
-        journal.commit(upsert(table, materialize(changed).join(codes, "currency_id", "left")))
+    def store(so_far: DataFrame, _: int) -> None:
+        table.overwrite(so_far.join(codes, "currency_id", "left"))
 
-    return [for_each_batch(totals, warehouse, table.name, store).outputMode("update")]
+    return [for_each_batch(totals, warehouse, table.name, store).outputMode("complete")]
 
 
 def matched_orders(warehouse: Warehouse) -> PartitionedTable:
     """Each order with the number of its timely and other lines, partitioned by order month."""
-    month = period_label("order_date", "month")
-    return warehouse.partitioned_table(
-        "mart.matched_orders", MATCHED_ORDERS, "order_month", month, key=("order_id",)
-    )
+    months = by_month("order_month", "order_date")
+    return warehouse.partitioned_table("mart.matched_orders", MATCHED_ORDERS, months, ["order_id"])
 
 
 def waiting_lines(warehouse: Warehouse) -> Table:
@@ -84,43 +78,55 @@ def match_orders_with_lines(
 ) -> list[DataStreamWriter]:
     """Count each order's lines as both arrive, and flag the orders that have no timely line.
 
-    Counts are added up, so a batch must not be applied twice: its number is committed with it.
+    Each order must arrive once. Counts are added up, so a batch must not be applied twice either:
+    its number is committed with it.
     """
     matched, waiting = matched_orders(warehouse), waiting_lines(warehouse)
     headers = keyed_as(orders, "order_id", "customer_id", "order_date")
-    counts = lines.select("order_id", day_of("created").alias("created_on"), F.lit(1).alias("lines"))
-    events = headers.unionByName(counts, allowMissingColumns=True)
+    created = lines.select("order_id", day_of("created").alias("created_on"))
+    events = headers.unionByName(created.withColumn("lines", F.lit(1)), allowMissingColumns=True)
 
     def match(batch: DataFrame, batch_no: int) -> None:
         journal = warehouse.journal(matched.name, matched, waiting)
         if batch_no <= journal.notes.get("batch_no", -1):
             return
-        updated, still_waiting = _match(batch, matched.read(), waiting.read())
-        journal.commit(upsert(matched, updated), Change(waiting, still_waiting), batch_no=batch_no)
+        unmatched = materialize(_unmatched_lines(batch, waiting.read()))
+        updated, found = materialize_with(
+            _updated_orders(batch, matched.read(), unmatched),
+            months=F.collect_set(matched.partitioning.value),
+        )
+        journal.commit(
+            upsert(matched, updated, found["months"]),
+            Change(waiting, unmatched.join(updated, "order_id", "left_anti")),
+            batch_no=batch_no,
+        )
 
     return [for_each_batch(events, warehouse, matched.name, match)]
 
 
-def _match(events: DataFrame, matched: DataFrame, waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The orders that a batch brings or adds lines to, and the lines still without their order."""
+def _unmatched_lines(events: DataFrame, waiting: DataFrame) -> DataFrame:
+    """A batch's lines and those that were waiting, counted so that no order has many rows."""
+    arriving = events.where(F.isnotnull("lines")).select(*LINE_COUNTS.names)
+    by_day = arriving.union(waiting).groupBy("order_id", "created_on")
+    return by_day.agg(F.sum("lines").alias("lines"))
+
+
+def _updated_orders(events: DataFrame, matched: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """The orders that a batch brings or adds lines to, with their new counts."""
     new_orders = events.where(F.isnull("lines")).select("order_id", "customer_id", "order_date")
-    new_lines = events.where(F.isnotnull("lines")).select(*LINE_COUNTS.names)
-    unmatched = (
-        new_lines.union(waiting).groupBy("order_id", "created_on").agg(F.sum("lines").alias("lines"))
+    no_lines = {"timely_lines": F.lit(0), "other_lines": F.lit(0)}
+    orders = matched.withColumn("is_new", F.lit(False)).drop("flagged").unionByName(
+        new_orders.withColumns({**no_lines, "is_new": F.lit(True)})
     )
-    orders = matched.join(unmatched, "order_id", "left_semi").unionByName(
-        new_orders, allowMissingColumns=True
-    )
-
     is_timely = F.datediff("created_on", "order_date").between(0, TIMELY_DAYS - 1)
     timely, added = or_zero(F.sum(F.when(is_timely, F.col("lines")))), or_zero(F.sum("lines"))
-    updated = materialize(
+    return (
         orders.join(unmatched, "order_id", "left")
+        .where(F.col("is_new") | F.isnotnull("lines"))
         .groupBy("order_id", "customer_id", "order_date")
         .agg(
-            (or_zero(F.max("timely_lines")) + timely).alias("timely_lines"),
-            (or_zero(F.max("other_lines")) + added - timely).alias("other_lines"),
+            (F.max("timely_lines") + timely).alias("timely_lines"),
+            (F.max("other_lines") + added - timely).alias("other_lines"),
         )
         .withColumn("flagged", F.col("timely_lines") == 0)
     )
-    return updated, unmatched.join(updated, "order_id", "left_anti")

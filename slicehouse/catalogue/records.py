@@ -21,18 +21,27 @@ FIELD = r'"(?:[^"]++|"")++"|[^",\r\n]++'
 VALID_RECORD = rf'\A(?:(?:{FIELD}),){{3}}(?:[01]|"[01]")\z'
 
 
-def parse(records: DataFrame) -> DataFrame:
-    """Add each record's `status` and, unless it is rejected, its name, category and sub-category.
+def record_status() -> Column:
+    """Whether the record in `csv_text` is available, downloaded or rejected.
 
     Spark's CSV parser repairs stray quotes silently, so records are matched against the grammar.
     """
-    is_valid = F.col("csv_text").rlike(VALID_RECORD)
-    fields = F.transform(F.regexp_extract_all("csv_text", F.lit(FIELD), 0), _unquoted)
-    flag = F.col("fields")[3]
-    status = F.when(flag == "0", AVAILABLE).when(flag == "1", DOWNLOADED).otherwise(REJECTED)
-    attributes = {name: F.col("fields")[n] for n, name in enumerate(PRODUCT_ATTRIBUTES.names)}
-    split = records.withColumn("fields", F.when(is_valid, fields))
-    return split.withColumns({"status": status, **attributes}).drop("fields")
+    text = F.col("csv_text")
+    is_unused = text.endswith("0") | text.endswith('0"')
+    by_flag = F.when(is_unused, AVAILABLE).otherwise(DOWNLOADED)
+    return F.when(text.rlike(VALID_RECORD), by_flag).otherwise(REJECTED)
+
+
+def parse(records: DataFrame) -> DataFrame:
+    """Add each record's `status` and, unless it is rejected, its three product attributes."""
+    fields = F.regexp_extract_all("csv_text", F.lit(FIELD), 0)
+    names = PRODUCT_ATTRIBUTES.names
+    return (
+        records.withColumn("status", record_status())
+        .withColumn("fields", F.when(F.col("status") != REJECTED, fields))
+        .withColumns({name: _unquoted(F.col("fields")[n]) for n, name in enumerate(names)})
+        .drop("fields")
+    )
 
 
 def _unquoted(field: Column) -> Column:
@@ -42,7 +51,7 @@ def _unquoted(field: Column) -> Column:
 
 def ingest(records: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Store valid records typed and the others as raw text in quarantine, and return both tables."""
-    parsed, is_rejected = materialize(parse(records)), F.col("status") == REJECTED
+    parsed, is_rejected = parse(records), F.col("status") == REJECTED
     valid = parsed.where(~is_rejected).drop("csv_text")
     rejected = parsed.where(is_rejected).select("record_no", "status", "csv_text")
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 ONE_DAY = timedelta(days=1)
 
 
+def now() -> datetime:
+    """The current time in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def midnight(day: date) -> datetime:
     """The first moment of `day`."""
     return datetime.combine(day, time.min)

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Two positions keep their distance through a shuffle with probability 2 ** -SHUFFLE_STEPS.
-SHUFFLE_STEPS = 32
+# Each step of a shuffle halves the chance that two positions have kept their distance. It takes a
+# step for each bit of the size, and this many more.
+SPARE_SHUFFLE_STEPS = 6
 
 
 @dataclass(frozen=True)
@@ -23,9 +24,9 @@ class Draws:
     seed: int
     key: Sequence[str]
 
-    def bits(self, purpose: str, *more: Column) -> Column:
+    def bits(self, purpose: str) -> Column:
         """64 uniform bits."""
-        return F.xxhash64(F.lit(self.seed).cast("bigint"), F.lit(purpose), *self.key, *more)
+        return F.xxhash64(F.lit(self.seed).cast("bigint"), F.lit(purpose), *self.key)
 
     def between(self, purpose: str, low: int, high: int | Column) -> Column:
         """A uniform whole number from `low` through `high`."""
@@ -52,10 +53,12 @@ class Draws:
         """
 
         def swap_or_not(place: Column, step_bits: Column) -> Column:
-            partner = F.pmod(F.shiftrightunsigned(step_bits, 1) - place, F.lit(size))
+            partner = F.pmod(F.shiftright(step_bits, 1) - place, F.lit(size))
             swaps = F.xxhash64(step_bits, F.greatest(place, partner)) < 0
             return F.when(swaps, partner).otherwise(place)
 
-        steps = F.sequence(F.lit(1), F.lit(SHUFFLE_STEPS))
-        bits_of_steps = F.transform(steps, lambda step: self.bits(purpose, step))
-        return F.aggregate(bits_of_steps, position.cast("bigint"), swap_or_not)
+        first_step = F.shiftright(self.bits(purpose), 1)
+        steps = F.sequence(first_step + 1, first_step + size.bit_length() + SPARE_SHUFFLE_STEPS)
+        # A random rotation first makes every place exactly as likely for any single position.
+        rotated = F.pmod(first_step + position, F.lit(max(size, 1)))
+        return F.aggregate(F.transform(steps, lambda step: F.xxhash64(step)), rotated, swap_or_not)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ from slicehouse.generators.ids import next_id
 from slicehouse.operators.lookup import lookup
 from slicehouse.operators.ordered import Numbered, number_rows
 from slicehouse.operators.repeat import repeat_rows
-from slicehouse.sources.folder import DataFolder
-from slicehouse.sources.journal import Change
+from slicehouse.session import run_side_by_side
+from slicehouse.sources.protocols import Sales
 
 # The ship modes of the sales database, and the currency of all generated lines.
 SHIP_MODES = ("First Class", "Second Class", "Standard Class")
@@ -87,32 +87,37 @@ class OrderRequest:
     placed_at: datetime
 
 
-def add_orders(sales: DataFolder, target: DataFolder, request: OrderRequest) -> range:
+class DrawnOrders(NamedTuple):
+    """New orders with their ids and lines."""
+
+    ids: range
+    orders: DataFrame
+    lines: DataFrame
+
+
+def add_orders(sales: Sales, target: Sales, request: OrderRequest) -> range:
     """Append random orders and their lines to `target`, both or neither, and return the new ids.
 
-    `target` may be `sales` itself. The ids go on from the greatest one in either.
+    `target` may be `sales` itself. The ids go on from the greatest one in either, counting those of
+    deleted orders that have left lines in `target`.
     """
-    orders_table, lines_table = target.source_table("orders"), target.source_table("order_items")
-    journal = target.journal("generated_orders", orders_table, lines_table)
-    first_id = next_id(sales.source("orders"), orders_table.read())
-    orders, lines = draw_orders(
-        sales.source("customers"), sales.source("products"), first_id, request
-    )
-    journal.commit(
-        Change(orders_table, orders, appends=True), Change(lines_table, lines, appends=True)
-    )
-    return range(first_id, next_id(orders_table.read()))
+    named_by_lines = target.stored("order_items").select(F.col("order_id").alias("id"))
+    first_id = next_id(sales.source("orders"), target.stored("orders"), named_by_lines)
+    drawn = draw_orders(sales.source("customers"), sales.source("products"), first_id, request)
+    target.insert(orders=drawn.orders, order_items=drawn.lines)
+    return drawn.ids
 
 
 def draw_orders(
     customers: DataFrame, products: DataFrame, first_id: int, request: OrderRequest
-) -> tuple[DataFrame, DataFrame]:
+) -> DrawnOrders:
     """New orders and their lines. Without customers there are none; without products, no lines."""
-    buyers, assortment = _numbered(customers, "customer"), _numbered(products, "product")
+    spark, tables = customers.sparkSession, {"customer": customers, "product": products}
+    buyers, assortment = run_side_by_side(spark, lambda what: _numbered(tables[what], what), tables)
     profile, placed_at = request.profile, timestamp(request.placed_at)
     order = Draws(request.seed, ["order_id"])
     last_id = first_id + (request.count if buyers.count else 0)
-    ids = customers.sparkSession.range(first_id, last_id).toDF("order_id")
+    ids = spark.range(first_id, last_id).toDF("order_id")
 
     order_date = F.lit(request.placed_at.date())
     headers = ids.select(
@@ -135,16 +140,17 @@ def draw_orders(
         }
     )
     # Uniform draws leave no key hot. Left joins keep the drawn side from ever being broadcast.
-    return (
+    return DrawnOrders(
+        range(first_id, last_id),
         headers.join(buyers.rows, "customer_no", "left"),
         lines.join(assortment.rows, "product_no", "left"),
     )
 
 
-def orders_with_lines(folder: DataFolder) -> DataFrame:
-    """One row per order line with its order, and one without line values per order that has none."""
-    orders = folder.source("orders").drop("last_update").withColumnRenamed("id", "order_id")
-    lines = folder.source("order_items").drop("created", "last_update")
+def orders_with_lines(sales: Sales) -> DataFrame:
+    """One row per order line with its order, and one without line values per empty order."""
+    orders = sales.source("orders").drop("last_update").withColumnRenamed("id", "order_id")
+    lines = sales.source("order_items").drop("created", "last_update")
     without_lines = orders.join(lines.select("order_id").distinct(), "order_id", "left_anti")
     return without_lines.unionByName(lookup(lines, orders, "order_id"), allowMissingColumns=True)
 

@@ -3,59 +3,59 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicehouse.catalogue.records import AVAILABLE, DOWNLOADED, parse
+from slicehouse.catalogue.records import AVAILABLE, DOWNLOADED, parse, record_status
 from slicehouse.functions.dates import timestamp
 from slicehouse.functions.draws import Draws
 from slicehouse.generators.ids import next_id
 from slicehouse.operators.ordered import number_rows
-from slicehouse.sources.folder import DataFolder
-from slicehouse.sources.journal import Change
-from slicehouse.sources.schemas import BIGINT, PRODUCT_ATTRIBUTES, schema
-from slicehouse.sources.tables import Table
+from slicehouse.sources.protocols import Sales
+from slicehouse.sources.schemas import PRODUCT_ATTRIBUTES
 
-DOWNLOADS = schema(record_no=BIGINT, product_id=BIGINT)
 
+@dataclass(frozen=True)
+class ReleaseRequest:
+    """How many records to draw, as a number or as a share of the available ones, and when."""
 
-def downloads_table(target: DataFolder) -> Table:
-    """The records released into `target`. Listing them here spares rewriting the catalogue."""
-    path = f"{target.path}/catalogue_downloads.parquet"
-    return Table(target.spark, path, DOWNLOADS, key=("record_no",))
+    size: int | Fraction
+    seed: int
+    released_at: datetime
 
-
-def current_catalogue(sales: DataFolder, target: DataFolder) -> DataFrame:
-    """The parsed catalogue, with the records released into `target` marked as downloaded."""
-    entries = parse(sales.catalogue_records())
-    marked = entries.join(downloads_table(target).read(), "record_no", "left")
-    status = F.when(F.isnotnull("product_id"), DOWNLOADED).otherwise(F.col("status"))
-    return marked.withColumn("status", status).select(*entries.columns)
+    def count_of(self, available: int) -> int:
+        """The number of records wanted. A share is rounded up."""
+        return math.ceil(self.size * available) if isinstance(self.size, Fraction) else self.size
 
 
 def release_products(
-    sales: DataFolder, target: DataFolder, size: int | Fraction, seed: int, released_at: datetime
+    records: DataFrame, sales: Sales, target: Sales, request: ReleaseRequest
 ) -> DataFrame:
-    """Draw available records, append them to the products of `target`, and mark them as used.
+    """Draw available `records`, append them to the products of `target`, and mark them as used.
 
-    `size` is a number of records, or a share of the available ones that is rounded up. Products and
-    marks are stored together, so a stop neither loses nor doubles a product. `target` may be `sales`
-    itself. Returns the drawn records with their `product_id`.
+    Products and marks are stored together, so a stop neither loses nor doubles a product. `target`
+    may be `sales` itself. Returns the drawn records with their `product_id`.
     """
-    products, downloads = target.source_table("products"), downloads_table(target)
-    journal = target.journal("released_products", products, downloads)
-    first_id = next_id(sales.source("products"), products.read())
-
-    available = current_catalogue(sales, target).where(F.col("status") == AVAILABLE)
-    random_order = [Draws(seed, ["record_no"]).bits("release"), "record_no"]
-    queue = number_rows(available.drop("csv_text"), random_order, "product_id", start=first_id)
-    count = math.ceil(size * queue.count) if isinstance(size, Fraction) else size
-    drawn = queue.rows.where(F.col("product_id") < first_id + count)
-
-    now = timestamp(released_at)
-    new = drawn.withColumns({"id": F.col("product_id"), "created_dt": now, "last_update": now})
-    journal.commit(Change(products, new, appends=True), Change(downloads, drawn, appends=True))
-    return drawn.select(*DOWNLOADS.names, *PRODUCT_ATTRIBUTES.names)
+    first_id = next_id(sales.source("products"), target.stored("products"))
+    unused = records.join(target.stored("catalogue_downloads"), "record_no", "left_anti")
+    available = unused.where(record_status() == AVAILABLE)
+    random_order = [Draws(request.seed, ["record_no"]).bits("release"), "record_no"]
+    queue = number_rows(available, random_order, "product_id", start=first_id)
+    drawn = parse(queue.rows.where(F.col("product_id") < first_id + request.count_of(queue.count)))
+
+    now = timestamp(request.released_at)
+    products = drawn.withColumns({"id": F.col("product_id"), "created_dt": now, "last_update": now})
+    target.insert(products=products, catalogue_downloads=drawn)
+    return drawn.select("record_no", "product_id", *PRODUCT_ATTRIBUTES.names)
+
+
+def current_catalogue(records: DataFrame, target: Sales) -> DataFrame:
+    """The parsed catalogue, with the records released into `target` marked as downloaded."""
+    entries = parse(records)
+    marked = entries.join(target.stored("catalogue_downloads"), "record_no", "left")
+    status = F.when(F.isnotnull("product_id"), DOWNLOADED).otherwise(F.col("status"))
+    return marked.withColumn("status", status).select(*entries.columns)

@@ -51,8 +51,9 @@ def catalogue_release_products(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Available catalogue records, drawn at random and added as products under new ids."""
-    sales = DataFolder(spark, data_dir)
-    return products.release_products(sales, _scratch_folder(spark), size, seed, FEED_RUN_TIME)
+    sales, target = DataFolder(spark, data_dir), _scratch_folder(spark)
+    request = products.ReleaseRequest(size, seed, FEED_RUN_TIME)
+    return products.release_products(sales.catalogue_records(), sales, target, request)
 
 
 def sample_customer_subset(

@@ -9,17 +9,18 @@ from slicehouse.functions.draws import Draws
 from slicehouse.marts.facts import keyed_as
 from slicehouse.operators.lookup import lookup
 from slicehouse.sources.folder import DataFolder
+from slicehouse.sources.protocols import Sales
 
 
-def copy_customers(sales: DataFolder, copy: DataFolder, share: float, seed: int) -> None:
-    """Copy a random `share` of the customers with their orders, lines and products to a new folder.
+def copy_customers(sales: Sales, copy: DataFolder, share: float, seed: int) -> None:
+    """Copy a random `share` of the customers, with all they have bought, to a new folder.
 
     Whether a customer is chosen depends on the seed and their id alone, so it stays the same when
     others are added.
     """
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(copy.source_table(name).path)
+        rows.write.parquet(copy.source_path(name))
         return copy.source(name)
 
     def belonging_to(parents: DataFrame, name: str, key: str) -> DataFrame:

@@ -8,58 +8,55 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicehouse.operators.cooccurrence import frequent_pairs
+from slicehouse.operators.cooccurrence import Baskets, frequent_pairs
 from slicehouse.operators.lookup import lookup
-from slicehouse.scratch import materialize
+from slicehouse.scratch import materialize, materialize_with
 from slicehouse.session import shuffle_partitions
 from slicehouse.sources.schemas import BIGINT, INT, STRING, schema, small_frame
 
 BUNDLES = schema(product_ids=STRING, set_size=INT, basket_count=BIGINT)
 
 
-class Baskets:
-    """The baskets of some order lines, stored once for the analyses below."""
-
-    def __init__(self, lines: DataFrame) -> None:
-        pairs = lines.select("order_id", "product_id").toDF("basket", "item")
-        self.contents = materialize(pairs.distinct())
-        self.popularity = materialize(self.contents.groupBy("item").count())
-        self.count = self.contents.select("basket").distinct().count()
-
-    def pairs(self, min_baskets: int) -> DataFrame:
-        """The product pairs in at least `min_baskets` baskets, and their `lift` over chance."""
-        found = frequent_pairs(self._of_products_in(min_baskets), min_baskets)
-        pairs = stored = materialize(found.toDF("product_a", "product_b", "pair_baskets"))
-        for end in ("a", "b"):
-            popularity = self.popularity.toDF(f"product_{end}", f"baskets_{end}")
-            pairs = lookup(pairs, popularity, f"product_{end}", "left", keys_like=stored)
-        by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-        return pairs.withColumn("lift", F.col("pair_baskets") * float(self.count) / by_chance)
-
-    def bundles(self, min_baskets: int, one_in: int) -> DataFrame:
-        """All sets of two or more products in at least `min_baskets` and one in `one_in` baskets.
-
-        Only frequent products are gathered per basket. They are at most `one_in` times the mean
-        basket size, however many products a single order has.
-        """
-        spark = self.contents.sparkSession
-        needed = max(min_baskets, math.ceil(self.count / one_in))
-        gathered = self._of_products_in(needed).groupBy("basket")
-        baskets = gathered.agg(F.collect_list("item").alias("items")).where(F.size("items") > 1)
-        baskets = materialize(baskets.select("items"))
-        searched = baskets.count()
-        if searched < needed:
-            return small_frame(spark, [], BUNDLES)
-
-        # FPGrowth rounds its share of the baskets up, so half a basket less is exactly `needed`.
-        search = FPGrowth(
-            minSupport=(needed - 0.5) / searched, numPartitions=shuffle_partitions(spark)
-        )
-        sets = search.fit(baskets).freqItemsets.where(F.size("items") > 1)
-        product_ids = F.array_join(F.sort_array("items").cast("array<string>"), ",")
-        return sets.select(product_ids, F.size("items"), "freq").toDF(*BUNDLES.names)
-
-    def _of_products_in(self, min_baskets: int) -> DataFrame:
-        """The contents without products too rare to be part of anything that frequent."""
-        frequent = self.popularity.where(F.col("count") >= min_baskets)
-        return lookup(self.contents, frequent, "item", "left_semi")
+def product_pairs(lines: DataFrame, min_baskets: int) -> DataFrame:
+    """The product pairs in at least `min_baskets` baskets, and their `lift` over chance."""
+    baskets = _baskets(lines)
+    popularity = _popularity(baskets)
+    found = frequent_pairs(baskets, min_baskets).toDF("product_a", "product_b", "pair_baskets")
+    pairs = stored = materialize(found)
+    for end in ("a", "b"):
+        of_end = popularity.toDF(f"product_{end}", f"baskets_{end}")
+        pairs = lookup(pairs, of_end, f"product_{end}", "left", keys_like=stored)
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    return pairs.withColumn("lift", F.col("pair_baskets") * float(baskets.count) / by_chance)
+
+
+def product_bundles(lines: DataFrame, min_baskets: int, one_in: int) -> DataFrame:
+    """All sets of two or more products in at least `min_baskets` and one in `one_in` baskets.
+
+    Of a wide basket only the frequent products are gathered. They are at most `one_in` times the
+    mean basket size, however many products a single order has.
+    """
+    spark, baskets = lines.sparkSession, _baskets(lines)
+    needed = max(min_baskets, math.ceil(baskets.count / one_in))
+    frequent = _popularity(baskets).where(F.col("baskets") >= needed)
+    of_wide = lookup(baskets.wide, frequent, "item", "left_semi").groupBy("basket")
+    narrowed, wide = materialize_with(
+        of_wide.agg(F.collect_list("item").alias("items")).select("items"), count=F.count("*")
+    )
+    searched = baskets.narrow.count() + wide["count"]
+    if searched < needed:
+        return small_frame(spark, [], BUNDLES)
+
+    # FPGrowth rounds its share of the baskets up, so half a basket less is exactly `needed`.
+    search = FPGrowth(minSupport=(needed - 0.5) / searched, numPartitions=shuffle_partitions(spark))
+    sets = search.fit(baskets.narrow.union(narrowed)).freqItemsets.where(F.size("items") > 1)
+    product_ids = F.array_join(F.sort_array("items").cast("array<string>"), ",")
+    return sets.select(product_ids, F.size("items"), "freq").toDF(*BUNDLES.names)
+
+
+def _baskets(lines: DataFrame) -> Baskets:
+    return Baskets.of(lines.selectExpr("order_id AS basket", "product_id AS item"))
+
+
+def _popularity(baskets: Baskets) -> DataFrame:
+    return materialize(baskets.items().groupBy("item").agg(F.count("*").alias("baskets")))

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slicehouse.dimensions.versions import staged_versions
 from slicehouse.functions.dates import midnight
-from slicehouse.marts import customers, estimates, facts, payments, revenue, shipping
-from slicehouse.marts.baskets import Baskets
+from slicehouse.marts import baskets, customers, estimates, facts, payments, revenue, shipping
 from slicehouse.period import FIRST_DAY, LAST_DAY, TODAY
 from slicehouse.sources.folder import DataFolder
 from slicehouse.sources.warehouse import Warehouse
@@ -96,14 +95,14 @@ def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that are ordered together, and how much more often than by chance."""
-    return Baskets(*_sources(spark, data_dir, "order_items")).pairs(min_baskets)
+    return baskets.product_pairs(*_sources(spark, data_dir, "order_items"), min_baskets)
 
 
 def frequent_product_sets(
     spark: SparkSession, data_dir: str, min_baskets: int = 10, one_in: int = 500
 ) -> DataFrame:
     """All product bundles, of any size, that recur in many orders."""
-    return Baskets(*_sources(spark, data_dir, "order_items")).bundles(min_baskets, one_in)
+    return baskets.product_bundles(*_sources(spark, data_dir, "order_items"), min_baskets, one_in)
 
 
 def approx_distinct_buyers(

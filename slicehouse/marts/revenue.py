@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicehouse.dimensions.versions import in_force_on, periods_in_force
@@ -20,23 +20,62 @@ def category_rollup(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
 
     `depth`, from 0 to 3, tells a subtotal from a group whose category really is null.
     """
-    categories = keyed_as(products, "product_id", "category", "sub_category")
-    sold = lookup(dated_lines(lines, orders), categories, "product_id", "left", keys_like=lines)
     subtotals = [ROLLUP_LEVELS[: depth + 1] for depth in range(len(ROLLUP_LEVELS))]
     depth = sum(1 - F.grouping(level) for level in ROLLUP_LEVELS[1:])
+    order_count = (
+        F.when(F.grouping("category") == 1, F.sum("orders_in_currency"))
+        .when(F.grouping("sub_category") == 1, F.sum("orders_in_category"))
+        .otherwise(F.sum("orders_in_sub_category"))
+    )
     totals = (
-        sold.withColumn("order_month", F.trunc("order_date", "month"))
+        _finest_groups(lines, orders, products)
         .groupingSets(subtotals, *ROLLUP_LEVELS)
         .agg(
             depth.cast("int").alias("depth"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count("*").alias("line_count"),
-            total_net().alias("net"),
+            order_count.alias("order_count"),
+            F.sum("line_count").alias("line_count"),
+            F.sum("net").alias("net"),
         )
     )
     return totals.select("depth", *ROLLUP_LEVELS, "order_count", "line_count", "net")
 
 
+def _finest_groups(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The deepest level of the rollup, with counts of orders that can be added up.
+
+    Towards a subtotal an order counts in just the first of its groups. So the lines are summed once
+    instead of once per level, and even the largest order brings one row per group into the window.
+    """
+    categories = keyed_as(products, "product_id", "category", "sub_category")
+    months = keyed_as(orders, "order_id", F.trunc("order_date", "month").alias("order_month"))
+    parts_of_orders = (
+        lookup(lines, categories, "product_id", "left")
+        .groupBy("order_id", "currency_id", "category", "sub_category")
+        .agg(F.count("*").alias("line_count"), total_net().alias("net"))
+        .join(months.dropna(), "order_id")
+    )
+    in_order = Window.partitionBy("order_id").orderBy("currency_id", "category")
+
+    def is_first_in(*levels: str) -> Column:
+        return ~F.struct(*levels).eqNullSafe(F.lag(F.struct(*levels)).over(in_order))
+
+    firsts = {
+        "first_in_currency": is_first_in("currency_id"),
+        "first_in_category": is_first_in("currency_id", "category"),
+    }
+    return (
+        parts_of_orders.withColumns(firsts)
+        .groupBy(*ROLLUP_LEVELS)
+        .agg(
+            F.count_if("first_in_currency").alias("orders_in_currency"),
+            F.count_if("first_in_category").alias("orders_in_category"),
+            F.count("*").alias("orders_in_sub_category"),
+            F.sum("line_count").alias("line_count"),
+            F.sum("net").alias("net"),
+        )
+    )
+
+
 def restatement(lines: DataFrame, orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Lines and net value by the category a product had when it was sold and the one it has now."""
     newest_first = Window.partitionBy("id").orderBy(F.desc("execution_date"))

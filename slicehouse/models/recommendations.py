@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicehouse.marts.baskets import Baskets
+from slicehouse.marts.baskets import product_pairs
 from slicehouse.operators.latest import top_per
 from slicehouse.operators.lookup import lookup
 from slicehouse.operators.ordered import number_rows
@@ -57,13 +57,12 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
 
 def _rules(lines: DataFrame) -> DataFrame:
     """How much likelier than usual a basket holds `suggested` if it holds `product_id`."""
-    baskets = Baskets(lines)
     beyond_chance = F.col("pair_baskets") * (1 - 1 / F.col("lift"))
     both_ways = F.stack(
         F.lit(2), "product_a", "product_b", "baskets_a", "product_b", "product_a", "baskets_b"
     )
     directed = materialize(
-        baskets.pairs(MIN_BASKETS).select(
+        product_pairs(lines, MIN_BASKETS).select(
             both_ways.alias("product_id", "suggested", "baskets"),
             "pair_baskets",
             beyond_chance.alias("beyond_chance"),

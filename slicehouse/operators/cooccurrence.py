@@ -6,54 +6,76 @@ the assortment. Two things keep that in hand without losing a pair:
 * A pair in n baskets is in one that isn't among either item's n - 1 largest. So each item is held
   out of that many of its wide baskets while pairs are formed, which empties the very largest
   baskets. The held-out baskets are then only probed, for the pairs that were found elsewhere.
-* What is left of a basket is cut into tiles of bounded size, which are spread over the tasks.
+* What is left of a wide basket is cut into tiles of bounded size, which are spread over the tasks.
+  A narrow basket is no larger than one tile.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.operators.latest import top_per
 from slicehouse.operators.lookup import lookup
-from slicehouse.scratch import materialize
+from slicehouse.scratch import materialize, materialize_with
 from slicehouse.session import shuffle_partitions
 
 WIDE_BASKET = 64
 
 
-def frequent_pairs(
-    contents: DataFrame, min_baskets: int, wide_basket: int = WIDE_BASKET
-) -> DataFrame:
-    """The pairs `a` < `b` in at least `min_baskets` baskets, with their number of `baskets`.
+@dataclass(frozen=True)
+class Baskets:
+    """`count` stored baskets of distinct items.
 
-    `contents` holds each `basket` and `item` once, as bigints, and is read several times.
+    A `narrow` basket is one row with its sorted `items`, at most `width` of them. A `wide` one is
+    never gathered: it has a row for each `item`, with its `basket` and `size`.
     """
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    wide_sizes = materialize(sizes.where(F.col("size") > wide_basket))
-    in_wide = materialize(lookup(contents, wide_sizes, "basket"))
-    held_out = top_per(in_wide, ["item"], [F.desc("size"), "basket"], min_baskets - 1)
-    held_out = materialize(held_out.groupBy("item").agg(F.collect_list("basket").alias("held_out")))
-
-    narrow_tiles = (
-        lookup(contents, wide_sizes, "basket", "left_anti")
-        .repartition(shuffle_partitions(contents.sparkSession), "basket")
-        .groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
+
+    narrow: DataFrame
+    wide: DataFrame
+    count: int
+    width: int
+
+    @classmethod
+    def of(cls, contents: DataFrame, width: int = WIDE_BASKET) -> Baskets:
+        """Store the baskets of `contents`, whose bigint `basket` and `item` may repeat."""
+        sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+        wide_sizes, wide = materialize_with(sizes.where(F.col("size") > width), count=F.count("*"))
+        gathered = (
+            lookup(contents, wide_sizes, "basket", "left_anti")
+            .groupBy("basket")
+            .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        )
+        in_narrow, narrow = materialize_with(gathered.select("items"), count=F.count("*"))
+        in_wide = materialize(lookup(contents, wide_sizes, "basket").distinct())
+        return cls(in_narrow, in_wide, narrow["count"] + wide["count"], width)
+
+    def items(self) -> DataFrame:
+        """Each `item` once for every basket that holds it."""
+        return self.narrow.select(F.explode("items").alias("item")).union(self.wide.select("item"))
+
+
+def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """The pairs `a` < `b` in at least `min_baskets` baskets, with their number of `baskets`."""
+    largest = top_per(baskets.wide, ["item"], [F.desc("size"), "basket"], min_baskets - 1)
+    held_out = materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("held_out")))
+    kept = lookup(baskets.wide, held_out, "item", "left").where(
+        ~F.array_contains("held_out", F.col("basket")).eqNullSafe(True)
     )
-    kept = lookup(in_wide, held_out, "item", "left").where(
-        ~F.coalesce(F.array_contains("held_out", F.col("basket")), F.lit(False))
+
+    from_narrow = baskets.narrow.selectExpr("posexplode(items) AS (place, a)", "items").selectExpr(
+        "a", "explode(slice(items, place + 2, size(items))) AS b"
     )
-    tiles = narrow_tiles.select("items", "items").union(_tiles(kept, wide_basket))
-    counted = (
-        tiles.toDF("firsts", "seconds")
-        .select(F.explode("firsts").alias("a"), "seconds")
-        .select("a", F.explode("seconds").alias("b"))
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("baskets"))
+    from_wide = (
+        _tiles(kept, baskets.width)
+        .selectExpr("explode(firsts) AS a", "seconds")
+        .selectExpr("a", "explode(seconds) AS b")
+        .where("a < b")
     )
-    return _with_held_out_baskets(counted, held_out, in_wide, contents, min_baskets)
+    counted = from_narrow.union(from_wide).groupBy("a", "b").agg(F.count("*").alias("baskets"))
+    return _with_held_out_baskets(counted, held_out, baskets, min_baskets)
 
 
 def _tiles(contents: DataFrame, side: int) -> DataFrame:
@@ -61,9 +83,9 @@ def _tiles(contents: DataFrame, side: int) -> DataFrame:
     sizes = contents.groupBy("basket").agg(F.ceil(F.count("*") / side).alias("strips"))
     strips = (
         lookup(contents.select("basket", "item"), sizes, "basket")
-        .groupBy("basket", "strips", F.pmod(F.xxhash64("item"), F.col("strips")).alias("strip"))
+        .groupBy("basket", "strips", F.expr("pmod(xxhash64(item), strips) AS strip"))
         .agg(F.collect_list("item").alias("items"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("strips") - 1)))
+        .withColumn("partner", F.expr("explode(sequence(0L, strips - 1))"))
     )
     tile = ["basket", "row", "column"]
     tasks = shuffle_partitions(contents.sparkSession)
@@ -74,32 +96,20 @@ def _tiles(contents: DataFrame, side: int) -> DataFrame:
 
 
 def _with_held_out_baskets(
-    counted: DataFrame,
-    held_out: DataFrame,
-    in_wide: DataFrame,
-    contents: DataFrame,
-    min_baskets: int,
+    counted: DataFrame, held_out: DataFrame, baskets: Baskets, min_baskets: int
 ) -> DataFrame:
     """Add to each pair the baskets that hold both items though one of them was held out."""
     for end in ("a", "b"):
-        counted = lookup(
-            counted,
-            held_out.toDF(end, f"out_{end}"),
-            end,
-            "left",
-            keys_like=contents.select(F.col("item").alias(end)),
-        )
+        of_end = held_out.toDF(end, f"out_{end}")
+        counted = lookup(counted, of_end, end, "left", keys_like=baskets.items().toDF(end))
     # An item that is held out of no basket is in no wide one, which leaves nothing to probe.
     to_probe = F.array_union("out_a", "out_b")
-    at_most = F.least(F.size("out_a"), F.size("out_b"))
-    possible = counted.where(
-        F.col("baskets") + F.when(F.isnull(to_probe), 0).otherwise(at_most) >= min_baskets
-    )
-    probes = possible.withColumn("basket", F.explode_outer(to_probe))
-    other_item = F.when(F.array_contains("out_a", F.col("basket")), F.col("b")).otherwise(F.col("a"))
+    at_most = F.when(F.isnull(to_probe), 0).otherwise(F.least(F.size("out_a"), F.size("out_b")))
     return (
-        probes.withColumn("item", other_item)
-        .join(in_wide, ["basket", "item"], "left")
+        counted.where(F.col("baskets") + at_most >= min_baskets)
+        .withColumn("basket", F.explode_outer(to_probe))
+        .withColumn("item", F.expr("if(array_contains(out_a, basket), b, a)"))
+        .join(baskets.wide, ["basket", "item"], "left")
         .groupBy("a", "b")
         .agg((F.max("baskets") + F.count("size")).alias("baskets"))
         .where(F.col("baskets") >= min_baskets)

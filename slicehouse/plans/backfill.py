@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from slicehouse.functions.dates import ONE_DAY, days_through
 from slicehouse.session import run_side_by_side
+from slicehouse.sources.protocols import Sales
 from slicehouse.sources.schemas import BIGINT, DATE, TIMESTAMP, schema, small_frame
 from slicehouse.sources.tables import Table
 from slicehouse.sources.warehouse import Warehouse
-from slicehouse.staging.feeds import FEEDS, Feed, Source
+from slicehouse.staging.feeds import FEEDS, Feed
 from slicehouse.staging.loads import Transfer, load_days
 
 CATCH_UP_FEEDS = tuple(feed for feed in FEEDS.values() if feed.catches_up)
@@ -28,7 +29,7 @@ def finished_days(warehouse: Warehouse, feed: Feed) -> Table:
 
 
 def backfill(
-    source: Source,
+    source: Sales,
     warehouse: Warehouse,
     first: date,
     last: date,

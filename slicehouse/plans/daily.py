@@ -8,10 +8,11 @@ from typing import NamedTuple
 
 from slicehouse.dimensions.products import ProductDimension
 from slicehouse.session import run_side_by_side
+from slicehouse.sources.protocols import Sales
 from slicehouse.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema, small_frame
 from slicehouse.sources.tables import Table
 from slicehouse.sources.warehouse import Warehouse
-from slicehouse.staging.feeds import FEEDS, PRODUCTS, Feed, Source
+from slicehouse.staging.feeds import FEEDS, PRODUCTS, Feed
 from slicehouse.staging.loads import load_slice
 
 RUN_AUDIT = schema(
@@ -34,13 +35,16 @@ class Account(NamedTuple):
     rows_closed: int
     rows_after: int
 
+    def __str__(self) -> str:
+        return "{}: {} deleted, {} inserted, {} closed, {} stored".format(*self)
+
 
 def run_audit(warehouse: Warehouse) -> Table:
     """`audit.daily_runs`: the accounts of every finished run, reruns included."""
     return warehouse.table("audit.daily_runs", RUN_AUDIT)
 
 
-def run_day(source: Source, warehouse: Warehouse, day: date, run_time: datetime) -> list[Account]:
+def run_day(source: Sales, warehouse: Warehouse, day: date, run_time: datetime) -> list[Account]:
     """Load `day` into all staging tables and the product dimension, and record the accounts.
 
     The feeds run side by side. The dimension is loaded as soon as the product feed has succeeded,
@@ -58,7 +62,7 @@ def run_day(source: Source, warehouse: Warehouse, day: date, run_time: datetime)
 
 
 def _stage(
-    source: Source, warehouse: Warehouse, feed: Feed, day: date, run_time: datetime
+    source: Sales, warehouse: Warehouse, feed: Feed, day: date, run_time: datetime
 ) -> Account:
     table = warehouse.staging(feed.name)
     deleted = table.read([day]).count()

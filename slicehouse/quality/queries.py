@@ -15,6 +15,7 @@ from slicehouse.session import run_side_by_side
 from slicehouse.sources.folder import DataFolder
 from slicehouse.sources.warehouse import Warehouse
 from slicehouse.staging.feeds import FEEDS, PRODUCTS, Feed
+from slicehouse.staging.queries import FEEDS_STAGED_EARLIER
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +82,12 @@ def slice_health(
 ) -> DataFrame:
     """Every staging slice, checked for missed days, double loads and repeated ids."""
     folder = DataFolder(spark, data_dir)
-    keys = {"products": "id", "customers": "source_id", "orders": "source_id"}
     return _stacked(
         _labelled(
-            staging.slice_health(folder.staged(name), key, first, last), table_name=f"stg_{name}"
+            staging.slice_health(folder.staged(feed.name), feed.key, first, last),
+            table_name=f"stg_{feed.name}",
         )
-        for name, key in keys.items()
+        for feed in FEEDS_STAGED_EARLIER
     )
 
 

@@ -11,9 +11,17 @@ from pyspark.sql.types import StructType
 
 from slicehouse.functions.dates import timestamp
 from slicehouse.sources import schemas
-from slicehouse.sources.journal import Journal
+from slicehouse.sources.journal import Change, Journal
 from slicehouse.sources.tables import Table
 
+# The sales tables that rows can be inserted into, and the columns that tell new rows from old ones.
+KEYS_OF_INSERTS = {
+    "orders": ("id",),
+    "order_items": ("order_id", "product_id"),
+    "products": ("id",),
+    "catalogue_downloads": ("record_no",),
+}
+
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -46,14 +54,26 @@ class DataFolder:
         """The scores that candidate models got in each training run."""
         return self._read("model_scores", schemas.MODEL_SCORES)
 
-    def source_table(self, name: str) -> Table:
-        """A sales table for writing. The order lines added to it must differ in order or product."""
-        key = ("order_id", "product_id") if name == "order_items" else ("id",)
-        return Table(self.spark, f"{self.path}/src_{name}.parquet", schemas.SOURCE[name], key)
+    def source_path(self, name: str) -> str:
+        """Where a sales table is kept."""
+        return f"{self.path}/src_{name}.parquet"
+
+    def stored(self, name: str) -> DataFrame:
+        """A table that `insert` adds to, once any interrupted insert is finished. Empty if new."""
+        self._journal()
+        return self._table(name).read()
+
+    def insert(self, **rows: DataFrame) -> None:
+        """Append rows with new keys to the named sales tables, to all of them or to none."""
+        changes = [Change(self._table(name), new, appends=True) for name, new in rows.items()]
+        self._journal().commit(*changes)
+
+    def _journal(self) -> Journal:
+        return Journal(f"{self.path}/journal", *map(self._table, KEYS_OF_INSERTS))
 
-    def journal(self, job: str, *tables: Table) -> Journal:
-        """Open the journal through which `job` writes to `tables`."""
-        return Journal(f"{self.path}/journal/{job}", *tables)
+    def _table(self, name: str) -> Table:
+        path = self.source_path(name)
+        return Table(self.spark, path, schemas.SOURCE[name], KEYS_OF_INSERTS[name])
 
     def _read(self, name: str, declared: StructType) -> DataFrame:
         return self.spark.read.schema(declared).parquet(f"{self.path}/{name}.parquet")

@@ -62,6 +62,8 @@ SOURCE = {
         last_update=TIMESTAMP,
     ),
     "payments": schema(id=STRING, customer_id=BIGINT, pay_date=DATE, order_id=BIGINT, amount=PRICE),
+    # The catalogue records that became products. Listing them spares rewriting the catalogue.
+    "catalogue_downloads": schema(record_no=BIGINT, product_id=BIGINT),
 }
 
 STAGED = {

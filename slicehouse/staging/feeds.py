@@ -4,73 +4,68 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.functions.dates import ONE_DAY, day_of, is_midnight, midnight, timestamp
+from slicehouse.sources.protocols import Sales
 from slicehouse.sources.schemas import STAGED
 
 SOURCE_DB = "SLS"
 
 
-class Source(Protocol):
-    """Where feeds read from: a `DataFolder` or a live `SalesDatabase`."""
-
-    def changed_between(self, name: str, start: datetime, end: datetime) -> DataFrame:
-        """The rows of a sales table last updated at or after `start` and before `end`."""
-
-
 @dataclass(frozen=True)
 class Feed:
     """Copies the changed rows of the sales table `name` to the staging table of the same name.
 
-    A feed that doesn't take midnight leaves out rows stamped exactly at the start of its interval.
-    The interval before excludes them too, so they are lost; `quality.staging` finds them.
-    `clock_shift` is how far the feed's `processed_dttm` is ahead of the run time. Only feeds that
-    catch up are part of a backfill.
+    `key` is what the source's `id` is called in staging, if it has one. A feed that doesn't take
+    midnight leaves out rows stamped exactly at the start of its interval. The interval before
+    excludes them too, so they are lost; `quality.staging` finds them. `clock_shift` is how far the
+    feed's `processed_dttm` is ahead of the run time. Only feeds that catch up are backfilled.
     """
 
     name: str
+    key: str | None
     takes_midnight: bool
     catches_up: bool
     clock_shift: timedelta = timedelta(0)
 
-    def rows_of_interval(self, source: Source, day: date, end: datetime) -> DataFrame:
+    def rows_of_interval(self, source: Sales, day: date, end: datetime) -> DataFrame:
         """What one run takes from the start of `day` until `end`, all for the slice of `day`."""
         changed = source.changed_between(self.name, midnight(day), end)
         if not self.takes_midnight:
             changed = changed.where(F.col("last_update") > timestamp(midnight(day)))
         return changed.withColumn("execution_date", F.lit(day))
 
-    def changes_by_day(self, source: Source, first: date, last: date) -> DataFrame:
+    def changes_by_day(self, source: Sales, first: date, last: date) -> DataFrame:
         """All source rows last updated from `first` through `last`, each with that day."""
         changed = source.changed_between(self.name, midnight(first), midnight(last + ONE_DAY))
         return changed.withColumn("execution_date", day_of("last_update"))
 
-    def rows_of_days(self, source: Source, first: date, last: date) -> DataFrame:
+    def rows_of_days(self, source: Sales, first: date, last: date) -> DataFrame:
         """What the daily runs from `first` through `last` take, found in one scan."""
         changed = self.changes_by_day(source, first, last)
         return changed if self.takes_midnight else changed.where(~is_midnight("last_update"))
 
     def stamp(self, taken: DataFrame, run_time: datetime) -> DataFrame:
         """Turn source rows that have their `execution_date` into rows of the staging table."""
-        columns = STAGED[self.name].names
-        if "source_id" in columns:
-            taken = taken.withColumnRenamed("id", "source_id")
+        if self.key:
+            taken = taken.withColumnRenamed("id", self.key)
         lineage = {
             "source_db": F.lit(SOURCE_DB),
             "processed_dttm": timestamp(run_time + self.clock_shift),
         }
-        return taken.withColumns(lineage).select(*columns)
+        return taken.withColumns(lineage).selectExpr(*STAGED[self.name].names)
 
 
-# The five feeds. Their differences are those of the staging already in use, which stays comparable.
-PRODUCTS = Feed("products", takes_midnight=True, catches_up=True, clock_shift=timedelta(hours=3))
-CURRENCIES = Feed("currencies", takes_midnight=True, catches_up=True)
-CUSTOMERS = Feed("customers", takes_midnight=False, catches_up=False)
-ORDERS = Feed("orders", takes_midnight=False, catches_up=False)
-ORDER_ITEMS = Feed("order_items", takes_midnight=False, catches_up=True)
+# The five feeds. They differ as the staging already in use does, so that it stays comparable.
+PRODUCTS = Feed(
+    "products", key="id", takes_midnight=True, catches_up=True, clock_shift=timedelta(hours=3)
+)
+CURRENCIES = Feed("currencies", key="id", takes_midnight=True, catches_up=True)
+CUSTOMERS = Feed("customers", key="source_id", takes_midnight=False, catches_up=False)
+ORDERS = Feed("orders", key="source_id", takes_midnight=False, catches_up=False)
+ORDER_ITEMS = Feed("order_items", key=None, takes_midnight=False, catches_up=True)
 
 FEEDS = {feed.name: feed for feed in (PRODUCTS, CURRENCIES, CUSTOMERS, ORDERS, ORDER_ITEMS)}

@@ -7,16 +7,17 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.functions.dates import ONE_DAY, calendar, days_through, midnight, timestamp
 from slicehouse.operators.latest import latest_per
+from slicehouse.session import run_side_by_side
 from slicehouse.sources.journal import Change
+from slicehouse.sources.protocols import Sales, Staging
 from slicehouse.sources.warehouse import Warehouse
-from slicehouse.staging.feeds import FEEDS, Feed, Source
+from slicehouse.staging.feeds import FEEDS, Feed
 
 log = logging.getLogger(__name__)
 
@@ -24,23 +25,6 @@ log = logging.getLogger(__name__)
 STAGING_ORDER = ("execution_date", "processed_dttm")
 
 
-class Slices(Protocol):
-    """A staging table, in Parquet or in a database."""
-
-    def read(self, partitions: Iterable[date]) -> DataFrame:
-        """The rows of some slices."""
-
-    def replace(self, rows: DataFrame, partitions: Iterable[date]) -> int:
-        """Make `rows` the content of the slices, and return how many they are."""
-
-
-class Target(Protocol):
-    """Where feeds write to: a `Warehouse` or a `WarehouseDatabase`."""
-
-    def staging(self, feed: str) -> Slices:
-        """The feed's staging table."""
-
-
 @dataclass(frozen=True)
 class Transfer:
     """What a run of a feed put into one slice."""
@@ -56,8 +40,8 @@ class Transfer:
 
 
 def load_slice(
-    source: Source,
-    target: Target,
+    source: Sales,
+    target: Staging,
     feed: Feed,
     day: date,
     run_time: datetime,
@@ -75,8 +59,22 @@ def load_slice(
     return transfer
 
 
+def load_slices(
+    source: Sales,
+    target: Staging,
+    feeds: Iterable[Feed],
+    day: date,
+    run_time: datetime,
+    end: datetime | None = None,
+) -> list[Transfer]:
+    """Run several feeds for the same interval, side by side."""
+    return run_side_by_side(
+        source.spark, lambda feed: load_slice(source, target, feed, day, run_time, end), feeds
+    )
+
+
 def load_days(
-    source: Source, target: Target, feed: Feed, first: date, last: date, run_time: datetime
+    source: Sales, target: Staging, feed: Feed, first: date, last: date, run_time: datetime
 ) -> list[Transfer]:
     """Do what one daily run for each day from `first` through `last` would, in a single job."""
     days = days_through(first, last)
@@ -97,7 +95,7 @@ def slice_sizes(staged: DataFrame) -> DataFrame:
     return staged.groupBy("execution_date").agg(F.count("*").alias("row_count"))
 
 
-def expected_transfers(source: Source, first: date, last: date) -> DataFrame:
+def expected_transfers(source: Sales, first: date, last: date) -> DataFrame:
     """For every feed and day, how many rows its run takes from the source as it stands."""
     per_feed = []
     for feed in FEEDS.values():
@@ -117,10 +115,12 @@ def processed_between(staged: DataFrame, start: datetime, end: datetime) -> Data
     return staged.where((processed >= timestamp(start)) & (processed < timestamp(end)))
 
 
-def trim_before(warehouse: Warehouse, feed: Feed, key: str, cutoff: date) -> None:
-    """Of the slices before `cutoff`, keep only each id's newest row. Later slices aren't touched."""
+def trim_before(warehouse: Warehouse, feed: Feed, cutoff: date) -> None:
+    """Of the slices before `cutoff`, keep only each id's newest row. Later ones aren't touched."""
+    if feed.key is None:
+        raise ValueError(f"Staged {feed.name} have no id by which to tell their newest rows")
     table = warehouse.staging(feed.name)
     journal = warehouse.journal(f"trim_{feed.name}", table)
     old_slices = [day for day in table.partitions() if date.fromisoformat(day) < cutoff]
-    newest = latest_per(table.read(old_slices), [key], STAGING_ORDER)
+    newest = latest_per(table.read(old_slices), [feed.key], STAGING_ORDER)
     journal.commit(Change(table, newest, old_slices))

@@ -139,7 +139,7 @@ def delete_slice(spark: SparkSession, data_dir: str, day: date = date(2022, 3, 1
 def staging_retention(spark: SparkSession, data_dir: str, cutoff: date = LAST_MONTH) -> DataFrame:
     """Order staging after the slices before a cutoff are trimmed to each order's last state."""
     warehouse = warehouse_with_staging(DataFolder(spark, data_dir), ORDERS)
-    loads.trim_before(warehouse, ORDERS, "source_id", cutoff)
+    loads.trim_before(warehouse, ORDERS, cutoff)
     return warehouse.staging(ORDERS.name).read()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,15 +37,20 @@ def for_each_batch(
     return resumable(stream, warehouse, job).foreachBatch(apply_and_tidy)
 
 
+def keep_running(writers: Sequence[DataStreamWriter]) -> None:
+    """Start a job's writers and wait until all have ended. If one fails, the others are stopped."""
+    with ExitStack() as started:
+        running = []
+        for writer in writers:
+            running.append(writer.start())
+            started.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+
+
 def drain(writers: Sequence[DataStreamWriter]) -> None:
-    """Start a job's writers, let them work off the files that have arrived, and stop them."""
-    running = [writer.trigger(availableNow=True).start() for writer in writers]
-    try:
-        for query in running:
-            query.awaitTermination()
-    finally:
-        for query in running:
-            query.stop()
+    """Let a job's writers work off the files that have arrived, and then stop."""
+    keep_running([writer.trigger(availableNow=True) for writer in writers])
 
 
 def replay(

@@ -5,13 +5,12 @@ Both merges give the same table for any order of rows and when a batch is applie
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from slicehouse.dimensions.current import merge_into_current
 from slicehouse.dimensions.products import ProductDimension
+from slicehouse.functions.dates import now
 from slicehouse.sources.warehouse import Warehouse
 from slicehouse.streaming.arrivals import for_each_batch
 
@@ -20,7 +19,7 @@ def maintain_products(warehouse: Warehouse, staged: DataFrame) -> list[DataStrea
     """Merge staged products into the type-2 dimension, correcting the versions before late ones."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        ProductDimension(warehouse).merge(batch, datetime.now())
+        ProductDimension(warehouse).merge(batch, now())
 
     return [for_each_batch(staged, warehouse, "dds_products", merge)]
 

@@ -50,7 +50,7 @@ def _unquoted(field: Column) -> Column:
 
 
 def ingest(records: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Store valid records typed and the others as raw text in quarantine, and return both tables."""
+    """Store valid records typed and the others as raw text in quarantine. Return both tables."""
     parsed, is_rejected = parse(records), F.col("status") == REJECTED
     valid = parsed.where(~is_rejected).drop("csv_text")
     rejected = parsed.where(is_rejected).select("record_no", "status", "csv_text")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,12 @@ def day_of(name: str) -> Column:
     return F.col(name).cast("date")
 
 
+def is_among(name: str, days: Iterable[date]) -> Column:
+    """Whether a date column is one of `days`. Unlike `isin`, this takes dates of any century."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
+
+
 def is_midnight(name: str) -> Column:
     """Whether a timestamp column is exactly the start of its day, to the microsecond."""
     return F.col(name) == day_of(name).cast("timestamp_ntz")

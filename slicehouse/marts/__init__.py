@@ -1 +1 @@
-"""What the warehouse is loaded for: sales facts, and reports on customers, shipping and payments."""
+"""What the warehouse is for: sales facts, and reports on customers, shipping and payments."""

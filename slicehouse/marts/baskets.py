@@ -47,7 +47,7 @@ def product_bundles(lines: DataFrame, min_baskets: int, one_in: int) -> DataFram
     if searched < needed:
         return small_frame(spark, [], BUNDLES)
 
-    # FPGrowth rounds its share of the baskets up, so half a basket less is exactly `needed`.
+    # FPGrowth takes the ceiling of its share of baskets, so half a basket less is exactly `needed`.
     search = FPGrowth(minSupport=(needed - 0.5) / searched, numPartitions=shuffle_partitions(spark))
     sets = search.fit(baskets.narrow.union(narrowed)).freqItemsets.where(F.size("items") > 1)
     product_ids = F.array_join(F.sort_array("items").cast("array<string>"), ",")

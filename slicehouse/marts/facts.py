@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.dimensions.versions import in_force_on, periods_in_force
-from slicehouse.functions.dates import timestamp
+from slicehouse.functions.dates import is_among, timestamp
 from slicehouse.functions.money import NET, line_net, total_net
 from slicehouse.operators.lookup import lookup
 from slicehouse.scratch import materialize
@@ -117,5 +117,5 @@ def refresh_daily_sales(
         orders.join(of_changed_lines.distinct(), "id", "left_semi")
     )
     days = sorted(day for (day,) in affected.select("order_date").dropna().distinct().collect())
-    table.replace(daily_sales(lines, orders.where(F.col("order_date").isin(days))), days)
+    table.replace(daily_sales(lines, orders.where(is_among("order_date", days))), days)
     return days

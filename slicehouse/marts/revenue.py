@@ -102,7 +102,7 @@ def restatement(lines: DataFrame, orders: DataFrame, versions: DataFrame) -> Dat
 
 
 def best_sellers(lines: DataFrame, orders: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """The `count` products with the most units in each month and category; ties go to the lower id."""
+    """The `count` products with the most units per month and category; ties go to the lower id."""
     units = (
         dated_lines(lines.where(F.col("quantity") > 0), orders)
         .groupBy(F.trunc("order_date", "month").alias("order_month"), "product_id")

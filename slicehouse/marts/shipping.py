@@ -67,7 +67,7 @@ def backlog(orders: DataFrame, lines: DataFrame, first: date, last: date) -> Dat
 
 
 def date_revisions(staged_orders: DataFrame) -> DataFrame:
-    """The orders whose ship date moved between slices: how often, from when to when, and how far."""
+    """The orders whose ship date moved between slices: how often, from when and to when."""
     rows = staged_orders.select("source_id", "execution_date", "processed_dttm", "ship_date")
     daily = latest_per(rows, ["source_id", "execution_date"], ["processed_dttm"])
     moved = F.col("ship_date") != F.lag("ship_date").over(history("source_id"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.marts.customers import order_activity
-from slicehouse.scratch import materialize
+from slicehouse.scratch import materialize, materialize_with
 from slicehouse.session import run_side_by_side
 
 RECENT_SPANS = (7, 14, 28, 56)
@@ -88,8 +88,8 @@ def segments(orders: DataFrame, today: date, count: int) -> DataFrame:
     ]
     features = array_to_vector(F.array(*scaled)).alias("features")
     alike = customers.groupBy("order_count", "recency_days", "active_days").count()
-    points = materialize(alike.select(features, "count"))
-    if points.isEmpty():
+    points, found = materialize_with(alike.select(features, "count"), points=F.count("*"))
+    if found["points"] < 2:
         return customers.withColumn("segment", F.lit(0))
 
     def cluster(seed: int) -> KMeansModel:

@@ -59,7 +59,9 @@ class NameClassifier:
             return lambda rows: rows.withColumns(fixed)
 
         buckets = max(1, min(MOST_BUCKETS, MOST_WEIGHTS // len(names)))
-        hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=buckets, binary=True)
+        hashing = HashingTF(
+            inputCol="_terms", outputCol="features", numFeatures=buckets, binary=True
+        )
 
         def with_features(rows: DataFrame) -> DataFrame:
             return hashing.transform(rows.withColumn("_terms", self.terms(F.lower("name"))))

@@ -50,8 +50,8 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     )
     score = F.col("weight") + F.col("buyers") / max(customers.count(), 1)
     scored = lookup(candidates, popular.rows, "product_id", "left", keys_like=owned)
-    order = [F.desc("score"), "product_id"]
-    best = top_per(scored.select(*owned.columns, score.alias("score")), ["customer_id"], order, count)
+    scored = scored.select(*owned.columns, score.alias("score"))
+    best = top_per(scored, ["customer_id"], [F.desc("score"), "product_id"], count)
     return best.select("customer_id", "place", "product_id", "score")
 
 

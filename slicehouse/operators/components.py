@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.operators.lookup import lookup
-from slicehouse.scratch import materialize
+from slicehouse.scratch import materialize, materialize_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` that the bigint `edges` (a, b) link to another one its `component`.
 
     A component is named after one of its nodes. In each pass every node merges into whichever of
-    itself and its neighbours has the lowest hash, which removes a fixed share of the nodes on
-    average. So the passes shrink, and a chain of any length takes a logarithmic number of them.
+    itself and its neighbours ranks lowest. Ranking by a new hash removes a fixed share of the nodes
+    on average, so the passes shrink, and a chain of any length takes a logarithmic number of them.
+    The first pass ranks by id instead, which at once collapses a star around its smallest node.
     """
     merges = []
-    edges = materialize(_proper(edges))
-    while not edges.isEmpty():
+    edges, left = materialize_with(_proper(edges), count=F.count("*"))
+    while left["count"]:
         merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
-        edges = materialize(_proper(_renamed(edges, ["a", "b"], merges[-1])))
+        contracted = _proper(_renamed(edges, ["a", "b"], merges[-1]))
+        edges, left = materialize_with(contracted, count=F.count("*"))
 
     if not merges:
         return edges.toDF("node", "component")
@@ -37,7 +39,7 @@ def _proper(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in ("a", "b"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("offer"),

@@ -52,7 +52,7 @@ def _whole_texts(rows: DataFrame) -> DataFrame:
     """The distinct texts as members of one block, with nothing cut out of them yet."""
     texts = rows.select("text").dropna().distinct()
     spread = texts.repartition(shuffle_partitions(rows.sparkSession), "text")
-    return spread.select("text", F.col("text").alias("rest"), F.lit(0).cast("bigint").alias("block"))
+    return spread.selectExpr("text", "text AS rest", "0L AS block")
 
 
 def _cut(texts: DataFrame, max_edits: int) -> DataFrame:

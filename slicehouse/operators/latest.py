@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def latest_per(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], /, **totals: Column
 ) -> DataFrame:
     """The row that comes last in `order` for each key, plus named aggregates over the key's rows.
 

@@ -1,8 +1,8 @@
 """Numbering and running totals over an order that no single task has to hold.
 
 A window sends a whole partition, or without one the whole table, through one task. Here the rows
-are cut into ranges instead. Each range is worked on alone and then shifted by what the ranges before
-it amount to. The cut is stored, so a retried task sees the same ranges.
+are cut into ranges instead. Each range is worked on alone and then shifted by what the ranges
+before it amount to. The cut is stored, so a retried task sees the same ranges.
 """
 
 from __future__ import annotations

@@ -34,7 +34,8 @@ def distribution(
         )
     )
     positions = {
-        name: F.expr(f"(value_count * {percent} + 99) div 100") for name, percent in percents.items()
+        name: F.expr(f"(value_count * {percent} + 99) div 100")
+        for name, percent in percents.items()
     }
     holds_a_position = reduce(
         or_,

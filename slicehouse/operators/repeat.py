@@ -16,10 +16,10 @@ def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
     The copies are shuffled as chunks before they are made, so millions of copies of one row come
     from many tasks and never from one array.
     """
-    last = times.cast("bigint") - 1
+    last = F.greatest(times.cast("bigint") - 1, F.lit(0))
     first_of_chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(COPIES_PER_CHUNK)))
     chunks = rows.where(times > 0).withColumn(name, first_of_chunk)
-    # A stated number of tasks keeps adaptive execution from merging the chunks while they are small.
+    # A stated number of tasks keeps adaptive execution from merging the still small chunks.
     spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
     copies = F.sequence(name, F.least(F.col(name) + (COPIES_PER_CHUNK - 1), last))
     return spread.withColumn(name, F.explode(copies))

@@ -59,7 +59,7 @@ def backfill(
 
 
 def backfill_state(warehouse: Warehouse) -> DataFrame:
-    """For each feed and finished day, how many rows its slice holds and when they were processed."""
+    """For each feed and finished day, how many rows its slice holds and when they were staged."""
 
     def state_of(feed: Feed) -> DataFrame:
         staged = warehouse.staging(feed.name).read()

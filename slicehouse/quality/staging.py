@@ -25,7 +25,7 @@ def lost_at_midnight(changes: DataFrame) -> DataFrame:
 
 
 def midnight_losses(changes: DataFrame) -> DataFrame:
-    """For each day that loses rows at midnight, how many they are among all of the day's changes."""
+    """For each day that loses rows at midnight, how many they are among all its changes."""
     days = changes.groupBy("execution_date").agg(
         F.count_if(is_midnight("last_update")).alias("lost_rows"), F.count("*").alias("day_rows")
     )

@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows`, and find the named aggregates over them without another scan."""
     seen = Observation()
     stored = materialize(rows.observe(seen, *(total.alias(name) for name, total in totals.items())))

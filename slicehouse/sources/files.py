@@ -5,6 +5,7 @@ from __future__ import annotations
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -43,12 +44,17 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small file; empty if it doesn't exist."""
+    """The content of a small file; empty if it is absent or its checksum shows it half written."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return ""
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+    try:
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            return ""
+        raise
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -43,7 +43,7 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame) -> list[DataStreamWriter
 
 
 def distinct_lines(warehouse: Warehouse) -> PartitionedTable:
-    """The first copy of every line, by the week of its `last_update`, which all its copies share."""
+    """The first copy of every line, by the week of its `last_update`, which all copies share."""
     weeks = by_week("updated_in", "last_update")
     return warehouse.partitioned_table("clean.distinct_order_items", SOURCE["order_items"], weeks)
 

@@ -1,4 +1,4 @@
-"""Streams that keep sales figures up to date: hourly revenue, and orders matched with their lines."""
+"""Streams that keep sales figures up to date: hourly revenue, and the lines of each order."""
 
 from __future__ import annotations
 

@@ -32,7 +32,7 @@ def merge_into_current(warehouse: Warehouse, feed: str, staged: DataFrame) -> No
     journal = warehouse.journal(table.name, table)
     arrivals = staged.groupBy("source_id").agg(F.min("execution_date").alias("first_staged"))
     known = table.read().select(*arrivals.columns).join(arrivals, "source_id", "left_semi")
-    months = sorted(table.partitions_of(known.union(arrivals))) if table.partitions() else []
+    months = sorted(table.partitions_of(known.union(arrivals))) if table.partitions() else None
 
     arriving = staged.withColumn("first_staged", F.col("execution_date"))
     states = table.read(months).unionByName(arriving)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.functions.draws import Draws
-from slicehouse.marts.facts import keyed_as
-from slicehouse.operators.lookup import lookup
+from slicehouse.operators.lookup import keyed_as, lookup
 from slicehouse.sources.folder import DataFolder
 from slicehouse.sources.protocols import Sales
 

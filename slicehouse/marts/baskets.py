@@ -4,23 +4,19 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.operators.cooccurrence import Baskets, frequent_pairs
+from slicehouse.operators.itemsets import frequent_sets
 from slicehouse.operators.lookup import lookup
-from slicehouse.scratch import materialize, materialize_with
-from slicehouse.session import shuffle_partitions
-from slicehouse.sources.schemas import BIGINT, INT, STRING, schema, small_frame
-
-BUNDLES = schema(product_ids=STRING, set_size=INT, basket_count=BIGINT)
+from slicehouse.scratch import materialize
 
 
 def product_pairs(lines: DataFrame, min_baskets: int) -> DataFrame:
     """The product pairs in at least `min_baskets` baskets, and their `lift` over chance."""
-    baskets = _baskets(lines)
-    popularity = _popularity(baskets)
+    baskets = Baskets.of(_contents(lines))
+    popularity = materialize(baskets.items().groupBy("item").count())
     found = frequent_pairs(baskets, min_baskets).toDF("product_a", "product_b", "pair_baskets")
     pairs = stored = materialize(found)
     for end in ("a", "b"):
@@ -31,32 +27,11 @@ def product_pairs(lines: DataFrame, min_baskets: int) -> DataFrame:
 
 
 def product_bundles(lines: DataFrame, min_baskets: int, one_in: int) -> DataFrame:
-    """All sets of two or more products in at least `min_baskets` and one in `one_in` baskets.
-
-    Of a wide basket only the frequent products are gathered. They are at most `one_in` times the
-    mean basket size, however many products a single order has.
-    """
-    spark, baskets = lines.sparkSession, _baskets(lines)
-    needed = max(min_baskets, math.ceil(baskets.count / one_in))
-    frequent = _popularity(baskets).where(F.col("baskets") >= needed)
-    of_wide = lookup(baskets.wide, frequent, "item", "left_semi").groupBy("basket")
-    narrowed, wide = materialize_with(
-        of_wide.agg(F.collect_list("item").alias("items")).select("items"), count=F.count("*")
-    )
-    searched = baskets.narrow.count() + wide["count"]
-    if searched < needed:
-        return small_frame(spark, [], BUNDLES)
-
-    # FPGrowth takes the ceiling of its share of baskets, so half a basket less is exactly `needed`.
-    search = FPGrowth(minSupport=(needed - 0.5) / searched, numPartitions=shuffle_partitions(spark))
-    sets = search.fit(baskets.narrow.union(narrowed)).freqItemsets.where(F.size("items") > 1)
-    product_ids = F.array_join(F.sort_array("items").cast("array<string>"), ",")
-    return sets.select(product_ids, F.size("items"), "freq").toDF(*BUNDLES.names)
-
-
-def _baskets(lines: DataFrame) -> Baskets:
-    return Baskets.of(lines.selectExpr("order_id AS basket", "product_id AS item"))
-
-
-def _popularity(baskets: Baskets) -> DataFrame:
-    return materialize(baskets.items().groupBy("item").agg(F.count("*").alias("baskets")))
+    """All sets of two or more products in at least `min_baskets` and one in `one_in` baskets."""
+    orders = lines.select("order_id").distinct().count()
+    sets = frequent_sets(_contents(lines), max(min_baskets, math.ceil(orders / one_in)))
+    return sets.where(F.col("size") > 1).toDF("product_ids", "set_size", "basket_count")
+
+
+def _contents(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("order_id AS basket", "product_id AS item")

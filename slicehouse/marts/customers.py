@@ -7,8 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slicehouse.marts.facts import keyed_as
-from slicehouse.operators.lookup import lookup
+from slicehouse.operators.lookup import keyed_as, lookup
 
 
 def order_activity(orders: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from slicehouse.dimensions.versions import in_force_on, periods_in_force
 from slicehouse.functions.dates import is_among, timestamp
 from slicehouse.functions.money import NET, line_net, total_net
-from slicehouse.operators.lookup import lookup
+from slicehouse.operators.lookup import keyed_as, lookup
 from slicehouse.scratch import materialize
+from slicehouse.session import spread_if_small
 from slicehouse.sources.schemas import BIGINT, DATE, FRACTION, INT, PRICE, STRING, conform, schema
 from slicehouse.sources.tables import PartitionedTable, by_day, by_month
 from slicehouse.sources.warehouse import Warehouse
@@ -35,11 +36,6 @@ DAILY_SALES = schema(
 )
 
 
-def keyed_as(table: DataFrame, key: str, *columns: Column | str) -> DataFrame:
-    """Columns of a sales table, with its `id` under the name by which other tables refer to it."""
-    return table.select(F.col("id").alias(key), *columns)
-
-
 def dated_lines(lines: DataFrame, orders: DataFrame, *order_columns: str) -> DataFrame:
     """The lines of known, dated orders, with `order_date` and any other columns of the order."""
     dated = orders.where(F.isnotnull("order_date"))
@@ -72,7 +68,7 @@ def order_line_facts(
     )
     applies = in_force_on(F.col("order_date"))
 
-    facts = lookup(lines, headers, "order_id", "left")
+    facts = lookup(spread_if_small(lines), headers, "order_id", "left", keys_like=lines)
     facts = lookup(facts, periods, "product_id", "left", where=applies, keys_like=lines)
     facts = lookup(facts, codes, "currency_id", "left", keys_like=lines)
     return conform(facts.withColumn("net", line_net()), ORDER_LINE_FACTS)

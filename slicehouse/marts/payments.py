@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicehouse.functions.money import MONEY, or_zero, total_net
-from slicehouse.marts.facts import keyed_as
-from slicehouse.operators.lookup import lookup
+from slicehouse.operators.lookup import keyed_as, lookup
 from slicehouse.operators.ordered import fill_forward, running_total
 from slicehouse.scratch import materialize
 

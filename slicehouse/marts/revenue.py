@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from slicehouse.dimensions.versions import in_force_on, periods_in_force
 from slicehouse.functions.money import total_net
 from slicehouse.functions.text import tidy_label
-from slicehouse.marts.facts import dated_lines, keyed_as
+from slicehouse.marts.facts import dated_lines
 from slicehouse.operators.latest import top_per
-from slicehouse.operators.lookup import lookup
+from slicehouse.operators.lookup import keyed_as, lookup
 
 ROLLUP_LEVELS = ("currency_id", "order_month", "category", "sub_category")
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Mapping
 from datetime import date, timedelta
+from statistics import fmean, median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from slicehouse.functions.dates import ONE_DAY, days_through
 from slicehouse.functions.money import or_zero
 from slicehouse.functions.text import tidy_label
-from slicehouse.marts.facts import dated_lines, keyed_as
-from slicehouse.operators.lookup import lookup
+from slicehouse.marts.facts import dated_lines
+from slicehouse.operators.lookup import keyed_as, lookup
 from slicehouse.scratch import materialize
 
 BASELINE_DAYS = 28
+# A day with over this many times the median demand of its weekday is a spike.
+SPIKE = 3
 
 
 def daily_demand(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -36,8 +39,9 @@ def forecast(demand: DataFrame, first: date, last: date, days_ahead: int) -> Dat
     recent_lines = F.sum(F.when(day > last - timedelta(days=BASELINE_DAYS), F.col("lines")))
     levels = past.groupBy("category").agg((or_zero(recent_lines) / BASELINE_DAYS).alias("baseline"))
 
+    totals = dict(past.groupBy(day).sum("lines").collect())
+    factors = _weekday_factors({when: totals.get(when, 0) for when in days_through(first, last)})
     coming_days = F.sequence(F.lit(last + ONE_DAY), F.lit(last + timedelta(days=days_ahead)))
-    rhythm = F.lit(_weekday_factors(past, first, last))[F.weekday(day)]
     return (
         levels.withColumn("order_date", F.explode(coming_days))
         .join(demand, ["category", "order_date"], "left")
@@ -46,15 +50,26 @@ def forecast(demand: DataFrame, first: date, last: date, days_ahead: int) -> Dat
             day.alias("forecast_date"),
             or_zero("lines").alias("actual_lines"),
             "baseline",
-            (F.col("baseline") * rhythm).alias("forecast"),
+            (F.col("baseline") * F.lit(factors)[F.weekday(day)]).alias("forecast"),
         )
     )
 
 
-def _weekday_factors(past: DataFrame, first: date, last: date) -> list[float]:
-    """From Monday on, each weekday's mean demand relative to that of a whole week."""
-    totals = dict(past.groupBy(F.weekday("order_date")).sum("lines").collect())
-    occurrences = Counter(day.weekday() for day in days_through(first, last))
-    means = {weekday: totals.get(weekday, 0) / count for weekday, count in occurrences.items()}
-    overall = sum(means.values()) / max(len(means), 1)
-    return [means.get(weekday, overall) / overall if overall else 1.0 for weekday in range(7)]
+def _weekday_factors(totals: Mapping[date, int]) -> list[float]:
+    """From Monday on, the demand to expect of a weekday relative to the mean of the last days.
+
+    A day far above the others of its weekday, such as that of a sale or a bulk import, is counted
+    as an ordinary one, because it says little about the days to come.
+    """
+    by_weekday = [[day for day in totals if day.weekday() == weekday] for weekday in range(7)]
+    ordinary = dict(totals)
+    for days in filter(None, by_weekday):
+        usual = median(totals[day] for day in days)
+        ordinary |= {day: usual for day in days if totals[day] > SPIKE * max(usual, 1)}
+
+    recent = sorted(totals)[-BASELINE_DAYS:]
+    if not all(by_weekday) or not any(ordinary[day] for day in recent):
+        return [1.0] * 7
+    means = [fmean(ordinary[day] for day in days) for days in by_weekday]
+    level = sum(ordinary[day] for day in recent) / sum(totals[day] for day in recent)
+    return [level * mean / fmean(means) for mean in means]

@@ -20,7 +20,7 @@ from slicehouse.functions.dates import day_of
 from slicehouse.functions.text import tidy_label
 from slicehouse.models.selection import compare
 from slicehouse.scratch import materialize
-from slicehouse.session import run_side_by_side
+from slicehouse.session import run_side_by_side, spread_if_small
 
 # A model has a weight per label and term bucket. With many labels it gets fewer buckets.
 MOST_BUCKETS = 2**15
@@ -93,7 +93,7 @@ def predict_categories(products: DataFrame, test_from: date) -> DataFrame:
         .when(day_of("created_dt") < test_from, "train")
         .otherwise("test")
     )
-    named = products.where(F.isnotnull("name"))
+    named = spread_if_small(products.where(F.isnotnull("name")))
     rows = named.select("id", split.alias("split"), label.alias("label"), "name")
     predict = NameClassifier(words).train(rows.where(F.col("split") == "train"))
     return predict(rows).drop("name")
@@ -110,7 +110,7 @@ def compare_sub_category_models(products: DataFrame, test_from: date) -> DataFra
         products.sparkSession, lambda candidate: candidate.train(examples), CANDIDATES.values()
     )
 
-    tested = labelled.where(~is_example).select("id", "label", "name")
+    tested = spread_if_small(labelled.where(~is_example).select("id", "label", "name"))
     for model, predict in zip(CANDIDATES, predictors, strict=True):
         tested = predict(tested).drop("confidence").withColumnRenamed("predicted", model)
     return compare(materialize(tested.drop("name")), list(CANDIDATES))

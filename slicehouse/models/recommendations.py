@@ -10,7 +10,7 @@ from slicehouse.operators.latest import top_per
 from slicehouse.operators.lookup import lookup
 from slicehouse.operators.ordered import number_rows
 from slicehouse.operators.repeat import repeat_rows
-from slicehouse.scratch import materialize
+from slicehouse.scratch import materialize, materialize_with
 
 # A pair makes a rule if it is in this many baskets and is this share of the first product's pairs.
 MIN_BASKETS = 3
@@ -29,7 +29,9 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     """
     purchases = materialize(purchases.select("customer_id", "order_id", "product_id"))
     owned = materialize(purchases.select("customer_id", "product_id").distinct())
-    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owned")))
+    customers, found = materialize_with(
+        owned.groupBy("customer_id").agg(F.count("*").alias("owned")), customers=F.count("*")
+    )
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     popular = number_rows(buyers, [F.desc("buyers"), "product_id"], "rank", start=0)
 
@@ -48,7 +50,7 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
         .agg((F.sum("weight") / 1e6).alias("weight"), F.max("is_owned").alias("is_owned"))
         .where(F.isnull("is_owned"))
     )
-    score = F.col("weight") + F.col("buyers") / max(customers.count(), 1)
+    score = F.col("weight") + F.col("buyers") / max(found["customers"], 1)
     scored = lookup(candidates, popular.rows, "product_id", "left", keys_like=owned)
     scored = scored.select(*owned.columns, score.alias("score"))
     best = top_per(scored, ["customer_id"], [F.desc("score"), "product_id"], count)

@@ -18,6 +18,11 @@ MOST_HOT_KEYS = 1000
 PIECES_PER_TASK = 8
 
 
+def keyed_as(table: DataFrame, key: str, *columns: Column | str) -> DataFrame:
+    """Columns of a table, with its `id` under the name by which other tables refer to it."""
+    return table.select(F.col("id").alias(key), *columns)
+
+
 def lookup(
     rows: DataFrame,
     details: DataFrame,

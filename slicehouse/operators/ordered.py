@@ -38,8 +38,8 @@ def number_rows(
 
     sizes = dict(tagged.groupBy(range_no).count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    first_numbers = F.lit(list(accumulate(in_order, initial=start)))
-    numbered = tagged.withColumn(name, first_numbers[range_no] + place_in_range)
+    first_numbers = ", ".join(f"{first}L" for first in accumulate(in_order, initial=start))
+    numbered = tagged.withColumn(name, F.expr(f"array({first_numbers})")[range_no] + place_in_range)
     return Numbered(numbered, sum(sizes.values()))
 
 

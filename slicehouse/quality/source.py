@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, StringType, StructField, TimestampNTZType
 
 from slicehouse.functions.money import or_zero
 from slicehouse.operators.lookup import lookup
@@ -54,54 +54,39 @@ class SortedLines(NamedTuple):
 def column_profile(rows: DataFrame) -> DataFrame:
     """Rows, nulls, exact distinct values and the longest text of every column, from one scan.
 
-    Each cell becomes a narrow row holding a text or a number. Equal cells are counted before the
-    shuffle, and the distinct ones are spread by value, so no column meets in one task.
+    Each cell becomes a narrow row, with its value in the one slot that has its type. Equal cells
+    are counted before the shuffle and the others spread by value, so no column meets in one task.
     """
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("bigint")
-    cells = [
-        F.struct(
-            F.lit(index).alias("index"),
-            (F.col(field.name) if _is_text(field) else no_text).alias("text"),
-            (no_number if _is_text(field) else _as_number(field)).alias("number"),
+    kinds = [field.dataType.simpleString() for field in rows.schema]
+    slots = {kind: f"slot_{n}" for n, kind in enumerate(dict.fromkeys(["string", *kinds]))}
+
+    def cell(index: int, name: str) -> str:
+        filled = (
+            f"`{name}` AS {slot}" if kind == kinds[index] else f"CAST(NULL AS {kind}) AS {slot}"
+            for kind, slot in slots.items()
         )
-        for index, field in enumerate(rows.schema)
-    ]
-    values = rows.select(F.inline(F.array(*cells))).groupBy("index", "text", "number").count()
-    every_column = rows.sparkSession.range(0, len(cells), numPartitions=1).select(
-        F.col("id").cast("int"), no_text, no_number, F.lit(0)
+        return f"struct({index} AS index, `{name}` IS NULL AS is_null, {', '.join(filled)})"
+
+    cells = rows.selectExpr(f"inline(array({', '.join(starmap(cell, enumerate(rows.columns)))}))")
+    every_column = rows.sparkSession.range(0, len(kinds), numPartitions=1).selectExpr(
+        "int(id) AS index", "true AS is_null", "0L AS count"
     )
-    is_null = F.isnull("text") & F.isnull("number")
     profile = (
-        values.union(every_column)
+        cells.groupBy(*cells.columns)
+        .count()
+        .unionByName(every_column, allowMissingColumns=True)
         .groupBy("index")
         .agg(
             F.sum("count").alias("row_count"),
-            F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.max(F.length("text")).alias("max_length"),
+            F.expr("sum(count) FILTER (WHERE is_null) AS null_count"),
+            F.expr("count_if(NOT is_null) AS distinct_count"),
+            F.max(F.length(slots["string"])).alias("max_length"),
         )
     )
     column_name = F.lit(rows.columns)[F.col("index")].alias("column_name")
     return profile.select(column_name, *profile.columns[1:])
 
 
-def _is_text(field: StructField) -> bool:
-    return isinstance(field.dataType, StringType)
-
-
-def _as_number(field: StructField) -> Column:
-    """A whole number that is equal exactly where the column's values are."""
-    value = F.col(field.name)
-    match field.dataType:
-        case DateType():
-            value = F.unix_date(value)
-        case TimestampNTZType():
-            value = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), value)
-        case DecimalType(scale=scale):
-            value = value * 10**scale
-    return value.cast("bigint")
-
-
 def rule_violations(rows: DataFrame, required: Sequence[str], limits: Sequence[int]) -> DataFrame:
     """How many rows lack each `required` column or exceed each length limit in it, from one scan.
 

@@ -13,8 +13,6 @@ from slicehouse.operators.quantiles import distribution
 from slicehouse.sources.schemas import ORDER_ATTRIBUTES
 from slicehouse.staging.loads import STAGING_ORDER
 
-MICROSECONDS_PER_SECOND = 1_000_000
-
 
 def lost_at_midnight(changes: DataFrame) -> DataFrame:
     """Of a feed's `changes_by_day`, those that no run takes unless the feed takes midnight.
@@ -57,8 +55,7 @@ def slice_health(staged: DataFrame, key: str, first: date, last: date) -> DataFr
 def latency(staged: DataFrame, clock_shift: timedelta) -> DataFrame:
     """Per slice, the whole seconds from a row's update in the source until it was staged."""
     staged_at = F.col("processed_dttm") - F.lit(clock_shift)
-    microseconds = F.timestamp_diff("MICROSECOND", F.col("last_update"), staged_at)
-    lag = F.floor(microseconds.cast("decimal(19,0)") / MICROSECONDS_PER_SECOND)
+    lag = F.floor((staged_at - F.col("last_update")).cast("decimal(18,6)"))
     lags = distribution(staged, ["execution_date"], lag, {"median_lag": 50, "p95_lag": 95})
     return lags.select(
         "execution_date", "row_count", "median_lag", "p95_lag", F.col("largest").alias("max_lag")

@@ -24,6 +24,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MOST_TASKS_FOR_SMALL_INPUT = 32
 
 
 def build_session(
@@ -49,6 +50,15 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out small `rows`, which Spark would leave to a task or two, ahead of costly work.
+
+    Rows with equal `keys` stay together. Large inputs have many tasks anyway and aren't shuffled.
+    """
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, MOST_TASKS_FOR_SMALL_INPUT)
+    return rows.repartition(tasks, *keys) if is_small(rows) else rows
+
+
 def run_side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slicehouse.functions.dates import period_label
-from slicehouse.session import is_small, run_side_by_side, shuffle_partitions
+from slicehouse.session import is_small, run_side_by_side, spread_if_small
 from slicehouse.sources import files
 from slicehouse.sources.schemas import conform, small_frame
 
@@ -114,7 +114,10 @@ class PartitionedTable(Table):
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Rows computed from it have to go through a `Journal`."""
-        self.replace(rows, self.partitions())
+        if stored := self.partitions():
+            self.replace(rows, stored)
+        else:
+            self._overwrite_partitions(self._laid_out(rows))
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> int:
         """Put `rows` in place of `partitions` and any others they belong in. Return their number.
@@ -128,8 +131,7 @@ class PartitionedTable(Table):
             F.count("*").alias("rows"),
             F.collect_set(self.partitioning.name).cast("array<string>").alias("partitions"),
         )
-        writer = observed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite", self.partitioning.name)
+        self._overwrite_partitions(observed)
         totals = written.get
         self.clear(set(map(str, partitions)) - set(totals["partitions"]))
         return totals["rows"]
@@ -142,6 +144,10 @@ class PartitionedTable(Table):
 
         run_side_by_side(self.spark, empty, self._folders(partitions))
 
+    def _overwrite_partitions(self, laid_out: DataFrame) -> None:
+        writer = laid_out.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", self.partitioning.name)
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         name = self.partitioning.name
         stored = conform(rows, self.schema).withColumn(name, self.partitioning.value)
@@ -149,7 +155,7 @@ class PartitionedTable(Table):
             return stored
         if is_small(stored):
             # Opening files is then all the work, which a rebalance would leave to a single task.
-            return stored.repartition(shuffle_partitions(self.spark), name)
+            return spread_if_small(stored, name)
         # Small partitions share a task, and large ones are split over as many as they need.
         return stored.hint("rebalance", name)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from slicehouse.functions.dates import day_of
+from slicehouse.session import is_small
 from slicehouse.sources.schemas import SOURCE
 from slicehouse.sources.tables import PartitionedTable, Table, by_week
 from slicehouse.sources.warehouse import Warehouse
@@ -51,15 +52,16 @@ def distinct_lines(warehouse: Warehouse) -> PartitionedTable:
 def drop_resent_lines(warehouse: Warehouse, lines: DataFrame) -> list[DataStreamWriter]:
     """Append only the lines that differ from all earlier ones, however long ago those came.
 
-    A batch is compared with just the stored weeks that it falls in. Applying it again after a stop
-    adds only what is still missing.
+    A batch is compared with just the stored weeks that it falls in, and a small one with just the
+    lines of its own orders. Applying it again after a stop adds only what is still missing.
     """
     table = distinct_lines(warehouse)
 
     def append_new(batch: DataFrame, _: int) -> None:
         stored = table.read(table.partitions_of(batch))
-        arriving = batch.distinct()
-        same = [arriving[name].eqNullSafe(stored[name]) for name in table.schema.names]
-        table.append(arriving.join(stored, same, "left_anti"))
+        if is_small(orders := batch.select("order_id")):
+            stored = stored.join(F.broadcast(orders), "order_id", "left_semi")
+        copies = batch.withColumn("new", F.lit(True)).union(stored.withColumn("new", F.lit(False)))
+        table.append(copies.groupBy(*batch.columns).agg(F.every("new").alias("new")).where("new"))
 
     return [for_each_batch(lines, warehouse, table.name, append_new)]

@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType
 
 from slicehouse.functions.dates import day_of
 from slicehouse.functions.money import NET, or_zero, total_net
-from slicehouse.marts.facts import keyed_as
+from slicehouse.operators.lookup import keyed_as
 from slicehouse.scratch import materialize, materialize_with
 from slicehouse.sources.journal import Change, upsert
 from slicehouse.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema

@@ -23,8 +23,9 @@ SLICES = [
     date(2022, 4, 30),
     date(2022, 5, 1),
 ]
-DAYS = [*SLICES * 3, date.min, date(1582, 10, 10), date(1969, 12, 31), date.max]
-TIMES = [time.min, time(microsecond=1), time(2, 30), time(12), time.max]
+CLOCK_CHANGE = date(2022, 3, 13)
+DAYS = [*[*SLICES, CLOCK_CHANGE] * 3, date.min, date(1582, 10, 10), date(1969, 12, 31), date.max]
+TIMES = [time.min, time(microsecond=1), time(2, 30), time(3, 30), time.max]
 NAMES = [
     "",
     " ",

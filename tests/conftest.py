@@ -18,12 +18,16 @@ from tests.support import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session in which a failed task gets a second attempt, as it would on a cluster."""
-    session = build_session(
-        "slicehouse-tests",
-        "local[*,2]",
-        {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
-    )
+    """A local session in which a failed task gets a second attempt, as it would on a cluster.
+
+    Its time zone has daylight saving time, which shows up any result that depends on the zone.
+    """
+    test_settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("slicehouse-tests", "local[*,2]", test_settings)
     session.sparkContext.setLogLevel("ERROR")
     with scratch_scope(session):
         yield session

@@ -10,9 +10,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from slicehouse.functions.dates import days_through
 from slicehouse.models import queries
+from slicehouse.models.demand import forecast
 from slicehouse.models.selection import compare
-from tests.support import bag, frame, sql, write_tables
+from tests.support import bag, frame, march, sql, write_tables
 
 
 def table_rows(data_dir: str, name: str) -> list[dict]:
@@ -101,6 +103,17 @@ def test_forecast_beats_a_flat_baseline_without_seeing_later_orders(spark, mediu
     assert bag(blind) == bag((*row[:2], 0, *row[3:]) for row in rows)
 
 
+def test_forecast_follows_the_week_but_not_a_single_spike(spark):
+    def usual(day):
+        return 40 if day.weekday() >= 5 else 100
+
+    days = days_through(date(2022, 1, 1), date(2022, 3, 31))
+    rows = [("office", day, 9_000 if day == march(16) else usual(day)) for day in days]
+    demand = frame(spark, "category string, order_date date, lines bigint", rows)
+    for row in forecast(demand, days[0], days[-1], days_ahead=7).collect():
+        assert row.forecast == pytest.approx(usual(row.forecast_date))
+
+
 def test_forecast_stands_beside_true_counts_and_the_four_week_mean(spark, awkward_dir):
     expected = """
         WITH sold AS (
@@ -115,8 +128,8 @@ def test_forecast_stands_beside_true_counts_and_the_four_week_mean(spark, awkwar
         GROUP BY label, range
         HAVING bool_or(order_date BETWEEN '2022-01-01' AND '2022-04-16')
     """
-    forecast = queries.category_demand_forecast(spark, awkward_dir).where("forecast >= 0")
-    assert bag(forecast.drop("forecast")) == bag(sql(awkward_dir, expected))
+    rows = queries.category_demand_forecast(spark, awkward_dir).where("forecast >= 0")
+    assert bag(rows.drop("forecast")) == bag(sql(awkward_dir, expected))
 
 
 def test_repeat_purchases_are_ranked_well_without_seeing_later_orders(spark, medium_dir, tmp_path):

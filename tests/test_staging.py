@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,17 +13,7 @@ from slicehouse.sources.schemas import STAGED
 from slicehouse.sources.warehouse import Warehouse
 from slicehouse.staging.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, PRODUCTS
 from slicehouse.staging.loads import load_days, load_slice, load_slices, trim_before
-from tests.support import (
-    RUN_TIME,
-    at,
-    bag,
-    data_files,
-    frame,
-    march,
-    settings,
-    values,
-    write_tables,
-)
+from tests.support import RUN_TIME, at, bag, data_files, frame, march, values, write_tables
 
 TICK = timedelta(microseconds=1)
 UPDATES = {1: at(10) - TICK, 2: at(10), 3: at(10) + TICK, 4: at(11) - TICK, 5: at(11), 6: None}
@@ -117,12 +107,10 @@ def test_missing_source_is_an_error_and_keeps_the_slice(spark, sales, warehouse,
     assert values(warehouse.staging("products").read(), "id") == [2, 3, 4]
 
 
-def test_session_time_zone_changes_nothing(spark, sales, warehouse):
-    skipped_by_daylight_saving = datetime(2022, 3, 13, 2, 30)
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        load_days(sales, warehouse, CUSTOMERS, march(10), march(11), skipped_by_daylight_saving)
-        staged = bag(warehouse.staging("customers").read())
-    assert staged == bag((i, None, "SLS", skipped_by_daylight_saving, march(10)) for i in (3, 4))
+def test_run_time_that_the_sessions_clocks_skip_is_stamped_as_it_is(sales, warehouse):
+    skipped = at(13, 2, 30)
+    load_slice(sales, warehouse, CUSTOMERS, march(10), skipped)
+    assert values(warehouse.staging("customers").read(), "processed_dttm") == [skipped] * 2
 
 
 def test_deleting_a_slice_twice_or_an_absent_one_is_harmless(spark, warehouse):

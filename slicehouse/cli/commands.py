@@ -23,7 +23,7 @@ from slicehouse.sources.database import ALL_ROWS, Insert, WarehouseDatabase
 from slicehouse.sources.folder import DataFolder
 from slicehouse.sources.protocols import Sales, Staging
 from slicehouse.sources.warehouse import Warehouse
-from slicehouse.staging import loads
+from slicehouse.staging import loads, repairs
 from slicehouse.staging.feeds import FEEDS, Feed
 from slicehouse.streaming.arrivals import drain, keep_running
 from slicehouse.streaming.jobs import StreamJob
@@ -83,6 +83,22 @@ def reload_days(
         loads.load_days(sales, staging, feed, first, last, run_time)
 
 
+@command
+def repair_staging(
+    sales: Sales,
+    warehouse: Warehouse,
+    first: date,
+    last: date,
+    run_time: datetime,
+    feeds: Sequence[Feed] = ALL_FEEDS,
+) -> None:
+    """Add missed days and rows lost at midnight to staging, and change nothing that it has."""
+    for feed in feeds:
+        repairs.fill_missed_days(sales, warehouse, feed, first, last, run_time)
+        if not feed.takes_midnight:
+            repairs.add_midnight_rows(sales, warehouse, feed, first, last, run_time)
+
+
 @command
 def delete_slice(staging: Staging, feeds: Sequence[Feed], day: date) -> None:
     """Delete one day's rows from staging tables."""

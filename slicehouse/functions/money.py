@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from slicehouse.sources.schemas import PRICE
+
 NET = DecimalType(38, 4)
 MONEY = DecimalType(38, 2)
 
@@ -13,6 +15,16 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def in_cents(price: str) -> Column:
+    """A column of prices as whole numbers."""
+    return (F.col(price) * 100).cast("bigint")
+
+
+def as_price(cents: Column) -> Column:
+    """A whole number of hundredths as a price."""
+    return (cents * F.expr("0.01")).cast(PRICE)
+
+
 def line_net() -> Column:
     """A line's unrounded value after discount; null if its quantity or price is unknown."""
     return F.col("quantity") * F.col("price") * F.coalesce(1 - F.col("discount"), F.expr("1.00"))

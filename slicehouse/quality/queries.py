@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicehouse.period import FIRST_DAY, LAST_DAY
-from slicehouse.quality import source, staging
+from slicehouse.quality import anomalies, source, staging
 from slicehouse.session import run_side_by_side
 from slicehouse.sources.folder import DataFolder
+from slicehouse.sources.schemas import ORDER_ATTRIBUTES, PRODUCT_ATTRIBUTES
 from slicehouse.sources.warehouse import Warehouse
-from slicehouse.staging.feeds import FEEDS, PRODUCTS, Feed
+from slicehouse.staging.feeds import FEEDS, ORDERS, PRODUCTS, Feed
 from slicehouse.staging.queries import FEEDS_STAGED_EARLIER
 
 
@@ -69,9 +70,9 @@ def midnight_rows_lost(
     folder, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
 
     def recover(feed: Feed) -> DataFrame:
-        changes = feed.changes_by_day(folder, first, last)
-        warehouse.publish(f"recovered.{feed.name}", staging.lost_at_midnight(changes))
-        return _labelled(staging.midnight_losses(changes), feed=feed.name)
+        warehouse.publish(f"recovered.{feed.name}", feed.rows_at_midnight(folder, first, last))
+        losses = staging.midnight_losses(feed.changes_by_day(folder, first, last))
+        return _labelled(losses, feed=feed.name)
 
     losing = [feed for feed in FEEDS.values() if not feed.takes_midnight]
     return _stacked(run_side_by_side(spark, recover, losing))
@@ -99,7 +100,13 @@ def staging_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order's latest staged state matches the source, and where it doesn't."""
     folder = DataFolder(spark, data_dir)
-    return staging.reconcile_orders(folder.source("orders"), folder.staged("orders"))
+    return _reconciled(folder, ORDERS, ORDER_ATTRIBUTES.names).withColumnRenamed("id", "order_id")
+
+
+def products_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each product's latest version matches the source, and where it doesn't."""
+    compared = _reconciled(DataFolder(spark, data_dir), PRODUCTS, PRODUCT_ATTRIBUTES.names)
+    return compared.withColumnRenamed("id", "product_id")
 
 
 def late_arriving_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +118,21 @@ def late_arriving_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return late
 
 
+def price_outliers(spark: SparkSession, data_dir: str, times: int = 100) -> DataFrame:
+    """The order lines whose price is many times the usual one, as after a slipped decimal point."""
+    return anomalies.overpriced_lines(DataFolder(spark, data_dir).source("order_items"), times)
+
+
+def payment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely double charges, and payments made by someone other than the order's customer."""
+    folder = DataFolder(spark, data_dir)
+    return anomalies.doubtful_payments(folder.source("payments"), folder.source("orders"))
+
+
+def _reconciled(folder: DataFolder, feed: Feed, compared: Sequence[str]) -> DataFrame:
+    return staging.reconcile(folder.source(feed.name), folder.staged(feed.name), feed.key, compared)
+
+
 def _labelled(rows: DataFrame, **labels: str) -> DataFrame:
     return rows.select(*(F.lit(text).alias(name) for name, text in labels.items()), "*")
 

@@ -1,7 +1,8 @@
-"""Checks of what the feeds have staged: lost rows, unsound slices, delays and stale orders."""
+"""Checks of what the feeds have staged: lost rows, unsound slices, delays and stale rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,20 +11,11 @@ from pyspark.sql import functions as F
 from slicehouse.functions.dates import calendar, is_midnight
 from slicehouse.operators.latest import latest_per
 from slicehouse.operators.quantiles import distribution
-from slicehouse.sources.schemas import ORDER_ATTRIBUTES
 from slicehouse.staging.loads import STAGING_ORDER
 
 
-def lost_at_midnight(changes: DataFrame) -> DataFrame:
-    """Of a feed's `changes_by_day`, those that no run takes unless the feed takes midnight.
-
-    They keep their `execution_date`, so `Feed.stamp` turns them into staging rows.
-    """
-    return changes.where(is_midnight("last_update"))
-
-
 def midnight_losses(changes: DataFrame) -> DataFrame:
-    """For each day that loses rows at midnight, how many they are among all its changes."""
+    """For each day of a feed's `changes_by_day` that loses rows at midnight, how many of all."""
     days = changes.groupBy("execution_date").agg(
         F.count_if(is_midnight("last_update")).alias("lost_rows"), F.count("*").alias("day_rows")
     )
@@ -62,16 +54,15 @@ def latency(staged: DataFrame, clock_shift: timedelta) -> DataFrame:
     )
 
 
-def reconcile_orders(orders: DataFrame, staged: DataFrame) -> DataFrame:
-    """Compare each source order with its newest staged row: match, stale, missing or deleted."""
-    compared = ORDER_ATTRIBUTES.names
-    source = orders.select(
-        F.col("id").alias("order_id"), F.struct(*compared).alias("source"), "last_update"
-    )
-    newest = latest_per(staged.drop("source_db"), ["source_id"], STAGING_ORDER).select(
-        F.col("source_id").alias("order_id"),
-        F.struct(*compared).alias("staged"),
-        F.col("execution_date").alias("last_staged"),
+def reconcile(table: DataFrame, staged: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
+    """Compare each `id` of a sales table with its newest staged row, which holds it in `key`.
+
+    The `status` is match, stale if any of the `compared` columns differs, missing or deleted.
+    """
+    source = table.select("id", F.struct(*compared).alias("source"), "last_update")
+    states = staged.select(F.col(key).alias("id"), *compared, *STAGING_ORDER)
+    newest = latest_per(states, ["id"], STAGING_ORDER).select(
+        "id", F.struct(*compared).alias("staged"), F.col("execution_date").alias("last_staged")
     )
     differing = F.concat_ws(
         ",", *(F.when(~F.col("source")[c].eqNullSafe(F.col("staged")[c]), c) for c in compared)
@@ -82,8 +73,8 @@ def reconcile_orders(orders: DataFrame, staged: DataFrame) -> DataFrame:
         .when(differing != "", "stale")
         .otherwise("match")
     )
-    return source.join(newest, "order_id", "full").select(
-        "order_id",
+    return source.join(newest, "id", "full").select(
+        "id",
         status.alias("status"),
         F.when(status == "stale", differing).alias("differing"),
         "last_update",

@@ -21,7 +21,7 @@ class Feed:
 
     `key` is what the source's `id` is called in staging, if it has one. A feed that doesn't take
     midnight leaves out rows stamped exactly at the start of its interval. The interval before
-    excludes them too, so they are lost; `quality.staging` finds them. `clock_shift` is how far the
+    excludes them too, so they are lost until `repairs` adds them. `clock_shift` is how far the
     feed's `processed_dttm` is ahead of the run time. Only feeds that catch up are backfilled.
     """
 
@@ -48,6 +48,10 @@ class Feed:
         changed = self.changes_by_day(source, first, last)
         return changed if self.takes_midnight else changed.where(~is_midnight("last_update"))
 
+    def rows_at_midnight(self, source: Sales, first: date, last: date) -> DataFrame:
+        """What those daily runs lose unless the feed takes midnight."""
+        return self.changes_by_day(source, first, last).where(is_midnight("last_update"))
+
     def stamp(self, taken: DataFrame, run_time: datetime) -> DataFrame:
         """Turn source rows that have their `execution_date` into rows of the staging table."""
         if self.key:

@@ -13,7 +13,7 @@ from slicehouse.period import FEED_RUN_TIME, FIRST_DAY, LAST_DAY, LAST_MONTH
 from slicehouse.session import run_side_by_side
 from slicehouse.sources.folder import DataFolder
 from slicehouse.sources.warehouse import Warehouse
-from slicehouse.staging import loads
+from slicehouse.staging import loads, repairs
 from slicehouse.staging.feeds import CURRENCIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 
 FEEDS_STAGED_EARLIER = (PRODUCTS, CUSTOMERS, ORDERS)
@@ -109,6 +109,26 @@ def reload_day_range(
     return _catch_up(folder, warehouse_with_staging(folder, ORDERS), ORDERS, first, last)
 
 
+def fill_missed_slices(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
+    """Customer staging after just the days on which the feed didn't run are loaded."""
+    folder = DataFolder(spark, data_dir)
+    warehouse = warehouse_with_staging(folder, CUSTOMERS)
+    repairs.fill_missed_days(folder, warehouse, CUSTOMERS, first, last, FEED_RUN_TIME)
+    return warehouse.staging(CUSTOMERS.name).read()
+
+
+def restage_midnight_rows(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
+    """Order staging after the changes that the feed lost at midnight are added to their slices."""
+    folder = DataFolder(spark, data_dir)
+    warehouse = warehouse_with_staging(folder, ORDERS)
+    repairs.add_midnight_rows(folder, warehouse, ORDERS, first, last, FEED_RUN_TIME)
+    return warehouse.staging(ORDERS.name).read()
+
+
 def reload_empty_slice(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Slice sizes of product staging before and after a run whose interval holds no change."""
     folder = DataFolder(spark, data_dir)

@@ -91,6 +91,8 @@ def test_midnight_rows_are_staged_on_request(spark, run, warehouse):
 
     run(f"delete-slice {customers} --day 2022-03-01")
     assert warehouse.staging("customers").read().isEmpty()
+    run("repair-staging {sales} {warehouse} --feeds customers --first 2022-03-01 --last 2022-03-02")
+    assert values(warehouse.staging("customers").read(), "name") == ["Ada"]
 
 
 def test_catalogue_file_is_released_and_written_back_marked(run, shop, tmp_path):

@@ -212,6 +212,13 @@ def test_recommendations_beat_the_best_sellers(spark, medium_dir):
     assert hits >= 1.2 * sum(bool(popular & bought) for _, popular, bought in outcomes)
 
 
-def test_customer_who_owns_nearly_everything_gets_what_is_left(spark, awkward_dir):
-    sizes = {len(recommended) for recommended, *_ in recommendations(spark, awkward_dir)}
-    assert min(sizes) < max(sizes) == 10
+def test_recommendations_cope_with_awkward_orders(spark, awkward_dir):
+    assert max(len(recommended) for recommended, *_ in recommendations(spark, awkward_dir)) == 10
+
+
+def test_customer_who_owns_nearly_everything_gets_what_is_left(spark, tmp_path):
+    owned = {1: range(30), 2: range(27), 3: range(2)}
+    orders = [{"id": c, "customer_id": c, "order_date": march(1)} for c in owned]
+    lines = [{"order_id": c, "product_id": product} for c in owned for product in owned[c]]
+    data_dir = write_tables(tmp_path, src_orders=orders, src_order_items=lines)
+    assert sorted(len(outcome[0]) for outcome in recommendations(spark, data_dir)) == [0, 3, 10]

@@ -13,6 +13,7 @@ from slicehouse.sources.schemas import STAGED
 from slicehouse.sources.warehouse import Warehouse
 from slicehouse.staging.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, PRODUCTS
 from slicehouse.staging.loads import load_days, load_slice, load_slices, trim_before
+from slicehouse.staging.repairs import add_midnight_rows, fill_missed_days
 from tests.support import RUN_TIME, at, bag, data_files, frame, march, values, write_tables
 
 TICK = timedelta(microseconds=1)
@@ -99,6 +100,24 @@ def test_range_of_days_clears_quiet_days_inside_it_only(spark, sales, warehouse)
     assert values(table.read(), "source_id") == [3, 4, 80]
 
 
+def test_only_days_without_rows_are_filled(spark, sales, warehouse):
+    table = warehouse.staging("customers")
+    table.append(staged_customers(spark, (70, "changed since", 10, 1)))
+    missed = fill_missed_days(sales, warehouse, CUSTOMERS, march(9), march(11), RUN_TIME)
+    assert (missed, values(table.read(), "source_id")) == ([march(9), march(11)], [1, 70])
+
+
+def test_midnight_rows_are_added_until_staging_has_every_copy(spark, warehouse, tmp_path):
+    line = {"order_id": 1, "last_update": at(10), "source_db": "SLS", "execution_date": march(10)}
+    sales = DataFolder(spark, write_tables(tmp_path / "sales", src_order_items=[line] * 3))
+    table = warehouse.staging("order_items")
+    table.append(frame(spark, table.schema, [line]))
+
+    run = sales, warehouse, ORDER_ITEMS, march(9), march(11), RUN_TIME
+    assert [add_midnight_rows(*run), add_midnight_rows(*run)] == [2, 0]
+    assert bag(table.read(), "processed_dttm") == {(None,): 1, (RUN_TIME,): 2}
+
+
 def test_missing_source_is_an_error_and_keeps_the_slice(spark, sales, warehouse, tmp_path):
     load_slice(sales, warehouse, PRODUCTS, march(10), RUN_TIME)
     nowhere = DataFolder(spark, str(tmp_path / "nowhere"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from slicehouse.catalogue import records
 from slicehouse.dimensions.current import merge_into_current
 from slicehouse.dimensions.customers import customer_history
-from slicehouse.dimensions.products import ProductDimension, dimension_table
+from slicehouse.dimensions.products import VERSION, ProductDimension, dimension_table
 from slicehouse.generators import orders, products, subset
 from slicehouse.marts import facts
 from slicehouse.plans import backfill as backfills
@@ -50,7 +50,7 @@ def daily_run(sales: Sales, warehouse: Warehouse, day: date, run_time: datetime)
 def backfill(
     sales: Sales, warehouse: Warehouse, first: date, last: date, run_time: datetime
 ) -> None:
-    """Load the days that earlier backfills haven't finished, for the feeds that catch up."""
+    """Load the days that no earlier run has finished, for the feeds that catch up."""
     backfills.backfill(sales, warehouse, first, last, run_time)
 
 
@@ -167,13 +167,19 @@ def count_products(warehouse: Warehouse) -> None:
     print(dimension_table(warehouse).read().count())
 
 
+@command
+def import_products(database: WarehouseDatabase, warehouse: Warehouse) -> None:
+    """Replace the product dimension by a database's table dds.products, keeping its keys."""
+    ProductDimension(warehouse).take_over(database.read("dds.products", VERSION))
+
+
 @command
 def export_products(warehouse: Warehouse, database: WarehouseDatabase) -> None:
     """Make a database's table dds.products equal to the product dimension, in one transaction."""
     dimension = ProductDimension(warehouse)
     if dimension.last_day is None:
         raise ValueError(f"No product dimension has been loaded in {warehouse.root}")
-    versions = dimension.table.read().drop("staged_dttm")
+    versions = dimension.table.read().select(*VERSION.names)
     print(f"{database.commit(Insert('dds.products', versions, ALL_ROWS))} versions exported")
 
 

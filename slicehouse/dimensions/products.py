@@ -10,6 +10,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,16 +38,17 @@ log = logging.getLogger(__name__)
 
 OPEN = "open"
 
-# processed_dttm is when the version was loaded, staged_dttm when its row had reached staging.
-DIMENSION = schema(
+# The columns that readers use. processed_dttm is when the version was loaded.
+VERSION = schema(
     schema(sk=BIGINT, id=BIGINT),
     PRODUCT_ATTRIBUTES,
     valid_from=DATE,
     valid_to=DATE,
     processed_dttm=TIMESTAMP,
     execution_date=DATE,
-    staged_dttm=TIMESTAMP,
 )
+# staged_dttm, when a version's row had reached staging, decides if a late row replaces it.
+DIMENSION = schema(VERSION, staged_dttm=TIMESTAMP)
 
 
 def dimension_table(warehouse: Warehouse) -> PartitionedTable:
@@ -80,6 +82,9 @@ class ProductDimension:
     def __init__(self, warehouse: Warehouse) -> None:
         self.table = dimension_table(warehouse)
         self._journal = warehouse.journal("dds_products", self.table)
+        if not self._journal.notes and self.table.partitions():
+            log.warning("dds.products has no journal; going on from the keys and days it holds")
+            self._journal.commit(**_extent(self.table.read()))
 
     @property
     def last_day(self) -> date | None:
@@ -97,10 +102,20 @@ class ProductDimension:
         keys = durable_keys(staged, "id")
         versions = with_validity(staged_versions(staged)).join(keys.rows, "id", "left")
         last_day = staged.agg(F.max("execution_date").cast("string")).first()[0]
-        self._journal.commit(rebuilding=True)
-        self.table.overwrite(versions.withColumn("processed_dttm", timestamp(run_time)))
-        self._journal.commit(rebuilding=False, last_key=keys.count, last_day=last_day)
-        log.info("dds.products rebuilt through %s: %d products", last_day, keys.count)
+        stamped = versions.withColumn("processed_dttm", timestamp(run_time))
+        self._start_anew(stamped, last_key=keys.count, last_day=last_day)
+
+    def take_over(self, existing: DataFrame) -> None:
+        """Replace the dimension by one that was loaded elsewhere, and go on from its keys.
+
+        Rows that a load matching all versions has multiplied become one per id and day again, and
+        an id that got several keys keeps the lowest.
+        """
+        existing = materialize(existing.withColumn("staged_dttm", F.lit(None).cast(TIMESTAMP)))
+        newest = ["processed_dttm", "valid_from", *PRODUCT_ATTRIBUTES.names]
+        versions = latest_per(existing, self.table.key, newest, sk=F.min("sk"))
+        keyed = versions.withColumn("sk", F.min("sk").over(Window.partitionBy("id")))
+        self._start_anew(keyed, **_extent(existing))
 
     def load_day(self, staged: DataFrame, day: date, run_time: datetime) -> DayLoad:
         """Insert a version for each id in the slice of `day`, and close the one it follows.
@@ -202,6 +217,13 @@ class ProductDimension:
         log.info("dds.products: %d versions of deleted products closed", found["versions"])
         return closed
 
+    def _start_anew(self, versions: DataFrame, last_key: int, last_day: str | None) -> None:
+        """`versions` don't come from the table, so they needn't be written aside first."""
+        self._journal.commit(rebuilding=True)
+        self.table.overwrite(versions)
+        self._journal.commit(rebuilding=False, last_key=last_key, last_day=last_day)
+        log.info("dds.products rebuilt through %s, with keys up to %d", last_day, last_key)
+
     def _stored_versions_of(self, products: DataFrame) -> DataFrame:
         """All stored versions of `products`, which holds each `id` once."""
         return self.table.read().join(products, "id", "left_semi")
@@ -252,6 +274,8 @@ class ProductDimension:
         """How many versions of `day` each partition holds. Only a rerun has to look for them."""
         if self.last_day is None or day > self.last_day:
             return {}
+        if day < self.last_day:
+            log.warning("Loading %s after %s closes versions of later days", day, self.last_day)
         return self.table.partitions_of(self.table.read().where(_of_day(day)))
 
     def _commit(
@@ -272,6 +296,14 @@ class ProductDimension:
         )
 
 
+def _extent(versions: DataFrame) -> dict[str, Any]:
+    """The `last_key` and `last_day` among `versions`, as the journal notes them."""
+    extent = versions.selectExpr(
+        "coalesce(max(sk), 0) AS last_key", "string(max(execution_date)) AS last_day"
+    )
+    return extent.first().asDict()
+
+
 def _month_ended(valid_to: str) -> Partitioning:
     return by_month("ended_in", valid_to, missing=OPEN)
 

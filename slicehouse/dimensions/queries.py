@@ -12,7 +12,7 @@ from slicehouse.dimensions import versions
 from slicehouse.dimensions.current import current_table, merge_into_current
 from slicehouse.dimensions.customers import customer_history
 from slicehouse.dimensions.keys import durable_keys
-from slicehouse.dimensions.products import OPEN, ProductDimension, dimension_table
+from slicehouse.dimensions.products import OPEN, VERSION, ProductDimension, dimension_table
 from slicehouse.dimensions.versions import ATTRIBUTES
 from slicehouse.period import (
     DIMENSION_RUN_TIME,
@@ -35,7 +35,7 @@ MONTH_ENDS = (date(2022, 1, 31), date(2022, 2, 28), date(2022, 3, 31), date(2022
 def dds_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole product dimension, built from all staged slices at once."""
     dimension = _built_from(_staged(spark, data_dir))
-    return dimension.table.read().drop("staged_dttm")
+    return dimension.table.read().select(*VERSION.names)
 
 
 def dds_products_load(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:

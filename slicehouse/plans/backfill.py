@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.functions.dates import ONE_DAY, days_through
+from slicehouse.plans.daily import run_audit
 from slicehouse.session import run_side_by_side
 from slicehouse.sources.protocols import Sales
 from slicehouse.sources.schemas import BIGINT, DATE, TIMESTAMP, schema, small_frame
@@ -36,16 +37,17 @@ def backfill(
     run_time: datetime,
     days_per_job: int = 64,
 ) -> list[Transfer]:
-    """Load the days from `first` through `last` that no earlier attempt has finished.
+    """Load the days from `first` through `last` that no backfill or daily run has finished.
 
     Days are recorded only after their slices are stored. Whatever a stop leaves in the slice of an
     unrecorded day is replaced by the next attempt. A larger `days_per_job` means fewer scans of the
     source, a smaller one less work lost to a stop.
     """
+    run_daily = _days_in(run_audit(warehouse))
 
     def fill(feed: Feed) -> list[Transfer]:
         record = finished_days(warehouse, feed)
-        done = {day for (day,) in record.read().select("execution_date").collect()}
+        done = run_daily | _days_in(record)
         missing = (day for day in days_through(first, last) if day not in done)
         transfers = []
         for start, end in _stretches(missing, days_per_job):
@@ -73,6 +75,10 @@ def backfill_state(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, run_side_by_side(warehouse.spark, state_of, CATCH_UP_FEEDS))
 
 
+def _days_in(record: Table) -> set[date]:
+    return {day for (day,) in record.read().select("execution_date").collect()}
+
+
 def _stretches(days: Iterable[date], longest: int) -> Iterator[tuple[date, date]]:
     """The first and last day of each run of at most `longest` consecutive days."""
     stretch: list[date] = []

@@ -48,12 +48,23 @@ def run_day(source: Sales, warehouse: Warehouse, day: date, run_time: datetime)
     """Load `day` into all staging tables and the product dimension, and record the accounts.
 
     The feeds run side by side. The dimension is loaded as soon as the product feed has succeeded,
-    and not otherwise. After any failure the day is simply run again.
+    and not otherwise. After any failure the day is simply run again. A day before the dimension's
+    last is refused, because its versions would close those of later days.
     """
+    dimension = ProductDimension(warehouse)
+    if dimension.last_day and day < dimension.last_day:
+        raise ValueError(
+            f"dds.products is loaded through {dimension.last_day};"
+            f" repair the staging of {day} and merge it as a late slice instead"
+        )
 
     def run_feed(feed: Feed) -> list[Account]:
-        staged = _stage(source, warehouse, feed, day, run_time)
-        return [staged, _load_dimension(warehouse, day, run_time)] if feed is PRODUCTS else [staged]
+        accounts = [_stage(source, warehouse, feed, day, run_time)]
+        if feed is PRODUCTS:
+            load = dimension.load_day(warehouse.staging(feed.name).read([day]), day, run_time)
+            counts = load.deleted, load.inserted, load.closed, dimension.table.read().count()
+            accounts.append(Account("dds.products", *counts))
+        return accounts
 
     accounts = list(chain(*run_side_by_side(warehouse.spark, run_feed, FEEDS.values())))
     entries = [(day, run_time, *account) for account in accounts]
@@ -68,10 +79,3 @@ def _stage(
     deleted = table.read([day]).count()
     transfer = load_slice(source, warehouse, feed, day, run_time)
     return Account(f"stg.{feed.name}", deleted, transfer.rows, 0, table.read().count())
-
-
-def _load_dimension(warehouse: Warehouse, day: date, run_time: datetime) -> Account:
-    dimension = ProductDimension(warehouse)
-    load = dimension.load_day(warehouse.staging(PRODUCTS.name).read([day]), day, run_time)
-    stored = dimension.table.read().count()
-    return Account("dds.products", load.deleted, load.inserted, load.closed, stored)

@@ -37,6 +37,14 @@ def test_rerun_of_a_day_leaves_the_same_totals_and_is_audited(sales, warehouse):
     assert bag(run_audit(warehouse).read(), "run_time") == {(RUN_TIME,): 6, (LATER,): 6}
 
 
+def test_days_of_the_daily_run_are_safe_from_backfills_and_earlier_days(sales, warehouse):
+    run_day(sales, warehouse, march(3), RUN_TIME)
+    with pytest.raises(ValueError, match="loaded through 2022-03-03"):
+        run_day(sales, warehouse, march(1), LATER)
+    assert warehouse.staging("orders").partitions() == ["2022-03-03"]
+    assert {t.day for t in backfill(sales, warehouse, march(3), march(4), LATER)} == {march(4)}
+
+
 def test_dimension_waits_for_the_product_feed_but_other_feeds_do_not(sales, warehouse):
     class WithoutProducts(DataFolder):
         def source(self, name):

@@ -7,9 +7,11 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from slicehouse.dimensions import products
 from slicehouse.dimensions.products import ProductDimension
 from slicehouse.sources.schemas import STAGED
 from slicehouse.sources.tables import PartitionedTable
+from slicehouse.sources.warehouse import Warehouse
 from tests.support import RUN_TIME, at, bag, data_files, frame, march, stopped_at, values
 
 VERSION = ("sk", "id", "name", "valid_from", "valid_to", "execution_date")
@@ -110,6 +112,29 @@ def test_matching_all_versions_doubles_a_products_rows(dimension, staged):
     assert stored(dimension, "sk", "valid_to")[1, None] == 4
 
 
+def test_takeover_keeps_keys_and_drops_multiplied_rows(spark, dimension, staged):
+    def version(sk, day, valid_to):
+        dates = {"valid_from": march(day), "valid_to": valid_to, "execution_date": march(day)}
+        return {"sk": sk, "id": 1, "name": "a", **dates}
+
+    existing = [version(sk, *period) for sk in (40, 41) for period in [(1, march(1)), (2, None)]]
+    dimension.take_over(frame(spark, products.VERSION, existing * 2))
+    dimension.load_day(staged(row(1, "b", 5), row(2, "new", 5)), march(5), RUN_TIME)
+
+    assert stored(dimension, "sk", "name", "valid_to") == bag(
+        [(40, "a", march(1)), (40, "a", march(4)), (40, "b", None), (42, "new", None)]
+    )
+
+
+def test_table_without_its_journal_goes_on_from_its_own_keys(spark, dimension, staged):
+    dimension.rebuild(staged(*HISTORY), RUN_TIME)
+    elsewhere = Warehouse.scratch(spark)
+    products.dimension_table(elsewhere).append(dimension.table.read())
+
+    copy = ProductDimension(elsewhere)
+    assert (copy.last_key, copy.last_day) == (3, march(4))
+
+
 def test_merging_rows_in_any_order_or_twice_gives_the_same_history(dimension, staged, as_if_large):
     keys = set()
     for arriving in ([6, 3], [1, 7, 4], [2, 0, 5, 3, 6]):

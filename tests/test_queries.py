@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
@@ -59,5 +60,7 @@ def test_every_statement_belongs_to_a_query():
     assert sorted(path.stem for path in statements) == sorted(STATED)
 
 
-def test_every_query_says_what_it_returns():
-    assert [name for name, query in QUERIES.items() if not inspect.getdoc(query)] == []
+def test_documentation_says_what_every_query_returns():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    documented = dict(re.findall(r"^\| `(\w+)` \| (.+) \|$", documentation, re.MULTILINE))
+    assert documented == {name: inspect.getdoc(q).splitlines()[0] for name, q in QUERIES.items()}

@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slicehouse.operators.salting import SALT, HotKeys
 from slicehouse.session import is_small, shuffle_partitions
-from slicehouse.sources.schemas import INT, schema, small_frame
 
-# The sample only decides which keys are spread over several tasks; every row is joined.
-KEY_SAMPLE_SHARE = 0.01
-# Keys beyond these hold under a thousandth of the rows each and are left to adaptive execution.
-MOST_HOT_KEYS = 1000
 # A hot key is cut into pieces that are small enough for this many of them to share a task.
 PIECES_PER_TASK = 8
 
@@ -40,42 +34,18 @@ def lookup(
     `how` is inner, left, left_semi or left_anti, and `where` a further join condition. If `rows`
     is costly, `keys_like` names a cheaper frame with the same hot keys to look for them in.
     """
-    details = details.withColumnRenamed(key, "_key")
     matches = F.col(key) == F.col("_key")
     if where is not None:
         matches &= where
 
     if is_small(details):
         details = F.broadcast(details)
-    elif salts_by_key := hot_keys(rows if keys_like is None else keys_like, key):
-        layout = schema(_hot=rows.schema[key].dataType, _salts=INT)
-        hot = F.broadcast(small_frame(rows.sparkSession, salts_by_key.items(), layout))
-        salts = F.coalesce("_salts", F.lit(1))
-        # A task's number spreads even exact copies, and unlike rand() it is the same on a retry.
-        rows = rows.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left").select(
-            *rows.columns, (F.spark_partition_id() % salts).alias("_salt")
-        )
-        details = details.join(hot, F.col("_key") == F.col("_hot"), "left").select(
-            *details.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_copy")
-        )
-        matches &= F.col("_salt") == F.col("_copy")
-    return rows.join(details, matches, how).drop("_key", "_salt", "_copy")
-
-
-def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """The keys that hold too many of `rows` to go to one task, with the salts each one needs."""
-    commonest = (
-        rows.select(key)
-        .sample(KEY_SAMPLE_SHARE, seed=0)
-        .rollup(key)
-        .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
-        .orderBy(F.desc("_rows"), F.desc("_is_total"))
-        .take(MOST_HOT_KEYS + 1)
-    )
-    if not commonest:
-        return {}
-    total, *keys = commonest
-    pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    rows_per_salt = max(total["_rows"] / pieces, 1)
-    salts = {row[key]: math.ceil(row["_rows"] / rows_per_salt) for row in keys}
-    return {value: count for value, count in salts.items() if count > 1}
+    else:
+        pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        hot = HotKeys.of(rows if keys_like is None else keys_like, key, pieces)
+        if hot.salts:
+            rows = hot.with_one_salt(rows)
+            details = hot.with_every_salt(details).withColumnRenamed(SALT, "_copy")
+            matches &= F.col(SALT) == F.col("_copy")
+    joined = rows.join(details.withColumnRenamed(key, "_key"), matches, how)
+    return joined.drop("_key", SALT, "_copy")

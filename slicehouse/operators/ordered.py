@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slicehouse.scratch import materialize
+from slicehouse.scratch import materialize, materialize_with
 
 # monotonically_increasing_id() counts a task's rows in this many low bits, under the task's number.
 ROW_BITS = 33
@@ -32,15 +32,19 @@ def number_rows(
 ) -> Numbered:
     """Number `rows` in `order`, from `start` and without gaps, in a new bigint column `name`."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, ROW_BITS).cast("int")
     place_in_range = F.col(name).bitwiseAND(2**ROW_BITS - 1)
+    tagged, found = materialize_with(
+        ranged.withColumn(name, F.monotonically_increasing_id()),
+        count=F.count("*"),
+        last_range=F.coalesce(F.max(range_no), F.lit(0)),
+    )
 
-    sizes = dict(tagged.groupBy(range_no).count().collect())
-    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    first_numbers = ", ".join(f"{first}L" for first in accumulate(in_order, initial=start))
+    sizes = dict(tagged.groupBy(range_no).count().collect()) if found["last_range"] else {}
+    earlier = (sizes.get(number, 0) for number in range(found["last_range"]))
+    first_numbers = ", ".join(f"{first}L" for first in accumulate(earlier, initial=start))
     numbered = tagged.withColumn(name, F.expr(f"array({first_numbers})")[range_no] + place_in_range)
-    return Numbered(numbered, sum(sizes.values()))
+    return Numbered(numbered, found["count"])
 
 
 def running_total(

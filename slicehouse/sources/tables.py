@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slicehouse.functions.dates import period_label
+from slicehouse.operators.salting import SALT, HotKeys
 from slicehouse.session import is_small, run_side_by_side, spread_if_small
 from slicehouse.sources import files
 from slicehouse.sources.schemas import conform, small_frame
 
 Partition = date | str
 
+# No day's rows stay together if they are more than one in this many of those being written.
+PIECES_OF_A_WRITE = 32
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -55,28 +59,28 @@ class Table:
 class Partitioning:
     """How a table is cut into subfolders called `name=value`.
 
-    The rows of a `fine` partitioning are shuffled together before they are written, or every task
-    would leave a small file in each of many folders. Months are few enough to spare that shuffle.
+    The rows of `daily` partitions are shuffled together before they are written, or every task
+    would leave a small file in each of many folders. Weeks and months are few enough to spare that.
     """
 
     name: str
     value: Column
-    fine: bool
+    daily: bool = False
 
 
 def by_day(column: str) -> Partitioning:
     """A partition for each value of a date column that is never null."""
-    return Partitioning(column, F.col(column), fine=True)
+    return Partitioning(column, F.col(column), daily=True)
 
 
 def by_week(name: str, column: str) -> Partitioning:
     """A partition for each week of a date or timestamp column, and one for its nulls."""
-    return Partitioning(name, period_label(column, "week"), fine=True)
+    return Partitioning(name, period_label(column, "week"))
 
 
 def by_month(name: str, column: str, missing: str = "undated") -> Partitioning:
     """A partition for each month of a date or timestamp column, and `missing` for its nulls."""
-    return Partitioning(name, period_label(column, "month", missing), fine=False)
+    return Partitioning(name, period_label(column, "month", missing))
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -125,15 +129,15 @@ class PartitionedTable(Table):
         The old rows stay in place until the new ones are completely written. A dynamic overwrite
         skips the partitions that get no rows, so those are emptied afterwards.
         """
-        written = Observation()
-        observed = self._laid_out(rows).observe(
+        replaced, written = set(map(str, partitions)), Observation()
+        observed = self._laid_out(rows, one_partition=len(replaced) == 1).observe(
             written,
             F.count("*").alias("rows"),
             F.collect_set(self.partitioning.name).cast("array<string>").alias("partitions"),
         )
         self._overwrite_partitions(observed)
         totals = written.get
-        self.clear(set(map(str, partitions)) - set(totals["partitions"]))
+        self.clear(replaced - set(totals["partitions"]))
         return totals["rows"]
 
     def clear(self, partitions: Iterable[Partition]) -> None:
@@ -148,16 +152,22 @@ class PartitionedTable(Table):
         writer = laid_out.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", self.partitioning.name)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, one_partition: bool = False) -> DataFrame:
+        """`rows` with their partition, arranged so that they make few files but keep tasks busy."""
         name = self.partitioning.name
         stored = conform(rows, self.schema).withColumn(name, self.partitioning.value)
-        if not self.partitioning.fine:
+        if not self.partitioning.daily:
             return stored
         if is_small(stored):
             # Opening files is then all the work, which a rebalance would leave to a single task.
-            return spread_if_small(stored, name)
-        # Small partitions share a task, and large ones are split over as many as they need.
-        return stored.hint("rebalance", name)
+            return stored if one_partition else spread_if_small(stored, name)
+        # A rebalance merges and splits days by their compressed size, which overlooks a flood of
+        # equal rows. So days that hold a large share of the rows are cut into pieces first.
+        if one_partition:
+            salted = stored.withColumn(SALT, F.spark_partition_id())
+        else:
+            salted = HotKeys.of(stored, name, PIECES_OF_A_WRITE).with_one_salt(stored)
+        return salted.hint("rebalance", name, SALT).drop(SALT)
 
     def _folders(self, partitions: Iterable[Partition]) -> list[str]:
         wanted = set(map(str, partitions))

@@ -1,5 +1,5 @@
 """The loads as Structured Streaming jobs over files that arrive in a folder.
 
 None of the jobs has a watermark: rows of a sales database can be days late, and all must count.
-State that grows with the data is therefore kept in the stored tables, not in the state store.
+State could thus never be dropped, so it is kept in the stored tables and not in the state store.
 """

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from slicehouse.scratch import new_folder, scratch_scope
 from slicehouse.sources import files
+from slicehouse.sources.journal import Change
+from slicehouse.sources.tables import Table
 from slicehouse.sources.warehouse import Warehouse
 
 
@@ -37,6 +39,26 @@ def for_each_batch(
     return resumable(stream, warehouse, job).foreachBatch(apply_and_tidy)
 
 
+def once_per_batch(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    tables: Sequence[Table],
+    changes_for: Callable[[DataFrame], Sequence[Change]],
+) -> DataStreamWriter:
+    """Apply each batch's changes to `tables` exactly once, by committing its number with them."""
+    job = tables[0].name
+
+    def commit(batch: DataFrame, batch_no: int) -> None:
+        journal = warehouse.journal(job, *tables)
+        last_committed = journal.notes.get("batch_no", -1)
+        if batch_no == last_committed + 1:
+            journal.commit(*changes_for(batch), batch_no=batch_no)
+        elif batch_no != last_committed:
+            raise RuntimeError(f"{job} holds batch {last_committed}, so {batch_no} can't be next")
+
+    return for_each_batch(stream, warehouse, job, commit)
+
+
 def keep_running(writers: Sequence[DataStreamWriter]) -> None:
     """Start a job's writers and wait until all have ended. If one fails, the others are stopped."""
     with ExitStack() as started:

@@ -62,6 +62,8 @@ def drop_resent_lines(warehouse: Warehouse, lines: DataFrame) -> list[DataStream
         if is_small(orders := batch.select("order_id")):
             stored = stored.join(F.broadcast(orders), "order_id", "left_semi")
         copies = batch.withColumn("new", F.lit(True)).union(stored.withColumn("new", F.lit(False)))
-        table.append(copies.groupBy(*batch.columns).agg(F.every("new").alias("new")).where("new"))
+        firsts = copies.groupBy(*batch.columns).agg(F.every("new").alias("new")).where("new")
+        # Appended files pile up, so each batch should add as few as it can.
+        table.append(firsts.withColumn("week", table.partitioning.value).hint("rebalance", "week"))
 
     return [for_each_batch(lines, warehouse, table.name, append_new)]

@@ -15,7 +15,7 @@ from slicehouse.sources.journal import Change, upsert
 from slicehouse.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema
 from slicehouse.sources.tables import PartitionedTable, Table, by_month
 from slicehouse.sources.warehouse import Warehouse
-from slicehouse.streaming.arrivals import for_each_batch
+from slicehouse.streaming.arrivals import once_per_batch
 
 # A line is timely if it is created on the order date or within this many days from its start.
 TIMELY_DAYS = 2
@@ -43,23 +43,21 @@ def hourly_revenue(warehouse: Warehouse) -> PartitionedTable:
 def maintain_hourly_revenue(
     warehouse: Warehouse, lines: DataFrame, currencies: DataFrame
 ) -> list[DataStreamWriter]:
-    """Store the total of every hour and currency after each batch, past hours corrected too.
-
-    The running totals live in the state store, where they grow with the calendar and not with the
-    lines. Whole totals are stored, not increments, so a batch applied twice does no harm.
-    """
+    """Add each batch to the totals of the hours in which its lines were created."""
     table = hourly_revenue(warehouse)
     codes = keyed_as(currencies, "currency_id", F.col("code").alias("currency_code"))
-    totals = (
-        lines.groupBy(F.window("created", "1 hour"), "currency_id")
-        .agg(F.count("*").alias("line_count"), total_net().alias("net"))
-        .withColumn("hour_start", F.col("window.start"))
-    )
 
-    def store(so_far: DataFrame, _: int) -> None:
-        table.overwrite(so_far.join(codes, "currency_id", "left"))
+    def changes_for(batch: DataFrame) -> list[Change]:
+        added, months = _materialize_for(table, _by_hour(batch))
+        totals = (
+            table.read(months)
+            .unionByName(added, allowMissingColumns=True)
+            .groupBy("hour_start", "currency_id")
+            .agg(F.sum("line_count").alias("line_count"), F.sum("net").alias("net"))
+        )
+        return [Change(table, totals.join(codes, "currency_id", "left"), months)]
 
-    return [for_each_batch(totals, warehouse, table.name, store).outputMode("complete")]
+    return [once_per_batch(lines, warehouse, [table], changes_for)]
 
 
 def matched_orders(warehouse: Warehouse) -> PartitionedTable:
@@ -78,30 +76,35 @@ def match_orders_with_lines(
 ) -> list[DataStreamWriter]:
     """Count each order's lines as both arrive, and flag the orders that have no timely line.
 
-    Each order must arrive once. Counts are added up, so a batch must not be applied twice either:
-    its number is committed with it.
+    A line may arrive long before or after its order, but each order must arrive only once.
     """
     matched, waiting = matched_orders(warehouse), waiting_lines(warehouse)
     headers = keyed_as(orders, "order_id", "customer_id", "order_date")
     created = lines.select("order_id", day_of("created").alias("created_on"))
     events = headers.unionByName(created.withColumn("lines", F.lit(1)), allowMissingColumns=True)
 
-    def match(batch: DataFrame, batch_no: int) -> None:
-        journal = warehouse.journal(matched.name, matched, waiting)
-        if batch_no <= journal.notes.get("batch_no", -1):
-            return
+    def changes_for(batch: DataFrame) -> list[Change]:
         unmatched = materialize(_unmatched_lines(batch, waiting.read()))
-        updated, found = materialize_with(
-            _updated_orders(batch, matched.read(), unmatched),
-            months=F.collect_set(matched.partitioning.value),
-        )
-        journal.commit(
-            upsert(matched, updated, found["months"]),
-            Change(waiting, unmatched.join(updated, "order_id", "left_anti")),
-            batch_no=batch_no,
-        )
+        updated, months = _materialize_for(matched, _updated(batch, matched.read(), unmatched))
+        still_waiting = unmatched.join(updated, "order_id", "left_anti")
+        return [upsert(matched, updated, months), Change(waiting, still_waiting)]
 
-    return [for_each_batch(events, warehouse, matched.name, match)]
+    return [once_per_batch(events, warehouse, [matched, waiting], changes_for)]
+
+
+def _materialize_for(table: PartitionedTable, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Materialize `rows`, and tell which partitions of `table` they belong in."""
+    stored, found = materialize_with(rows, partitions=F.collect_set(table.partitioning.value))
+    return stored, found["partitions"]
+
+
+def _by_hour(lines: DataFrame) -> DataFrame:
+    return (
+        lines.groupBy(F.window("created", "1 hour"), "currency_id")
+        .agg(F.count("*").alias("line_count"), total_net().alias("net"))
+        .withColumn("hour_start", F.col("window.start"))
+        .drop("window")
+    )
 
 
 def _unmatched_lines(events: DataFrame, waiting: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ def _unmatched_lines(events: DataFrame, waiting: DataFrame) -> DataFrame:
     return by_day.agg(F.sum("lines").alias("lines"))
 
 
-def _updated_orders(events: DataFrame, matched: DataFrame, unmatched: DataFrame) -> DataFrame:
+def _updated(events: DataFrame, matched: DataFrame, unmatched: DataFrame) -> DataFrame:
     """The orders that a batch brings or adds lines to, with their new counts."""
     new_orders = events.where(F.isnull("lines")).select("order_id", "customer_id", "order_date")
     no_lines = {"timely_lines": F.lit(0), "other_lines": F.lit(0)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -45,6 +46,15 @@ def test_overwrite_leaves_nothing_of_other_partitions(spark, daily):
     assert bag(daily.read()) == bag(NEW)
 
 
+def test_day_with_a_flood_of_equal_rows_is_written_by_several_tasks(spark, daily, as_if_large):
+    day = "date_add(DATE '2022-01-01', int(if(id % 3 = 0, 0, id % 100))) AS day"
+    daily.overwrite(spark.range(0, 300_000, 1, 16).selectExpr("1 AS id", day, "'same' AS text"))
+
+    per_file = daily.read().groupBy("day", F.input_file_name()).count().collect()
+    assert max(file["count"] for file in per_file) < 50_000
+    assert sum(file.day > date(2022, 1, 1) for file in per_file) == 99
+
+
 def test_failed_replace_keeps_the_old_rows(spark, daily):
     broken = spark.range(1).select("id", F.lit(march(1)), F.raise_error("unreadable"))
     with pytest.raises(Exception, match="unreadable"):

@@ -98,6 +98,14 @@ def test_late_line_corrects_its_hour_and_a_repeated_batch_counts_once(warehouse,
     )
 
 
+def test_stream_that_lost_its_progress_refuses_to_count_again(warehouse, deliver):
+    for day in (1, 2):
+        deliver("hourly-revenue", order_items=[line(1, at(day))])
+    Path(warehouse.path("progress.hourly_revenue")).rename(warehouse.path("progress.mislaid"))
+    with pytest.raises(StreamingQueryException, match="can't be next"):
+        deliver("hourly-revenue")
+
+
 def test_older_customer_row_never_overwrites_a_newer_one(warehouse, deliver):
     deliver("customers", stg_customers=[(7, None, "SLS", at(9), march(8))])
     forget_last_batch(warehouse)

@@ -9,7 +9,7 @@ from slicehouse.catalogue.records import AVAILABLE, DOWNLOADED
 from slicehouse.functions.text import comparable_name
 from slicehouse.operators.components import connected_components
 from slicehouse.operators.edit_distance import near_texts
-from slicehouse.operators.lookup import lookup
+from slicehouse.operators.lookup import join_many_to_many, lookup
 from slicehouse.scratch import materialize
 
 
@@ -37,10 +37,9 @@ def likely_typos(entries: DataFrame, products: DataFrame, max_edits: int) -> Dat
     listed = products.select(F.col("id").alias("product_id"), text)
     near = materialize(near_texts(offered, listed, max_edits).where(F.col("distance") > 0))
 
-    of_entries = materialize(
-        lookup(offered.withColumnRenamed("text", "left_text"), near, "left_text")
-    )
-    pairs = lookup(listed.withColumnRenamed("text", "right_text"), of_entries, "right_text")
+    of_entries = lookup(offered.withColumnRenamed("text", "left_text"), near, "left_text")
+    named_products = listed.withColumnRenamed("text", "right_text")
+    pairs = join_many_to_many(named_products, materialize(of_entries), "right_text")
     return pairs.select("record_no", "product_id", "distance")
 
 

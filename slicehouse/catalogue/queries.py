@@ -6,37 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slicehouse.catalogue import matching, records
 from slicehouse.scratch import new_folder
-from slicehouse.sources.folder import DataFolder
+from slicehouse.sources.folder import Data, folder_of
 from slicehouse.sources.warehouse import Warehouse
 
 
-def catalogue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue_ingest(spark: SparkSession, data: Data) -> DataFrame:
     """Every catalogue record as available, downloaded or rejected, from the tables it is put in."""
-    raw = DataFolder(spark, data_dir).catalogue_records()
+    raw = folder_of(spark, data).catalogue_records()
     valid, rejected = records.ingest(raw, Warehouse.scratch(spark))
     return valid.unionByName(rejected.drop("csv_text"), allowMissingColumns=True)
 
 
-def catalogue_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue_export(spark: SparkSession, data: Data) -> DataFrame:
     """The catalogue written out as clean CSV files and read back, its records numbered anew."""
     folder = new_folder(spark, "catalogue")
-    records.write_csv(records.parse(DataFolder(spark, data_dir).catalogue_records()), folder)
+    records.write_csv(records.parse(folder_of(spark, data).catalogue_records()), folder)
     return records.parse(records.read_csv(spark, folder)).drop("csv_text")
 
 
-def catalogue_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue_reconcile(spark: SparkSession, data: Data) -> DataFrame:
     """Used records that never became a product, and available ones that would add one again."""
-    folder = DataFolder(spark, data_dir)
+    folder = folder_of(spark, data)
     return matching.reconcile(records.parse(folder.catalogue_records()), folder.source("products"))
 
 
-def catalogue_near_matches(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+def catalogue_near_matches(spark: SparkSession, data: Data, max_edits: int = 2) -> DataFrame:
     """Available records whose name is likely a typo of an existing product's."""
-    folder = DataFolder(spark, data_dir)
+    folder = folder_of(spark, data)
     entries = records.parse(folder.catalogue_records())
     return matching.likely_typos(entries, folder.source("products"), max_edits)
 
 
-def product_relisting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_relisting_groups(spark: SparkSession, data: Data) -> DataFrame:
     """The product ids that are one article relisted, going by names they have ever shared."""
-    return matching.relisting_groups(DataFolder(spark, data_dir).staged("products"))
+    return matching.relisting_groups(folder_of(spark, data).staged("products"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 from fractions import Fraction
@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from slicehouse.catalogue import records
+from slicehouse.cli.options import arguments_of, one_of
 from slicehouse.dimensions.current import merge_into_current
 from slicehouse.dimensions.customers import customer_history
 from slicehouse.dimensions.products import VERSION, ProductDimension, dimension_table
@@ -20,7 +21,7 @@ from slicehouse.plans import backfill as backfills
 from slicehouse.plans.daily import run_day
 from slicehouse.queries import QUERIES, Query
 from slicehouse.sources.database import ALL_ROWS, Insert, WarehouseDatabase
-from slicehouse.sources.folder import DataFolder
+from slicehouse.sources.folder import DataFolder, LiveData
 from slicehouse.sources.protocols import Sales, Staging
 from slicehouse.sources.warehouse import Warehouse
 from slicehouse.staging import loads, repairs
@@ -264,9 +265,22 @@ def copy_customers(sales: Sales, output: str, seed: int, share: float = 0.1) ->
 
 
 @command
-def query(name: Query, data: DataFolder, output: str | None = None) -> None:
-    """Run a ready-made query, and store its result as Parquet or show its first rows."""
-    result = name(data.spark, data.path)
+def query(
+    name: Query,
+    data: DataFolder | None = None,
+    sales: Sales | None = None,
+    staging: Staging | None = None,
+    arguments: Mapping[str, str] | None = None,
+    output: str | None = None,
+) -> None:
+    """Run a ready-made query on a data folder or live tables, and store or show its result."""
+    place = data or sales or staging
+    if place is None:
+        raise SystemExit("Say where the tables are, with --data, --sales or --staging")
+    parser_for = one_of(arguments_of(name))
+    values = {key: parser_for(key)(text) for key, text in (arguments or {}).items()}
+    tables = LiveData(place.spark, data.path if data else ".", sales, staging)
+    result = name(place.spark, tables, **values)
     if output is None:
         result.show(truncate=40)
     else:
@@ -275,9 +289,9 @@ def query(name: Query, data: DataFolder, output: str | None = None) -> None:
 
 @command
 def list_queries() -> None:
-    """Print the ready-made queries and what each returns."""
+    """Print the ready-made queries, their arguments and what each returns."""
     for name, function in QUERIES.items():
-        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+        print(f"{name}({', '.join(arguments_of(function))}): {inspect.getdoc(function)}")
 
 
 def _adjusted(feeds: Sequence[Feed], take_midnight: bool) -> list[Feed]:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import inspect
 from argparse import ArgumentTypeError
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from fractions import Fraction
-from typing import Any, TypeVar
+from typing import Any, TypeVar, get_type_hints
 
 from pyspark.sql import SparkSession
 
 from slicehouse.catalogue.records import read_csv
 from slicehouse.generators.orders import PROFILES
-from slicehouse.queries import QUERIES
+from slicehouse.queries import QUERIES, Query
 from slicehouse.sources.database import Database, SalesDatabase, WarehouseDatabase
 from slicehouse.sources.folder import DataFolder
 from slicehouse.sources.protocols import Sales, Staging
@@ -60,6 +61,29 @@ def count_or_share(text: str) -> int | Fraction:
     return int(text) if text.isdecimal() else Fraction(text)
 
 
+def assignments(text: str) -> dict[str, str]:
+    """The names and values in a text such as `first=2022-05-01,last=2022-05-31`."""
+    return dict(assignment.split("=") for assignment in text.split(","))
+
+
+# How to read each type of argument that a ready-made query has.
+ARGUMENT_PARSERS: dict[Any, Callable[[str], Any]] = {
+    int: int,
+    int | None: int,
+    int | Fraction: count_or_share,
+    float: float,
+    date: date.fromisoformat,
+    datetime: moment,
+    Sequence[date]: lambda text: [date.fromisoformat(day) for day in text.split()],
+}
+
+
+def arguments_of(query: Query) -> dict[str, Callable[[str], Any]]:
+    """The optional arguments of a ready-made query, each with its parser."""
+    kinds, parameters = get_type_hints(query), list(inspect.signature(query).parameters)
+    return {name: ARGUMENT_PARSERS[kinds[name]] for name in parameters[2:]}
+
+
 def open_sales(spark: SparkSession, place: str) -> Sales:
     """The sales tables at a JDBC address or in a folder."""
     if place.startswith("jdbc:"):
@@ -117,4 +141,5 @@ OPTIONS = {
     "job": Option(f"one of {', '.join(STREAM_JOBS)}", one_of(STREAM_JOBS)),
     "once": Option("stop after the files that have arrived so far"),
     "name": Option("a ready-made query; see list-queries", one_of(QUERIES)),
+    "arguments": Option("the query's arguments, as NAME=VALUE separated by commas", assignments),
 }

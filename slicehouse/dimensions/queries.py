@@ -22,7 +22,7 @@ from slicehouse.period import (
     LAST_MONTH,
     TODAY,
 )
-from slicehouse.sources.folder import DataFolder
+from slicehouse.sources.folder import Data, folder_of
 from slicehouse.sources.schemas import ORDER_ATTRIBUTES
 from slicehouse.sources.warehouse import Warehouse
 from slicehouse.staging.feeds import PRODUCTS
@@ -32,33 +32,33 @@ VERSION_COLUMNS = ("sk", "id", *ATTRIBUTES, "valid_from", "valid_to", "execution
 MONTH_ENDS = (date(2022, 1, 31), date(2022, 2, 28), date(2022, 3, 31), date(2022, 4, 30))
 
 
-def dds_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def dds_products_history(spark: SparkSession, data: Data) -> DataFrame:
     """The whole product dimension, built from all staged slices at once."""
-    dimension = _built_from(_staged(spark, data_dir))
+    dimension = _built_from(_staged(spark, data))
     return dimension.table.read().select(*VERSION.names)
 
 
-def dds_products_load(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
+def dds_products_load(spark: SparkSession, data: Data, day: date = LAST_DAY) -> DataFrame:
     """The versions that the daily load inserts and closes in a dimension of all earlier days."""
-    staged = _staged(spark, data_dir)
+    staged = _staged(spark, data)
     dimension = _built_from(staged.where(F.col("execution_date") < day))
     load = dimension.load_day(staged, day, DIMENSION_RUN_TIME)
     return load.changes.select("action", *VERSION_COLUMNS)
 
 
 def dds_products_load_all_versions(
-    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+    spark: SparkSession, data: Data, day: date = LAST_DAY
 ) -> DataFrame:
     """The rows that a load inserts if it matches the slice with every stored version of an id."""
-    staged = _staged(spark, data_dir)
+    staged = _staged(spark, data)
     dimension = _built_from(staged.where(F.col("execution_date") < day))
     load = dimension.load_day_matching_all_versions(staged, day, DIMENSION_RUN_TIME)
     return load.changes.where(F.col("action") == "inserted").select(*VERSION_COLUMNS)
 
 
-def dds_products_rerun(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
+def dds_products_rerun(spark: SparkSession, data: Data, day: date = LAST_DAY) -> DataFrame:
     """The dimension after a day that it already has is staged anew and loaded a second time."""
-    folder, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    folder, warehouse = folder_of(spark, data), Warehouse.scratch(spark)
     dimension = ProductDimension(warehouse)
     loaded_before = folder.staged(PRODUCTS.name).where(F.col("execution_date") <= day)
     dimension.rebuild(loaded_before, DIMENSION_RUN_TIME)
@@ -69,20 +69,20 @@ def dds_products_rerun(spark: SparkSession, data_dir: str, day: date = LAST_DAY)
 
 
 def dds_products_replay(
-    spark: SparkSession, data_dir: str, pause_after: date = date(2022, 2, 28)
+    spark: SparkSession, data: Data, pause_after: date = date(2022, 2, 28)
 ) -> DataFrame:
     """The dimension's state after each day, when it is advanced to a pause and then resumed."""
-    staged, warehouse = _staged(spark, data_dir), Warehouse.scratch(spark)
+    staged, warehouse = _staged(spark, data), Warehouse.scratch(spark)
     ProductDimension(warehouse).advance(staged, DIMENSION_RUN_TIME, through=pause_after)
     ProductDimension(warehouse).advance(staged, DIMENSION_RUN_TIME)
     return versions.growth_by_day(dimension_table(warehouse).read())
 
 
 def dds_products_late_slice(
-    spark: SparkSession, data_dir: str, late_day: date = date(2022, 3, 17)
+    spark: SparkSession, data: Data, late_day: date = date(2022, 3, 17)
 ) -> DataFrame:
     """The versions inserted and adjusted when one slice arrives after all later ones."""
-    staged, is_late = _staged(spark, data_dir), F.col("execution_date") == late_day
+    staged, is_late = _staged(spark, data), F.col("execution_date") == late_day
     changes = _built_from(staged.where(~is_late)).merge(staged.where(is_late), DIMENSION_RUN_TIME)
     return changes.select(
         "id", "execution_date", "action", "valid_from", "old_valid_to", "valid_to"
@@ -90,68 +90,68 @@ def dds_products_late_slice(
 
 
 def dds_products_close_deleted(
-    spark: SparkSession, data_dir: str, checked_on: date = TODAY
+    spark: SparkSession, data: Data, checked_on: date = TODAY
 ) -> DataFrame:
     """Every product's latest version, after those of products deleted in the source are closed."""
-    dimension = _built_from(_staged(spark, data_dir))
-    closed = dimension.close_deleted(DataFolder(spark, data_dir).source("products"), checked_on)
+    dimension = _built_from(_staged(spark, data))
+    closed = dimension.close_deleted(folder_of(spark, data).source("products"), checked_on)
     latest = dimension.table.read([OPEN]).unionByName(closed)
     is_deleted = F.isnotnull("valid_to").alias("is_deleted")
     return latest.select("id", *ATTRIBUTES, "valid_from", "valid_to", is_deleted)
 
 
-def dds_products_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def dds_products_count(spark: SparkSession, data: Data) -> DataFrame:
     """How many versions the product dimension has once all staged slices are loaded."""
-    return _versions(spark, data_dir).agg(F.count("*").alias("row_count"))
+    return _versions(spark, data).agg(F.count("*").alias("row_count"))
 
 
-def dds_durable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dds_durable_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The stored map from each staged product id to its gap-free warehouse key."""
-    keys = durable_keys(_staged(spark, data_dir), "id")
+    keys = durable_keys(_staged(spark, data), "id")
     return Warehouse.scratch(spark).publish("dds.product_keys", keys.rows)
 
 
 def dds_products_as_of(
-    spark: SparkSession, data_dir: str, days: Sequence[date] = MONTH_ENDS
+    spark: SparkSession, data: Data, days: Sequence[date] = MONTH_ENDS
 ) -> DataFrame:
     """The product versions that applied at each month's end."""
-    return versions.as_of(_versions(spark, data_dir), days)
+    return versions.as_of(_versions(spark, data), days)
 
 
-def dds_products_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def dds_products_compact(spark: SparkSession, data: Data) -> DataFrame:
     """The stored product history without the versions in which nothing changed."""
-    compacted = versions.compact(_versions(spark, data_dir))
+    compacted = versions.compact(_versions(spark, data))
     return Warehouse.scratch(spark).publish("dds.products_compact", compacted)
 
 
-def dds_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def dds_version_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The product versions whose validity runs backwards or overlaps that of another version."""
-    return versions.validity_problems(versions.with_validity(_versions(spark, data_dir)))
+    return versions.validity_problems(versions.with_validity(_versions(spark, data)))
 
 
-def product_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_attribute_changes(spark: SparkSession, data: Data) -> DataFrame:
     """A log of which product attribute changed when, from what to what."""
-    return versions.attribute_changes(_versions(spark, data_dir))
+    return versions.attribute_changes(_versions(spark, data))
 
 
 def category_assortment_daily(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession, data: Data, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """How many products each category had on every day."""
-    return versions.assortment_by_day(_versions(spark, data_dir), first, last)
+    return versions.assortment_by_day(_versions(spark, data), first, last)
 
 
-def dds_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def dds_customers_history(spark: SparkSession, data: Data) -> DataFrame:
     """The stored type-2 customer dimension, with a version for each change of name."""
-    history = customer_history(DataFolder(spark, data_dir).staged("customers"))
+    history = customer_history(folder_of(spark, data).staged("customers"))
     return Warehouse.scratch(spark).publish("dds.customers", history)
 
 
 def orders_current_upsert(
-    spark: SparkSession, data_dir: str, merge_from: date = LAST_MONTH
+    spark: SparkSession, data: Data, merge_from: date = LAST_MONTH
 ) -> DataFrame:
     """Each order's latest state, after later slices are merged into a table of the earlier ones."""
-    staged, warehouse = DataFolder(spark, data_dir).staged("orders"), Warehouse.scratch(spark)
+    staged, warehouse = folder_of(spark, data).staged("orders"), Warehouse.scratch(spark)
     merge_into_current(warehouse, "orders", staged.where(F.col("execution_date") < merge_from))
     merge_into_current(warehouse, "orders", staged.where(F.col("execution_date") >= merge_from))
     current = current_table(warehouse, "orders").read()
@@ -159,12 +159,12 @@ def orders_current_upsert(
     return current.select("source_id", *ORDER_ATTRIBUTES.names, "first_staged", last_staged)
 
 
-def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DataFolder(spark, data_dir).staged(PRODUCTS.name)
+def _staged(spark: SparkSession, data: Data) -> DataFrame:
+    return folder_of(spark, data).staged(PRODUCTS.name)
 
 
-def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return versions.staged_versions(_staged(spark, data_dir))
+def _versions(spark: SparkSession, data: Data) -> DataFrame:
+    return versions.staged_versions(_staged(spark, data))
 
 
 def _built_from(staged: DataFrame) -> ProductDimension:

@@ -10,20 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from slicehouse.generators import orders, products, subset
 from slicehouse.period import FEED_RUN_TIME
 from slicehouse.scratch import new_folder
-from slicehouse.sources.folder import DataFolder
+from slicehouse.sources.folder import Data, DataFolder, folder_of
 
 DEFAULT_SEED = 1
 
 
 def generate_orders_short_baskets(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     count: int | None = None,
     seed: int = DEFAULT_SEED,
     placed_at: datetime = FEED_RUN_TIME,
 ) -> DataFrame:
     """Random orders of 1 to 11 lines, by default as many as there are customers."""
-    sales, target = DataFolder(spark, data_dir), _scratch_folder(spark)
+    sales, target = folder_of(spark, data), _scratch_folder(spark)
     count = sales.source("customers").count() if count is None else count
     request = orders.OrderRequest(orders.ShortBaskets(), count, seed, placed_at)
     orders.add_orders(sales, target, request)
@@ -32,13 +32,13 @@ def generate_orders_short_baskets(
 
 def generate_orders_wide_baskets(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     count: int = 20,
     seed: int = DEFAULT_SEED,
     placed_at: datetime = FEED_RUN_TIME,
 ) -> DataFrame:
     """Random orders whose baskets may be empty or span most of the assortment."""
-    sales, target = DataFolder(spark, data_dir), _scratch_folder(spark)
+    sales, target = folder_of(spark, data), _scratch_folder(spark)
     request = orders.OrderRequest(orders.WideBaskets(), count, seed, placed_at)
     orders.add_orders(sales, target, request)
     return orders.orders_with_lines(target)
@@ -46,22 +46,22 @@ def generate_orders_wide_baskets(
 
 def catalogue_release_products(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     size: int | Fraction = Fraction(1, 10),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Available catalogue records, drawn at random and added as products under new ids."""
-    sales, target = DataFolder(spark, data_dir), _scratch_folder(spark)
+    sales, target = folder_of(spark, data), _scratch_folder(spark)
     request = products.ReleaseRequest(size, seed, FEED_RUN_TIME)
     return products.release_products(sales.catalogue_records(), sales, target, request)
 
 
 def sample_customer_subset(
-    spark: SparkSession, data_dir: str, share: float = 0.1, seed: int = DEFAULT_SEED
+    spark: SparkSession, data: Data, share: float = 0.1, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """What a test copy of a random share of the customers holds for each of them."""
     copy = _scratch_folder(spark)
-    subset.copy_customers(DataFolder(spark, data_dir), copy, share, seed)
+    subset.copy_customers(folder_of(spark, data), copy, share, seed)
     return subset.contents_by_customer(copy)
 
 

@@ -10,124 +10,124 @@ from slicehouse.dimensions.versions import staged_versions
 from slicehouse.functions.dates import midnight
 from slicehouse.marts import baskets, customers, estimates, facts, payments, revenue, shipping
 from slicehouse.period import FIRST_DAY, LAST_DAY, TODAY
-from slicehouse.sources.folder import DataFolder
+from slicehouse.sources.folder import Data, folder_of
 from slicehouse.sources.warehouse import Warehouse
 
 
-def fact_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_order_lines(spark: SparkSession, data: Data) -> DataFrame:
     """The stored fact table: each order line with the product version of its order date."""
-    tables = _sources(spark, data_dir, "order_items", "orders", "currencies")
+    tables = _sources(spark, data, "order_items", "orders", "currencies")
     table = facts.fact_table(Warehouse.scratch(spark))
-    table.overwrite(facts.order_line_facts(*tables, _product_versions(spark, data_dir)))
+    table.overwrite(facts.order_line_facts(*tables, _product_versions(spark, data)))
     return table.read()
 
 
-def fact_daily_refresh(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
+def fact_daily_refresh(spark: SparkSession, data: Data, day: date = LAST_DAY) -> DataFrame:
     """The rows that a refresh replaces in a daily sales summary made before `day` began."""
-    lines, orders = _sources(spark, data_dir, "order_items", "orders")
+    lines, orders = _sources(spark, data, "order_items", "orders")
     table = facts.daily_sales_table(Warehouse.scratch(spark))
     known_then = ~facts.changed_since(midnight(day))
     table.overwrite(facts.daily_sales(lines.where(known_then), orders.where(known_then)))
     return table.read(facts.refresh_daily_sales(table, lines, orders, midnight(day)))
 
 
-def revenue_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_category_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Revenue per currency by month, category and sub-category, with subtotals."""
-    return revenue.category_rollup(*_sources(spark, data_dir, "order_items", "orders", "products"))
+    return revenue.category_rollup(*_sources(spark, data, "order_items", "orders", "products"))
 
 
-def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_restatement(spark: SparkSession, data: Data) -> DataFrame:
     """How much revenue changes category when products are reported as they are now."""
-    lines, orders = _sources(spark, data_dir, "order_items", "orders")
-    return revenue.restatement(lines, orders, _product_versions(spark, data_dir))
+    lines, orders = _sources(spark, data, "order_items", "orders")
+    return revenue.restatement(lines, orders, _product_versions(spark, data))
 
 
-def top_products_by_category(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_products_by_category(spark: SparkSession, data: Data, count: int = 10) -> DataFrame:
     """The best-selling products of each category and month, by units."""
-    tables = _sources(spark, data_dir, "order_items", "orders", "products")
+    tables = _sources(spark, data, "order_items", "orders", "products")
     return revenue.best_sellers(*tables, count)
 
 
-def customer_order_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def customer_order_summary(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """How often, how recently and how widely each customer has bought."""
-    tables = _sources(spark, data_dir, "customers", "orders", "order_items")
+    tables = _sources(spark, data, "customers", "orders", "order_items")
     return customers.order_summary(*tables, today)
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
     """The share of each week's first-time buyers who order again in each later week."""
-    return customers.cohort_retention(*_sources(spark, data_dir, "orders"))
+    return customers.cohort_retention(*_sources(spark, data, "orders"))
 
 
-def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_lead_times(spark: SparkSession, data: Data) -> DataFrame:
     """The days from order to shipping, by month and ship mode."""
-    return shipping.lead_times(*_sources(spark, data_dir, "orders"))
+    return shipping.lead_times(*_sources(spark, data, "orders"))
 
 
 def open_order_backlog(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession, data: Data, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """For each day, the orders placed but not yet shipped, and their units."""
-    return shipping.backlog(*_sources(spark, data_dir, "orders", "order_items"), first, last)
+    return shipping.backlog(*_sources(spark, data, "orders", "order_items"), first, last)
 
 
-def ship_date_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ship_date_revisions(spark: SparkSession, data: Data) -> DataFrame:
     """The orders whose ship date was moved, how often and how far."""
-    return shipping.date_revisions(DataFolder(spark, data_dir).staged("orders"))
+    return shipping.date_revisions(folder_of(spark, data).staged("orders"))
 
 
-def order_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_payment_status(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each order is settled, overpaid, unpaid or partly paid, and by how much."""
-    tables = _sources(spark, data_dir, "orders", "order_items", "payments")
+    tables = _sources(spark, data, "orders", "order_items", "payments")
     return payments.order_balances(*tables).drop("order_date")
 
 
-def customer_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_running_balance(spark: SparkSession, data: Data) -> DataFrame:
     """A daily account of what each customer was charged, has paid and still owes."""
-    tables = _sources(spark, data_dir, "orders", "order_items", "payments")
+    tables = _sources(spark, data, "orders", "order_items", "payments")
     return payments.running_balances(*tables)
 
 
-def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_allocation(spark: SparkSession, data: Data) -> DataFrame:
     """How payments that name no order are spread over their customer's oldest unpaid orders."""
-    return payments.allocate(*_sources(spark, data_dir, "orders", "order_items", "payments"))
+    return payments.allocate(*_sources(spark, data, "orders", "order_items", "payments"))
 
 
-def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
+def products_bought_together(spark: SparkSession, data: Data, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that are ordered together, and how much more often than by chance."""
-    return baskets.product_pairs(*_sources(spark, data_dir, "order_items"), min_baskets)
+    return baskets.product_pairs(*_sources(spark, data, "order_items"), min_baskets)
 
 
 def frequent_product_sets(
-    spark: SparkSession, data_dir: str, min_baskets: int = 10, one_in: int = 500
+    spark: SparkSession, data: Data, min_baskets: int = 10, one_in: int = 500
 ) -> DataFrame:
     """All product bundles, of any size, that recur in many orders."""
-    return baskets.product_bundles(*_sources(spark, data_dir, "order_items"), min_baskets, one_in)
+    return baskets.product_bundles(*_sources(spark, data, "order_items"), min_baskets, one_in)
 
 
 def approx_distinct_buyers(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession, data: Data, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """Estimated distinct buyers per day and trailing 7 and 28 days, from stored daily sketches."""
-    sketches = estimates.buyer_sketches(*_sources(spark, data_dir, "orders"))
+    sketches = estimates.buyer_sketches(*_sources(spark, data, "orders"))
     stored = Warehouse.scratch(spark).publish("mart.buyer_sketches", sketches)
     return estimates.trailing_buyers(stored, first, last)
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated median, 90th and 99th percentile of unit prices per currency and category."""
-    lines, products = _sources(spark, data_dir, "order_items", "products")
+    lines, products = _sources(spark, data, "order_items", "products")
     return estimates.price_quantiles(lines, products, {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
-def approx_heavy_products(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
+def approx_heavy_products(spark: SparkSession, data: Data, one_in: int = 500) -> DataFrame:
     """The products that dominate the order lines: best sellers, and hot keys for any join."""
-    return estimates.heavy_products(*_sources(spark, data_dir, "order_items"), one_in)
+    return estimates.heavy_products(*_sources(spark, data, "order_items"), one_in)
 
 
-def _sources(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [DataFolder(spark, data_dir).source(name) for name in names]
+def _sources(spark: SparkSession, data: Data, *names: str) -> list[DataFrame]:
+    return [folder_of(spark, data).source(name) for name in names]
 
 
-def _product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staged_versions(DataFolder(spark, data_dir).staged("products"))
+def _product_versions(spark: SparkSession, data: Data) -> DataFrame:
+    return staged_versions(folder_of(spark, data).staged("products"))

@@ -10,63 +10,63 @@ from pyspark.sql import functions as F
 from slicehouse.marts.facts import dated_lines
 from slicehouse.models import customers, demand, names, recommendations, selection
 from slicehouse.period import FIRST_DAY, LAST_MONTH, TODAY
-from slicehouse.sources.folder import DataFolder
+from slicehouse.sources.folder import Data, folder_of
 
 TEST_PRODUCTS_FROM = date(2022, 3, 1)
 
 
-def choose_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def choose_best_model(spark: SparkSession, data: Data) -> DataFrame:
     """Each training run's best candidate score, and whether that makes the run accurate."""
-    return selection.best_scores(DataFolder(spark, data_dir).model_scores())
+    return selection.best_scores(folder_of(spark, data).model_scores())
 
 
 def train_and_choose_model(
-    spark: SparkSession, data_dir: str, test_from: date = TEST_PRODUCTS_FROM
+    spark: SparkSession, data: Data, test_from: date = TEST_PRODUCTS_FROM
 ) -> DataFrame:
     """Three candidates' sub-categories for the newer products, their scores and the verdict."""
-    products = DataFolder(spark, data_dir).source("products")
+    products = folder_of(spark, data).source("products")
     return names.compare_sub_category_models(products, test_from)
 
 
 def product_category_model(
-    spark: SparkSession, data_dir: str, test_from: date = TEST_PRODUCTS_FROM
+    spark: SparkSession, data: Data, test_from: date = TEST_PRODUCTS_FROM
 ) -> DataFrame:
     """The category that each product's name suggests, to fill in or question the stored one."""
-    return names.predict_categories(DataFolder(spark, data_dir).source("products"), test_from)
+    return names.predict_categories(folder_of(spark, data).source("products"), test_from)
 
 
 def category_demand_forecast(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     first: date = FIRST_DAY,
     last: date = date(2022, 4, 16),
     days_ahead: int = 14,
 ) -> DataFrame:
     """Two weeks of forecast order lines per category, beside a flat baseline and what happened."""
-    tables = map(DataFolder(spark, data_dir).source, ("order_items", "orders", "products"))
+    tables = map(folder_of(spark, data).source, ("order_items", "orders", "products"))
     return demand.forecast(demand.daily_demand(*tables), first, last, days_ahead)
 
 
 def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, cutoff: date = LAST_MONTH, days_ahead: int = 30
+    spark: SparkSession, data: Data, cutoff: date = LAST_MONTH, days_ahead: int = 30
 ) -> DataFrame:
     """How likely each customer was to order again in the month after a cutoff, and if they did."""
-    orders = DataFolder(spark, data_dir).source("orders")
+    orders = folder_of(spark, data).source("orders")
     return customers.repeat_purchases(orders, cutoff, days_ahead)
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, today: date = TODAY, count: int = 5
+    spark: SparkSession, data: Data, today: date = TODAY, count: int = 5
 ) -> DataFrame:
     """Each customer's segment, by how recently, how often and how long they have ordered."""
-    return customers.segments(DataFolder(spark, data_dir).source("orders"), today, count)
+    return customers.segments(folder_of(spark, data).source("orders"), today, count)
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = LAST_MONTH, count: int = 10
+    spark: SparkSession, data: Data, cutoff: date = LAST_MONTH, count: int = 10
 ) -> DataFrame:
     """Products that each customer hasn't bought yet, learned from the purchases before a cutoff."""
-    folder = DataFolder(spark, data_dir)
+    folder = folder_of(spark, data)
     past_orders = folder.source("orders").where(F.col("order_date") < cutoff)
     purchases = dated_lines(folder.source("order_items"), past_orders, "customer_id")
     return recommendations.recommend(purchases, count)

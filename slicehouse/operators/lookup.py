@@ -1,11 +1,11 @@
-"""Joining many rows to few on a key that may be very uneven, such as a best-selling product."""
+"""Joins on a key that may be very uneven, such as a best-selling product."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicehouse.operators.salting import SALT, HotKeys
+from slicehouse.operators.salting import HotKeys
 from slicehouse.session import is_small, shuffle_partitions
 
 # A hot key is cut into pieces that are small enough for this many of them to share a task.
@@ -41,11 +41,27 @@ def lookup(
     if is_small(details):
         details = F.broadcast(details)
     else:
-        pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        hot = HotKeys.of(rows if keys_like is None else keys_like, key, pieces)
+        hot = HotKeys.of(rows if keys_like is None else keys_like, key, _pieces(rows))
         if hot.salts:
-            rows = hot.with_one_salt(rows)
-            details = hot.with_every_salt(details).withColumnRenamed(SALT, "_copy")
-            matches &= F.col(SALT) == F.col("_copy")
+            rows, details = hot.with_one_salt(rows, "_salt"), hot.with_every_salt(details, "_copy")
+            matches &= F.col("_salt") == F.col("_copy")
     joined = rows.join(details.withColumnRenamed(key, "_key"), matches, how)
-    return joined.drop("_key", SALT, "_copy")
+    return joined.drop("_key", "_salt", "_copy")
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    The matches of a key are cut into a grid, whose rows split `left` and whose columns `right`.
+    Few rows can make many matches, so the keys are counted in full and not in a sample.
+    """
+    if is_small(right):
+        return left.join(F.broadcast(right), key)
+    hot_left, hot_right = (HotKeys.of(side, key, _pieces(side), 1.0) for side in (left, right))
+    left = hot_right.with_every_salt(hot_left.with_one_salt(left, "_row"), "_column")
+    right = hot_left.with_every_salt(hot_right.with_one_salt(right, "_column"), "_row")
+    return left.join(right, [key, "_row", "_column"]).drop("_row", "_column")
+
+
+def _pieces(rows: DataFrame) -> int:
+    return PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 
 from slicehouse.sources.schemas import INT, schema, small_frame
 
-SALT = "_salt"
-
 # The sample only decides which keys are cut into pieces. No row is left out of anything.
-KEY_SAMPLE_SHARE = 0.01
+KEY_SAMPLE = 0.01
 # Keys beyond these hold under a thousandth of the rows each and are left to adaptive execution.
 MOST_HOT_KEYS = 1000
 
@@ -26,11 +24,11 @@ class HotKeys:
     salts: dict[object, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, pieces: int) -> HotKeys:
+    def of(cls, rows: DataFrame, key: str, pieces: int, sample: float = KEY_SAMPLE) -> HotKeys:
         """The keys of `rows` that have to be cut so that none is over one of that many `pieces`."""
         commonest = (
             rows.select(key)
-            .sample(KEY_SAMPLE_SHARE, seed=0)
+            .sample(sample, seed=0)
             .rollup(key)
             .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
             .orderBy(F.desc("_rows"), F.desc("_is_total"))
@@ -43,21 +41,21 @@ class HotKeys:
         salts = {row[key]: math.ceil(row["_rows"] / rows_per_piece) for row in keys}
         return cls(key, {value: count for value, count in salts.items() if count > 1})
 
-    def with_one_salt(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts, in the column `SALT`.
+    def with_one_salt(self, rows: DataFrame, name: str) -> DataFrame:
+        """Give each row one of its key's salts, in the column `name`.
 
         The task's number spreads even exact copies, and unlike rand() it is the same on a retry.
         """
-        return self._salted(rows, "spark_partition_id() % _salts")
+        return self._salted(rows, name, "spark_partition_id() % _salts")
 
-    def with_every_salt(self, rows: DataFrame) -> DataFrame:
+    def with_every_salt(self, rows: DataFrame, name: str) -> DataFrame:
         """Copy each row once for each of its key's salts."""
-        return self._salted(rows, "explode(sequence(0, _salts - 1))")
+        return self._salted(rows, name, "explode(sequence(0, _salts - 1))")
 
-    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+    def _salted(self, rows: DataFrame, name: str, salt: str) -> DataFrame:
         if not self.salts:
-            return rows.withColumn(SALT, F.lit(0))
+            return rows.withColumn(name, F.lit(0))
         layout = schema(_hot=rows.schema[self.key].dataType, _salts=INT)
         hot = F.broadcast(small_frame(rows.sparkSession, self.salts.items(), layout))
         marked = rows.join(hot, F.col(self.key).eqNullSafe(F.col("_hot")), "left")
-        return marked.fillna({"_salts": 1}).withColumn(SALT, F.expr(salt)).drop(*layout.names)
+        return marked.fillna({"_salts": 1}).withColumn(name, F.expr(salt)).drop(*layout.names)

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from slicehouse.dimensions.products import ProductDimension
 from slicehouse.period import FEED_RUN_TIME, LAST_DAY
 from slicehouse.plans.daily import Account, run_audit, run_day
-from slicehouse.sources.folder import DataFolder
+from slicehouse.sources.folder import Data, folder_of
 from slicehouse.staging.queries import FEEDS_STAGED_EARLIER, warehouse_with_staging
 
 
 def warehouse_daily_run(
-    spark: SparkSession, data_dir: str, day: date = LAST_DAY, run_time: datetime = FEED_RUN_TIME
+    spark: SparkSession, data: Data, day: date = LAST_DAY, run_time: datetime = FEED_RUN_TIME
 ) -> DataFrame:
     """What the daily run deletes, inserts and closes in each of the six warehouse tables."""
-    folder = DataFolder(spark, data_dir)
+    folder = folder_of(spark, data)
     warehouse = warehouse_with_staging(folder, *FEEDS_STAGED_EARLIER)
     products = folder.staged("products")
     ProductDimension(warehouse).rebuild(products.where(products.execution_date < day), run_time)

@@ -12,25 +12,25 @@ from pyspark.sql import functions as F
 from slicehouse.period import FIRST_DAY, LAST_DAY
 from slicehouse.quality import anomalies, source, staging
 from slicehouse.session import run_side_by_side
-from slicehouse.sources.folder import DataFolder
+from slicehouse.sources.folder import Data, DataFolder, folder_of
 from slicehouse.sources.schemas import ORDER_ATTRIBUTES, PRODUCT_ATTRIBUTES
 from slicehouse.sources.warehouse import Warehouse
 from slicehouse.staging.feeds import FEEDS, ORDERS, PRODUCTS, Feed
 from slicehouse.staging.queries import FEEDS_STAGED_EARLIER
 
 
-def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Rows, nulls, distinct values and longest text of every column that the feeds read."""
-    folder = DataFolder(spark, data_dir)
+    folder = folder_of(spark, data)
     return _stacked(
         _labelled(source.column_profile(folder.source(name)), table_name=f"src_{name}")
         for name in FEEDS
     )
 
 
-def source_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_rule_violations(spark: SparkSession, data: Data) -> DataFrame:
     """How many source rows lack a required value or exceed a declared text length."""
-    folder = DataFolder(spark, data_dir)
+    folder = folder_of(spark, data)
     return _stacked(
         _labelled(
             source.rule_violations(folder.source(name), columns, source.TEXT_LIMITS.get(name, ())),
@@ -40,9 +40,9 @@ def source_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, data: Data) -> DataFrame:
     """The ids that orders, order lines and payments refer to but that don't exist."""
-    folder = DataFolder(spark, data_dir)
+    folder = folder_of(spark, data)
     return _stacked(
         _labelled(
             source.orphans(folder.source(table), column, folder.source(target)),
@@ -53,9 +53,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_items_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_items_quarantine(spark: SparkSession, data: Data) -> DataFrame:
     """All order lines with their status, as stored in the clean table and in the quarantine."""
-    folder, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    folder, warehouse = folder_of(spark, data), Warehouse.scratch(spark)
     tables = ("order_items", "orders", "products", "currencies")
     lines = source.sort_out_lines(*map(folder.source, tables))
     accepted = warehouse.publish("clean.order_items", lines.accepted)
@@ -64,10 +64,10 @@ def order_items_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def midnight_rows_lost(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession, data: Data, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """How many rows each feed loses per day at midnight. The rows are stored for restaging."""
-    folder, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    folder, warehouse = folder_of(spark, data), Warehouse.scratch(spark)
 
     def recover(feed: Feed) -> DataFrame:
         warehouse.publish(f"recovered.{feed.name}", feed.rows_at_midnight(folder, first, last))
@@ -79,10 +79,10 @@ def midnight_rows_lost(
 
 
 def slice_health(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession, data: Data, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """Every staging slice, checked for missed days, double loads and repeated ids."""
-    folder = DataFolder(spark, data_dir)
+    folder = folder_of(spark, data)
     return _stacked(
         _labelled(
             staging.slice_health(folder.staged(feed.name), feed.key, first, last),
@@ -92,40 +92,40 @@ def slice_health(
     )
 
 
-def staging_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_latency(spark: SparkSession, data: Data) -> DataFrame:
     """Per slice, how many seconds product changes took to reach staging."""
-    return staging.latency(DataFolder(spark, data_dir).staged(PRODUCTS.name), PRODUCTS.clock_shift)
+    return staging.latency(folder_of(spark, data).staged(PRODUCTS.name), PRODUCTS.clock_shift)
 
 
-def orders_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_reconcile(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each order's latest staged state matches the source, and where it doesn't."""
-    folder = DataFolder(spark, data_dir)
+    folder = folder_of(spark, data)
     return _reconciled(folder, ORDERS, ORDER_ATTRIBUTES.names).withColumnRenamed("id", "order_id")
 
 
-def products_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_reconcile(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each product's latest version matches the source, and where it doesn't."""
-    compared = _reconciled(DataFolder(spark, data_dir), PRODUCTS, PRODUCT_ATTRIBUTES.names)
+    compared = _reconciled(folder_of(spark, data), PRODUCTS, PRODUCT_ATTRIBUTES.names)
     return compared.withColumnRenamed("id", "product_id")
 
 
-def late_arriving_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arriving_customers(spark: SparkSession, data: Data) -> DataFrame:
     """Customers whose orders were staged before them. Those still absent get a placeholder."""
-    folder, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    folder, warehouse = folder_of(spark, data), Warehouse.scratch(spark)
     found = staging.late_customers(folder.staged("orders"), folder.staged("customers"))
     late = warehouse.publish("audit.late_customers", found)
     warehouse.publish("dds.customer_placeholders", staging.customer_placeholders(late))
     return late
 
 
-def price_outliers(spark: SparkSession, data_dir: str, times: int = 100) -> DataFrame:
+def price_outliers(spark: SparkSession, data: Data, times: int = 100) -> DataFrame:
     """The order lines whose price is many times the usual one, as after a slipped decimal point."""
-    return anomalies.overpriced_lines(DataFolder(spark, data_dir).source("order_items"), times)
+    return anomalies.overpriced_lines(folder_of(spark, data).source("order_items"), times)
 
 
-def payment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_anomalies(spark: SparkSession, data: Data) -> DataFrame:
     """Likely double charges, and payments made by someone other than the order's customer."""
-    folder = DataFolder(spark, data_dir)
+    folder = folder_of(spark, data)
     return anomalies.doubtful_payments(folder.source("payments"), folder.source("orders"))
 
 

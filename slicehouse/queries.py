@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from slicehouse.catalogue import queries as catalogue
 from slicehouse.dimensions import queries as dimensions
@@ -17,15 +18,20 @@ from slicehouse.quality import queries as quality
 from slicehouse.staging import queries as staging
 from slicehouse.streaming import queries as streaming
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 AREAS = (staging, plans, dimensions, generators, catalogue, quality, marts, streaming, models)
 
-QUERIES: dict[str, Query] = {
-    name: function
-    for area in AREAS
-    for name, function in vars(area).items()
-    if inspect.isfunction(function)
-    and not name.startswith("_")
-    and "data_dir" in inspect.signature(function).parameters
-}
+
+def _queries_in(area: ModuleType) -> dict[str, Query]:
+    return {
+        name: function
+        for name, function in vars(area).items()
+        if inspect.isfunction(function)
+        and function.__module__ == area.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data"]
+    }
+
+
+QUERIES = {name: query for area in AREAS for name, query in _queries_in(area).items()}

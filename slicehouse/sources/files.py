@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, not a folder, at `path`."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`; none if it doesn't exist."""
     file_system, location = locate(spark, folder)

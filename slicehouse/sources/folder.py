@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slicehouse.functions.dates import timestamp
-from slicehouse.sources import schemas
+from slicehouse.sources import files, schemas
 from slicehouse.sources.journal import Change, Journal
+from slicehouse.sources.protocols import Sales, Staging
 from slicehouse.sources.tables import Table
 
 # The sales tables that rows can be inserted into, and the columns that tell new rows from old ones.
@@ -65,6 +66,9 @@ class DataFolder:
 
     def insert(self, **rows: DataFrame) -> None:
         """Append rows with new keys to the named sales tables, to all of them or to none."""
+        for path in map(self.source_path, rows):
+            if files.is_file(self.spark, path):
+                raise ValueError(f"Rows can only be added to a folder, and {path} is a single file")
         changes = [Change(self._table(name), new, appends=True) for name, new in rows.items()]
         self._journal().commit(*changes)
 
@@ -77,3 +81,27 @@ class DataFolder:
 
     def _read(self, name: str, declared: StructType) -> DataFrame:
         return self.spark.read.schema(declared).parquet(f"{self.path}/{name}.parquet")
+
+
+@dataclass(frozen=True)
+class LiveData(DataFolder):
+    """Stands in for a data folder, but reads `sales` and `staging`, if given, where they are."""
+
+    sales: Sales | None = None
+    staging: Staging | None = None
+
+    def source(self, name: str) -> DataFrame:
+        """The current state of a sales table, such as `orders`."""
+        return self.sales.source(name) if self.sales else super().source(name)
+
+    def staged(self, name: str) -> DataFrame:
+        """What earlier runs of a feed have staged."""
+        return self.staging.staging(name).read() if self.staging else super().staged(name)
+
+
+Data = str | DataFolder
+
+
+def folder_of(spark: SparkSession, data: Data) -> DataFolder:
+    """The tables that a ready-made query was given, as a path or already opened."""
+    return data if isinstance(data, DataFolder) else DataFolder(spark, str(data))

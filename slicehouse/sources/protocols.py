@@ -43,5 +43,7 @@ class Slices(Protocol):
 class Staging(Protocol):
     """The staging layer: that of a `Warehouse` or of a `WarehouseDatabase`."""
 
+    spark: SparkSession
+
     def staging(self, feed: str) -> Slices:
         """A feed's staging table."""

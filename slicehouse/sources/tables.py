@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slicehouse.functions.dates import period_label
-from slicehouse.operators.salting import SALT, HotKeys
+from slicehouse.operators.salting import HotKeys
 from slicehouse.session import is_small, run_side_by_side, spread_if_small
 from slicehouse.sources import files
 from slicehouse.sources.schemas import conform, small_frame
@@ -164,10 +164,10 @@ class PartitionedTable(Table):
         # A rebalance merges and splits days by their compressed size, which overlooks a flood of
         # equal rows. So days that hold a large share of the rows are cut into pieces first.
         if one_partition:
-            salted = stored.withColumn(SALT, F.spark_partition_id())
+            salted = stored.withColumn("_salt", F.spark_partition_id())
         else:
-            salted = HotKeys.of(stored, name, PIECES_OF_A_WRITE).with_one_salt(stored)
-        return salted.hint("rebalance", name, SALT).drop(SALT)
+            salted = HotKeys.of(stored, name, PIECES_OF_A_WRITE).with_one_salt(stored, "_salt")
+        return salted.hint("rebalance", name, "_salt").drop("_salt")
 
     def _folders(self, partitions: Iterable[Partition]) -> list[str]:
         wanted = set(map(str, partitions))

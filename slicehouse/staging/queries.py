@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from slicehouse.functions.dates import ONE_DAY, calendar, midnight
 from slicehouse.period import FEED_RUN_TIME, FIRST_DAY, LAST_DAY, LAST_MONTH
 from slicehouse.session import run_side_by_side
-from slicehouse.sources.folder import DataFolder
+from slicehouse.sources.folder import Data, DataFolder, folder_of
 from slicehouse.sources.warehouse import Warehouse
 from slicehouse.staging import loads, repairs
 from slicehouse.staging.feeds import CURRENCIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
@@ -31,107 +31,104 @@ def warehouse_with_staging(folder: DataFolder, *feeds: Feed) -> Warehouse:
 
 
 def transfer_products(
-    spark: SparkSession, data_dir: str, day: date = LAST_DAY, run_time: datetime = FEED_RUN_TIME
+    spark: SparkSession, data: Data, day: date = LAST_DAY, run_time: datetime = FEED_RUN_TIME
 ) -> DataFrame:
     """Product staging after one day's slice is replaced by the products changed that day."""
-    return _transfer(DataFolder(spark, data_dir), PRODUCTS, day, run_time)
+    return _transfer(folder_of(spark, data), PRODUCTS, day, run_time)
 
 
 def transfer_customers(
-    spark: SparkSession, data_dir: str, day: date = LAST_DAY, run_time: datetime = FEED_RUN_TIME
+    spark: SparkSession, data: Data, day: date = LAST_DAY, run_time: datetime = FEED_RUN_TIME
 ) -> DataFrame:
     """Customer staging after one day's slice is replaced by the customers changed that day."""
-    return _transfer(DataFolder(spark, data_dir), CUSTOMERS, day, run_time)
+    return _transfer(folder_of(spark, data), CUSTOMERS, day, run_time)
 
 
 def transfer_orders(
-    spark: SparkSession, data_dir: str, day: date = LAST_DAY, run_time: datetime = FEED_RUN_TIME
+    spark: SparkSession, data: Data, day: date = LAST_DAY, run_time: datetime = FEED_RUN_TIME
 ) -> DataFrame:
     """Order staging after one day's slice is replaced by the orders changed that day."""
-    return _transfer(DataFolder(spark, data_dir), ORDERS, day, run_time)
+    return _transfer(folder_of(spark, data), ORDERS, day, run_time)
 
 
 def transfer_order_items(
-    spark: SparkSession, data_dir: str, day: date = LAST_DAY, run_time: datetime = FEED_RUN_TIME
+    spark: SparkSession, data: Data, day: date = LAST_DAY, run_time: datetime = FEED_RUN_TIME
 ) -> DataFrame:
     """Order-line staging, empty before, after the lines changed on one day are loaded."""
-    return _transfer(DataFolder(spark, data_dir), ORDER_ITEMS, day, run_time)
+    return _transfer(folder_of(spark, data), ORDER_ITEMS, day, run_time)
 
 
 def transfer_currencies(
-    spark: SparkSession, data_dir: str, day: date = LAST_DAY, run_time: datetime = FEED_RUN_TIME
+    spark: SparkSession, data: Data, day: date = LAST_DAY, run_time: datetime = FEED_RUN_TIME
 ) -> DataFrame:
     """Currency staging, empty before, after the currencies changed on one day are loaded."""
-    return _transfer(DataFolder(spark, data_dir), CURRENCIES, day, run_time)
+    return _transfer(folder_of(spark, data), CURRENCIES, day, run_time)
 
 
 def transfer_manual_interval(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     day: date = date(2022, 3, 17),
     end: datetime = datetime(2022, 3, 20, 12),
     run_time: datetime = FEED_RUN_TIME,
 ) -> DataFrame:
     """Order-line staging after a run by hand has landed an interval of any length in one slice."""
-    return _transfer(DataFolder(spark, data_dir), ORDER_ITEMS, day, run_time, end)
+    return _transfer(folder_of(spark, data), ORDER_ITEMS, day, run_time, end)
 
 
 def catchup_products(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession, data: Data, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """Product staging, empty before, after the feed has caught up on a range of days."""
-    return _catch_up(DataFolder(spark, data_dir), Warehouse.scratch(spark), PRODUCTS, first, last)
+    return _catch_up(folder_of(spark, data), Warehouse.scratch(spark), PRODUCTS, first, last)
 
 
 def catchup_order_items(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession, data: Data, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """Order-line staging, empty before, after the feed has caught up on a range of days."""
-    folder = DataFolder(spark, data_dir)
+    folder = folder_of(spark, data)
     return _catch_up(folder, Warehouse.scratch(spark), ORDER_ITEMS, first, last)
 
 
 def catchup_currencies(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession, data: Data, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """Currency staging, empty before, after the feed has caught up on a range of days."""
-    return _catch_up(DataFolder(spark, data_dir), Warehouse.scratch(spark), CURRENCIES, first, last)
+    return _catch_up(folder_of(spark, data), Warehouse.scratch(spark), CURRENCIES, first, last)
 
 
 def reload_day_range(
-    spark: SparkSession,
-    data_dir: str,
-    first: date = date(2022, 2, 1),
-    last: date = date(2022, 3, 31),
+    spark: SparkSession, data: Data, first: date = date(2022, 2, 1), last: date = date(2022, 3, 31)
 ) -> DataFrame:
     """Order staging after past days are loaded again from the source as it stands today."""
-    folder = DataFolder(spark, data_dir)
+    folder = folder_of(spark, data)
     return _catch_up(folder, warehouse_with_staging(folder, ORDERS), ORDERS, first, last)
 
 
 def fill_missed_slices(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession, data: Data, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """Customer staging after just the days on which the feed didn't run are loaded."""
-    folder = DataFolder(spark, data_dir)
+    folder = folder_of(spark, data)
     warehouse = warehouse_with_staging(folder, CUSTOMERS)
     repairs.fill_missed_days(folder, warehouse, CUSTOMERS, first, last, FEED_RUN_TIME)
     return warehouse.staging(CUSTOMERS.name).read()
 
 
 def restage_midnight_rows(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession, data: Data, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """Order staging after the changes that the feed lost at midnight are added to their slices."""
-    folder = DataFolder(spark, data_dir)
+    folder = folder_of(spark, data)
     warehouse = warehouse_with_staging(folder, ORDERS)
     repairs.add_midnight_rows(folder, warehouse, ORDERS, first, last, FEED_RUN_TIME)
     return warehouse.staging(ORDERS.name).read()
 
 
-def reload_empty_slice(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
+def reload_empty_slice(spark: SparkSession, data: Data, day: date = LAST_DAY) -> DataFrame:
     """Slice sizes of product staging before and after a run whose interval holds no change."""
-    folder = DataFolder(spark, data_dir)
+    folder = folder_of(spark, data)
     before = loads.slice_sizes(folder.staged(PRODUCTS.name))
     after = loads.slice_sizes(_transfer(folder, PRODUCTS, day, FEED_RUN_TIME, end=midnight(day)))
     return (
@@ -142,9 +139,9 @@ def reload_empty_slice(spark: SparkSession, data_dir: str, day: date = LAST_DAY)
     )
 
 
-def delete_slice(spark: SparkSession, data_dir: str, day: date = date(2022, 3, 17)) -> DataFrame:
+def delete_slice(spark: SparkSession, data: Data, day: date = date(2022, 3, 17)) -> DataFrame:
     """The slice sizes of three staging tables after one day is deleted from each."""
-    warehouse = warehouse_with_staging(DataFolder(spark, data_dir), *FEEDS_STAGED_EARLIER)
+    warehouse = warehouse_with_staging(folder_of(spark, data), *FEEDS_STAGED_EARLIER)
 
     def sizes_after_delete(feed: Feed) -> DataFrame:
         table = warehouse.staging(feed.name)
@@ -156,25 +153,25 @@ def delete_slice(spark: SparkSession, data_dir: str, day: date = date(2022, 3, 1
     return reduce(DataFrame.unionByName, sizes)
 
 
-def staging_retention(spark: SparkSession, data_dir: str, cutoff: date = LAST_MONTH) -> DataFrame:
+def staging_retention(spark: SparkSession, data: Data, cutoff: date = LAST_MONTH) -> DataFrame:
     """Order staging after the slices before a cutoff are trimmed to each order's last state."""
-    warehouse = warehouse_with_staging(DataFolder(spark, data_dir), ORDERS)
+    warehouse = warehouse_with_staging(folder_of(spark, data), ORDERS)
     loads.trim_before(warehouse, ORDERS, cutoff)
     return warehouse.staging(ORDERS.name).read()
 
 
-def stg_products_window(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
+def stg_products_window(spark: SparkSession, data: Data, day: date = LAST_DAY) -> DataFrame:
     """The staged products that were processed during one day, whichever slice they are in."""
-    staged = DataFolder(spark, data_dir).staged(PRODUCTS.name)
+    staged = folder_of(spark, data).staged(PRODUCTS.name)
     in_window = loads.processed_between(staged, midnight(day), midnight(day + ONE_DAY))
     return in_window.select("id", "name", "category", "sub_category")
 
 
 def load_audit(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession, data: Data, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """The stored account of how many rows each feed transfers on each day, or that it has none."""
-    audit = loads.expected_transfers(DataFolder(spark, data_dir), first, last)
+    audit = loads.expected_transfers(folder_of(spark, data), first, last)
     return Warehouse.scratch(spark).publish("audit.expected_transfers", audit)
 
 

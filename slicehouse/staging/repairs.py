@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from slicehouse.functions.dates import days_through, is_among, is_midnight
 from slicehouse.operators.lookup import lookup
+from slicehouse.operators.repeat import repeat_rows
 from slicehouse.scratch import materialize, materialize_with
 from slicehouse.sources.protocols import Sales, Staging
 from slicehouse.sources.warehouse import Warehouse
@@ -49,7 +50,10 @@ def add_midnight_rows(
     else:
         alike = lookup(staged, lost.select(feed.key), feed.key, "left_semi")
 
-    absent = lost.drop("processed_dttm").exceptAll(alike.drop("processed_dttm"))
+    content = lost.drop("processed_dttm").columns
+    tally = lost.withColumn("copies", F.lit(1)).union(alike.withColumn("copies", F.lit(-1)))
+    lacking = tally.groupBy(*content).agg(F.sum("copies").alias("copies"))
+    absent = repeat_rows(lacking, F.col("copies"), "copy")
     rows, added = materialize_with(feed.stamp(absent, run_time), rows=F.count("*"))
     table.append(rows)
     log.info("%s: %d rows recovered at midnight", feed.name, added["rows"])

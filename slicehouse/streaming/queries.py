@@ -8,52 +8,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slicehouse.dimensions.current import current_table
 from slicehouse.dimensions.products import dimension_table
-from slicehouse.sources.folder import DataFolder
+from slicehouse.sources.folder import Data, folder_of
 from slicehouse.sources.warehouse import Warehouse
 from slicehouse.streaming import dimensions, landing, sales
 from slicehouse.streaming.arrivals import replay
 
 
-def stream_stage_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stage_order_items(spark: SparkSession, data: Data) -> DataFrame:
     """Order-line staging after all lines have been landed, as they came, in their day's slice."""
-    folder, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    folder, warehouse = folder_of(spark, data), Warehouse.scratch(spark)
     replay(landing.stage_lines, warehouse, folder.source("order_items"))
     return landing.landed_lines(warehouse).read()
 
 
-def stream_order_items_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_items_dedupe(spark: SparkSession, data: Data) -> DataFrame:
     """The order lines that are passed on when resent copies are dropped from the stream."""
-    folder, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    folder, warehouse = folder_of(spark, data), Warehouse.scratch(spark)
     replay(landing.drop_resent_lines, warehouse, folder.source("order_items"))
     return landing.distinct_lines(warehouse).read()
 
 
-def stream_dds_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dds_products(spark: SparkSession, data: Data) -> DataFrame:
     """The type-2 product dimension after all staged rows have arrived out of order."""
-    folder, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    folder, warehouse = folder_of(spark, data), Warehouse.scratch(spark)
     replay(dimensions.maintain_products, warehouse, folder.staged("products"))
     return dimension_table(warehouse).read().drop("processed_dttm", "staged_dttm")
 
 
-def stream_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customers_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """Each customer's latest name after all staged rows have arrived out of order."""
-    folder, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    folder, warehouse = folder_of(spark, data), Warehouse.scratch(spark)
     replay(dimensions.maintain_customers, warehouse, folder.staged("customers"))
     current = current_table(warehouse, "customers").read()
     return current.select("source_id", "name", "execution_date", "processed_dttm", "first_staged")
 
 
-def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_revenue(spark: SparkSession, data: Data) -> DataFrame:
     """Revenue per hour and currency after all order lines have arrived, late ones included."""
-    folder, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    folder, warehouse = folder_of(spark, data), Warehouse.scratch(spark)
     job = partial(sales.maintain_hourly_revenue, currencies=folder.source("currencies"))
     replay(job, warehouse, folder.source("order_items"))
     return sales.hourly_revenue(warehouse).read()
 
 
-def stream_orders_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_orders_with_items(spark: SparkSession, data: Data) -> DataFrame:
     """Each order's timely and other lines after both streams have arrived, in any order."""
-    folder, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    folder, warehouse = folder_of(spark, data), Warehouse.scratch(spark)
     streams = folder.source("orders"), folder.source("order_items")
     replay(sales.match_orders_with_lines, warehouse, *streams)
     return sales.matched_orders(warehouse).read()

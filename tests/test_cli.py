@@ -125,8 +125,19 @@ def test_results_never_overwrite_an_existing_folder(spark, run, tmp_path):
     assert DataFolder(spark, f"{tmp_path}/copy").source("customers").count() == 1
 
 
+def test_query_reads_a_real_warehouse_with_other_dates(spark, run, warehouse, tmp_path):
+    staging = f"--staging {warehouse.root}"
+    run(f"transfer {{sales}} {staging} --feeds products --day 2022-03-01")
+    dates = "--arguments first=2022-03-01,last=2022-03-02"
+    run(f"query --name slice_health {staging} {dates} --output {{tmp}}/health")
+
+    health = spark.read.parquet(f"{tmp_path}/health").where("table_name = 'stg_products'")
+    assert bag(health, "execution_date", "status") == bag([(march(1), "ok"), (march(2), "missing")])
+    assert "match" in run(f"query --name products_reconcile {{sales}} {staging}")
+
+
 def test_all_queries_are_listed(run):
-    assert [line.partition(":")[0] for line in run("list-queries").splitlines()] == list(QUERIES)
+    assert [line.partition("(")[0] for line in run("list-queries").splitlines()] == list(QUERIES)
 
 
 @pytest.mark.parametrize(

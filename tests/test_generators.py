@@ -128,6 +128,15 @@ def test_orders_get_no_lines_without_products(spark, tmp_path):
     assert bag(orders_with_lines(folder), "order_id", "product_id") == bag([(1, None), (2, None)])
 
 
+def test_table_that_is_a_single_file_is_refused_before_anything_is_written(spark, shop, tmp_path):
+    (tmp_path / "src_order_items.parquet").touch()
+    with pytest.raises(ValueError, match="single file"):
+        DataFolder(spark, str(tmp_path)).insert(
+            orders=shop.source("orders"), order_items=shop.source("order_items")
+        )
+    assert {path.name for path in tmp_path.iterdir()} == {"shop", "src_order_items.parquet"}
+
+
 def test_stop_between_orders_and_lines_leaves_no_order_without_lines(shop):
     with stopped_at(Table, "append", call=2):
         add_orders(shop, shop, OrderRequest(PROFILES["short"], 3, 1, RUN_TIME))

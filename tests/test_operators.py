@@ -14,7 +14,7 @@ from slicehouse.operators.components import connected_components
 from slicehouse.operators.cooccurrence import Baskets, frequent_pairs
 from slicehouse.operators.edit_distance import near_texts
 from slicehouse.operators.latest import latest_per, top_per
-from slicehouse.operators.lookup import lookup
+from slicehouse.operators.lookup import join_many_to_many, lookup
 from slicehouse.operators.ordered import fill_forward, number_rows, running_total
 from slicehouse.operators.quantiles import distribution
 from slicehouse.operators.repeat import repeat_rows
@@ -61,6 +61,15 @@ def test_lookup_spreads_a_hot_key(spark, uneven, as_if_large):
     assert share_of_busiest_task(lookup(uneven, details, "key", "left")) < 1 / 4
 
 
+def test_key_that_is_hot_on_both_sides_is_joined_in_full_by_many_tasks(spark, as_if_large):
+    def side(name):
+        return spark.range(0, 900, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", f"id AS {name}")
+
+    joined = join_many_to_many(side("a"), side("b"), "key")
+    assert bag(joined) == bag(side("a").join(side("b"), "key"))
+    assert share_of_busiest_task(joined) < 1 / 3
+
+
 def test_latest_row_wins_even_with_nulls(spark):
     rows = frame(
         spark,

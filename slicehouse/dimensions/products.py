@@ -7,7 +7,6 @@ partition of their own. A daily load thus rewrites those and the current month,
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Any
@@ -29,7 +28,7 @@ from slicehouse.operators.lookup import lookup
 from slicehouse.operators.ordered import number_rows
 from slicehouse.operators.repeat import repeat_rows
 from slicehouse.scratch import materialize, materialize_with
-from slicehouse.sources.journal import upsert
+from slicehouse.sources.journal import Change, upsert
 from slicehouse.sources.schemas import BIGINT, DATE, PRODUCT_ATTRIBUTES, TIMESTAMP, schema
 from slicehouse.sources.tables import PartitionedTable, Partitioning, by_month
 from slicehouse.sources.warehouse import Warehouse
@@ -175,9 +174,10 @@ class ProductDimension:
             entered=_partitions("valid_to"),
             last_day=F.max("execution_date"),
         )
-        changes, new_keys = self._with_new_keys(changes)
-        self._commit(changes, [*found["left"], *found["entered"]], new_keys, found["last_day"])
-        return changes.selectExpr("action", *DIMENSION.names, "old_valid_to")
+        keyed, new_keys = self._with_new_keys(changes)
+        change = upsert(self.table, keyed, found["left"] + found["entered"], keys_like=changes)
+        self._commit(change, new_keys, found["last_day"])
+        return keyed.selectExpr("action", *DIMENSION.names, "old_valid_to")
 
     def advance(
         self,
@@ -213,7 +213,7 @@ class ProductDimension:
             entered=_partitions("valid_to"),
         )
         if found["versions"]:
-            self._commit(closed, [OPEN, *found["entered"]])
+            self._commit(upsert(self.table, closed, [OPEN, *found["entered"]]))
         log.info("dds.products: %d versions of deleted products closed", found["versions"])
         return closed
 
@@ -263,7 +263,8 @@ class ProductDimension:
             entered=_partitions("valid_to"),
         )
         left_over = self._left_by_earlier_load(day)
-        self._commit(changes, [OPEN, *found["entered"], *left_over], new_keys, day, _of_day(day))
+        touched = [OPEN, *found["entered"], *left_over]
+        self._commit(upsert(self.table, changes, touched, delete=_of_day(day)), new_keys, day)
 
         counts = sum(left_over.values()), found["inserted"], found["closed"]
         log.info("dds.products, %s: %d deleted, %d inserted, %d closed", day, *counts)
@@ -278,21 +279,12 @@ class ProductDimension:
             log.warning("Loading %s after %s closes versions of later days", day, self.last_day)
         return self.table.partitions_of(self.table.read().where(_of_day(day)))
 
-    def _commit(
-        self,
-        changes: DataFrame,
-        partitions: Iterable[str],
-        new_keys: int = 0,
-        day: date | None = None,
-        delete: Column | None = None,
-    ) -> None:
+    def _commit(self, change: Change, new_keys: int = 0, day: date | None = None) -> None:
         if self._journal.notes.get("rebuilding"):
             raise RuntimeError("A rebuild of dds.products was interrupted; run it again first")
         last_day = max(filter(None, [day, self.last_day]), default=None)
         self._journal.commit(
-            upsert(self.table, changes, partitions, delete),
-            last_key=self.last_key + new_keys,
-            last_day=last_day and last_day.isoformat(),
+            change, last_key=self.last_key + new_keys, last_day=last_day and last_day.isoformat()
         )
 
 

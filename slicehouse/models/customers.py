@@ -70,7 +70,7 @@ def segments(orders: DataFrame, today: date, count: int) -> DataFrame:
     """Divide customers into `count` segments by how recently, often and long they have ordered.
 
     Many customers agree in all three measures, so k-means runs on the distinct points, weighted by
-    their customers. The best of several starts is kept.
+    their customers. The best of several starts is kept. Segment 0 has ordered most recently.
     """
     customers = materialize(
         order_activity(orders.where(F.isnotnull("order_date"))).select(
@@ -98,4 +98,6 @@ def segments(orders: DataFrame, today: date, count: int) -> DataFrame:
     attempts = run_side_by_side(orders.sparkSession, cluster, SEGMENT_SEEDS)
     best = min(attempts, key=lambda model: model.summary.trainingCost)
     assigned = best.transform(customers.select("*", features))
-    return assigned.select(*customers.columns, F.col("prediction").alias("segment"))
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    by_recency = F.lit([sorted(centres).index(centre) for centre in centres])
+    return assigned.select(*customers.columns, by_recency[F.col("prediction")].alias("segment"))

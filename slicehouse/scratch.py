@@ -41,7 +41,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    rows.write.parquet(path)
+    # Dictionaries slow the write down, and could make a flood of equal rows look fit to broadcast.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -39,7 +39,14 @@ class DataFolder:
         return self._read(f"src_{name}", schemas.SOURCE[name])
 
     def changed_between(self, name: str, start: datetime, end: datetime) -> DataFrame:
-        """The rows of a sales table last updated at or after `start` and before `end`."""
+        """The rows of a sales table last updated at or after `start` and before `end`.
+
+        Spark reads a missing column as nulls, which would pass for a day without changes.
+        """
+        path = self.source_path(name)
+        found = {column.lower() for column in self.spark.read.parquet(path).columns}
+        if missing := [column for column in schemas.SOURCE[name].names if column not in found]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
         updated = F.col("last_update")
         return self.source(name).where((updated >= timestamp(start)) & (updated < timestamp(end)))
 
@@ -94,6 +101,10 @@ class LiveData(DataFolder):
         """The current state of a sales table, such as `orders`."""
         return self.sales.source(name) if self.sales else super().source(name)
 
+    def changed_between(self, name: str, start: datetime, end: datetime) -> DataFrame:
+        """The rows of a sales table last updated at or after `start` and before `end`."""
+        return (self.sales or super()).changed_between(name, start, end)
+
     def staged(self, name: str) -> DataFrame:
         """What earlier runs of a feed have staged."""
         return self.staging.staging(name).read() if self.staging else super().staged(name)

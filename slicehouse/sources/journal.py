@@ -15,7 +15,9 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from slicehouse.session import is_small
 from slicehouse.sources import files
 from slicehouse.sources.tables import PartitionedTable, Table
 
@@ -37,14 +39,18 @@ def upsert(
     rows: DataFrame,
     partitions: Iterable[str],
     delete: Column | None = None,
+    keys_like: DataFrame | None = None,
 ) -> Change:
     """The change that puts `rows` in place of stored rows with their keys, as MERGE would.
 
     Stored rows that meet `delete` go too. Only `partitions` are read and rewritten, so they must
-    cover both the rows that come and those that go. `rows` are read twice.
+    cover both the rows that come and those that go. The rows that stay aren't shuffled if Spark can
+    tell that the keys are few; `keys_like` names a stored frame with the same keys for that.
     """
     partitions = sorted(set(partitions))
-    kept = table.read(partitions).join(rows, list(table.key), "left_anti")
+    keys = (rows if keys_like is None else keys_like).select(*table.key)
+    keys = F.broadcast(keys) if is_small(keys) else keys.distinct()
+    kept = table.read(partitions).join(keys, list(table.key), "left_anti")
     if delete is not None:
         kept = kept.where(~delete.eqNullSafe(True))
     return Change(table, kept.unionByName(rows.selectExpr(*table.schema.names)), partitions)

@@ -60,7 +60,7 @@ def drop_resent_lines(warehouse: Warehouse, lines: DataFrame) -> list[DataStream
     def append_new(batch: DataFrame, _: int) -> None:
         stored = table.read(table.partitions_of(batch))
         if is_small(orders := batch.select("order_id")):
-            stored = stored.join(F.broadcast(orders), "order_id", "left_semi")
+            stored = stored.join(F.broadcast(orders.distinct()), "order_id", "left_semi")
         copies = batch.withColumn("new", F.lit(True)).union(stored.withColumn("new", F.lit(False)))
         firsts = copies.groupBy(*batch.columns).agg(F.every("new").alias("new")).where("new")
         # Appended files pile up, so each batch should add as few as it can.

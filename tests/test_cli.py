@@ -154,6 +154,11 @@ def test_wrong_options_are_refused(capsys, options, complaint):
     assert complaint in capsys.readouterr().err
 
 
+def test_commands_keep_the_settings_that_spark_was_started_with(spark, run):
+    run("count-products {warehouse}")
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+
+
 def test_option_values():
     assert moment("2022-03-02T00:00:00+03:00") == datetime(2022, 3, 1, 21)
     assert repr([count_or_share("1"), count_or_share("1.0")]) == repr([1, Fraction(1)])

@@ -174,7 +174,8 @@ def test_each_of_a_few_kinds_of_customer_is_a_segment(spark, tmp_path, kinds):
     days = [1] * 300 + list(range(2, kinds + 1))
     orders = [(n, n, date(2022, 4, day), None, None, None) for n, day in enumerate(days)]
     rows = queries.customer_segments(spark, write_tables(tmp_path, src_orders=orders))
-    assert sorted(segment for _, segment in bag(rows, "recency_days", "segment")) == [*range(kinds)]
+    by_recency = sorted(bag(rows, "recency_days", "segment"))
+    assert [segment for _, segment in by_recency] == list(range(kinds))
 
 
 def recommendations(spark, data_dir):

@@ -126,6 +126,13 @@ def test_missing_source_is_an_error_and_keeps_the_slice(spark, sales, warehouse,
     assert values(warehouse.staging("products").read(), "id") == [2, 3, 4]
 
 
+def test_source_that_lost_a_column_is_an_error(spark, warehouse, tmp_path):
+    renamed = frame(spark, "id bigint, name string, updated timestamp_ntz", [(1, "a", at(10, 9))])
+    renamed.write.parquet(str(tmp_path / "src_customers.parquet"))
+    with pytest.raises(ValueError, match="lacks the columns last_update"):
+        load_slice(DataFolder(spark, str(tmp_path)), warehouse, CUSTOMERS, march(10), RUN_TIME)
+
+
 def test_run_time_that_the_sessions_clocks_skip_is_stamped_as_it_is(sales, warehouse):
     skipped = at(13, 2, 30)
     load_slice(sales, warehouse, CUSTOMERS, march(10), skipped)

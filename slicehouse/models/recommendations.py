@@ -10,6 +10,7 @@ from slicehouse.operators.latest import top_per
 from slicehouse.operators.lookup import lookup
 from slicehouse.operators.ordered import number_rows
 from slicehouse.operators.repeat import repeat_rows
+from slicehouse.operators.salting import HotKeys
 from slicehouse.scratch import materialize, materialize_with
 
 # A pair makes a rule if it is in this many baskets and is this share of the first product's pairs.
@@ -17,6 +18,8 @@ MIN_BASKETS = 3
 MIN_SHARE = 0.02
 # Baskets added to a product's own, so that rules from little evidence weigh less.
 CAUTION = 20
+# Weights are whole millionths, so that their sum is the same in any order.
+WEIGHT_UNITS = 1e6
 
 
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
@@ -35,25 +38,30 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     popular = number_rows(buyers, [F.desc("buyers"), "product_id"], "rank", start=0)
 
-    by_rules = lookup(owned, materialize(_rules(purchases)), "product_id").select(
-        "customer_id", F.col("suggested").alias("product_id"), "weight"
-    )
+    suggestions = popular.rows.selectExpr("product_id AS suggested", "buyers")
+    rules = materialize(lookup(materialize(_rules(purchases)), suggestions, "suggested"))
+    by_rules = lookup(owned, rules, "product_id")
     depth = F.least(F.col("owned") + count, F.lit(popular.count))
-    ranks = repeat_rows(customers, depth, "rank")
-    by_popularity = lookup(ranks, popular.rows, "rank", "left").select(*owned.columns)
+    by_popularity = lookup(repeat_rows(customers, depth, "rank"), popular.rows, "rank", "left")
+    votes = (
+        by_rules.selectExpr("customer_id", "suggested", "weight", "buyers", "false")
+        .union(by_popularity.selectExpr(*owned.columns, "0", "buyers", "false"))
+        .union(owned.selectExpr(*owned.columns, "0", "0", "true"))
+        .toDF(*owned.columns, "weight", "buyers", "is_owned")
+    )
 
-    # Weights are whole millionths, so that their sum is the same in any order.
+    # Only the largest customers have several lanes. So the task that adds up a customer's votes can
+    # also pick the best of them, and little is left for the shuffle that follows.
+    in_lanes = HotKeys.of(owned, "customer_id").with_one_salt(votes, "lane", by="product_id")
+    score = F.sum("weight") / WEIGHT_UNITS + F.max("buyers") / max(found["customers"], 1)
     candidates = (
-        by_rules.unionByName(by_popularity.withColumn("weight", F.lit(0)))
-        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg((F.sum("weight") / 1e6).alias("weight"), F.max("is_owned").alias("is_owned"))
-        .where(F.isnull("is_owned"))
+        in_lanes.withColumn("lane", F.hash("customer_id", "lane"))
+        .repartition("lane")
+        .groupBy("customer_id", "lane", "product_id")
+        .agg(score.alias("score"), F.bool_or("is_owned").alias("is_owned"))
+        .where("NOT is_owned")
     )
-    score = F.col("weight") + F.col("buyers") / max(found["customers"], 1)
-    scored = lookup(candidates, popular.rows, "product_id", "left", keys_like=owned)
-    scored = scored.select(*owned.columns, score.alias("score"))
-    best = top_per(scored, ["customer_id"], [F.desc("score"), "product_id"], count)
+    best = top_per(candidates, ["customer_id"], [F.desc("score"), "product_id"], count)
     return best.select("customer_id", "place", "product_id", "score")
 
 
@@ -71,7 +79,7 @@ def _rules(lines: DataFrame) -> DataFrame:
         )
     )
     totals = directed.groupBy("product_id").agg(F.sum("pair_baskets").alias("all_pairs"))
-    weight = F.floor(1e6 * F.col("beyond_chance") / (F.col("baskets") + CAUTION))
+    weight = F.floor(WEIGHT_UNITS * F.col("beyond_chance") / (F.col("baskets") + CAUTION))
     return (
         lookup(directed, totals, "product_id")
         .where(F.col("pair_baskets") >= MIN_SHARE * F.col("all_pairs"))

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.operators.lookup import lookup
-from slicehouse.scratch import materialize
-from slicehouse.session import shuffle_partitions
+from slicehouse.scratch import materialize, materialize_with
+from slicehouse.session import spread_if_small
 
 # A block is compared text by text once one of its sides has no more texts than this.
-CROWD = 24
+CROWD = 200
 
 
 def near_texts(left: DataFrame, right: DataFrame, max_edits: int, crowd: int = CROWD) -> DataFrame:
@@ -27,19 +27,19 @@ def near_texts(left: DataFrame, right: DataFrame, max_edits: int, crowd: int = C
     Both inputs have a column `text`; repeats and nulls are ignored. An edit inserts, deletes or
     replaces one code point.
     """
-    probes = _whole_texts(left).withColumn("surplus", F.explode(_offsets(max_edits)))
-    entries = _whole_texts(right).withColumn("surplus", F.lit(0))
-    texts = probes.withColumn("probes", F.lit(True)).unionByName(
-        entries.withColumn("probes", F.lit(False))
-    )
+    texts = materialize(_whole_texts(left, probes=True).union(_whole_texts(right, probes=False)))
+    surpluses = F.when(F.col("probes"), _offsets(max_edits)).otherwise(F.array(F.lit(0)))
+    texts = texts.withColumn("surplus", F.explode(surpluses))
 
     found = []
     while True:
-        members = materialize(_cut(texts, max_edits))
-        blocks = materialize(_shared_blocks(members, max_edits, crowd))
-        members = materialize(lookup(members, blocks, "block"))
+        pieces = _cut(texts, max_edits)
+        blocks, totals = materialize_with(
+            _shared_blocks(pieces, max_edits, crowd), crowded=F.count_if("crowded")
+        )
+        members = materialize(lookup(pieces, blocks, "block"))
         found.append(_compared(members.where(~F.col("crowded")), max_edits))
-        if blocks.where("crowded").isEmpty():
+        if not totals["crowded"]:
             return reduce(DataFrame.unionByName, found).distinct()
         texts = members.where("crowded")
 
@@ -48,11 +48,16 @@ def _offsets(reach: int) -> Column:
     return F.sequence(F.lit(-reach), F.lit(reach))
 
 
-def _whole_texts(rows: DataFrame) -> DataFrame:
-    """The distinct texts as members of one block, with nothing cut out of them yet."""
-    texts = rows.select("text").dropna().distinct()
-    spread = texts.repartition(shuffle_partitions(rows.sparkSession), "text")
-    return spread.selectExpr("text", "text AS rest", "0L AS block")
+def _whole_texts(rows: DataFrame, probes: bool) -> DataFrame:
+    """The distinct texts as members of one block, with nothing cut out of them yet.
+
+    `letters` has one of its 64 bits set for each code point in the text.
+    """
+    letters = "aggregate(split(text, ''), 0L, (bits, letter) -> bits | shiftleft(1L, hash(letter)))"
+    texts = spread_if_small(rows.select("text").dropna(), "text").distinct()
+    return texts.selectExpr(
+        "text", f"{letters} AS letters", f"{probes} AS probes", "text AS rest", "0L AS block"
+    )
 
 
 def _cut(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -76,6 +81,7 @@ def _cut(texts: DataFrame, max_edits: int) -> DataFrame:
     content = F.substr("rest", start + 1, end - start)
     return possible.select(
         "text",
+        "letters",
         "probes",
         "surplus",
         F.xxhash64("block", length, piece, content).alias("block"),
@@ -99,14 +105,18 @@ def _shared_blocks(members: DataFrame, max_edits: int, crowd: int) -> DataFrame:
 
 
 def _compared(members: DataFrame, max_edits: int) -> DataFrame:
-    """Compare each text on the larger side of a block with the few on its other side."""
+    """Compare each text on the larger side of a block with the few on its other side.
+
+    An edit brings in at most one new letter, which rules out most pairs at almost no cost.
+    """
     on_larger_side = F.col("probes") == F.col("mostly_probes")
-    many = members.where(on_larger_side).select("block", "probes", "text")
-    few = members.where(~on_larger_side).select("block", F.col("text").alias("partner"))
+    many = members.where(on_larger_side).select("block", "probes", "text", "letters")
+    few = members.where(~on_larger_side).selectExpr("block", "text AS partner", "letters AS others")
+    new_letters = F.expr("greatest(bit_count(letters & ~others), bit_count(others & ~letters))")
     text, partner = F.col("text"), F.col("partner")
     pairs = lookup(many, few, "block").select(
         F.when(F.col("probes"), text).otherwise(partner).alias("left_text"),
         F.when(F.col("probes"), partner).otherwise(text).alias("right_text"),
-        F.levenshtein(text, partner, max_edits).alias("distance"),
+        F.when(new_letters <= max_edits, F.levenshtein(text, partner, max_edits)).alias("distance"),
     )
     return pairs.where(F.col("distance") >= 0)

@@ -6,10 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.operators.salting import HotKeys
-from slicehouse.session import is_small, shuffle_partitions
-
-# A hot key is cut into pieces that are small enough for this many of them to share a task.
-PIECES_PER_TASK = 8
+from slicehouse.session import is_small
 
 
 def keyed_as(table: DataFrame, key: str, *columns: Column | str) -> DataFrame:
@@ -41,7 +38,7 @@ def lookup(
     if is_small(details):
         details = F.broadcast(details)
     else:
-        hot = HotKeys.of(rows if keys_like is None else keys_like, key, _pieces(rows))
+        hot = HotKeys.of(rows if keys_like is None else keys_like, key)
         if hot.salts:
             rows, details = hot.with_one_salt(rows, "_salt"), hot.with_every_salt(details, "_copy")
             matches &= F.col("_salt") == F.col("_copy")
@@ -57,11 +54,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     if is_small(right):
         return left.join(F.broadcast(right), key)
-    hot_left, hot_right = (HotKeys.of(side, key, _pieces(side), 1.0) for side in (left, right))
+    hot_left, hot_right = (HotKeys.of(side, key, sample=1.0) for side in (left, right))
     left = hot_right.with_every_salt(hot_left.with_one_salt(left, "_row"), "_column")
     right = hot_left.with_every_salt(hot_right.with_one_salt(right, "_column"), "_row")
     return left.join(right, [key, "_row", "_column"]).drop("_row", "_column")
-
-
-def _pieces(rows: DataFrame) -> int:
-    return PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)

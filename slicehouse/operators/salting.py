@@ -8,12 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slicehouse.session import shuffle_partitions
 from slicehouse.sources.schemas import INT, schema, small_frame
 
 # The sample only decides which keys are cut into pieces. No row is left out of anything.
 KEY_SAMPLE = 0.01
 # Keys beyond these hold under a thousandth of the rows each and are left to adaptive execution.
 MOST_HOT_KEYS = 1000
+# Unless told otherwise, pieces are made so small that this many of them share a task.
+PIECES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -24,8 +27,11 @@ class HotKeys:
     salts: dict[object, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, pieces: int, sample: float = KEY_SAMPLE) -> HotKeys:
+    def of(
+        cls, rows: DataFrame, key: str, pieces: int | None = None, sample: float = KEY_SAMPLE
+    ) -> HotKeys:
         """The keys of `rows` that have to be cut so that none is over one of that many `pieces`."""
+        pieces = pieces or PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
         commonest = (
             rows.select(key)
             .sample(sample, seed=0)
@@ -41,12 +47,14 @@ class HotKeys:
         salts = {row[key]: math.ceil(row["_rows"] / rows_per_piece) for row in keys}
         return cls(key, {value: count for value, count in salts.items() if count > 1})
 
-    def with_one_salt(self, rows: DataFrame, name: str) -> DataFrame:
+    def with_one_salt(self, rows: DataFrame, name: str, by: str | None = None) -> DataFrame:
         """Give each row one of its key's salts, in the column `name`.
 
-        The task's number spreads even exact copies, and unlike rand() it is the same on a retry.
+        Rows that agree in the column `by` get the same one. Without it, the task's number decides,
+        which spreads even exact copies and, unlike rand(), is the same on a retry.
         """
-        return self._salted(rows, name, "spark_partition_id() % _salts")
+        number = f"hash(`{by}`)" if by else "spark_partition_id()"
+        return self._salted(rows, name, f"pmod({number}, _salts)")
 
     def with_every_salt(self, rows: DataFrame, name: str) -> DataFrame:
         """Copy each row once for each of its key's salts."""

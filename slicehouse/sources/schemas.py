@@ -12,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 BIGINT = T.LongType()
 INT = T.IntegerType()
 STRING = T.StringType()
-BINARY = T.BinaryType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampNTZType()
 PRICE = T.DecimalType(10, 2)

@@ -119,26 +119,17 @@ class PartitionedTable(Table):
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Rows computed from it have to go through a `Journal`."""
         if stored := self.partitions():
-            self.replace(rows, stored)
+            self._put_in_place_of(set(stored), self._laid_out(rows))
         else:
             self._overwrite_partitions(self._laid_out(rows))
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> int:
         """Put `rows` in place of `partitions` and any others they belong in. Return their number.
 
-        The old rows stay in place until the new ones are completely written. A dynamic overwrite
-        skips the partitions that get no rows, so those are emptied afterwards.
+        The old rows stay in place until the new ones are completely written.
         """
-        replaced, written = set(map(str, partitions)), Observation()
-        observed = self._laid_out(rows, one_partition=len(replaced) == 1).observe(
-            written,
-            F.count("*").alias("rows"),
-            F.collect_set(self.partitioning.name).cast("array<string>").alias("partitions"),
-        )
-        self._overwrite_partitions(observed)
-        totals = written.get
-        self.clear(replaced - set(totals["partitions"]))
-        return totals["rows"]
+        replaced = set(map(str, partitions))
+        return self._put_in_place_of(replaced, self._laid_out(rows, one_day=len(replaced) == 1))
 
     def clear(self, partitions: Iterable[Partition]) -> None:
         """Leave `partitions` without rows, as INSERT OVERWRITE of an empty result does."""
@@ -148,11 +139,22 @@ class PartitionedTable(Table):
 
         run_side_by_side(self.spark, empty, self._folders(partitions))
 
+    def _put_in_place_of(self, partitions: set[str], laid_out: DataFrame) -> int:
+        """A dynamic overwrite skips partitions that get no rows, so those are then emptied."""
+        written = Observation()
+        names = F.collect_set(self.partitioning.name).cast("array<string>")
+        self._overwrite_partitions(
+            laid_out.observe(written, F.count("*").alias("rows"), names.alias("partitions"))
+        )
+        totals = written.get
+        self.clear(partitions - set(totals["partitions"]))
+        return totals["rows"]
+
     def _overwrite_partitions(self, laid_out: DataFrame) -> None:
         writer = laid_out.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", self.partitioning.name)
 
-    def _laid_out(self, rows: DataFrame, one_partition: bool = False) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, one_day: bool = False) -> DataFrame:
         """`rows` with their partition, arranged so that they make few files but keep tasks busy."""
         name = self.partitioning.name
         stored = conform(rows, self.schema).withColumn(name, self.partitioning.value)
@@ -160,10 +162,10 @@ class PartitionedTable(Table):
             return stored
         if is_small(stored):
             # Opening files is then all the work, which a rebalance would leave to a single task.
-            return stored if one_partition else spread_if_small(stored, name)
+            return stored if one_day else spread_if_small(stored, name)
         # A rebalance merges and splits days by their compressed size, which overlooks a flood of
         # equal rows. So days that hold a large share of the rows are cut into pieces first.
-        if one_partition:
+        if one_day:
             salted = stored.withColumn("_salt", F.spark_partition_id())
         else:
             salted = HotKeys.of(stored, name, PIECES_OF_A_WRITE).with_one_salt(stored, "_salt")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,11 +41,13 @@ class HotKeys:
             .orderBy(F.desc("_rows"), F.desc("_is_total"))
             .take(MOST_HOT_KEYS + 1)
         )
-        if not commonest:
-            return cls(key, {})
-        total, *keys = commonest
-        rows_per_piece = max(total["_rows"] / pieces, 1)
-        salts = {row[key]: math.ceil(row["_rows"] / rows_per_piece) for row in keys}
+        counts = {row[key]: row["_rows"] for row in commonest[1:]}
+        return cls.among(key, counts, commonest[0]["_rows"] / pieces if commonest else 0)
+
+    @classmethod
+    def among(cls, key: str, counts: Mapping[object, int], rows_per_piece: float) -> HotKeys:
+        """The keys whose known `counts` of rows are too many for one piece."""
+        salts = {value: math.ceil(rows / max(rows_per_piece, 1)) for value, rows in counts.items()}
         return cls(key, {value: count for value, count in salts.items() if count > 1})
 
     def with_one_salt(self, rows: DataFrame, name: str, by: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from slicehouse.functions.dates import day_of
+from slicehouse.operators.salting import HotKeys
 from slicehouse.session import is_small
 from slicehouse.sources.schemas import SOURCE
 from slicehouse.sources.tables import PartitionedTable, Table, by_week
@@ -14,6 +15,8 @@ from slicehouse.sources.warehouse import Warehouse
 from slicehouse.staging.feeds import SOURCE_DB
 from slicehouse.streaming.arrivals import for_each_batch, resumable
 
+PIECES_OF_A_BATCH = 10
+
 
 def landed_lines(warehouse: Warehouse) -> PartitionedTable:
     """Streamed order-line staging. Spark's file sink owns it, so the daily feed has its own."""
@@ -35,7 +38,7 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame) -> list[DataStreamWriter
         "execution_date": day_of("last_update"),
     }
     dated = lines.where(F.isnotnull("last_update")).withColumns(lineage)
-    to_staging = resumable(dated.hint("rebalance", "execution_date"), warehouse, staging.name)
+    to_staging = resumable(_in_ranges_of_days(dated), warehouse, staging.name)
     to_quarantine = resumable(lines.where(F.isnull("last_update")), warehouse, quarantine.name)
     return [
         to_staging.format("parquet").option("path", staging.path).partitionBy("execution_date"),
@@ -58,12 +61,25 @@ def drop_resent_lines(warehouse: Warehouse, lines: DataFrame) -> list[DataStream
     table = distinct_lines(warehouse)
 
     def append_new(batch: DataFrame, _: int) -> None:
-        stored = table.read(table.partitions_of(batch))
-        if is_small(orders := batch.select("order_id")):
-            stored = stored.join(F.broadcast(orders.distinct()), "order_id", "left_semi")
+        weeks = table.partitions_of(batch)
+        stored = table.read(weeks)
+        if is_small(batch):
+            orders = F.broadcast(batch.select("order_id").distinct())
+            stored = stored.join(orders, "order_id", "left_semi")
         copies = batch.withColumn("new", F.lit(True)).union(stored.withColumn("new", F.lit(False)))
         firsts = copies.groupBy(*batch.columns).agg(F.every("new").alias("new")).where("new")
-        # Appended files pile up, so each batch should add as few as it can.
-        table.append(firsts.withColumn("week", table.partitioning.value).hint("rebalance", "week"))
+        # Appended files pile up, so a week gets only one, unless it holds much of the batch.
+        busy = HotKeys.among("week", weeks, sum(weeks.values()) / PIECES_OF_A_BATCH)
+        salted = busy.with_one_salt(firsts.withColumn("week", table.partitioning.value), "salt")
+        table.append(salted.hint("rebalance", "week", "salt"))
 
     return [for_each_batch(lines, warehouse, table.name, append_new)]
+
+
+def _in_ranges_of_days(lines: DataFrame) -> DataFrame:
+    """Keep a day's few late lines in one task, and split a day that fills much of a batch.
+
+    The task that read a line tells even exact copies apart.
+    """
+    located = lines.withColumn("_task", F.spark_partition_id())
+    return located.repartitionByRange("execution_date", "_task", "order_id").drop("_task")

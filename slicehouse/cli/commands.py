@@ -181,7 +181,8 @@ def export_products(warehouse: Warehouse, database: WarehouseDatabase) -> None:
     if dimension.last_day is None:
         raise ValueError(f"No product dimension has been loaded in {warehouse.root}")
     versions = dimension.table.read().select(*VERSION.names)
-    print(f"{database.commit(Insert('dds.products', versions, ALL_ROWS))} versions exported")
+    exported = database.commit(Insert("dds.products", versions, replacing=ALL_ROWS))
+    print(f"{exported} versions exported")
 
 
 @command
@@ -212,7 +213,8 @@ def refresh_daily_sales(sales: Sales, warehouse: Warehouse, since: datetime | No
     if since is None:
         table.overwrite(facts.daily_sales(lines, headers))
     else:
-        print(f"{len(facts.refresh_daily_sales(table, lines, headers, since))} dates refreshed")
+        refreshed = facts.refresh_daily_sales(table, lines, headers, since)
+        print(f"{len(refreshed)} dates refreshed")
 
 
 @command
@@ -242,7 +244,8 @@ def release_products(
 ) -> None:
     """Add catalogue records that haven't been used yet, drawn at random, as new products."""
     request = products.ReleaseRequest(size, seed, run_time)
-    print(f"{products.release_products(catalogue, sales, sales, request).count()} products added")
+    released = products.release_products(catalogue, sales, sales, request)
+    print(f"{released.count()} products added")
 
 
 @command

@@ -25,7 +25,6 @@ from slicehouse.session import run_side_by_side, spread_if_small
 # A model has a weight per label and term bucket. With many labels it gets fewer buckets.
 MOST_BUCKETS = 2**15
 MOST_WEIGHTS = 2**22
-SMOOTHING = 0.05
 
 Predictor = Callable[[DataFrame], DataFrame]
 
@@ -46,7 +45,8 @@ class NameClassifier:
     """A way to cut lower-case names into terms, and a kind of naive Bayes to learn from them."""
 
     terms: Callable[[Column], Column]
-    kind: str = "multinomial"
+    kind: str
+    smoothing: float
 
     def train(self, examples: DataFrame) -> Predictor:
         """Learn `label` from `name`. The result adds `predicted` and `confidence` to named rows."""
@@ -66,7 +66,7 @@ class NameClassifier:
         def with_features(rows: DataFrame) -> DataFrame:
             return hashing.transform(rows.withColumn("_terms", self.terms(F.lower("name"))))
 
-        learner = NaiveBayes(labelCol="_label", smoothing=SMOOTHING, modelType=self.kind)
+        learner = NaiveBayes(labelCol="_label", smoothing=self.smoothing, modelType=self.kind)
         model = learner.fit(with_features(labels.transform(examples)))
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=names)
         confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
@@ -79,10 +79,12 @@ class NameClassifier:
 
 
 CANDIDATES = {
-    "A": NameClassifier(words),
-    "B": NameClassifier(words, kind="complement"),
-    "C": NameClassifier(letter_groups),
+    "A": NameClassifier(words, "multinomial", smoothing=0.3),
+    "B": NameClassifier(words, "complement", smoothing=1.0),
+    "C": NameClassifier(letter_groups, "multinomial", smoothing=0.05),
 }
+# The complement kind learns a label from all names that lack it, so it needs the fewest examples.
+CATEGORY_CLASSIFIER = CANDIDATES["B"]
 
 
 def predict_categories(products: DataFrame, test_from: date) -> DataFrame:
@@ -95,7 +97,7 @@ def predict_categories(products: DataFrame, test_from: date) -> DataFrame:
     )
     named = spread_if_small(products.where(F.isnotnull("name")))
     rows = named.select("id", split.alias("split"), label.alias("label"), "name")
-    predict = NameClassifier(words).train(rows.where(F.col("split") == "train"))
+    predict = CATEGORY_CLASSIFIER.train(rows.where(F.col("split") == "train"))
     return predict(rows).drop("name")
 
 

@@ -36,11 +36,15 @@ IDENTITY_TERMS = (
 )
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"[.!?\n]+")
+# A word also counts by its stems of these lengths, which its inflected forms share.
+STEM_LENGTHS = (5, 7)
+# The log likelihood ratio that one in a hundred meaningless terms reaches by chance.
+SIGNIFICANT = 3.3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic regression on the words that a text has: their `weights`, and an `intercept`."""
+    """Logistic regression on the terms that a text has: their `weights`, and an `intercept`."""
 
     weights: dict[str, float]
     intercept: float
@@ -54,13 +58,13 @@ class ToxicityModel:
         max_examples: int = 100_000,
         vocabulary_size: int = 4096,
         swap_penalty: float = 1.0,
-        sparsity: float = 0.5,
+        sparsity: float = 0.1,
         identity_terms: Sequence[str] = IDENTITY_TERMS,
     ) -> ToxicityModel:
         """Learn from the `documents` that `labels` (`doc_id`, `toxic` as 0 or 1) has a label for.
 
-        At most `max_examples` ids are used, picked by a hash. Of their words, the identity terms
-        and the `vocabulary_size` that say most about the label can get a weight. `swap_penalty`
+        At most `max_examples` ids are used, picked by a hash. Of their terms, the identity terms
+        and up to `vocabulary_size` that say most about the label can get a weight. `swap_penalty`
         prices the change of a sentence's logit under a swap, and `sparsity` the size of a weight.
 
         Null labels and ids are skipped, and an id with both labels is toxic. Without any examples,
@@ -68,52 +72,54 @@ class ToxicityModel:
         """
         examples = spread_if_small(_labelled_texts(documents, labels, max_examples))
         stand_ins = _stand_ins(identity_terms)
-        vocabulary = sorted({*_telling_words(examples, vocabulary_size), *stand_ins})
-        numbers = {word: number for number, word in enumerate(vocabulary)}
+        vocabulary = sorted({*_telling_terms(examples, vocabulary_size), *stand_ins})
+        numbers = {term: number for number, term in enumerate(vocabulary)}
 
         weights, intercept = fit_logistic(
             _examples(examples, numbers),
             len(vocabulary),
             l1=sparsity,
-            l2=0.01,
+            l2=0.003,
             swaps=_swaps(examples, numbers, stand_ins, swap_penalty),
         )
         weighted = zip(vocabulary, weights.tolist())
-        return cls({word: weight for word, weight in weighted if weight}, intercept)
+        return cls({term: weight for term, weight in weighted if weight}, intercept)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """For each row: `doc_id`, the probability `score` that it is toxic, and `predicted`.
 
-        A text without any weighted word, such as a null or empty one, scores by the intercept.
+        A text without any weighted term, such as a null or empty one, scores by the intercept.
         """
         weights, intercept = self.weights, self.intercept
 
         def describe(texts: list[bytes]) -> list[np.ndarray]:
-            present = (weights.keys() & words_of(_decoded(text)) for text in texts)
-            logits = np.array([fsum(map(weights.get, words)) for words in present])
+            present = (weights.keys() & terms_of(_decoded(text)) for text in texts)
+            logits = np.array([fsum(map(weights.get, terms)) for terms in present])
             return [sigmoid(logits + intercept)]
 
         scored = map_texts(ids_and_texts(documents), describe, "score double")
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def words_of(text: str) -> list[str]:
-    """The runs of letters and digits in a text, in lower case."""
-    return WORD.findall(text.lower())
+def terms_of(text: str) -> set[str]:
+    """The runs of letters and digits in a text, in lower case, and their stems."""
+    words = set(WORD.findall(text.lower()))
+    return words.union(*([word[:length] for word in words] for length in STEM_LENGTHS))
 
 
 def counterfactuals(
     text: str, stand_ins: Mapping[str, Sequence[str]]
 ) -> Iterator[tuple[set[str], set[str], float]]:
-    """The words of a sentence before and after one identity term is swapped, and the swap's share.
+    """The terms of a sentence before and after one identity term is swapped, and the swap's share.
 
     The shares of all swaps of one term in one sentence add up to 1.
     """
-    for sentence in SENTENCE_END.split(text):
-        words = set(words_of(sentence))
-        for term in stand_ins.keys() & words:
-            for other in stand_ins[term]:
-                yield words, words - {term} | {other}, 1 / len(stand_ins[term])
+    for sentence in SENTENCE_END.split(text.lower()):
+        words = set(WORD.findall(sentence))
+        for group in stand_ins.keys() & words:
+            rest = terms_of(" ".join(words - {group}))
+            for other in stand_ins[group]:
+                yield rest | terms_of(group), rest | terms_of(other), 1 / len(stand_ins[group])
 
 
 def _decoded(text: bytes) -> str:
@@ -137,19 +143,19 @@ def _labelled_texts(documents: DataFrame, labels: DataFrame, most: int) -> DataF
     return store(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).drop("doc_id"))
 
 
-def _telling_words(examples: DataFrame, most: int) -> list[str]:
-    """The words whose share of toxic texts is least likely to differ from the whole by chance."""
+def _telling_terms(examples: DataFrame, most: int) -> list[str]:
+    """The terms whose share of toxic texts is least likely to differ from the whole by chance."""
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, toxic = Counter(), Counter()
             for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                words = set(words_of(_decoded(text)))
-                texts.update(words)
-                toxic.update(words if label else ())
+                terms = terms_of(_decoded(text))
+                texts.update(terms)
+                toxic.update(terms if label else ())
             if texts:
-                columns = [list(texts), list(texts.values()), [toxic[word] for word in texts]]
-                yield pa.record_batch(columns, ["word", "texts", "toxic"])
+                columns = [list(texts), list(texts.values()), [toxic[term] for term in texts]]
+                yield pa.record_batch(columns, ["term", "texts", "toxic"])
 
     def surprise(seen: Column, share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (F.sum("texts") * share))).otherwise(0.0)
@@ -157,20 +163,24 @@ def _telling_words(examples: DataFrame, most: int) -> list[str]:
     toxic_share = examples.agg(F.avg("toxic")).first()[0]
     if toxic_share in (None, 0, 1):
         return []
-    counts = as_bytes(examples).mapInArrow(count_words, "word string, texts bigint, toxic bigint")
+    counts = as_bytes(examples).mapInArrow(count_terms, "term string, texts bigint, toxic bigint")
     toxic, clean = F.sum("toxic"), F.sum("texts") - F.sum("toxic")
     evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
-    ranked = counts.groupBy("word").agg(evidence.alias("evidence"))
-    return [row["word"] for row in ranked.orderBy(F.desc("evidence"), "word").take(most)]
+    weighed = counts.groupBy("term").agg(evidence.alias("evidence"))
+    ranked = weighed.where(F.col("evidence") >= SIGNIFICANT)
+    return [row["term"] for row in ranked.orderBy(F.desc("evidence"), "term").take(most)]
+
+
+def _features(terms: set[str], numbers: Mapping[str, int]) -> tuple[int, ...]:
+    return tuple(sorted(map(numbers.get, numbers.keys() & terms)))
 
 
 def _examples(examples: DataFrame, numbers: Mapping[str, int]) -> list[Example]:
-    def describe(texts: list[bytes]) -> list[list[list[int]]]:
-        present = (numbers.keys() & words_of(_decoded(text)) for text in texts)
-        return [[sorted(map(numbers.get, words)) for words in present]]
+    def describe(texts: list[bytes]) -> list[list[tuple[int, ...]]]:
+        return [[_features(terms_of(_decoded(text)), numbers) for text in texts]]
 
-    described = map_texts(examples, describe, "features array<int>")
-    return [Example(*row) for row in sorted(described.groupBy("features", "toxic").count().collect())]
+    alike = map_texts(examples, describe, "features array<int>").groupBy("features", "toxic")
+    return [Example(*row) for row in sorted(alike.count().collect())]
 
 
 def _swaps(
@@ -179,13 +189,12 @@ def _swaps(
     stand_ins: Mapping[str, Sequence[str]],
     penalty: float,
 ) -> list[Swap]:
-    """What swaps change in the features. That depends on the two terms alone, so there are few."""
+    """What swaps change in the features. Only identity terms and their stems can, so there are few."""
 
     def changes(text: bytes) -> list[tuple[list[int], list[int], float]]:
         shares: Counter = Counter()
         for before, after, share in counterfactuals(_decoded(text), stand_ins):
-            lost, gained = map(numbers.get, before - after), map(numbers.get, after - before)
-            shares[tuple(lost), tuple(gained)] += share
+            shares[_features(before - after, numbers), _features(after - before, numbers)] += share
         return [(list(lost), list(gained), share) for (lost, gained), share in shares.items()]
 
     column = "swaps array<struct<lost: array<int>, gained: array<int>, share: double>>"

@@ -20,6 +20,7 @@ WANTED_WORDS = """
     health clinic recipes kitchen garden travel maps railway music cinema theatre gallery books
     poetry sports football cycling council government court charity market finance careers family
     alphabet diabetes roads threads downloads casting pocket pilots consult contract banking
+    salads nomads beads sherbets soundtrack racetrack popcorn firecracker replication holiday
 """.split()
 # Parts of addresses that say nothing about a site, and go with both kinds of words.
 PREFIXES = ("", "www.", "m.", "blog.", "cdn.")

@@ -1,12 +1,12 @@
 """Judging pages by their address: explicit rules first, and a classifier where none fits.
 
-The classifier is a logistic regression on hashed character n-grams of host and path. Its weights
-are a literal of fixed size, so judging is one projection without a shuffle and without Python.
+The classifier is a logistic regression on hashed character n-grams of host and path. Its few
+weights go into the plan, so judging is one projection without a shuffle and without Python.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ from slicehouse.llm.urls import host_of, path_of
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
+# Weights go into the plan as whole millionths.
+WEIGHT_UNITS = 1e6
 
 
 @dataclass(frozen=True)
@@ -44,19 +46,14 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The `weights` of the buckets that n-grams are hashed into, and an `intercept`."""
+    """The `weights` of the n-grams that have one, by their 32-bit hash, and an `intercept`."""
 
-    weights: tuple[float, ...]
+    weights: dict[int, float]
     intercept: float
 
     @classmethod
     def train(
-        cls,
-        labelled: DataFrame,
-        *,
-        max_examples: int = 20_000,
-        buckets: int = 2**15,
-        sparsity: float = 0.2,
+        cls, labelled: DataFrame, *, max_examples: int = 20_000, sparsity: float = 0.2
     ) -> UrlModel:
         """Learn from addresses `url` that are marked as `blocked` with 1, or with 0 if not.
 
@@ -66,21 +63,19 @@ class UrlModel:
         blocked = F.col("blocked").cast("boolean").cast("int").alias("blocked")
         known = labelled.select("url", blocked).dropna(subset="blocked").distinct()
         chosen = known.orderBy(F.xxhash64("url"), "blocked").limit(max_examples)
-        rows = chosen.select(_features(host_of("url"), path_of("url"), buckets), "blocked")
-        examples = [Example(*row) for row in rows.collect()]
-        weights, intercept = fit_logistic(examples, buckets, l1=sparsity, l2=0.1)
-        return cls(tuple(weights.tolist()), intercept)
+        rows = chosen.select(_features(host_of("url"), path_of("url")), "blocked").collect()
+        hashes = sorted({gram for grams, _ in rows for gram in grams})
+        numbers = {gram: number for number, gram in enumerate(hashes)}
+        examples = [Example([numbers[gram] for gram in grams], label) for grams, label in rows]
+        weights, intercept = fit_logistic(examples, len(hashes), l1=sparsity, l2=0.1)
+        weighted = zip(hashes, weights.tolist())
+        return cls({gram: weight for gram, weight in weighted if weight}, intercept)
 
     def score(self, host: Column, path: Column) -> Column:
         """The probability that an address should be blocked."""
-        listed = F.lit(",".join(f"{weight:.9g}" for weight in self.weights))
-        weights = F.split(listed, ",").cast("array<double>")
-        logit = F.aggregate(
-            _features(host, path, len(self.weights)),
-            F.lit(self.intercept),
-            lambda total, bucket: total + weights[bucket],
-        )
-        return 1 / (1 + F.exp(-logit))
+        weights = F.transform(_features(host, path), _weight_lookup(self.weights))
+        total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+        return 1 / (1 + F.exp(-(total / WEIGHT_UNITS + self.intercept)))
 
 
 def judge_urls(
@@ -115,11 +110,30 @@ def judge_urls(
     )
 
 
-def _features(host: Column, path: Column, buckets: int) -> Column:
-    """The distinct buckets of an address's n-grams. All punctuation counts as one separator."""
+def _features(host: Column, path: Column) -> Column:
+    """The distinct hashes of an address's n-grams. All punctuation counts as one separator."""
     words = F.regexp_replace(F.lower(F.concat(host, path)), r"[^\p{L}\p{N}]+", " ")
     padded = F.concat(F.lit(" "), words, F.lit(" "))
     # A lookahead finds overlapping n-grams in one pass, where substrings would take quadratic time.
     grams = [F.regexp_extract_all(padded, F.lit(f"(?=(.{{{n}}}))"), 1) for n in GRAM_LENGTHS]
-    hashed = F.transform(F.concat(*grams), lambda gram: F.pmod(F.hash(gram), F.lit(buckets)))
-    return F.array_distinct(hashed)
+    return F.array_distinct(F.transform(F.concat(*grams), lambda gram: F.hash(gram)))
+
+
+def _weight_lookup(weights: dict[int, float]) -> Callable[[Column], Column]:
+    """A function from a hash to its weight, or to 0, that takes constant time.
+
+    Spark searches a map from its start. So the weights go into one literal instead, in slots of
+    equal width that read `0|hash:weight|hash:weight|`.
+    """
+    slots = ["0|"] * (len(weights) + 1)
+    for gram, weight in weights.items():
+        slots[gram % len(slots)] += f"{gram}:{round(weight * WEIGHT_UNITS)}|"
+    width = max(map(len, slots))
+    table = F.lit("".join(slot.ljust(width) for slot in slots).encode())
+
+    def weight_of(gram: Column) -> Column:
+        slot = F.substring(table, F.pmod(gram, F.lit(len(slots))) * width + 1, width).cast("string")
+        after_label = F.split_part(slot, F.concat(F.lit("|"), gram, F.lit(":")), F.lit(-1))
+        return F.substring_index(after_label, "|", 1).cast("bigint")
+
+    return weight_of

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.operators.lookup import lookup
-from slicehouse.scratch import materialize, materialize_with
+from slicehouse.scratch import materialize, materialize_with, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,14 +21,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, left = materialize_with(_proper(edges), count=F.count("*"))
     while left["count"]:
         merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
-        contracted = _proper(_renamed(edges, ["a", "b"], merges[-1]))
+        spent, contracted = edges, _proper(_renamed(edges, ["a", "b"], merges[-1]))
         edges, left = materialize_with(contracted, count=F.count("*"))
+        release(spent)
 
     if not merges:
         return edges.toDF("node", "component")
     components = merges.pop()
     for earlier in reversed(merges):
-        components = materialize(_renamed(earlier, ["component"], components))
+        later, components = components, materialize(_renamed(earlier, ["component"], components))
+        release(earlier, later)
     return components
 
 

@@ -8,12 +8,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from slicehouse.sources import files
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope_folder", default=None)
+_folders_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +45,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "rows")
     # Dictionaries slow the write down, and could make a flood of equal rows look fit to broadcast.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folders_made[stored] = path
+    return stored
 
 
 def materialize_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -53,6 +57,13 @@ def materialize_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, d
     return stored, seen.get
 
 
+def release(*stored: DataFrame) -> None:
+    """Remove the files that `materialize` made for these very frames, which nothing may read again."""
+    for rows in stored:
+        file_system, location = files.locate(rows.sparkSession, _folders_made.pop(rows))
+        file_system.delete(location, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's working files in a folder of its own, and remove that folder afterwards.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -35,6 +36,18 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def data_files_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside `folder` that Spark's readers don't skip as hidden."""
+    return [name for name in names_in(spark, folder) if not name.startswith(("_", "."))]
+
+
+def subfolders_with(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The names of the folders directly inside `folder` that hold a file called `name`."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, pattern = locate(spark, f"{literal}/*/{name}")
+    return [entry.getPath().getParent().getName() for entry in file_system.globStatus(pattern) or ()]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and its parents, unless they exist."""
     file_system, location = locate(spark, folder)
@@ -49,6 +62,16 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Can't move {path} to {new_path}")
 
 
+def move_data_files(spark: SparkSession, folder: str, new_folder: str) -> None:
+    """Move the data files of `folder`, to which Spark has given unique names, into `new_folder`."""
+    file_system, location = locate(spark, folder)
+    new_location = locate(spark, new_folder)[1]
+    file_system.mkdirs(new_location)
+    for name in data_files_in(spark, folder):
+        if not file_system.rename(location.suffix(f"/{name}"), new_location.suffix(f"/{name}")):
+            raise OSError(f"Can't move {folder}/{name} into {new_folder}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file; empty if it is absent or its checksum shows it half written."""
     file_system, location = locate(spark, path)

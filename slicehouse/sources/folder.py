@@ -11,17 +11,12 @@ from pyspark.sql.types import StructType
 
 from slicehouse.functions.dates import timestamp
 from slicehouse.sources import files, schemas
-from slicehouse.sources.journal import Change, Journal
+from slicehouse.sources.journal import Journal, append
 from slicehouse.sources.protocols import Sales, Staging
 from slicehouse.sources.tables import Table
 
-# The sales tables that rows can be inserted into, and the columns that tell new rows from old ones.
-KEYS_OF_INSERTS = {
-    "orders": ("id",),
-    "order_items": ("order_id", "product_id"),
-    "products": ("id",),
-    "catalogue_downloads": ("record_no",),
-}
+# The sales tables that rows can be inserted into.
+WRITABLE = ("orders", "order_items", "products", "catalogue_downloads")
 
 
 @dataclass(frozen=True)
@@ -62,6 +57,10 @@ class DataFolder:
         """The scores that candidate models got in each training run."""
         return self._read("model_scores", schemas.MODEL_SCORES)
 
+    def old_products(self) -> DataFrame:
+        """The product dimension as an earlier warehouse left it."""
+        return self._read("dds_products", schemas.PRODUCT_VERSION)
+
     def source_path(self, name: str) -> str:
         """Where a sales table is kept."""
         return f"{self.path}/src_{name}.parquet"
@@ -76,15 +75,27 @@ class DataFolder:
         for path in map(self.source_path, rows):
             if files.is_file(self.spark, path):
                 raise ValueError(f"Rows can only be added to a folder, and {path} is a single file")
-        changes = [Change(self._table(name), new, appends=True) for name, new in rows.items()]
-        self._journal().commit(*changes)
+        self._journal().commit(*(append(self._table(name), new) for name, new in rows.items()))
+
+    def start_sequence(self, name: str, first: int) -> None:
+        """From now on, let the writers of a table take their ids from one lasting sequence."""
+        journal = self._journal()
+        if f"next_{name}_id" not in journal.notes:
+            journal.commit(**{f"next_{name}_id": first})
+
+    def take_ids(self, name: str, count: int, first_free: int) -> range:
+        """Consecutive ids for new rows of a table, from its sequence if it has one."""
+        journal, note = self._journal(), f"next_{name}_id"
+        first = max(journal.notes.get(note, first_free), first_free)
+        if note in journal.notes:
+            journal.commit(**{note: first + count})
+        return range(first, first + count)
 
     def _journal(self) -> Journal:
-        return Journal(f"{self.path}/journal", *map(self._table, KEYS_OF_INSERTS))
+        return Journal(f"{self.path}/journal", *map(self._table, WRITABLE))
 
     def _table(self, name: str) -> Table:
-        path = self.source_path(name)
-        return Table(self.spark, path, schemas.SOURCE[name], KEYS_OF_INSERTS[name])
+        return Table(self.spark, self.source_path(name), schemas.SOURCE[name])
 
     def _read(self, name: str, declared: StructType) -> DataFrame:
         return self.spark.read.schema(declared).parquet(f"{self.path}/{name}.parquet")

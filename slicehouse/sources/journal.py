@@ -1,9 +1,10 @@
 """Updates of stored tables that survive a stop at any moment.
 
 Plain Parquet has no transactions. A job that rewrites a table from its own content, or that changes
-two tables together, therefore writes its output aside first, notes that it is complete, and only
-then copies it in. A stop before the note leaves the tables as they were; after it, the next job to
-open the journal finishes the copy. One job at a time may use a journal.
+two tables together, therefore writes its output aside first and notes that it is complete. Only then
+are the replaced partitions emptied and the new files moved in, so each row is written once. A stop
+before the note leaves the tables as they were; after it, the next job to open the journal finishes
+the update. One job at a time may use a journal.
 """
 
 from __future__ import annotations
@@ -26,12 +27,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True, eq=False)
 class Change:
-    """Rows to add to a table, or to take the place of some of its partitions or of all of it."""
+    """Rows for a table, and the `partitions` whose stored rows go. None stands for the whole table.
+
+    Rows that belong in other partitions are added to what those hold.
+    """
 
     table: Table
     rows: DataFrame
     partitions: Sequence[str] | None = None
-    appends: bool = False
+
+
+def append(table: Table, rows: DataFrame) -> Change:
+    """The change that adds `rows` to a table."""
+    return Change(table, rows, [])
 
 
 def upsert(
@@ -39,16 +47,16 @@ def upsert(
     rows: DataFrame,
     partitions: Iterable[str],
     delete: Column | None = None,
-    keys_like: DataFrame | None = None,
+    keys: DataFrame | None = None,
 ) -> Change:
     """The change that puts `rows` in place of stored rows with their keys, as MERGE would.
 
     Stored rows that meet `delete` go too. Only `partitions` are read and rewritten, so they must
-    cover both the rows that come and those that go. The rows that stay aren't shuffled if Spark can
-    tell that the keys are few; `keys_like` names a stored frame with the same keys for that.
+    hold all rows that go. The rows that stay aren't shuffled if Spark can tell that the keys are
+    few. `keys` may name a stored frame for that, with the keys of `rows` and any others that go.
     """
     partitions = sorted(set(partitions))
-    keys = (rows if keys_like is None else keys_like).select(*table.key)
+    keys = (rows if keys is None else keys).select(*table.key)
     keys = F.broadcast(keys) if is_small(keys) else keys.distinct()
     kept = table.read(partitions).join(keys, list(table.key), "left_anti")
     if delete is not None:
@@ -67,7 +75,7 @@ class Journal:
         self._last = applied or {"number": 0, "notes": {}}
         if prepared and prepared["number"] > self._last["number"]:
             log.warning("Finishing the interrupted update recorded in %s", folder)
-            self._apply(prepared, resumed=True)
+            self._apply(prepared)
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -77,36 +85,29 @@ class Journal:
     def commit(self, *changes: Change, **notes: Any) -> None:
         """Apply `changes`, at most one per table, and record `notes`, which must suit JSON."""
         for change in changes:
-            self._aside(change.table).overwrite(change.rows)
+            change.table.write_aside(change.rows, f"{self._folder}/{change.table.name}")
         entry = {
             "number": self._last["number"] + 1,
             "notes": {**self.notes, **notes},
-            "changes": [
-                {"table": c.table.name, "partitions": c.partitions, "appends": c.appends}
-                for c in changes
-            ],
+            "replaced": {change.table.name: change.partitions for change in changes},
         }
         self._write_entry("prepared", entry)
-        self._apply(entry, resumed=False)
-
-    def _apply(self, entry: dict[str, Any], resumed: bool) -> None:
-        for change in entry["changes"]:
-            table = self._tables[change["table"]]
-            rows = self._aside(table).read()
-            if change["appends"] and resumed:
-                table.append(rows.join(table.read(), list(table.key), "left_anti"))
-            elif change["appends"]:
-                table.append(rows)
-            elif change["partitions"] is None:
-                table.overwrite(rows)
-            else:
-                table.replace(rows, change["partitions"])
+        self._apply(entry)
+
+    def _apply(self, entry: dict[str, Any]) -> None:
+        # Once a file may have been moved in, its partition must not be emptied again.
+        if self._read_entry("emptied") != entry:
+            for name, partitions in entry["replaced"].items():
+                if partitions is None:
+                    self._tables[name].truncate()
+                elif partitions:
+                    self._tables[name].clear(partitions)
+            self._write_entry("emptied", entry)
+        for name in entry["replaced"]:
+            self._tables[name].move_in(f"{self._folder}/{name}")
         self._write_entry("applied", entry)
         self._last = entry
 
-    def _aside(self, table: Table) -> Table:
-        return Table(self._spark, f"{self._folder}/{table.name}", table.schema)
-
     def _write_entry(self, state: str, entry: dict[str, Any]) -> None:
         files.write_text(self._spark, f"{self._folder}/{state}.json", json.dumps(entry))
 

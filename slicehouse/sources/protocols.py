@@ -26,6 +26,13 @@ class Sales(Protocol):
     def insert(self, **rows: DataFrame) -> None:
         """Append rows to the named sales tables, to all of them or to none."""
 
+    def take_ids(self, name: str, count: int, first_free: int) -> range:
+        """Consecutive ids for new rows of a table.
+
+        If the table has a sequence, no other writer gets them, even if they are never used. Without
+        one they start at `first_free`, which the caller has found to be above all stored ids.
+        """
+
 
 class Slices(Protocol):
     """A staging table, with one slice per `execution_date`."""

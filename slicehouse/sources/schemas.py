@@ -73,5 +73,15 @@ STAGED = {
     "order_items": schema(SOURCE["order_items"], LINEAGE),
 }
 
+# The columns of the product dimension that readers use. processed_dttm is when a version was loaded.
+PRODUCT_VERSION = schema(
+    schema(sk=BIGINT, id=BIGINT),
+    PRODUCT_ATTRIBUTES,
+    valid_from=DATE,
+    valid_to=DATE,
+    processed_dttm=TIMESTAMP,
+    execution_date=DATE,
+)
+
 CATALOGUE_RECORDS = schema(record_no=BIGINT, csv_text=STRING)
 MODEL_SCORES = schema(run_id=BIGINT, model=STRING, score=INT)

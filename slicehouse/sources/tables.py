@@ -1,16 +1,17 @@
-"""Stored tables: plain Parquet folders, changed only through Spark's own writers."""
+"""Stored tables: plain Parquet folders, whose rows only Spark's own writers make or remove."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slicehouse.functions.dates import period_label
+from slicehouse.functions.dates import day_of, period_label
 from slicehouse.operators.salting import HotKeys
 from slicehouse.session import is_small, run_side_by_side, spread_if_small
 from slicehouse.sources import files
@@ -20,6 +21,8 @@ Partition = date | str
 
 # No day's rows stay together if they are more than one in this many of those being written.
 PIECES_OF_A_WRITE = 32
+# What Spark leaves in a folder that it has written to directly.
+SUCCESS_MARKER = "_SUCCESS"
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,6 +57,19 @@ class Table:
         """Make `rows` the whole table. Rows computed from it have to go through a `Journal`."""
         conform(rows, self.schema).write.parquet(self.path, "overwrite")
 
+    def write_aside(self, rows: DataFrame, folder: str) -> None:
+        """Make `rows` the content of another `folder`, laid out as they would be in the table."""
+        conform(rows, self.schema).write.parquet(folder, "overwrite")
+
+    def move_in(self, folder: str) -> None:
+        """Add the files that were written aside. After a stop, this adds just the rest."""
+        files.move_data_files(self.spark, folder, self.path)
+
+    def truncate(self) -> None:
+        """Leave the table without rows."""
+        if files.exists(self.spark, self.path):
+            self.overwrite(self.no_rows())
+
 
 @dataclass(frozen=True, eq=False)
 class Partitioning:
@@ -73,6 +89,11 @@ def by_day(column: str) -> Partitioning:
     return Partitioning(column, F.col(column), daily=True)
 
 
+def by_date(name: str, column: str) -> Partitioning:
+    """A partition for each day of a date or timestamp column, and one for its nulls."""
+    return Partitioning(name, F.coalesce(day_of(column).cast("string"), F.lit("undated")), True)
+
+
 def by_week(name: str, column: str) -> Partitioning:
     """A partition for each week of a date or timestamp column, and one for its nulls."""
     return Partitioning(name, period_label(column, "week"))
@@ -93,9 +114,12 @@ class PartitionedTable(Table):
     partitioning: Partitioning
 
     def partitions(self) -> list[str]:
-        """The partitions that have a folder, in ascending order."""
+        """The stored partitions in ascending order. The bare folder of a dropped one isn't one."""
         prefix = f"{self.partitioning.name}="
-        names = files.names_in(self.spark, self.path)
+        names = set(files.names_in(self.spark, self.path))
+        for cleared in files.subfolders_with(self.spark, self.path, SUCCESS_MARKER):
+            if not files.data_files_in(self.spark, f"{self.path}/{cleared}"):
+                names.discard(cleared)
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
@@ -132,15 +156,30 @@ class PartitionedTable(Table):
         return self._put_in_place_of(replaced, self._laid_out(rows, one_day=len(replaced) == 1))
 
     def clear(self, partitions: Iterable[Partition]) -> None:
-        """Leave `partitions` without rows, as INSERT OVERWRITE of an empty result does."""
+        """Drop `partitions`, by overwriting each with a result that has no rows and no files."""
+        if folders := self._folders(partitions):
+            nothing = self.spark.range(0).select("id", F.lit("").alias(self.partitioning.name))
+            run_side_by_side(self.spark, partial(self._overwrite_folder, nothing), folders)
+
+    def write_aside(self, rows: DataFrame, folder: str) -> None:
+        """Make `rows` the content of another `folder`, laid out as they would be in the table."""
+        self._overwrite_folder(self._laid_out(rows), folder)
+
+    def move_in(self, folder: str) -> None:
+        """Add the files that were written aside. After a stop, this adds just the rest."""
+        for partition in files.data_files_in(self.spark, folder):
+            files.move_data_files(self.spark, f"{folder}/{partition}", f"{self.path}/{partition}")
 
-        def empty(folder: str) -> None:
-            self.no_rows().drop(self.partitioning.name).write.parquet(folder, "overwrite")
+    def truncate(self) -> None:
+        """Drop all partitions."""
+        self.clear(self.partitions())
 
-        run_side_by_side(self.spark, empty, self._folders(partitions))
+    def _overwrite_folder(self, laid_out: DataFrame, folder: str) -> None:
+        writer = laid_out.write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, "overwrite", self.partitioning.name)
 
     def _put_in_place_of(self, partitions: set[str], laid_out: DataFrame) -> int:
-        """A dynamic overwrite skips partitions that get no rows, so those are then emptied."""
+        """A dynamic overwrite skips partitions that get no rows, so those are then dropped."""
         written = Observation()
         names = F.collect_set(self.partitioning.name).cast("array<string>")
         self._overwrite_partitions(

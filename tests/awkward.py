@@ -89,6 +89,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "model_scores": draw.with_copies(
             [(draw.id(), draw.choice("ABC"), draw.maybe([-1, 7, 8, 9, 11])) for _ in range(60)]
         ),
+        "dds_products": draw.with_copies([draw.old_version() for _ in range(250)]),
     }
 
 
@@ -137,6 +138,11 @@ class _Draw(random.Random):
         runs = {(self.id(), self.moment(), self.choice(SLICES)) for _ in range(200)}
         return self.with_copies([(i, *attributes(), "SLS", *run) for i, *run in sorted(runs)])
 
+    def old_version(self):
+        validity = self.choice(SLICES), self.maybe(SLICES)
+        loaded = datetime(2022, 5, 1, 2, 0, 0, self.randrange(2)), self.choice(SLICES)
+        return self.id(), self.id(), *self.product()[:3], *validity, *loaded
+
     def record(self):
         if self.random() < 0.25:
             return self.choice(BROKEN_RECORDS)

@@ -13,7 +13,7 @@ from slicehouse.scratch import scratch_scope
 from slicehouse.session import build_session
 from slicehouse.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +23,7 @@ def spark() -> Iterator[SparkSession]:
     Its time zone has daylight saving time, which shows up any result that depends on the zone.
     """
     test_settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
@@ -36,11 +37,7 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make Spark treat a few rows like many: nothing is broadcast, and no tasks are merged."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -13,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
@@ -25,8 +26,13 @@ TABLES = {
     **{f"stg_{name}": schemas.STAGED[name] for name in ("products", "customers", "orders")},
     "catalogue_records": schemas.CATALOGUE_RECORDS,
     "model_scores": schemas.MODEL_SCORES,
+    "dds_products": schemas.PRODUCT_VERSION,
 }
 RUN_TIME = datetime(2022, 6, 1, 2)
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 class Stop(Exception):
@@ -108,6 +114,35 @@ def data_files(folder: str) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
 
 
+@contextmanager
+def recorded_writes() -> Iterator[list[tuple[str, DataFrame]]]:
+    """The path and the rows of each Parquet write that the block makes."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path, *args, **kwargs):
+        writes.append((path, writer._df))
+        write(writer, path, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield writes
+
+
+@contextmanager
+def counted_shuffles(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds the number of rows that its jobs have shuffled."""
+    context, group, total = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    total.append(sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages))
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""

@@ -138,7 +138,7 @@ def test_table_that_is_a_single_file_is_refused_before_anything_is_written(spark
 
 
 def test_stop_between_orders_and_lines_leaves_no_order_without_lines(shop):
-    with stopped_at(Table, "append", call=2):
+    with stopped_at(Table, "move_in", call=2):
         add_orders(shop, shop, OrderRequest(PROFILES["short"], 3, 1, RUN_TIME))
     assert values(shop.stored("orders"), "id") == [8, 10, 11, 12]
     assert set(values(shop.stored("order_items"), "order_id")) == {9, 10, 11, 12}
@@ -162,7 +162,7 @@ def test_records_are_released_once_and_unchanged_until_none_is_left(shop):
 
 
 def test_stop_between_product_and_mark_neither_loses_nor_doubles_one(shop):
-    with stopped_at(Table, "append", call=2):
+    with stopped_at(Table, "move_in", call=2):
         release_products(shop.catalogue_records(), shop, shop, ReleaseRequest(4, 1, RUN_TIME))
     release_products(shop.catalogue_records(), shop, shop, ReleaseRequest(100, 1, RUN_TIME))
 

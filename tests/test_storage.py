@@ -11,9 +11,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from slicehouse.scratch import materialize, materialize_with, scratch_scope, shared_folder
+from slicehouse.scratch import materialize, materialize_with, release, scratch_scope, shared_folder
 from slicehouse.sources import files
-from slicehouse.sources.journal import Change, upsert
+from slicehouse.sources.journal import Change, append, upsert
 from slicehouse.sources.schemas import BIGINT, DATE, STRING, schema
 from slicehouse.sources.tables import PartitionedTable, Table, by_day, by_month
 from tests.support import bag, data_files, frame, march, stopped_at
@@ -46,6 +46,16 @@ def test_overwrite_leaves_nothing_of_other_partitions(spark, daily):
     assert bag(daily.read()) == bag(NEW)
 
 
+def test_dropped_partition_is_not_listed_until_it_gets_rows_again(spark, daily):
+    daily.clear([march(1), march(2)])
+    assert daily.partitions() == ["2022-03-03"] and len(data_files(daily.path)) == 1
+
+    daily.append(frame(spark, NOTES, NEW))
+    assert daily.partitions() == ["2022-03-01", "2022-03-03"]
+    daily.truncate()
+    assert daily.partitions() == [] and daily.read().isEmpty()
+
+
 def test_day_with_a_flood_of_equal_rows_is_written_by_several_tasks(spark, daily, as_if_large):
     day = "date_add(DATE '2022-01-01', int(if(id % 3 = 0, 0, id % 100))) AS day"
     daily.overwrite(spark.range(0, 300_000, 1, 16).selectExpr("1 AS id", day, "'same' AS text"))
@@ -86,19 +96,20 @@ def test_upsert_moves_replaces_and_deletes_within_its_partitions(spark, warehous
 @pytest.mark.parametrize(
     "owner, step, call, takes_effect",
     [
-        (Table, "overwrite", 2, False),
+        (Table, "write_aside", 1, False),
         (files, "write_text", 1, False),
-        (PartitionedTable, "replace", 1, True),
         (PartitionedTable, "clear", 1, True),
-        (Table, "append", 1, True),
         (files, "write_text", 2, True),
+        (files, "move_data_files", 1, True),
+        (files, "move_data_files", 2, True),
+        (files, "write_text", 3, True),
     ],
 )
 def test_stopped_commit_takes_full_effect_or_none(
     spark, warehouse, daily, owner, step, call, takes_effect
 ):
     plain, new = warehouse.table("test.plain", NOTES, ["id"]), frame(spark, NOTES, NEW)
-    changes = Change(daily, new, ["2022-03-01", "2022-03-02"]), Change(plain, new, appends=True)
+    changes = Change(daily, new, ["2022-03-01", "2022-03-02"]), append(plain, new)
     with stopped_at(owner, step, call):
         warehouse.journal("test", daily, plain).commit(*changes, done=True)
 
@@ -107,7 +118,7 @@ def test_stopped_commit_takes_full_effect_or_none(
     assert (bag(daily.read()), bag(plain.read()), notes) == (bag(after[0]), bag(after[1]), after[2])
 
 
-@pytest.mark.parametrize("entry", ["prepared", "applied"])
+@pytest.mark.parametrize("entry", ["prepared", "emptied", "applied"])
 def test_journal_survives_an_entry_that_was_cut_short(spark, warehouse, daily, entry):
     warehouse.journal("test", daily).commit(Change(daily, frame(spark, NOTES, NEW)), done=True)
     Path(warehouse.path("journal.test")).joinpath(f"{entry}.json").write_text('{"numb')
@@ -134,6 +145,15 @@ def test_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_release_removes_materialized_rows_and_nothing_else(spark, daily):
+    stored = materialize(daily.read())
+    path = Path(urlparse(stored.inputFiles()[0]).path)
+    release(stored)
+    with pytest.raises(KeyError):
+        release(daily.read())
+    assert not path.exists() and bag(daily.read()) == bag(OLD)
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

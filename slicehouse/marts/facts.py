@@ -7,10 +7,12 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicehouse.dimensions.versions import in_force_on, periods_in_force
+from slicehouse.dimensions.versions import periods_in_force
 from slicehouse.functions.dates import is_among, timestamp
 from slicehouse.functions.money import NET, line_net, total_net
+from slicehouse.operators.as_of import lookup_as_of
 from slicehouse.operators.lookup import keyed_as, lookup
+from slicehouse.operators.narrowing import having_ids, narrowed
 from slicehouse.scratch import materialize
 from slicehouse.session import spread_if_small
 from slicehouse.sources.schemas import BIGINT, DATE, FRACTION, INT, PRICE, STRING, conform, schema
@@ -64,12 +66,10 @@ def order_line_facts(
         "category",
         "sub_category",
         "valid_from",
-        "replaced_on",
     )
-    applies = in_force_on(F.col("order_date"))
 
     facts = lookup(spread_if_small(lines), headers, "order_id", "left", keys_like=lines)
-    facts = lookup(facts, periods, "product_id", "left", where=applies, keys_like=lines)
+    facts = lookup_as_of(facts, periods, "product_id", "order_date", "valid_from", keys_like=lines)
     facts = lookup(facts, codes, "currency_id", "left", keys_like=lines)
     return conform(facts.withColumn("net", line_net()), ORDER_LINE_FACTS)
 
@@ -105,13 +105,15 @@ def refresh_daily_sales(
 ) -> list[date]:
     """Recompute the order dates that have an order or a line changed `since`, and return them.
 
+    The lines of other dates are dropped as they are read, before anything is shuffled.
+
     The source keeps no trace of deleted rows, nor of the date that an order had before. Those
     reach the summary when their date is next recomputed, or with a full `daily_sales`.
     """
     of_changed_lines = lines.where(changed_since(since)).select(F.col("order_id").alias("id"))
-    affected = orders.where(changed_since(since)).unionByName(
-        orders.join(of_changed_lines.distinct(), "id", "left_semi")
-    )
+    affected = orders.where(changed_since(since)).union(having_ids(orders, of_changed_lines, "id"))
     days = sorted(day for (day,) in affected.select("order_date").dropna().distinct().collect())
-    table.replace(daily_sales(lines, orders.where(is_among("order_date", days))), days)
+    of_days = orders.where(is_among("order_date", days))
+    their_lines = narrowed(lines, keyed_as(of_days, "order_id"), "order_id")
+    table.replace(daily_sales(their_lines, of_days), days)
     return days

@@ -105,10 +105,12 @@ def _with_held_out_baskets(
     # An item that is held out of no basket is in no wide one, which leaves nothing to probe.
     to_probe = F.array_union("out_a", "out_b")
     at_most = F.when(F.isnull(to_probe), 0).otherwise(F.least(F.size("out_a"), F.size("out_b")))
+    # A pair without a basket matches nothing. It gets a key of its own, not that of a best seller.
+    other_item = F.expr("if(array_contains(out_a, basket), b, a)")
     return (
         counted.where(F.col("baskets") + at_most >= min_baskets)
         .withColumn("basket", F.explode_outer(to_probe))
-        .withColumn("item", F.expr("if(array_contains(out_a, basket), b, a)"))
+        .withColumn("item", F.when(F.isnull("basket"), F.xxhash64("a", "b")).otherwise(other_item))
         .join(baskets.wide, ["basket", "item"], "left")
         .groupBy("a", "b")
         .agg((F.max("baskets") + F.count("size")).alias("baskets"))

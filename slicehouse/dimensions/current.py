@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.operators.latest import latest_per
-from slicehouse.sources.journal import Change
+from slicehouse.operators.narrowing import having_ids
+from slicehouse.scratch import materialize_with
+from slicehouse.sources.journal import upsert
 from slicehouse.sources.schemas import DATE, STAGED, schema
 from slicehouse.sources.tables import PartitionedTable, by_month
 from slicehouse.sources.warehouse import Warehouse
@@ -20,21 +22,24 @@ def current_table(warehouse: Warehouse, feed: str) -> PartitionedTable:
     """
     columns = schema(STAGED[feed], first_staged=DATE)
     months = by_month("arrived_in", "first_staged")
-    return warehouse.partitioned_table(f"dds.{feed}_current", columns, months)
+    return warehouse.partitioned_table(f"dds.{feed}_current", columns, months, ["source_id"])
 
 
 def merge_into_current(warehouse: Warehouse, feed: str, staged: DataFrame) -> None:
     """Update known ids and insert new ones. Rows may be merged twice or out of order.
 
-    Only the months of the staged rows, and those that hold one of their ids, are rewritten.
+    Only the stored rows of the staged ids are shuffled, and only their months are rewritten.
     """
     table = current_table(warehouse, feed)
     journal = warehouse.journal(table.name, table)
-    arrivals = staged.groupBy("source_id").agg(F.min("execution_date").alias("first_staged"))
-    known = table.read().select(*arrivals.columns).join(arrivals, "source_id", "left_semi")
-    months = sorted(table.partitions_of(known.union(arrivals))) if table.partitions() else None
-
+    known = having_ids(table.read(), staged, "source_id").withColumn("month", table.partitioning.value)
     arriving = staged.withColumn("first_staged", F.col("execution_date"))
-    states = table.read(months).unionByName(arriving)
-    newest = latest_per(states, ["source_id"], STAGING_ORDER, first_staged=F.min("first_staged"))
-    journal.commit(Change(table, newest, months))
+    newest = latest_per(
+        known.unionByName(arriving, allowMissingColumns=True),
+        table.key,
+        STAGING_ORDER,
+        first_staged=F.min("first_staged"),
+        month=F.max("month"),
+    )
+    changed, found = materialize_with(newest, months=F.collect_set("month"))
+    journal.commit(upsert(table, changed, found["months"]))

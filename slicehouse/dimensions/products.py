@@ -1,7 +1,9 @@
 """The stored type-2 product dimension, `dds.products`, and every way of loading it.
 
 The table is partitioned by the month in which a version ended, and the open versions have a
-partition of their own. A daily load thus rewrites those and the current month, not the history.
+partition of their own. Loading a new day reads and rewrites only that one, and appends what it
+closes to its month. An open version carries its product's key. The keys of products without one,
+such as deleted products, are kept in `dds.dormant_product_keys`.
 """
 
 from __future__ import annotations
@@ -25,11 +27,12 @@ from slicehouse.dimensions.versions import (
 from slicehouse.functions.dates import ONE_DAY, timestamp
 from slicehouse.operators.latest import latest_per
 from slicehouse.operators.lookup import lookup
+from slicehouse.operators.narrowing import having_ids, narrowed
 from slicehouse.operators.ordered import number_rows
 from slicehouse.operators.repeat import repeat_rows
 from slicehouse.scratch import materialize, materialize_with
-from slicehouse.sources.journal import Change, upsert
-from slicehouse.sources.schemas import BIGINT, DATE, PRODUCT_ATTRIBUTES, TIMESTAMP, schema
+from slicehouse.sources.journal import Change, append, upsert
+from slicehouse.sources.schemas import BIGINT, PRODUCT_VERSION, TIMESTAMP, schema
 from slicehouse.sources.tables import PartitionedTable, Partitioning, by_month
 from slicehouse.sources.warehouse import Warehouse
 
@@ -37,17 +40,9 @@ log = logging.getLogger(__name__)
 
 OPEN = "open"
 
-# The columns that readers use. processed_dttm is when the version was loaded.
-VERSION = schema(
-    schema(sk=BIGINT, id=BIGINT),
-    PRODUCT_ATTRIBUTES,
-    valid_from=DATE,
-    valid_to=DATE,
-    processed_dttm=TIMESTAMP,
-    execution_date=DATE,
-)
 # staged_dttm, when a version's row had reached staging, decides if a late row replaces it.
-DIMENSION = schema(VERSION, staged_dttm=TIMESTAMP)
+DIMENSION = schema(PRODUCT_VERSION, staged_dttm=TIMESTAMP)
+KEYS = schema(id=BIGINT, sk=BIGINT)
 
 
 def dimension_table(warehouse: Warehouse) -> PartitionedTable:
@@ -80,10 +75,13 @@ class ProductDimension:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.table = dimension_table(warehouse)
-        self._journal = warehouse.journal("dds_products", self.table)
-        if not self._journal.notes and self.table.partitions():
-            log.warning("dds.products has no journal; going on from the keys and days it holds")
-            self._journal.commit(**_extent(self.table.read()))
+        self._dormant = warehouse.table("dds.dormant_product_keys", KEYS)
+        self._journal = warehouse.journal("dds_products", self.table, self._dormant)
+        if "has_dormant_keys" not in self._journal.notes and self.table.partitions():
+            log.warning("dds.products has no record of its keys; going on from those that it holds")
+            stored = self.table.read()
+            notes = {**extent_of(stored), **self._journal.notes, "has_dormant_keys": True}
+            self._journal.commit(Change(self._dormant, _dormant_keys(stored)), **notes)
 
     @property
     def last_day(self) -> date | None:
@@ -102,19 +100,15 @@ class ProductDimension:
         versions = with_validity(staged_versions(staged)).join(keys.rows, "id", "left")
         last_day = staged.agg(F.max("execution_date").cast("string")).first()[0]
         stamped = versions.withColumn("processed_dttm", timestamp(run_time))
-        self._start_anew(stamped, last_key=keys.count, last_day=last_day)
-
-    def take_over(self, existing: DataFrame) -> None:
-        """Replace the dimension by one that was loaded elsewhere, and go on from its keys.
+        self.start_anew(stamped, last_key=keys.count, last_day=last_day)
 
-        Rows that a load matching all versions has multiplied become one per id and day again, and
-        an id that got several keys keeps the lowest.
-        """
-        existing = materialize(existing.withColumn("staged_dttm", F.lit(None).cast(TIMESTAMP)))
-        newest = ["processed_dttm", "valid_from", *PRODUCT_ATTRIBUTES.names]
-        versions = latest_per(existing, self.table.key, newest, sk=F.min("sk"))
-        keyed = versions.withColumn("sk", F.min("sk").over(Window.partitionBy("id")))
-        self._start_anew(keyed, **_extent(existing))
+    def start_anew(self, versions: DataFrame, last_key: int, last_day: str | None) -> None:
+        """Make `versions` the whole dimension. They come from elsewhere, an open one per id."""
+        self._journal.commit(rebuilding=True, has_dormant_keys=True)
+        self.table.overwrite(versions)
+        self._dormant.truncate()
+        self._journal.commit(rebuilding=False, last_key=last_key, last_day=last_day)
+        log.info("dds.products rebuilt through %s, with keys up to %d", last_day, last_key)
 
     def load_day(self, staged: DataFrame, day: date, run_time: datetime) -> DayLoad:
         """Insert a version for each id in the slice of `day`, and close the one it follows.
@@ -154,7 +148,7 @@ class ProductDimension:
         nothing. Returns those versions with `action` (inserted or adjusted) and `old_valid_to`.
         """
         arriving = _opened(as_versions(staged).withColumn("sk", F.lit(None)), run_time)
-        stored = _with_action(self._stored_versions_of(staged.select("id").distinct()), "adjusted")
+        stored = _with_action(self._versions_around(staged), "adjusted")
         is_stored = F.col("action") == "adjusted"
         versions = latest_per(
             arriving.unionByName(stored),
@@ -169,14 +163,13 @@ class ProductDimension:
             "changes": ~is_stored | ~F.lead(is_stored).over(history()),
         }
         changes, found = materialize_with(
-            versions.withColumns(in_history).where("changes"),
+            self._with_dormant_keys(versions.withColumns(in_history).where("changes")),
             left=_partitions("old_valid_to"),
-            entered=_partitions("valid_to"),
             last_day=F.max("execution_date"),
         )
         keyed, new_keys = self._with_new_keys(changes)
-        change = upsert(self.table, keyed, found["left"] + found["entered"], keys_like=changes)
-        self._commit(change, new_keys, found["last_day"])
+        change = upsert(self.table, keyed, found["left"], keys=changes)
+        self._commit([change], new_keys, self._later_of(found["last_day"]))
         return keyed.selectExpr("action", *DIMENSION.names, "old_valid_to")
 
     def advance(
@@ -208,31 +201,85 @@ class ProductDimension:
         """
         gone = self.table.read([OPEN]).join(source_products, "id", "left_anti")
         closed, found = materialize_with(
-            gone.withColumn("valid_to", F.lit(checked_on - ONE_DAY)),
-            versions=F.count("*"),
-            entered=_partitions("valid_to"),
+            gone.withColumn("valid_to", F.lit(checked_on - ONE_DAY)), versions=F.count("*")
         )
         if found["versions"]:
-            self._commit(upsert(self.table, closed, [OPEN, *found["entered"]]))
+            changes = [upsert(self.table, closed, [OPEN]), append(self._dormant, closed)]
+            self._commit(changes, 0, self.last_day)
         log.info("dds.products: %d versions of deleted products closed", found["versions"])
         return closed
 
-    def _start_anew(self, versions: DataFrame, last_key: int, last_day: str | None) -> None:
-        """`versions` don't come from the table, so they needn't be written aside first."""
-        self._journal.commit(rebuilding=True)
-        self.table.overwrite(versions)
-        self._journal.commit(rebuilding=False, last_key=last_key, last_day=last_day)
-        log.info("dds.products rebuilt through %s, with keys up to %d", last_day, last_key)
+    def roll_back(self, day: date) -> DataFrame:
+        """Undo the loads of all days after `day`, so that the next one can be loaded afresh.
+
+        Their versions go, and the latest version that each of their products has left is reopened.
+        A product that has none left gets its key back if it is loaded again. Returns the versions
+        with `action` (removed or reopened) and the `old_valid_to` that they had.
+        """
+        is_later = F.col("execution_date") > day
+        affected = self._stored_versions_of(self.table.read().where(is_later))
+        last_kept = F.max(F.when(~is_later, F.col("execution_date"))).over(Window.partitionBy("id"))
+        marked = affected.withColumns(
+            {
+                "action": F.when(is_later, "removed").otherwise("reopened"),
+                "last_kept": last_kept,
+                "old_valid_to": F.col("valid_to"),
+                "valid_to": F.lit(None).cast("date"),
+            }
+        )
+        undone, found = materialize_with(
+            marked.where(is_later | (F.col("execution_date") == F.col("last_kept"))),
+            left=_partitions("old_valid_to"),
+        )
+        changes = [
+            upsert(self.table, undone.where(~is_later), found["left"], delete=is_later),
+            append(self._dormant, undone.where(F.isnull("last_kept"))),
+        ]
+        self._commit(changes, 0, self.last_day and min(self.last_day, day))
+        log.info("dds.products rolled back to %s", day)
+        return undone.select("action", *self.table.key, "sk", "valid_from", "old_valid_to")
+
+    def _is_new(self, day: date) -> bool:
+        return self.last_day is None or day > self.last_day
+
+    def _later_of(self, day: date | None) -> date | None:
+        return max(filter(None, [day, self.last_day]), default=None)
 
     def _stored_versions_of(self, products: DataFrame) -> DataFrame:
-        """All stored versions of `products`, which holds each `id` once."""
-        return self.table.read().join(products, "id", "left_semi")
+        """All stored versions of the ids in `products`."""
+        return having_ids(self.table.read(), products, "id")
+
+    def _versions_around(self, staged: DataFrame) -> DataFrame:
+        """The stored versions that `staged` rows may follow, precede or replace.
+
+        Rows that come after their product's open version need only that one. The closed months are
+        read only if some rows are late, and for their products alone.
+        """
+        arrivals = staged.groupBy("id").agg(F.min("execution_date").alias("earliest"))
+        stored = self.table.read([OPEN]).unionByName(self._dormant.read(), allowMissingColumns=True)
+        is_late = ~(F.col("execution_date") < F.col("earliest")).eqNullSafe(True)
+        known, found = materialize_with(
+            narrowed(stored, staged, "id").join(arrivals, "id"), late=F.count_if(is_late)
+        )
+        if not found["late"]:
+            return known
+        late = known.where(is_late).select("id")
+        in_order = known.join(late, "id", "left_anti").drop("earliest")
+        return in_order.unionByName(self._stored_versions_of(late))
+
+    def _with_dormant_keys(self, versions: DataFrame) -> DataFrame:
+        dormant = self._dormant.read().groupBy("id").agg(F.min("sk").alias("dormant"))
+        keyed = versions.join(dormant, "id", "left").withColumn("sk", F.coalesce("sk", "dormant"))
+        return keyed.drop("dormant")
 
     def _versions_of_slice(self, staged: DataFrame, day: date) -> DataFrame:
         """The versions in the slice of `day`, with the `sk` that other days gave their id."""
         rows = staged.where(_of_day(day))
-        earlier = self._stored_versions_of(rows.select("id").distinct()).where(~_of_day(day))
-        keys = earlier.groupBy("id").agg(F.min("sk").alias("sk"))
+        if self._is_new(day):
+            given = self.table.read([OPEN]).select(*KEYS.names).union(self._dormant.read())
+        else:
+            given = self.table.read().where(~_of_day(day))
+        keys = narrowed(given, rows, "id").groupBy("id").agg(F.min("sk").alias("sk"))
         repeated_id = F.when(F.col("staged_rows") > 1, F.col("id"))
         versions, repeats = materialize_with(
             staged_versions(rows).join(keys, "id", "left"),
@@ -260,11 +307,13 @@ class ProductDimension:
             closed.unionByName(_opened(inserted, run_time)),
             inserted=F.count_if(F.isnull("valid_to")),
             closed=F.count("valid_to"),
-            entered=_partitions("valid_to"),
         )
         left_over = self._left_by_earlier_load(day)
-        touched = [OPEN, *found["entered"], *left_over]
-        self._commit(upsert(self.table, changes, touched, delete=_of_day(day)), new_keys, day)
+        updates = [upsert(self.table, changes, [OPEN, *left_over], delete=_of_day(day))]
+        if left_over:
+            remaining = self.table.read().where(~_of_day(day)).union(changes.drop("action"))
+            updates.append(Change(self._dormant, _dormant_keys(remaining)))
+        self._commit(updates, new_keys, self._later_of(day))
 
         counts = sum(left_over.values()), found["inserted"], found["closed"]
         log.info("dds.products, %s: %d deleted, %d inserted, %d closed", day, *counts)
@@ -273,22 +322,24 @@ class ProductDimension:
 
     def _left_by_earlier_load(self, day: date) -> dict[str, int]:
         """How many versions of `day` each partition holds. Only a rerun has to look for them."""
-        if self.last_day is None or day > self.last_day:
+        if self._is_new(day):
             return {}
         if day < self.last_day:
             log.warning("Loading %s after %s closes versions of later days", day, self.last_day)
         return self.table.partitions_of(self.table.read().where(_of_day(day)))
 
-    def _commit(self, change: Change, new_keys: int = 0, day: date | None = None) -> None:
+    def _commit(self, changes: list[Change], new_keys: int, last_day: date | None) -> None:
         if self._journal.notes.get("rebuilding"):
             raise RuntimeError("A rebuild of dds.products was interrupted; run it again first")
-        last_day = max(filter(None, [day, self.last_day]), default=None)
         self._journal.commit(
-            change, last_key=self.last_key + new_keys, last_day=last_day and last_day.isoformat()
+            *changes,
+            last_key=self.last_key + new_keys,
+            last_day=last_day and last_day.isoformat(),
+            has_dormant_keys=True,
         )
 
 
-def _extent(versions: DataFrame) -> dict[str, Any]:
+def extent_of(versions: DataFrame) -> dict[str, Any]:
     """The `last_key` and `last_day` among `versions`, as the journal notes them."""
     extent = versions.selectExpr(
         "coalesce(max(sk), 0) AS last_key", "string(max(execution_date)) AS last_day"
@@ -296,6 +347,12 @@ def _extent(versions: DataFrame) -> dict[str, Any]:
     return extent.first().asDict()
 
 
+def _dormant_keys(versions: DataFrame) -> DataFrame:
+    """The `sk` of each `id` that has no open one among its `versions`."""
+    has_open = F.bool_or(F.isnull("valid_to")).alias("has_open")
+    return versions.groupBy("id").agg(F.min("sk").alias("sk"), has_open).where("NOT has_open")
+
+
 def _month_ended(valid_to: str) -> Partitioning:
     return by_month("ended_in", valid_to, missing=OPEN)
 

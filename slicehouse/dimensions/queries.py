@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicehouse.dimensions import versions
+from slicehouse.dimensions import migration, versions
 from slicehouse.dimensions.current import current_table, merge_into_current
 from slicehouse.dimensions.customers import customer_history
 from slicehouse.dimensions.keys import durable_keys
-from slicehouse.dimensions.products import OPEN, VERSION, ProductDimension, dimension_table
+from slicehouse.dimensions.products import OPEN, ProductDimension, dimension_table
+from slicehouse.dimensions.publishing import FolderCopy, publish
 from slicehouse.dimensions.versions import ATTRIBUTES
+from slicehouse.functions.dates import ONE_DAY
 from slicehouse.period import (
     DIMENSION_RUN_TIME,
     FEED_RUN_TIME,
@@ -23,7 +26,7 @@ from slicehouse.period import (
     TODAY,
 )
 from slicehouse.sources.folder import Data, folder_of
-from slicehouse.sources.schemas import ORDER_ATTRIBUTES
+from slicehouse.sources.schemas import ORDER_ATTRIBUTES, PRODUCT_VERSION
 from slicehouse.sources.warehouse import Warehouse
 from slicehouse.staging.feeds import PRODUCTS
 from slicehouse.staging.loads import load_slice
@@ -35,7 +38,7 @@ MONTH_ENDS = (date(2022, 1, 31), date(2022, 2, 28), date(2022, 3, 31), date(2022
 def dds_products_history(spark: SparkSession, data: Data) -> DataFrame:
     """The whole product dimension, built from all staged slices at once."""
     dimension = _built_from(_staged(spark, data))
-    return dimension.table.read().select(*VERSION.names)
+    return dimension.table.read().select(*PRODUCT_VERSION.names)
 
 
 def dds_products_load(spark: SparkSession, data: Data, day: date = LAST_DAY) -> DataFrame:
@@ -100,6 +103,45 @@ def dds_products_close_deleted(
     return latest.select("id", *ATTRIBUTES, "valid_from", "valid_to", is_deleted)
 
 
+def dds_products_rollback(
+    spark: SparkSession, data: Data, day: date = date(2022, 4, 20)
+) -> DataFrame:
+    """The versions removed and reopened when all loads after a day are undone."""
+    undone = _built_from(_staged(spark, data)).roll_back(day)
+    return undone.select("id", "execution_date", "action", "valid_from", "old_valid_to")
+
+
+def dds_products_publish(spark: SparkSession, data: Data, day: date = LAST_DAY) -> DataFrame:
+    """What a copy of the dimension is sent: at first, after a day's load, and after its redoing."""
+    folder, warehouse = folder_of(spark, data), Warehouse.scratch(spark)
+    staged, copy = folder.staged(PRODUCTS.name), FolderCopy(warehouse)
+    dimension = _built_from(staged.where(F.col("execution_date") < day))
+    sent = [publish(dimension.table.read(), copy)]
+
+    dimension.load_day(staged, day, DIMENSION_RUN_TIME)
+    sent.append(publish(dimension.table.read(), copy))
+
+    dimension.roll_back(day - ONE_DAY)
+    load_slice(folder, warehouse, PRODUCTS, day, FEED_RUN_TIME)
+    dimension.load_day(warehouse.staging(PRODUCTS.name).read([day]), day, DIMENSION_RUN_TIME)
+    sent.append(publish(dimension.table.read(), copy))
+
+    columns = ("action", "id", "execution_date", *ATTRIBUTES, "valid_from", "valid_to")
+    numbered = (own.select(F.lit(n).alias("publication"), *columns) for n, own in enumerate(sent, 1))
+    return reduce(DataFrame.union, numbered)
+
+
+def dds_products_takeover(spark: SparkSession, data: Data) -> DataFrame:
+    """The old warehouse's product dimension, with its keys and without its multiplied rows."""
+    taken = migration.take_over(folder_of(spark, data).old_products(), Warehouse.scratch(spark))
+    return taken.versions.select(*PRODUCT_VERSION.names, "old_rows")
+
+
+def dds_products_migration_check(spark: SparkSession, data: Data) -> DataFrame:
+    """How each version in the old warehouse's dimension differs from the one that staging gives."""
+    return migration.differences(folder_of(spark, data).old_products(), _staged(spark, data))
+
+
 def dds_products_count(spark: SparkSession, data: Data) -> DataFrame:
     """How many versions the product dimension has once all staged slices are loaded."""
     return _versions(spark, data).agg(F.count("*").alias("row_count"))

@@ -149,21 +149,25 @@ def validity_problems(dimension: DataFrame) -> DataFrame:
 
 
 def growth_by_day(dimension: DataFrame) -> DataFrame:
-    """What each day's load added and closed, and the size of the dimension right after it."""
-    is_first = F.row_number().over(history()) == 1
+    """What each day's load added and closed, and the size of the dimension right after it.
+
+    A version that has a stored `valid_to` counts as closed by the load of its successor.
+    """
+    before = F.lag(F.struct("valid_to")).over(history())
     days = (
-        dimension.select("execution_date", is_first.alias("is_first"))
+        dimension.select("execution_date", before.alias("before"))
         .groupBy("execution_date")
         .agg(
             F.count("*").alias("inserted"),
-            F.count_if(~F.col("is_first")).alias("closed"),
-            F.count_if("is_first").alias("new_ids"),
+            F.count("before.valid_to").alias("closed"),
+            F.count_if(F.isnull("before")).alias("new_ids"),
         )
     )
     # Only one row per day is left here, so this window needs no partitions.
     so_far = Window.orderBy("execution_date")
+    opened = F.col("inserted") - F.col("closed")
     return days.withColumns(
-        {"total_rows": F.sum("inserted").over(so_far), "open_rows": F.sum("new_ids").over(so_far)}
+        {"total_rows": F.sum("inserted").over(so_far), "open_rows": F.sum(opened).over(so_far)}
     )
 
 

@@ -7,12 +7,24 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from slicehouse.dimensions import products
+from slicehouse.dimensions import migration, products
 from slicehouse.dimensions.products import ProductDimension
-from slicehouse.sources.schemas import STAGED
+from slicehouse.dimensions.publishing import FolderCopy, publish
+from slicehouse.dimensions.versions import growth_by_day
+from slicehouse.sources.schemas import PRODUCT_VERSION, STAGED
 from slicehouse.sources.tables import PartitionedTable
 from slicehouse.sources.warehouse import Warehouse
-from tests.support import RUN_TIME, at, bag, data_files, frame, march, stopped_at, values
+from tests.support import (
+    RUN_TIME,
+    at,
+    bag,
+    data_files,
+    frame,
+    march,
+    recorded_writes,
+    stopped_at,
+    values,
+)
 
 VERSION = ("sk", "id", "name", "valid_from", "valid_to", "execution_date")
 
@@ -112,13 +124,16 @@ def test_matching_all_versions_doubles_a_products_rows(dimension, staged):
     assert stored(dimension, "sk", "valid_to")[1, None] == 4
 
 
-def test_takeover_keeps_keys_and_drops_multiplied_rows(spark, dimension, staged):
+def test_takeover_keeps_keys_and_drops_multiplied_rows(spark, warehouse, staged):
     def version(sk, day, valid_to):
         dates = {"valid_from": march(day), "valid_to": valid_to, "execution_date": march(day)}
         return {"sk": sk, "id": 1, "name": "a", **dates}
 
-    existing = [version(sk, *period) for sk in (40, 41) for period in [(1, march(1)), (2, None)]]
-    dimension.take_over(frame(spark, products.VERSION, existing * 2))
+    existing = [version(sk, *period) for sk in (40, 41) for period in [(1, None), (2, march(9))]]
+    taken = migration.take_over(frame(spark, PRODUCT_VERSION, existing * 2), warehouse)
+    assert (taken.rows_dropped, bag(taken.retired_keys)) == (6, {(1, 41, 40): 1})
+
+    dimension = ProductDimension(warehouse)
     dimension.load_day(staged(row(1, "b", 5), row(2, "new", 5)), march(5), RUN_TIME)
 
     assert stored(dimension, "sk", "name", "valid_to") == bag(
@@ -168,7 +183,7 @@ def test_advance_goes_on_after_a_stop_without_loading_a_day_twice(warehouse, dim
 def test_load_that_lost_a_partition_while_storing_is_finished(warehouse, dimension, staged):
     history = staged(*HISTORY)
     dimension.rebuild(history.where(F.col("execution_date") < march(4)), RUN_TIME)
-    with stopped_at(PartitionedTable, "replace"):
+    with stopped_at(PartitionedTable, "clear"):
         dimension.load_day(history, march(4), RUN_TIME)
     dimension.table.clear(["open"])
 
@@ -204,3 +219,80 @@ def test_daily_load_leaves_the_files_of_earlier_months_alone(dimension, staged):
     dimension.load_day(staged(row(1, "b", 9)), march(9), RUN_TIME)
 
     assert january and january < data_files(dimension.table.path)
+
+
+@pytest.mark.parametrize("how", ["load_day", "merge"])
+def test_new_day_reads_no_closed_month_and_writes_each_version_once(warehouse, staged, how):
+    dimension = ProductDimension(warehouse)
+    dimension.rebuild(staged(*HISTORY), RUN_TIME)
+    new_day = staged(row(10, "lamp", 9), row(11, "new", 9))
+
+    with recorded_writes() as writes:
+        if how == "merge":
+            dimension.merge(new_day, RUN_TIME)
+        else:
+            dimension.load_day(new_day, march(9), RUN_TIME)
+
+    read = {path for _, rows in writes for path in rows.inputFiles() if "ended_in=" in path}
+    assert read and all("ended_in=open" in path for path in read)
+    in_warehouse = [rows for path, rows in writes if path.startswith(warehouse.root)]
+    assert sum("valid_from" in rows.columns for rows in in_warehouse) == 1
+    assert stored(dimension, "sk", "valid_to")[1, march(8)] == 1
+
+
+def test_product_that_a_rerun_left_without_an_open_version_keeps_its_key(dimension, staged):
+    dimension.rebuild(staged(row(7, "a", 1), row(7, "b", 2), row(8, "c", 2)), RUN_TIME)
+    dimension.load_day(staged(), march(2), RUN_TIME)
+    later = dimension.load_day(staged(row(7, "d", 3), row(8, "e", 3)), march(3), RUN_TIME)
+    assert bag(later.changes, "id", "sk") == bag([(7, 1), (8, 3)])
+
+
+def test_growth_counts_only_the_closings_that_are_stored(dimension, staged):
+    dimension.rebuild(staged(*HISTORY), RUN_TIME)
+    versions = dimension.table.read()
+    assert bag(growth_by_day(versions)) == bag(
+        [(march(1), 2, 0, 2, 2, 2), (march(2), 2, 1, 1, 4, 3), (march(4), 2, 2, 0, 6, 3)]
+    )
+    never_closed = growth_by_day(versions.withColumn("valid_to", F.lit(None).cast("date")))
+    assert bag(never_closed, "closed", "open_rows") == bag([(0, 2), (0, 4), (0, 6)])
+
+
+def test_rollback_survives_a_stop_and_the_days_load_again_under_their_keys(warehouse, staged):
+    ProductDimension(warehouse).rebuild(staged(*HISTORY), RUN_TIME)
+    with stopped_at(PartitionedTable, "move_in"):
+        ProductDimension(warehouse).roll_back(march(1))
+
+    dimension = ProductDimension(warehouse)
+    assert stored(dimension, "sk", "name", "valid_to") == bag([(1, "lamp", None), (2, "desk", None)])
+    assert dimension.roll_back(march(1)).isEmpty()
+    assert dimension.advance(staged(*HISTORY, row(1, "new", 2)), RUN_TIME) == [march(2), march(4)]
+    assert stored(dimension) == bag([*VERSIONS, (4, 1, "new", march(2), None, march(2))])
+
+
+def test_copy_equals_the_dimension_after_a_stopped_publication(warehouse, dimension, staged):
+    dimension.rebuild(staged(*HISTORY), RUN_TIME)
+    publish(dimension.table.read(), FolderCopy(warehouse))
+    dimension.roll_back(march(2))
+    with stopped_at(PartitionedTable, "move_in"):
+        publish(dimension.table.read(), FolderCopy(warehouse))
+
+    copy = FolderCopy(warehouse)
+    assert bag(copy.read()) == stored(dimension, *PRODUCT_VERSION.names)
+    assert publish(dimension.table.read(), copy).isEmpty()
+
+
+def test_migration_check_names_the_first_difference(spark, staged):
+    def old(product_id, name="a", valid_to=None, sk=1):
+        return sk, product_id, name, None, None, march(1), valid_to, RUN_TIME, march(1)
+
+    rows = [old(1), old(2), old(2, sk=2), old(3), old(3, valid_to=march(1)), old(4), old(6)]
+    existing = frame(spark, PRODUCT_VERSION, [*rows, old(4, None, march(1))])
+    found = migration.differences(existing, staged(*(row(i, "a", 1) for i in range(1, 6))))
+    assert sorted(bag(found, "id", "status", "old_rows", "old_keys")) == [
+        (1, "match", 1, 1),
+        (2, "multiplied", 2, 2),
+        (3, "dates_differ", 2, 1),
+        (4, "values_differ", 2, 1),
+        (5, "missing", 0, 0),
+        (6, "extra", 1, 1),
+    ]

@@ -5,16 +5,21 @@ from __future__ import annotations
 import io
 import re
 from contextlib import redirect_stdout
-from unittest import mock
+from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
+from slicehouse.dimensions.current import merge_into_current
+from slicehouse.marts.facts import daily_sales_table, refresh_daily_sales
+from slicehouse.operators.as_of import lookup_as_of
+from slicehouse.operators.narrowing import having_ids, narrowed
 from slicehouse.queries import QUERIES
 from slicehouse.sources.folder import DataFolder
+from slicehouse.sources.schemas import STAGED
 from slicehouse.staging.feeds import CUSTOMERS
 from slicehouse.staging.loads import load_days
-from tests.support import RUN_TIME, at, march
+from tests.support import RUN_TIME, at, bag, counted_shuffles, frame, march, values, write_tables
 
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|EvalPython|Window .*\n.*Sort .*\n.*SinglePartition"
 
@@ -65,13 +70,57 @@ def test_the_unscalable_shapes_are_recognised(spark):
     ],
 )
 def test_no_step_pairs_all_rows_or_sorts_them_in_one_task(spark, small_dir, as_if_large, name):
-    plans, write = [], DataFrameWriter.parquet
-
-    def explain_and_write(writer, *args, **kwargs):
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
-        write(writer, *args, **kwargs)
-
-    with mock.patch.object(DataFrameWriter, "parquet", explain_and_write):
-        plans.append(plan_of(QUERIES[name](spark, small_dir)))
+    with recorded_writes() as writes:
+        result = QUERIES[name](spark, small_dir)
+    plans = [plan_of(rows) for rows in (result, *(rows for _, rows in writes))]
     assert len(plans) > 1
     assert re.findall(UNSCALABLE, "\n".join(plans)) == []
+
+
+def test_narrowing_merges_too_many_ids_into_ranges_and_loses_no_row(spark, as_if_large):
+    ids = [-(2**63), -70, *range(1000, 1040), 2**63 - 1]
+    wanted = frame(spark, "id bigint", zip(ids))
+    rows = spark.range(-5000, 5000).union(wanted).distinct()
+
+    assert values(narrowed(rows, wanted, "id"), "id") == ids
+    assert values(having_ids(rows, wanted, "id"), "id") == ids
+    coarse = values(narrowed(rows, wanted, "id", most=10), "id")
+    assert set(ids) < set(coarse) and len(coarse) < 100
+    assert narrowed(rows, wanted.limit(0), "id").isEmpty()
+
+
+def test_refresh_shuffles_no_line_of_another_date(spark, warehouse, tmp_path, as_if_large):
+    orders = [{"id": n, "order_date": march(1 if n else 2), "last_update": at(3)} for n in range(5000)]
+    lines = [{"order_id": n, "last_update": at(3 if n else 9)} for n in range(5000)]
+    sales = DataFolder(spark, write_tables(tmp_path, src_orders=orders, src_order_items=lines))
+    table = daily_sales_table(warehouse)
+
+    with counted_shuffles(spark) as shuffled:
+        refresh_daily_sales(table, sales.source("order_items"), sales.source("orders"), at(8))
+    assert 0 < shuffled[0] < 50
+    assert bag(table.read(), "order_date", "line_count") == {(march(2), 1): 1}
+
+
+def test_merge_shuffles_only_the_stored_rows_of_its_own_ids(spark, warehouse):
+    def staged(day, ids):
+        return frame(spark, STAGED["customers"], ((n, "a", "SLS", at(day), march(day)) for n in ids))
+
+    merge_into_current(warehouse, "customers", staged(1, range(5000)))
+    with counted_shuffles(spark) as shuffled:
+        merge_into_current(warehouse, "customers", staged(2, [7, 9999]))
+    assert 0 < shuffled[0] < 10
+
+
+def test_a_row_meets_its_keys_thousand_versions_only_once(spark, as_if_large):
+    days = [date(2020, 1, 1) + timedelta(days=n) for n in range(-1, 2001)]
+    versions = [(1, day, n) for n, day in enumerate(days[1:-1:2])] + [(2, days[5], -1)]
+    rows = [*((1, day) for day in days), (1, None), (2, days[9]), (3, days[9])]
+
+    found = lookup_as_of(
+        frame(spark, "id bigint, day date", rows),
+        frame(spark, "id bigint, starts date, version int", versions),
+        *("id", "day", "starts"),
+    )
+    expected = [None, *(n // 2 for n in range(2000)), 999, None, -1, None]
+    assert bag(found) == bag((*row, version) for row, version in zip(rows, expected, strict=True))
+    assert not any("day" in join for join in re.findall(r"\w+Join .*", plan_of(found)))

@@ -22,21 +22,20 @@ def arriving_in(spark: SparkSession, inbox: str, schema: StructType) -> DataFram
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
 
 
-def resumable(stream: DataFrame, warehouse: Warehouse, job: str) -> DataStreamWriter:
-    """A writer that keeps its progress in the warehouse, beside the tables that it feeds."""
-    return stream.writeStream.option("checkpointLocation", warehouse.path(f"progress.{job}"))
-
-
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """Hand each batch and its number to `apply`. After a stop, the last batch may come again."""
+    """Hand each batch and its number to `apply`. After a stop, the last batch may come again.
+
+    The stream's progress is kept in the warehouse, beside the tables that it feeds.
+    """
 
     def apply_and_tidy(batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(warehouse.spark):
             apply(batch, batch_no)
 
-    return resumable(stream, warehouse, job).foreachBatch(apply_and_tidy)
+    writer = stream.writeStream.option("checkpointLocation", warehouse.path(f"progress.{job}"))
+    return writer.foreachBatch(apply_and_tidy)
 
 
 def once_per_batch(

@@ -6,22 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slicehouse.functions.dates import day_of
-from slicehouse.operators.salting import HotKeys
-from slicehouse.session import is_small
+from slicehouse.functions.dates import day_of, now
+from slicehouse.operators.narrowing import narrowed
+from slicehouse.scratch import materialize
+from slicehouse.sources.journal import Change, append
 from slicehouse.sources.schemas import SOURCE
-from slicehouse.sources.tables import PartitionedTable, Table, by_week
+from slicehouse.sources.tables import PartitionedTable, Table, by_date
 from slicehouse.sources.warehouse import Warehouse
-from slicehouse.staging.feeds import SOURCE_DB
-from slicehouse.streaming.arrivals import for_each_batch, resumable
-
-PIECES_OF_A_BATCH = 10
-
-
-def landed_lines(warehouse: Warehouse) -> PartitionedTable:
-    """Streamed order-line staging. Spark's file sink owns it, so the daily feed has its own."""
-    daily = warehouse.staging("order_items")
-    return warehouse.partitioned_table("stg.order_items_streamed", daily.schema, daily.partitioning)
+from slicehouse.staging.feeds import ORDER_ITEMS
+from slicehouse.streaming.arrivals import for_each_batch, once_per_batch
 
 
 def undated_lines(warehouse: Warehouse) -> Table:
@@ -30,56 +23,41 @@ def undated_lines(warehouse: Warehouse) -> Table:
 
 
 def stage_lines(warehouse: Warehouse, lines: DataFrame) -> list[DataStreamWriter]:
-    """Land each line exactly once in the slice of its `last_update`, however late it comes."""
-    staging, quarantine = landed_lines(warehouse), undated_lines(warehouse)
-    lineage = {
-        "source_db": F.lit(SOURCE_DB),
-        "processed_dttm": F.localtimestamp(),
-        "execution_date": day_of("last_update"),
-    }
-    dated = lines.where(F.isnotnull("last_update")).withColumns(lineage)
-    to_staging = resumable(_in_ranges_of_days(dated), warehouse, staging.name)
-    to_quarantine = resumable(lines.where(F.isnull("last_update")), warehouse, quarantine.name)
-    return [
-        to_staging.format("parquet").option("path", staging.path).partitionBy("execution_date"),
-        to_quarantine.format("parquet").option("path", quarantine.path),
-    ]
+    """Land each line exactly once in the staging slice of its `last_update`, however late it comes.
+
+    This takes the place of the daily order-line feed, which would replace those slices.
+    """
+    staging, quarantine = warehouse.staging(ORDER_ITEMS.name), undated_lines(warehouse)
+
+    def changes_for(batch: DataFrame) -> list[Change]:
+        is_dated = F.isnotnull("last_update")
+        dated = batch.where(is_dated).withColumn("execution_date", day_of("last_update"))
+        return [
+            append(staging, ORDER_ITEMS.stamp(dated, now())),
+            append(quarantine, batch.where(~is_dated)),
+        ]
+
+    return [once_per_batch(lines, warehouse, [staging, quarantine], changes_for)]
 
 
 def distinct_lines(warehouse: Warehouse) -> PartitionedTable:
-    """The first copy of every line, by the week of its `last_update`, which all copies share."""
-    weeks = by_week("updated_in", "last_update")
-    return warehouse.partitioned_table("clean.distinct_order_items", SOURCE["order_items"], weeks)
+    """The first copy of every line, by the day of its `last_update`, which all copies share."""
+    days = by_date("updated_on", "last_update")
+    return warehouse.partitioned_table("clean.distinct_order_items", SOURCE["order_items"], days)
 
 
 def drop_resent_lines(warehouse: Warehouse, lines: DataFrame) -> list[DataStreamWriter]:
     """Append only the lines that differ from all earlier ones, however long ago those came.
 
-    A batch is compared with just the stored weeks that it falls in, and a small one with just the
-    lines of its own orders. Applying it again after a stop adds only what is still missing.
+    A batch is compared with just the stored lines of its own days and orders. Applying it again
+    after a stop adds only what is still missing.
     """
     table = distinct_lines(warehouse)
 
     def append_new(batch: DataFrame, _: int) -> None:
-        weeks = table.partitions_of(batch)
-        stored = table.read(weeks)
-        if is_small(batch):
-            orders = F.broadcast(batch.select("order_id").distinct())
-            stored = stored.join(orders, "order_id", "left_semi")
+        stored = narrowed(table.read(table.partitions_of(batch)), batch, "order_id")
         copies = batch.withColumn("new", F.lit(True)).union(stored.withColumn("new", F.lit(False)))
         firsts = copies.groupBy(*batch.columns).agg(F.every("new").alias("new")).where("new")
-        # Appended files pile up, so a week gets only one, unless it holds much of the batch.
-        busy = HotKeys.among("week", weeks, sum(weeks.values()) / PIECES_OF_A_BATCH)
-        salted = busy.with_one_salt(firsts.withColumn("week", table.partitioning.value), "salt")
-        table.append(salted.hint("rebalance", "week", "salt"))
+        table.append(materialize(firsts.drop("new")))
 
     return [for_each_batch(lines, warehouse, table.name, append_new)]
-
-
-def _in_ranges_of_days(lines: DataFrame) -> DataFrame:
-    """Keep a day's few late lines in one task, and split a day that fills much of a batch.
-
-    The task that read a line tells even exact copies apart.
-    """
-    located = lines.withColumn("_task", F.spark_partition_id())
-    return located.repartitionByRange("execution_date", "_task", "order_id").drop("_task")

@@ -18,7 +18,7 @@ def stream_stage_order_items(spark: SparkSession, data: Data) -> DataFrame:
     """Order-line staging after all lines have been landed, as they came, in their day's slice."""
     folder, warehouse = folder_of(spark, data), Warehouse.scratch(spark)
     replay(landing.stage_lines, warehouse, folder.source("order_items"))
-    return landing.landed_lines(warehouse).read()
+    return warehouse.staging("order_items").read()
 
 
 def stream_order_items_dedupe(spark: SparkSession, data: Data) -> DataFrame:

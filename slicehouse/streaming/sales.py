@@ -10,10 +10,11 @@ from pyspark.sql.types import BooleanType
 from slicehouse.functions.dates import day_of
 from slicehouse.functions.money import NET, or_zero, total_net
 from slicehouse.operators.lookup import keyed_as
+from slicehouse.operators.narrowing import having_ids, narrowed
 from slicehouse.scratch import materialize, materialize_with
 from slicehouse.sources.journal import Change, upsert
 from slicehouse.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema
-from slicehouse.sources.tables import PartitionedTable, Table, by_month
+from slicehouse.sources.tables import PartitionedTable, by_month, by_week
 from slicehouse.sources.warehouse import Warehouse
 from slicehouse.streaming.arrivals import once_per_batch
 
@@ -66,9 +67,13 @@ def matched_orders(warehouse: Warehouse) -> PartitionedTable:
     return warehouse.partitioned_table("mart.matched_orders", MATCHED_ORDERS, months, ["order_id"])
 
 
-def waiting_lines(warehouse: Warehouse) -> Table:
-    """Counts, by day of creation, of the lines whose order hasn't arrived yet."""
-    return warehouse.table("mart.waiting_lines", LINE_COUNTS)
+def waiting_lines(warehouse: Warehouse) -> PartitionedTable:
+    """Counts, by day of creation, of the lines whose order hasn't arrived yet.
+
+    They are partitioned by week, so old lines whose order never comes are never written again.
+    """
+    weeks = by_week("created_in", "created_on")
+    return warehouse.partitioned_table("mart.waiting_lines", LINE_COUNTS, weeks, ["order_id"])
 
 
 def match_orders_with_lines(
@@ -76,7 +81,8 @@ def match_orders_with_lines(
 ) -> list[DataStreamWriter]:
     """Count each order's lines as both arrive, and flag the orders that have no timely line.
 
-    A line may arrive long before or after its order, but each order must arrive only once.
+    A line may arrive long before or after its order, but each order must arrive only once. A batch
+    is joined with the stored rows of its own orders alone.
     """
     matched, waiting = matched_orders(warehouse), waiting_lines(warehouse)
     headers = keyed_as(orders, "order_id", "customer_id", "order_date")
@@ -84,10 +90,18 @@ def match_orders_with_lines(
     events = headers.unionByName(created.withColumn("lines", F.lit(1)), allowMissingColumns=True)
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        unmatched = materialize(_unmatched_lines(batch, waiting.read()))
-        updated, months = _materialize_for(matched, _updated(batch, matched.read(), unmatched))
+        ids = materialize(batch.select("order_id").distinct())
+        waited, weeks = _materialize_for(waiting, having_ids(waiting.read(), ids, "order_id"))
+        unmatched = materialize(_unmatched_lines(batch, waited))
+        updated, found = materialize_with(
+            _updated(batch, narrowed(matched.read(), ids, "order_id"), unmatched),
+            months=F.collect_set(F.when(~F.col("is_new"), matched.partitioning.value)),
+        )
         still_waiting = unmatched.join(updated, "order_id", "left_anti")
-        return [upsert(matched, updated, months), Change(waiting, still_waiting)]
+        return [
+            upsert(matched, updated, found["months"]),
+            upsert(waiting, still_waiting, weeks, keys=ids),
+        ]
 
     return [once_per_batch(events, warehouse, [matched, waiting], changes_for)]
 
@@ -126,7 +140,7 @@ def _updated(events: DataFrame, matched: DataFrame, unmatched: DataFrame) -> Dat
     return (
         orders.join(unmatched, "order_id", "left")
         .where(F.col("is_new") | F.isnotnull("lines"))
-        .groupBy("order_id", "customer_id", "order_date")
+        .groupBy("order_id", "customer_id", "order_date", "is_new")
         .agg(
             (F.max("timely_lines") + timely).alias("timely_lines"),
             (F.max("other_lines") + added - timely).alias("other_lines"),

@@ -11,13 +11,23 @@ from pyspark.errors import StreamingQueryException
 
 from slicehouse.dimensions.current import current_table
 from slicehouse.dimensions.queries import dds_products_history
+from slicehouse.sources import files
 from slicehouse.sources.folder import DataFolder
 from slicehouse.sources.tables import PartitionedTable
 from slicehouse.statements import statement_of
 from slicehouse.streaming import landing, queries, sales
 from slicehouse.streaming.arrivals import drain, keep_running
 from slicehouse.streaming.jobs import STREAM_JOBS
-from tests.support import assert_same_rows, at, bag, frame, march, stopped_at, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    bag,
+    data_files,
+    frame,
+    march,
+    stopped_at,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -76,11 +86,27 @@ def test_lines_land_once_and_undated_ones_go_to_quarantine(warehouse, deliver):
     forget_last_batch(warehouse)
     deliver("stage-lines", order_items=[line(3, at(1, 23))])
 
-    landed = bag(landing.landed_lines(warehouse).read(), "order_id", "execution_date")
+    landed = bag(warehouse.staging("order_items").read(), "order_id", "execution_date")
     assert landed == {(1, march(5)): 2, (3, march(1)): 1}
     assert bag(landing.undated_lines(warehouse).read(), "order_id") == {(2,): 1}
 
 
+@pytest.mark.parametrize("step", ["write_text", "move_data_files"])
+def test_slice_has_no_doubled_line_after_a_killed_batch(warehouse, deliver, step):
+    with stopped_at(files, step):
+        deliver("stage-lines", order_items=[line(1, at(5)), line(2, at(6))])
+    assert warehouse.staging("order_items").read([march(5)]).isEmpty()
+    deliver("stage-lines")
+    assert bag(warehouse.staging("order_items").read([march(5)]), "order_id") == {(1,): 1}
+
+
+def test_batch_leaves_the_files_of_other_waiting_lines_alone(warehouse, deliver):
+    deliver("match-orders", order_items=[line(9, at(1))])
+    orphans = data_files(sales.waiting_lines(warehouse).path)
+    deliver("match-orders", orders=[{"id": 1}], order_items=[line(1, at(20)), line(2, at(20))])
+    assert orphans < data_files(sales.waiting_lines(warehouse).path)
+
+
 def test_resent_lines_are_dropped_across_restarts(warehouse, deliver):
     moments = [at(5), at(5, 0, 0, 0, 1), None]
     deliver("drop-resent-lines", order_items=[line(1, at(5)), line(1, at(5)), line(1, None)])
@@ -121,7 +147,7 @@ def test_lines_wait_for_their_order_and_count_once_despite_stops(warehouse, deli
     orders = [{"id": order_id, "order_date": march(5)} for order_id in (1, 2)]
     deliver("match-orders", order_items=[line(1, at(5)), line(1, at(7)), line(9, at(5))])
     forget_last_batch(warehouse)
-    with stopped_at(PartitionedTable, "replace"):
+    with stopped_at(PartitionedTable, "move_in", call=2):
         deliver("match-orders", orders=orders)
     deliver("match-orders", order_items=[line(1, at(6, 23, 59)), line(2, at(4, 23)), line(2, None)])
 

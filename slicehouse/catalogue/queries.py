@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from slicehouse.catalogue import matching, records
+from slicehouse.catalogue import csv_files, matching, records
 from slicehouse.scratch import new_folder
 from slicehouse.sources.folder import Data, folder_of
 from slicehouse.sources.warehouse import Warehouse
@@ -18,10 +19,12 @@ def catalogue_ingest(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def catalogue_export(spark: SparkSession, data: Data) -> DataFrame:
-    """The catalogue written out as clean CSV files and read back, its records numbered anew."""
+    """The catalogue written out as well-formed CSV files and read back, every record as it was."""
     folder = new_folder(spark, "catalogue")
-    records.write_csv(records.parse(folder_of(spark, data).catalogue_records()), folder)
-    return records.parse(records.read_csv(spark, folder)).drop("csv_text")
+    csv_files.write_csv(records.parse(folder_of(spark, data).catalogue_records()), folder)
+    entries = records.parse(csv_files.read_csv(spark, folder))
+    rejected_text = F.when(F.col("status") == records.REJECTED, F.col("csv_text"))
+    return entries.withColumn("rejected_text", rejected_text).drop("csv_text")
 
 
 def catalogue_reconcile(spark: SparkSession, data: Data) -> DataFrame:

@@ -1,24 +1,19 @@
-"""Parsing the catalogue's CSV records, and reading and writing the catalogue as CSV files."""
+"""Parsing the catalogue's CSV records, and storing them as typed and quarantined tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicehouse.operators.ordered import number_rows
-from slicehouse.scratch import materialize
 from slicehouse.sources.schemas import PRODUCT_ATTRIBUTES
 from slicehouse.sources.warehouse import Warehouse
 
 AVAILABLE, DOWNLOADED, REJECTED = "available", "downloaded", "rejected"
 
-# The header of the catalogue file.
-HEADER = ("Product Name", "Category", "Sub-Category", "downloaded")
-
 # A field of RFC 4180 that isn't empty. Possessive quantifiers keep the match linear and off the
 # stack, whatever a field's length.
 FIELD = r'"(?:[^"]++|"")++"|[^",\r\n]++'
-VALID_RECORD = rf'\A(?:(?:{FIELD}),){{3}}(?:[01]|"[01]")\z'
+VALID_RECORD = rf'(?:(?:{FIELD}),){{3}}(?:[01]|"[01]")'
 
 
 def record_status() -> Column:
@@ -29,7 +24,7 @@ def record_status() -> Column:
     text = F.col("csv_text")
     is_unused = text.endswith("0") | text.endswith('0"')
     by_flag = F.when(is_unused, AVAILABLE).otherwise(DOWNLOADED)
-    return F.when(text.rlike(VALID_RECORD), by_flag).otherwise(REJECTED)
+    return F.when(text.rlike(rf"\A{VALID_RECORD}\z"), by_flag).otherwise(REJECTED)
 
 
 def parse(records: DataFrame) -> DataFrame:
@@ -39,12 +34,13 @@ def parse(records: DataFrame) -> DataFrame:
     return (
         records.withColumn("status", record_status())
         .withColumn("fields", F.when(F.col("status") != REJECTED, fields))
-        .withColumns({name: _unquoted(F.col("fields")[n]) for n, name in enumerate(names)})
+        .withColumns({name: unquoted(F.col("fields")[n]) for n, name in enumerate(names)})
         .drop("fields")
     )
 
 
-def _unquoted(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
+    """The value of a CSV field."""
     inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).otherwise(field)
 
@@ -58,41 +54,3 @@ def ingest(records: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFra
         warehouse.publish("clean.catalogue", valid),
         warehouse.publish("quarantine.catalogue", rejected),
     )
-
-
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a CSV file with a header, or of a folder of them, numbered in file order.
-
-    A quoted field may hold line breaks, so each file is read by one task: deliver a large catalogue
-    as many files, as `write_csv` does. Malformed records keep their raw text.
-    """
-    # No record has just one field that is a date, so the reader hands over every record's raw text.
-    raw = spark.read.csv(
-        path,
-        schema="unmatched date, csv_text string",
-        columnNameOfCorruptRecord="csv_text",
-        header=True,
-        multiLine=True,
-        escape='"',
-    )
-    located = raw.select(
-        "unmatched",
-        "csv_text",
-        "_metadata.file_path",
-        F.monotonically_increasing_id().alias("place"),
-    )
-    numbered = number_rows(materialize(located), ["file_path", "place"], "record_no")
-    return numbered.rows.select("record_no", "csv_text")
-
-
-def write_csv(entries: DataFrame, folder: str) -> None:
-    """Write the valid ones of parsed `entries` in their order as CSV files in a new `folder`."""
-    downloaded = (F.col("status") == DOWNLOADED).cast("int")
-    ordered = entries.where(F.col("status") != REJECTED).orderBy("record_no")
-    ordered.select(*PRODUCT_ATTRIBUTES.names, downloaded).toDF(*HEADER).write.csv(
-        folder,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )

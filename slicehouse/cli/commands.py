@@ -10,19 +10,24 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from slicehouse.catalogue import records
+from slicehouse.catalogue import csv_files, records
+from slicehouse.dimensions import migration
 from slicehouse.cli.options import arguments_of, one_of
 from slicehouse.dimensions.current import merge_into_current
 from slicehouse.dimensions.customers import customer_history
-from slicehouse.dimensions.products import VERSION, ProductDimension, dimension_table
+from slicehouse.dimensions.products import ProductDimension, dimension_table
+from slicehouse.dimensions.publishing import DatabaseCopy, publish
 from slicehouse.generators import orders, products, subset
+from slicehouse.generators.cycle import CatalogueCycle
 from slicehouse.marts import facts
 from slicehouse.plans import backfill as backfills
 from slicehouse.plans.daily import run_day
 from slicehouse.queries import QUERIES, Query
-from slicehouse.sources.database import ALL_ROWS, Insert, WarehouseDatabase
+from slicehouse.scratch import materialize
+from slicehouse.sources.database import WarehouseDatabase
 from slicehouse.sources.folder import DataFolder, LiveData
 from slicehouse.sources.protocols import Sales, Staging
+from slicehouse.sources.schemas import PRODUCT_VERSION
 from slicehouse.sources.warehouse import Warehouse
 from slicehouse.staging import loads, repairs
 from slicehouse.staging.feeds import FEEDS, Feed
@@ -41,10 +46,18 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @command
-def daily_run(sales: Sales, warehouse: Warehouse, day: date, run_time: datetime) -> None:
-    """Run all five feeds and then the product dimension load for one day."""
+def daily_run(
+    sales: Sales,
+    warehouse: Warehouse,
+    day: date,
+    run_time: datetime,
+    database: WarehouseDatabase | None = None,
+) -> None:
+    """Run a day's five feeds and its product dimension load, whose changes a database can get."""
     for account in run_day(sales, warehouse, day, run_time):
         print(account)
+    if database is not None:
+        export_products(warehouse, database)
 
 
 @command
@@ -156,6 +169,12 @@ def merge_late_products(warehouse: Warehouse, day: date, run_time: datetime) ->
     ProductDimension(warehouse).merge(warehouse.staging("products").read([day]), run_time)
 
 
+@command
+def roll_back_products(warehouse: Warehouse, day: date) -> None:
+    """Undo the product dimension's loads of all days after a day."""
+    print(f"{ProductDimension(warehouse).roll_back(day).count()} versions removed or reopened")
+
+
 @command
 def close_deleted_products(sales: Sales, warehouse: Warehouse, run_time: datetime) -> None:
     """Close the open versions of the products that the source no longer has."""
@@ -171,18 +190,17 @@ def count_products(warehouse: Warehouse) -> None:
 @command
 def import_products(database: WarehouseDatabase, warehouse: Warehouse) -> None:
     """Replace the product dimension by a database's table dds.products, keeping its keys."""
-    ProductDimension(warehouse).take_over(database.read("dds.products", VERSION))
+    old = materialize(database.read("dds.products", PRODUCT_VERSION))
+    print(f"{migration.take_over(old, warehouse).rows_dropped} multiplied rows dropped")
 
 
 @command
 def export_products(warehouse: Warehouse, database: WarehouseDatabase) -> None:
-    """Make a database's table dds.products equal to the product dimension, in one transaction."""
+    """Send a database's table dds.products, created if absent, the versions in which it differs."""
     dimension = ProductDimension(warehouse)
     if dimension.last_day is None:
         raise ValueError(f"No product dimension has been loaded in {warehouse.root}")
-    versions = dimension.table.read().select(*VERSION.names)
-    exported = database.commit(Insert("dds.products", versions, replacing=ALL_ROWS))
-    print(f"{exported} versions exported")
+    print(f"{publish(dimension.table.read(), DatabaseCopy(database)).count()} versions sent")
 
 
 @command
@@ -257,8 +275,24 @@ def ingest_catalogue(catalogue: DataFrame, warehouse: Warehouse) -> None:
 
 @command
 def export_catalogue(catalogue: DataFrame, sales: Sales, output: str) -> None:
-    """Write the catalogue as clean CSV, with the released records marked as downloaded."""
-    records.write_csv(products.current_catalogue(catalogue, sales), output)
+    """Write the whole catalogue as well-formed CSV, with the released records marked."""
+    csv_files.write_csv(products.current_catalogue(catalogue, sales), output)
+
+
+@command
+def cycle_catalogue(
+    editions: str,
+    sales: Sales,
+    seed: int,
+    run_time: datetime,
+    size: int | Fraction = 1,
+    catalogue: DataFrame | None = None,
+) -> None:
+    """Release products from the catalogue's latest edition, and write the next one marked."""
+    cycle = CatalogueCycle(editions, sales, sales)
+    if catalogue is not None:
+        cycle.start(catalogue)
+    print(f"{cycle.release(products.ReleaseRequest(size, seed, run_time)).count()} products added")
 
 
 @command

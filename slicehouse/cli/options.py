@@ -5,14 +5,14 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentTypeError
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 from fractions import Fraction
 from typing import Any, TypeVar, get_type_hints
 
 from pyspark.sql import SparkSession
 
-from slicehouse.catalogue.records import read_csv
+from slicehouse.catalogue.csv_files import read_csv
 from slicehouse.generators.orders import PROFILES
 from slicehouse.queries import QUERIES, Query
 from slicehouse.sources.database import Database, SalesDatabase, WarehouseDatabase
@@ -87,7 +87,8 @@ def arguments_of(query: Query) -> dict[str, Callable[[str], Any]]:
 def open_sales(spark: SparkSession, place: str) -> Sales:
     """The sales tables at a JDBC address or in a folder."""
     if place.startswith("jdbc:"):
-        return _connect(SalesDatabase, spark, place, "spark.slicehouse.sales.")
+        database = _connect(SalesDatabase, spark, place, "spark.slicehouse.sales.")
+        return replace(database, sequences=_settings(spark, "spark.slicehouse.sequences."))
     return DataFolder(spark, place)
 
 
@@ -103,13 +104,14 @@ def open_staging(spark: SparkSession, place: str) -> Staging:
     return Warehouse(spark, place)
 
 
+def _settings(spark: SparkSession, prefix: str) -> dict[str, str]:
+    settings = spark.conf.getAll.items()
+    return {name.removeprefix(prefix): value for name, value in settings if name.startswith(prefix)}
+
+
 def _connect(kind: type[Database], spark: SparkSession, url: str, prefix: str) -> Database:
     """Connection properties are Spark settings, which keeps passwords off the command line."""
-    properties = {
-        name.removeprefix(prefix): value
-        for name, value in spark.conf.getAll.items()
-        if name.startswith(prefix)
-    }
+    properties = _settings(spark, prefix)
     connections = int(properties.pop("connections", kind.connections))
     return kind(spark, url, properties, connections)
 
@@ -121,6 +123,7 @@ OPTIONS = {
     "database": Option("JDBC address of a warehouse database", open=open_warehouse_database),
     "data": Option("folder of exported tables, each called NAME.parquet", open=DataFolder),
     "catalogue": Option("the catalogue's CSV file, or a folder of such files", open=read_csv),
+    "editions": Option("folder that holds a subfolder of CSV files for each state of a catalogue"),
     "inbox": Option("folder with a subfolder of arriving Parquet files for each table"),
     "output": Option("folder to write the result to, which must not exist yet"),
     "day": Option("the day of the slice, as YYYY-MM-DD", date.fromisoformat),

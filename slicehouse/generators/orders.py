@@ -98,16 +98,21 @@ class DrawnOrders(NamedTuple):
 def add_orders(sales: Sales, target: Sales, request: OrderRequest) -> range:
     """Append random orders and their lines to `target`, both or neither, and return the new ids.
 
-    `target` may be `sales` itself. The ids go on from the greatest one in either, counting those of
-    deleted orders that have left lines in `target`.
+    `target` may be `sales` itself. The ids come from its sequence. Without one they go on from the
+    greatest id in either, counting those of deleted orders that have left lines in `target`.
     """
-    named_by_lines = target.stored("order_items").select(F.col("order_id").alias("id"))
-    first_id = next_id(sales.source("orders"), target.stored("orders"), named_by_lines)
+    first_id = target.take_ids("orders", request.count, first_free_order_id(sales, target)).start
     drawn = draw_orders(sales.source("customers"), sales.source("products"), first_id, request)
     target.insert(orders=drawn.orders, order_items=drawn.lines)
     return drawn.ids
 
 
+def first_free_order_id(sales: Sales, target: Sales) -> int:
+    """The id after those of all orders in `sales` and `target`, and those that its lines name."""
+    named_by_lines = target.stored("order_items").select(F.col("order_id").alias("id"))
+    return next_id(sales.source("orders"), target.stored("orders"), named_by_lines)
+
+
 def draw_orders(
     customers: DataFrame, products: DataFrame, first_id: int, request: OrderRequest
 ) -> DrawnOrders:

@@ -18,6 +18,9 @@ from slicehouse.operators.ordered import number_rows
 from slicehouse.sources.protocols import Sales
 from slicehouse.sources.schemas import PRODUCT_ATTRIBUTES
 
+# Up to this many records are drawn by keeping each task's first few, without sorting them all.
+SMALL_DRAW = 10_000
+
 
 @dataclass(frozen=True)
 class ReleaseRequest:
@@ -40,12 +43,16 @@ def release_products(
     Products and marks are stored together, so a stop neither loses nor doubles a product. `target`
     may be `sales` itself. Returns the drawn records with their `product_id`.
     """
-    first_id = next_id(sales.source("products"), target.stored("products"))
+    first_free = next_id(sales.source("products"), target.stored("products"))
     unused = records.join(target.stored("catalogue_downloads"), "record_no", "left_anti")
     available = unused.where(record_status() == AVAILABLE)
     random_order = [Draws(request.seed, ["record_no"]).bits("release"), "record_no"]
-    queue = number_rows(available, random_order, "product_id", start=first_id)
-    drawn = parse(queue.rows.where(F.col("product_id") < first_id + request.count_of(queue.count)))
+    if isinstance(request.size, int) and request.size <= SMALL_DRAW:
+        available = available.orderBy(*random_order).limit(request.size)
+    queue = number_rows(available, random_order, "place", start=0)
+    ids = target.take_ids("products", min(request.count_of(queue.count), queue.count), first_free)
+    drawn = parse(queue.rows.where(F.col("place") < len(ids)))
+    drawn = drawn.withColumn("product_id", F.col("place") + ids.start)
 
     now = timestamp(request.released_at)
     products = drawn.withColumns({"id": F.col("product_id"), "created_dt": now, "last_update": now})

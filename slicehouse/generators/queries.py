@@ -6,11 +6,15 @@ from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from slicehouse.catalogue.records import REJECTED, parse
 from slicehouse.generators import orders, products, subset
+from slicehouse.generators.cycle import CatalogueCycle
 from slicehouse.period import FEED_RUN_TIME
 from slicehouse.scratch import new_folder
 from slicehouse.sources.folder import Data, DataFolder, folder_of
+from slicehouse.sources.schemas import PRODUCT_ATTRIBUTES
 
 DEFAULT_SEED = 1
 
@@ -56,6 +60,34 @@ def catalogue_release_products(
     return products.release_products(sales.catalogue_records(), sales, target, request)
 
 
+def catalogue_cycle(
+    spark: SparkSession,
+    data: Data,
+    first_size: int | Fraction = Fraction(1, 2),
+    second_size: int | Fraction = Fraction(1),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Every catalogue record, and the product it became, after two rounds through the CSV files."""
+    sales, target = folder_of(spark, data), _scratch_folder(spark)
+    cycle = CatalogueCycle(new_folder(spark, "catalogue"), sales, target)
+    cycle.start(sales.catalogue_records())
+
+    def release(round_no: int, size: int | Fraction) -> DataFrame:
+        released = cycle.release(products.ReleaseRequest(size, seed, FEED_RUN_TIME))
+        return released.withColumn("release_round", F.lit(round_no))
+
+    released = release(1, first_size).union(release(2, second_size))
+    stored = released.join(target.stored("products").selectExpr("id AS product_id"), "product_id")
+    return parse(cycle.read()).join(stored, "record_no", "left").select(
+        "record_no",
+        F.expr("if(status = 'downloaded' AND product_id IS NOT NULL, 'released', status) AS status"),
+        *PRODUCT_ATTRIBUTES.names,
+        F.when(F.col("status") == REJECTED, F.col("csv_text")).alias("rejected_text"),
+        "release_round",
+        "product_id",
+    )
+
+
 def sample_customer_subset(
     spark: SparkSession, data: Data, share: float = 0.1, seed: int = DEFAULT_SEED
 ) -> DataFrame:

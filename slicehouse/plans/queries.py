@@ -1,15 +1,21 @@
-"""The daily run on the tables of a data folder."""
+"""The daily run, and a rehearsal of several days, on the tables of a data folder."""
 
 from __future__ import annotations
 
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slicehouse.dimensions.products import ProductDimension
+from slicehouse.functions.dates import days_through
+from slicehouse.operators.narrowing import narrowed
 from slicehouse.period import FEED_RUN_TIME, LAST_DAY
 from slicehouse.plans.daily import Account, run_audit, run_day
+from slicehouse.plans.simulation import copy_with_sequence, simulate_day
+from slicehouse.scratch import new_folder
 from slicehouse.sources.folder import Data, folder_of
+from slicehouse.sources.warehouse import Warehouse
 from slicehouse.staging.queries import FEEDS_STAGED_EARLIER, warehouse_with_staging
 
 
@@ -24,3 +30,29 @@ def warehouse_daily_run(
 
     run_day(folder, warehouse, day, run_time)
     return run_audit(warehouse).read().select(*Account._fields)
+
+
+def simulate_sales_days(
+    spark: SparkSession,
+    data: Data,
+    first: date = date(2022, 5, 2),
+    last: date = date(2022, 5, 4),
+    count: int | None = None,
+    seed: int = 1,
+) -> DataFrame:
+    """The orders of some rehearsed days as staged, with their lines in staging and in the source."""
+    sales = copy_with_sequence(folder_of(spark, data), new_folder(spark, "sales"))
+    warehouse = Warehouse.scratch(spark)
+    count = sales.source("customers").count() if count is None else count
+    for day in days_through(first, last):
+        simulate_day(sales, warehouse, day, count, seed)
+
+    orders = warehouse.staging("orders").read().withColumnRenamed("source_id", "order_id")
+    staged = warehouse.staging("order_items").read().selectExpr("order_id", "true AS is_staged")
+    sold = narrowed(sales.source("order_items"), orders, "order_id").selectExpr("order_id", "false")
+    lines = staged.union(sold).groupBy("order_id").agg(
+        F.count_if("is_staged").alias("staged_lines"),
+        F.count_if(~F.col("is_staged")).alias("source_lines"),
+    )
+    headers = orders.select("order_id", "customer_id", "order_date", "execution_date")
+    return headers.join(lines, "order_id", "left").fillna(0)

@@ -5,12 +5,16 @@ from __future__ import annotations
 import pytest
 
 from slicehouse.catalogue import queries
-from slicehouse.catalogue.records import ingest, parse, read_csv, write_csv
+from slicehouse.catalogue.csv_files import read_csv, write_csv
+from slicehouse.catalogue.records import ingest, parse
+from slicehouse.generators import cycle
+from slicehouse.generators.products import ReleaseRequest
+from slicehouse.generators.queries import catalogue_cycle
 from slicehouse.sources.folder import DataFolder
 from slicehouse.sources.schemas import CATALOGUE_RECORDS
 from tests.awkward import BROKEN_RECORDS
 from tests.brute_force import comparable, edit_distance
-from tests.support import bag, frame
+from tests.support import RUN_TIME, bag, frame, stopped_at, values, write_tables
 
 ENTRY = ("status", "name", "category", "sub_category")
 LONG_NAME = 'a "b", ' * 50_000
@@ -39,20 +43,60 @@ def test_valid_records_are_typed_and_others_keep_their_raw_text(records, warehou
 def test_written_catalogue_reads_back_the_same(spark, records, tmp_path, as_if_large):
     write_csv(parse(records), str(tmp_path / "catalogue"))
     read_back = parse(read_csv(spark, str(tmp_path / "catalogue")))
-    assert bag(read_back, "record_no", *ENTRY) == bag(
+    assert bag(read_back.dropna(), "record_no", *ENTRY) == bag(
         (number, *entry) for number, entry in enumerate(VALID_RECORDS.values(), 1)
     )
+    rejected = bag(read_back.where("status = 'rejected'"), "record_no", "csv_text")
+    assert rejected == bag(enumerate(BROKEN_RECORDS, len(VALID_RECORDS) + 1))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_file_is_read_record_by_record_with_malformed_ones_intact(spark, tmp_path, line_end):
-    texts = ['"two\nlines",c,s,0', "too,few", '12" pipe,c,s,0', "a,b,c,d,e", "last,c,s,1"]
+    texts = ['"unclosed,c,s,0', "next,c,s,0", '"two\nlines",c,s,0', "too,few", "", '12" pipe,c,s,0']
+    texts += ["a,b,c,d,e", '"unclosed again', "last,c,s,1"]
     path = tmp_path / "products.csv"
     header = "Product Name,Category,Sub-Category,downloaded"
     path.write_bytes(line_end.join([header, *texts]).encode())
     assert bag(read_csv(spark, str(path))) == bag(enumerate(texts, 1))
 
 
+def test_broken_records_of_a_suppliers_file_cost_no_valid_one(spark, medium_dir, tmp_path):
+    records = DataFolder(spark, medium_dir).catalogue_records()
+    texts = [text for _, text in sorted(records.collect())]
+    (tmp_path / "products.csv").write_bytes("\n".join(["header", *texts, ""]).encode())
+    read_back = parse(read_csv(spark, str(tmp_path / "products.csv")))
+    assert bag(parse(records).dropna(), *ENTRY) <= bag(read_back, *ENTRY)
+
+
+def test_cycle_releases_every_available_record_once_and_keeps_the_others(spark, awkward_dir):
+    original = parse(DataFolder(spark, awkward_dir).catalogue_records()).collect()
+    rows = catalogue_cycle(spark, awkward_dir).collect()
+
+    assert bag(row[:6] for row in rows) == bag(
+        (no, status.replace("available", "released"), *fields, text if status == "rejected" else None)
+        for no, text, status, *fields in original
+    )
+    released = sorted((row.product_id, row.release_round) for row in rows if row.release_round)
+    first_id = values(DataFolder(spark, awkward_dir).source("products"), "id")[-1] + 1
+    rounds = [1] * -(len(released) // -2) + [2] * (len(released) // 2)
+    assert released == list(enumerate(rounds, first_id))
+
+
+def test_round_that_stopped_before_writing_its_marks_is_only_finished(spark, tmp_path):
+    shop = DataFolder(spark, write_tables(tmp_path / "shop"))
+    catalogue = cycle.CatalogueCycle(str(tmp_path / "editions"), shop, shop)
+    texts = ['"broken', *(f"p{number},c,s,0" for number in range(2, 8))]
+    catalogue.start(frame(spark, CATALOGUE_RECORDS, enumerate(texts, 1)))
+
+    with stopped_at(cycle, "write_csv"):
+        catalogue.release(ReleaseRequest(2, 1, RUN_TIME))
+    assert values(catalogue.release(ReleaseRequest(2, 1, RUN_TIME)), "product_id") == [1, 2]
+    catalogue.release(ReleaseRequest(100, 1, RUN_TIME))
+
+    assert values(shop.source("products"), "name") == [f"p{number}" for number in range(2, 8)]
+    assert bag(parse(catalogue.read()), "status") == {("downloaded",): 6, ("rejected",): 1}
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 def test_near_matches_are_exactly_the_names_one_or_two_edits_apart(request, spark, tables):
     folder = DataFolder(spark, request.getfixturevalue(tables))

@@ -106,7 +106,19 @@ def test_catalogue_file_is_released_and_written_back_marked(run, shop, tmp_path)
 
     assert values(shop.source("products"), "name") == ["Lamp, red", "desk"]
     (written,) = (tmp_path / "out").glob("*.csv")
-    assert written.read_text() == f'{HEADER}\n"Lamp, red",Home,Lamps,1\n'
+    assert written.read_text().splitlines() == [
+        f"{HEADER},record_no,rejected_text",
+        '"Lamp, red",Home,Lamps,1,1,',
+        ",,,,2,broken",
+    ]
+
+
+def test_catalogue_is_cycled_through_its_editions(run, shop, tmp_path):
+    (tmp_path / "in.csv").write_text(f"{HEADER}\nbroken\na,Home,Lamps,0\nb,Home,Lamps,0\n")
+    cycle = "cycle-catalogue --editions {tmp}/editions {sales} --seed 1"
+    assert "1 products" in run(cycle + " --catalogue {tmp}/in.csv")
+    assert "1 products" in run(cycle + " --size 5")
+    assert values(shop.source("products"), "name") == ["a", "b", "desk"]
 
 
 def test_stream_runs_once_over_the_inbox(spark, run, warehouse, tmp_path):

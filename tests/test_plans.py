@@ -1,4 +1,4 @@
-"""The daily run and the backfill."""
+"""The daily run, the backfill and the rehearsal of several days."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ import pytest
 from slicehouse.dimensions.products import dimension_table
 from slicehouse.plans.backfill import backfill, backfill_state
 from slicehouse.plans.daily import run_audit, run_day
+from slicehouse.plans.queries import simulate_sales_days
 from slicehouse.sources.folder import DataFolder
 from slicehouse.sources.tables import Table
 from slicehouse.staging.feeds import FEEDS
@@ -85,3 +86,19 @@ def test_backfill_goes_around_finished_days_and_skips_other_feeds(sales, warehou
         [(march(1), LATER), (march(3), RUN_TIME), (march(3), RUN_TIME), (march(4), LATER)]
     )
     assert backfill(sales, warehouse, march(1), march(4), LATER) == []
+
+
+def test_rehearsed_days_skip_the_ids_that_another_writer_took(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        src_customers=[{"id": 4}, {"id": 5}],
+        src_products=[{"id": number} for number in range(20)],
+        src_orders=[{"id": 7, "customer_id": 4}],
+        src_order_items=[{"order_id": 9, "product_id": 1}],
+    )
+    rows = sorted(simulate_sales_days(spark, data_dir, march(1), march(2)).collect())
+
+    expected = [(10, march(1)), (11, march(1)), (13, march(2)), (14, march(2))]
+    assert [(row.order_id, row.execution_date) for row in rows] == expected
+    assert all(row.customer_id in (4, 5) and row.order_date == row.execution_date for row in rows)
+    assert all(1 <= row.staged_lines == row.source_lines <= 11 for row in rows)

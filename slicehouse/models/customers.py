@@ -3,29 +3,43 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
+from statistics import median
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slicehouse.functions.dates import is_among
 from slicehouse.marts.customers import order_activity
 from slicehouse.scratch import materialize, materialize_with
 from slicehouse.session import run_side_by_side
 
 RECENT_SPANS = (7, 14, 28, 56)
+# A day with over this many times the usual orders holds an import, and not that day's business.
+BULK_FACTOR = 5
+# The model learns from one period before the cutoff, and from so many days before that again.
+LESSON_OFFSETS = (0, 7)
 SEGMENT_SEEDS = (1, 2, 3)
 
+Point = tuple[float, ...]
+
 
 def repeat_purchases(orders: DataFrame, cutoff: date, days_ahead: int) -> DataFrame:
     """The `probability` that each earlier customer orders in the `days_ahead` from `cutoff` on.
 
-    A logistic regression learns the same question one period earlier, where the answer was already
-    known at the cutoff. Later orders only fill `ordered_again`, to judge the prediction by.
+    A logistic regression learns the same question at earlier cutoffs, where the answer was already
+    known at this one. Later orders only fill `ordered_again`, to judge the prediction by.
     """
     per_day = materialize(orders.groupBy("customer_id", "order_date").count().dropna())
-    examples = materialize(_history(per_day, cutoff - timedelta(days=days_ahead), days_ahead))
+    per_day = per_day.withColumn("is_bulk", is_among("order_date", _bulk_days(per_day, cutoff)))
+    lessons = (
+        _history(per_day, cutoff - timedelta(days=days_ahead + offset), days_ahead)
+        for offset in LESSON_OFFSETS
+    )
+    examples = materialize(reduce(DataFrame.union, lessons))
     customers = _history(per_day, cutoff, days_ahead)
 
     outcomes = dict(examples.groupBy("ordered_again").count().collect())
@@ -45,21 +59,34 @@ def repeat_purchases(orders: DataFrame, cutoff: date, days_ahead: int) -> DataFr
     return customers.withColumn("probability", probability).drop("features")
 
 
+def _bulk_days(per_day: DataFrame, cutoff: date) -> list[date]:
+    past = per_day.where(F.col("order_date") < cutoff)
+    orders = dict(past.groupBy("order_date").sum("count").collect())
+    usual = median(orders.values() or [0])
+    return [day for day, count in orders.items() if count > BULK_FACTOR * usual]
+
+
 def _history(per_day: DataFrame, cutoff: date, days_ahead: int) -> DataFrame:
     """What was known about each customer at `cutoff`, and whether they ordered in the days after.
 
-    No feature looks further back than the longest span, so they mean the same at any cutoff.
+    No feature looks further back than the longest span, so they mean the same at any cutoff. The true
+    dates of a bulk day's orders are unknown, so they count evenly for all spans and aren't recent.
     """
     age, orders = F.datediff(F.lit(cutoff), "order_date"), F.col("count")
-    past_age = F.when(age > 0, F.least(age, F.lit(max(RECENT_SPANS))))
-    measures = [F.sum(F.when(age.between(1, span), orders).otherwise(0)) for span in RECENT_SPANS]
-    measures += [F.min(past_age), F.max(past_age)]
+    is_bulk, longest = F.col("is_bulk"), max(RECENT_SPANS)
+    past_age = F.when(age > 0, F.least(F.when(~is_bulk, age), F.lit(longest)))
+
+    def orders_within(span: int) -> Column:
+        share = F.when(age <= 0, 0).when(is_bulk & (age <= longest), span / longest / 2)
+        return F.sum(orders * share.otherwise((age <= span).cast("int")))
+
+    measures = [*map(orders_within, RECENT_SPANS), F.min(past_age), F.max(past_age)]
     return (
         per_day.groupBy("customer_id")
         .agg(
             F.sum(F.when(age > 0, orders)).alias("prior_orders"),
             F.max(F.when(age > 0, F.col("order_date"))).alias("last_order"),
-            F.bool_or(age.between(1 - days_ahead, 0)).alias("ordered_again"),
+            F.bool_or(age.between(1 - days_ahead, 0) & ~is_bulk).alias("ordered_again"),
             F.array(*map(F.log1p, measures)).alias("features"),
         )
         .where(F.isnotnull("last_order"))
@@ -86,9 +113,12 @@ def segments(orders: DataFrame, today: date, count: int) -> DataFrame:
         (measure - mean) / deviation if deviation else F.lit(0.0)
         for measure, (mean, deviation) in zip(measures, spreads, strict=True)
     ]
-    features = array_to_vector(F.array(*scaled)).alias("features")
+    point = F.array(*scaled)
     alike = customers.groupBy("order_count", "recency_days", "active_days").count()
-    points, found = materialize_with(alike.select(features, "count"), points=F.count("*"))
+    points, found = materialize_with(
+        alike.select(point.alias("point"), array_to_vector(point).alias("features"), "count"),
+        points=F.count("*"),
+    )
     if found["points"] < 2:
         return customers.withColumn("segment", F.lit(0))
 
@@ -97,7 +127,36 @@ def segments(orders: DataFrame, today: date, count: int) -> DataFrame:
 
     attempts = run_side_by_side(orders.sparkSession, cluster, SEGMENT_SEEDS)
     best = min(attempts, key=lambda model: model.summary.trainingCost)
-    assigned = best.transform(customers.select("*", features))
-    centres = [tuple(centre) for centre in best.clusterCenters()]
-    by_recency = F.lit([sorted(centres).index(centre) for centre in centres])
-    return assigned.select(*customers.columns, by_recency[F.col("prediction")].alias("segment"))
+    centres = [tuple(centre.tolist()) for centre in best.clusterCenters()]
+    centres = _all_in_use(points, centres, min(count, found["points"]))
+    return customers.withColumn("segment", _nearest(point, centres)["segment"])
+
+
+def _nearest(point: Column, centres: list[Point]) -> Column:
+    """The squared `distance` to the closest of `centres`, and that one's place as `segment`."""
+    options = [
+        F.struct(
+            sum((point[axis] - value) ** 2 for axis, value in enumerate(centre)).alias("distance"),
+            F.lit(number).alias("segment"),
+        )
+        for number, centre in enumerate(centres)
+    ]
+    return F.array_min(F.array(*options))
+
+
+def _all_in_use(points: DataFrame, centres: list[Point], wanted: int) -> list[Point]:
+    """`wanted` sorted centres, each the nearest of some point. K-means may end up with fewer.
+
+    Until then, the point farthest from a shared centre gets its own, and the others are re-centred.
+    """
+    point, weight = F.col("point"), F.col("count")
+    mean = F.array(*(F.sum(point[axis] * weight) / F.sum(weight) for axis in range(len(centres[0]))))
+    while True:
+        centres = sorted(centres)
+        placed = points.select("point", "count", _nearest(point, centres).alias("nearest"))
+        farthest = F.when(F.count("*") > 1, F.max(F.struct("nearest.distance", "point")))
+        groups = placed.groupBy("nearest.segment").agg(mean, farthest).collect()
+        if len(groups) >= wanted:
+            return sorted(centres[segment] for segment, *_ in groups)
+        _, outlier = max(far for *_, far in groups if far)
+        centres = [tuple(outlier), *(tuple(centre) for _, centre, _ in groups)]

@@ -1,7 +1,7 @@
 """Predicting a product's category or sub-category from its name, with naive Bayes.
 
-Training only sums counts, so it takes one pass and gives the same model however the rows are split.
-Terms are hashed, so a model's size is fixed and predicting needs no shuffle.
+A model is a table with a row for each term and label that were seen together. Names are scored by
+joining their terms to it, so neither the vocabulary nor the number of labels has a limit.
 """
 
 from __future__ import annotations
@@ -10,81 +10,95 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.functions.dates import day_of
 from slicehouse.functions.text import tidy_label
 from slicehouse.models.selection import compare
-from slicehouse.scratch import materialize
+from slicehouse.operators.lookup import join_many_to_many, lookup
+from slicehouse.scratch import materialize, materialize_with
 from slicehouse.session import run_side_by_side, spread_if_small
 
-# A model has a weight per label and term bucket. With many labels it gets fewer buckets.
-MOST_BUCKETS = 2**15
-MOST_WEIGHTS = 2**22
-
-Predictor = Callable[[DataFrame], DataFrame]
+# Weights are whole millionths, so that their sum is the same in any order.
+WEIGHT_UNITS = 1e6
+# The logarithm of the largest odds that can be added up as doubles.
+LARGEST_LOG_ODDS = 600.0
 
 
 def words(name: Column) -> Column:
-    """The words of a name. Those of one or two letters are mostly parts of article codes."""
-    return F.regexp_extract_all(name, F.lit(r"\p{L}{3,}"), 0)
+    """The words and numbers of a name, and each of its other signs."""
+    return F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+|\S"), 0)
+
+
+def words_and_pairs(name: Column) -> Column:
+    """The words of a name, and each two that follow each other."""
+    pairs = F.regexp_extract_all(name, F.lit(r"(?<!\S)(?=(\S+\s+\S+))"), 1)
+    return F.concat(words(name), pairs)
 
 
 def letter_groups(name: Column) -> Column:
-    """All runs of four letters or spaces in a name, most of which survive a typo."""
-    padded = F.concat(F.lit(" "), name, F.lit(" "))
-    return F.regexp_extract_all(padded, F.lit(r"(?=([\p{L} ]{4}))"), 1)
+    """All runs of four characters in and around a name, most of which survive a typo."""
+    padded = F.concat(F.lit(" "), name, F.lit("  "))
+    return F.regexp_extract_all(padded, F.lit(r"(?s)(?=(.{4}))"), 1)
 
 
 @dataclass(frozen=True)
 class NameClassifier:
-    """A way to cut lower-case names into terms, and a kind of naive Bayes to learn from them."""
+    """A way to cut names into terms, and how many sightings it takes for a term to be believed.
+
+    Each term is smoothed with `caution` imagined examples that have the labels' usual shares. A term
+    then favours just the labels that it was seen with, which keeps the model sparse.
+    """
 
     terms: Callable[[Column], Column]
-    kind: str
-    smoothing: float
-
-    def train(self, examples: DataFrame) -> Predictor:
-        """Learn `label` from `name`. The result adds `predicted` and `confidence` to named rows."""
-        indexer = StringIndexer(inputCol="label", outputCol="_label", stringOrderType="alphabetAsc")
-        labels = indexer.fit(examples)
-        names = labels.labels
-        if len(names) < 2:
-            only = F.lit(names[0] if names else None).cast("string")
-            fixed = {"predicted": only, "confidence": F.lit(float(len(names)))}
-            return lambda rows: rows.withColumns(fixed)
-
-        buckets = max(1, min(MOST_BUCKETS, MOST_WEIGHTS // len(names)))
-        hashing = HashingTF(
-            inputCol="_terms", outputCol="features", numFeatures=buckets, binary=True
-        )
+    caution: float
 
-        def with_features(rows: DataFrame) -> DataFrame:
-            return hashing.transform(rows.withColumn("_terms", self.terms(F.lower("name"))))
+    def predict(self, examples: DataFrame, names: DataFrame) -> DataFrame:
+        """Learn `label` from `name`, and give each distinct one of `names` its likeliest label.
 
-        learner = NaiveBayes(labelCol="_label", smoothing=self.smoothing, modelType=self.kind)
-        model = learner.fit(with_features(labels.transform(examples)))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=names)
-        confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+        Returns `name`, `predicted` and `confidence`; no rows if there are no examples.
+        """
+        sizes, found = materialize_with(
+            examples.groupBy("label").agg(F.count("*").alias("size")), total=F.sum("size")
+        )
+        priors = sizes.select("label", (F.col("size") / found["total"]).alias("prior"))
+        seen = self._with_terms(examples).groupBy("term", "label").count()
+        weight = F.log1p(F.col("count") / self.caution / F.col("prior")) * WEIGHT_UNITS
+        model = materialize(
+            lookup(seen, priors, "label", keys_like=examples).withColumn("weight", F.floor(weight))
+        )
 
-        def predict(rows: DataFrame) -> DataFrame:
-            scored = naming.transform(model.transform(with_features(rows)))
-            return scored.select(*rows.columns, "predicted", confidence)
+        # Of the labels that no term of a name speaks for, only the commonest one can win.
+        label, prior = priors.orderBy(F.desc("prior"), "label").first() or (None, None)
+        names = spread_if_small(names.select("name").distinct(), "name")
+        unprompted = names.where(F.lit(prior) > 0).select("name", *map(F.lit, (label, prior, 0)))
+        votes = join_many_to_many(self._with_terms(names), model, "term")
+        evidence = F.log("prior") + F.sum("weight") / WEIGHT_UNITS
+        candidates = (
+            votes.select("name", "label", "prior", "weight")
+            .union(unprompted)
+            .groupBy("name", "label", "prior")
+            .agg(evidence.alias("evidence"))
+        )
 
-        return predict
+        odds = F.exp(F.least("evidence", F.lit(LARGEST_LOG_ODDS)))
+        of_the_others = F.greatest(1 - F.sum("prior"), F.lit(0.0))
+        return candidates.groupBy("name").agg(
+            F.min(F.struct(-F.col("evidence"), "label"))["label"].alias("predicted"),
+            F.round(F.max(odds) / (F.sum(odds) + of_the_others), 9).alias("confidence"),
+        )
+
+    def _with_terms(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("term", F.explode(F.array_distinct(self.terms(F.col("name")))))
 
 
 CANDIDATES = {
-    "A": NameClassifier(words, "multinomial", smoothing=0.3),
-    "B": NameClassifier(words, "complement", smoothing=1.0),
-    "C": NameClassifier(letter_groups, "multinomial", smoothing=0.05),
+    "A": NameClassifier(words, caution=1.0),
+    "B": NameClassifier(words_and_pairs, caution=8.0),
+    "C": NameClassifier(letter_groups, caution=8.0),
 }
-# The complement kind learns a label from all names that lack it, so it needs the fewest examples.
-CATEGORY_CLASSIFIER = CANDIDATES["B"]
+CATEGORY_CLASSIFIER = NameClassifier(words, caution=4.0)
 
 
 def predict_categories(products: DataFrame, test_from: date) -> DataFrame:
@@ -95,24 +109,33 @@ def predict_categories(products: DataFrame, test_from: date) -> DataFrame:
         .when(day_of("created_dt") < test_from, "train")
         .otherwise("test")
     )
-    named = spread_if_small(products.where(F.isnotnull("name")))
-    rows = named.select("id", split.alias("split"), label.alias("label"), "name")
-    predict = CATEGORY_CLASSIFIER.train(rows.where(F.col("split") == "train"))
-    return predict(rows).drop("name")
+    rows = products.where(F.isnotnull("name")).select(
+        "id", split.alias("split"), label.alias("label"), _caseless_name()
+    )
+    predictions = CATEGORY_CLASSIFIER.predict(rows.where(F.col("split") == "train"), rows)
+    labelled = lookup(rows, materialize(predictions), "name", "left")
+    return labelled.drop("name").fillna({"confidence": 0.0})
 
 
 def compare_sub_category_models(products: DataFrame, test_from: date) -> DataFrame:
     """Train the candidates on products created before `test_from`, and score them on the others."""
-    labelled = products.dropna(subset=["name", "sub_category"]).withColumnRenamed(
-        "sub_category", "label"
-    )
+    labelled = products.dropna(subset=["name", "sub_category"])
     is_example = (day_of("created_dt") < test_from).eqNullSafe(True)
-    examples = labelled.where(is_example)
-    predictors = run_side_by_side(
-        products.sparkSession, lambda candidate: candidate.train(examples), CANDIDATES.values()
+    examples, held_out = (
+        labelled.where(part).select("id", F.col("sub_category").alias("label"), _caseless_name())
+        for part in (is_example, ~is_example)
     )
 
-    tested = spread_if_small(labelled.where(~is_example).select("id", "label", "name"))
-    for model, predict in zip(CANDIDATES, predictors, strict=True):
-        tested = predict(tested).drop("confidence").withColumnRenamed("predicted", model)
+    def predict(model: str) -> DataFrame:
+        predictions = CANDIDATES[model].predict(examples, held_out)
+        return materialize(predictions.select("name", F.col("predicted").alias(model)))
+
+    tested = held_out
+    for predictions in run_side_by_side(products.sparkSession, predict, CANDIDATES):
+        tested = lookup(tested, predictions, "name", "left", keys_like=held_out)
     return compare(materialize(tested.drop("name")), list(CANDIDATES))
+
+
+def _caseless_name() -> Column:
+    """Going through upper case first makes ß equal to SS."""
+    return F.lower(F.upper("name")).alias("name")

@@ -10,79 +10,72 @@ from slicehouse.operators.latest import top_per
 from slicehouse.operators.lookup import lookup
 from slicehouse.operators.ordered import number_rows
 from slicehouse.operators.repeat import repeat_rows
-from slicehouse.operators.salting import HotKeys
 from slicehouse.scratch import materialize, materialize_with
 
-# A pair makes a rule if it is in this many baskets and is this share of the first product's pairs.
-MIN_BASKETS = 3
-MIN_SHARE = 0.02
+# A pair's first baskets count for nothing. Any two products of one large order share a basket.
+DISCOUNT = 2
 # Baskets added to a product's own, so that rules from little evidence weigh less.
 CAUTION = 20
-# Weights are whole millionths, so that their sum is the same in any order.
-WEIGHT_UNITS = 1e6
 
 
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
     """The `count` best-scoring products for each customer, of those that only others have bought.
 
     `purchases` are order lines with their `customer_id`. A product's score is the share of all
-    customers who bought it, plus the weights of the rules that lead to it from the customer's own
-    products. A product that no rule leads to can only win by popularity, so it is enough to add as
-    many of the most popular ones as the customer owns, plus `count`: the result is exact.
+    customers who bought it, plus the weight of the strongest rule that leads to it from one of the
+    customer's own products.
+
+    No rule is left out of that. But as only the strongest one counts, a winner is sure to be near the
+    top of some product's rules: behind at most the products owned and the other winners. So only
+    that many rules per product are read, and the result is exact.
     """
     purchases = materialize(purchases.select("customer_id", "order_id", "product_id"))
     owned = materialize(purchases.select("customer_id", "product_id").distinct())
     customers, found = materialize_with(
         owned.groupBy("customer_id").agg(F.count("*").alias("owned")), customers=F.count("*")
     )
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    popular = number_rows(buyers, [F.desc("buyers"), "product_id"], "rank", start=0)
-
-    suggestions = popular.rows.selectExpr("product_id AS suggested", "buyers")
-    rules = materialize(lookup(materialize(_rules(purchases)), suggestions, "suggested"))
-    by_rules = lookup(owned, rules, "product_id")
-    depth = F.least(F.col("owned") + count, F.lit(popular.count))
-    by_popularity = lookup(repeat_rows(customers, depth, "rank"), popular.rows, "rank", "left")
-    votes = (
-        by_rules.selectExpr("customer_id", "suggested", "weight", "buyers", "false")
-        .union(by_popularity.selectExpr(*owned.columns, "0", "buyers", "false"))
-        .union(owned.selectExpr(*owned.columns, "0", "0", "true"))
-        .toDF(*owned.columns, "weight", "buyers", "is_owned")
+    rules = _ranked_rules(purchases, owned, found["customers"])
+    spans = rules.groupBy("product_id").agg(F.min("rule").alias("first"), F.count("*").alias("size"))
+    spans, popular = materialize_with(
+        spans, size=F.max(F.when(F.isnull("product_id"), F.col("size")))
     )
 
-    # Only the largest customers have several lanes. So the task that adds up a customer's votes can
-    # also pick the best of them, and little is left for the shuffle that follows.
-    in_lanes = HotKeys.of(owned, "customer_id").with_one_salt(votes, "lane", by="product_id")
-    score = F.sum("weight") / WEIGHT_UNITS + F.max("buyers") / max(found["customers"], 1)
+    leads = lookup(lookup(owned, customers, "customer_id"), spans, "product_id", keys_like=owned)
+    by_popularity = customers.withColumns({"first": F.lit(0), "size": F.lit(popular["size"] or 0)})
+    leads = leads.drop("product_id").unionByName(by_popularity)
+    read = repeat_rows(leads, F.least("size", F.col("owned") + count), "step")
+    votes = lookup(read.selectExpr("customer_id", "first + step AS rule"), rules, "rule")
+
     candidates = (
-        in_lanes.withColumn("lane", F.hash("customer_id", "lane"))
-        .repartition("lane")
-        .groupBy("customer_id", "lane", "product_id")
-        .agg(score.alias("score"), F.bool_or("is_owned").alias("is_owned"))
+        votes.selectExpr("customer_id", "suggested AS product_id", "score")
+        .unionByName(owned, allowMissingColumns=True)
+        .groupBy(*owned.columns)
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")
     )
     best = top_per(candidates, ["customer_id"], [F.desc("score"), "product_id"], count)
     return best.select("customer_id", "place", "product_id", "score")
 
 
-def _rules(lines: DataFrame) -> DataFrame:
-    """How much likelier than usual a basket holds `suggested` if it holds `product_id`."""
-    beyond_chance = F.col("pair_baskets") * (1 - 1 / F.col("lift"))
+def _ranked_rules(purchases: DataFrame, owned: DataFrame, customers: int) -> DataFrame:
+    """The `score` of `suggested` for owners of `product_id`, numbered as `rule` from best to worst.
+
+    The rules of one product are consecutive. Those of the null product come first; they hold for
+    everybody, and score by popularity alone.
+    """
+    buyers = owned.groupBy(F.col("product_id").alias("suggested"))
+    shares = materialize(buyers.agg((F.count("*") / max(customers, 1)).alias("score")))
+
+    beyond_chance = F.col("pair_baskets") * (1 - 1 / F.col("lift")) - DISCOUNT
     both_ways = F.stack(
         F.lit(2), "product_a", "product_b", "baskets_a", "product_b", "product_a", "baskets_b"
     )
     directed = materialize(
-        product_pairs(lines, MIN_BASKETS).select(
-            both_ways.alias("product_id", "suggested", "baskets"),
-            "pair_baskets",
-            beyond_chance.alias("beyond_chance"),
-        )
-    )
-    totals = directed.groupBy("product_id").agg(F.sum("pair_baskets").alias("all_pairs"))
-    weight = F.floor(WEIGHT_UNITS * F.col("beyond_chance") / (F.col("baskets") + CAUTION))
-    return (
-        lookup(directed, totals, "product_id")
-        .where(F.col("pair_baskets") >= MIN_SHARE * F.col("all_pairs"))
-        .select("product_id", "suggested", weight.alias("weight"))
-        .where(F.col("weight") > 0)
+        product_pairs(purchases, DISCOUNT + 1)
+        .where(beyond_chance > 0)
+        .select(both_ways.alias("product_id", "suggested", "baskets"), beyond_chance.alias("excess"))
     )
+    score = F.col("score") + F.col("excess") / (F.col("baskets") + CAUTION)
+    rules = lookup(directed, shares, "suggested").select("product_id", "suggested", score.alias("score"))
+    order = ["product_id", F.desc("score"), "suggested"]
+    return number_rows(rules.unionByName(shares, True), order, "rule", start=0).rows

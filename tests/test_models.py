@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from statistics import fmean
 
 import numpy as np
@@ -13,6 +13,7 @@ import pytest
 from slicehouse.functions.dates import days_through
 from slicehouse.models import queries
 from slicehouse.models.demand import forecast
+from slicehouse.models.recommendations import CAUTION, DISCOUNT
 from slicehouse.models.selection import compare
 from tests.support import bag, frame, march, sql, write_tables
 
@@ -71,6 +72,19 @@ def test_one_label_or_none_needs_no_training(spark, tmp_path, created, predicted
     assert bag(rows, "predicted") == {(predicted,): 1}
 
 
+@pytest.mark.parametrize(
+    "names", [["TV 55", "PC 12", "A4 80", "椅子"], [f"article{number}" for number in range(2000)]]
+)
+def test_short_words_digits_and_any_number_of_labels_are_learned(spark, tmp_path, names):
+    products = [
+        {"id": 2 * n + bool(created), "name": name, "category": f"c{n}", "created_dt": created}
+        for n, name in enumerate(names)
+        for created in (datetime(2022, 1, 1), None)
+    ]
+    rows = queries.product_category_model(spark, write_tables(tmp_path, src_products=products))
+    assert bag(rows.selectExpr("predicted = label")) == {(True,): len(products)}
+
+
 def test_candidates_are_scored_on_held_out_products(spark, medium_dir, relabelled_dir):
     rows = queries.train_and_choose_model(spark, medium_dir).collect()
     scores = {m: 10 * fmean(r.predicted == r.label for r in rows if r.model == m) for m in "ABC"}
@@ -132,14 +146,27 @@ def test_forecast_stands_beside_true_counts_and_the_four_week_mean(spark, awkwar
     assert bag(rows.drop("forecast")) == bag(sql(awkward_dir, expected))
 
 
-def test_repeat_purchases_are_ranked_well_without_seeing_later_orders(spark, medium_dir, tmp_path):
-    rows = queries.repeat_purchase_model(spark, medium_dir).collect()
+def assert_ranked_and_calibrated(rows):
     came_back = np.array([row.probability for row in rows if row.ordered_again])
     stayed_away = np.array([row.probability for row in rows if not row.ordered_again])
 
     area_under_curve = (np.sign(came_back[:, None] - stayed_away).mean() + 1) / 2
     assert area_under_curve >= 0.75
     assert abs(fmean(row.probability - row.ordered_again for row in rows)) <= 0.15
+
+
+@pytest.mark.parametrize("bulk_day", [march(17), date(2022, 2, 25)])
+def test_bulk_import_does_not_mislead_repeat_purchases(spark, medium_dir, tmp_path, bulk_day):
+    orders = table_rows(medium_dir, "src_orders")
+    for order in orders[::3]:
+        order["order_date"] = bulk_day
+    data_dir = write_tables(tmp_path, src_orders=orders)
+    assert_ranked_and_calibrated(queries.repeat_purchase_model(spark, data_dir).collect())
+
+
+def test_repeat_purchases_are_ranked_well_without_seeing_later_orders(spark, medium_dir, tmp_path):
+    rows = queries.repeat_purchase_model(spark, medium_dir).collect()
+    assert_ranked_and_calibrated(rows)
     blind_dir = without_orders_from(date(2022, 4, 1), medium_dir, tmp_path)
     blind = bag(queries.repeat_purchase_model(spark, blind_dir), "customer_id", "probability")
     assert blind == bag((row.customer_id, row.probability) for row in rows)
@@ -168,11 +195,10 @@ def test_segments_are_compact(spark, medium_dir):
     assert ((points - means[segments]) ** 2).sum() <= 0.3 * (points**2).sum()
 
 
-@pytest.mark.parametrize("kinds", [1, 5])
-def test_each_of_a_few_kinds_of_customer_is_a_segment(spark, tmp_path, kinds):
-    """Nearly all customers are of the first kind."""
-    days = [1] * 300 + list(range(2, kinds + 1))
-    orders = [(n, n, date(2022, 4, day), None, None, None) for n, day in enumerate(days)]
+@pytest.mark.parametrize("ages", [[30] * 300, [30] * 300 + [29, 28, 27, 26], [1, 2, 3, 60, 3000]])
+def test_each_of_a_few_kinds_of_customer_is_a_segment(spark, tmp_path, ages):
+    kinds = len(set(ages))
+    orders = [(n, n, date(2022, 5, 1) - timedelta(days=age)) for n, age in enumerate(ages)]
     rows = queries.customer_segments(spark, write_tables(tmp_path, src_orders=orders))
     by_recency = sorted(bag(rows, "recency_days", "segment"))
     assert [segment for _, segment in by_recency] == list(range(kinds))
@@ -213,6 +239,39 @@ def test_recommendations_beat_the_best_sellers(spark, medium_dir):
     assert hits >= 1.2 * sum(bool(popular & bought) for _, popular, bought in outcomes)
 
 
+def test_recommendations_are_the_best_under_all_rules(spark, small_dir):
+    past = """
+        SELECT customer_id, order_id, product_id
+        FROM src_order_items JOIN src_orders ON id = order_id WHERE order_date < '2022-04-01'
+    """
+    best_scores = f"""
+        WITH past AS ({past}), owned AS (SELECT DISTINCT customer_id, product_id FROM past),
+        baskets AS (
+            SELECT *, count(*) OVER (PARTITION BY product_id) AS n,
+                   count(DISTINCT order_id) OVER () AS total
+            FROM (SELECT DISTINCT order_id, product_id FROM past)
+        ), rules AS (
+            SELECT a.product_id, b.product_id AS suggested,
+                   (count(*) - a.n * b.n / a.total - {DISCOUNT}) / (a.n + {CAUTION}) AS weight
+            FROM baskets AS a JOIN baskets AS b USING (order_id)
+            GROUP BY a.product_id, b.product_id, a.n, b.n, a.total
+        ), strongest AS (
+            SELECT customer_id, suggested AS product_id, max(weight) AS weight
+            FROM owned JOIN rules USING (product_id) GROUP BY ALL
+        ), shares AS (
+            SELECT product_id, count(*) / (SELECT count(DISTINCT customer_id) FROM owned) AS share
+            FROM owned GROUP BY product_id
+        )
+        SELECT customer_id, share + greatest(weight, 0) AS score
+        FROM (SELECT DISTINCT customer_id FROM owned) CROSS JOIN shares
+        ANTI JOIN owned USING (customer_id, product_id)
+        LEFT JOIN strongest USING (customer_id, product_id)
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY score DESC) <= 10
+    """
+    found = queries.product_recommendations(spark, small_dir).select("customer_id", "score")
+    assert np.allclose(sorted(found.collect()), sorted(sql(small_dir, best_scores)), rtol=1e-12)
+
+
 def test_recommendations_cope_with_awkward_orders(spark, awkward_dir):
     assert max(len(recommended) for recommended, *_ in recommendations(spark, awkward_dir)) == 10
 

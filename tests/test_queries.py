@@ -1,4 +1,7 @@
-"""Every ready-made query, on ordinary, awkward and empty tables, against its SQL statement."""
+"""Every ready-made query, on ordinary, awkward and empty tables, against its SQL statement.
+
+The awkward tables are treated as large ones, so that they take the plans that a cluster would.
+"""
 
 from __future__ import annotations
 
@@ -10,23 +13,39 @@ from contextvars import copy_context
 from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
-import slicehouse
-from slicehouse.queries import QUERIES
+from slicehouse.queries import AREAS, QUERIES
 from slicehouse.statements import statement_file, statement_of
-from tests.support import assert_same_rows
+from tests.support import AS_IF_LARGE, assert_same_rows
 
 STATED = [name for name, query in QUERIES.items() if statement_file(query).exists()]
 UNSTATED = [name for name in QUERIES if name not in STATED]
 QUERIES_AT_ONCE = 6
+DOCUMENTED = {
+    name: (summary, columns)
+    for name, summary, columns in re.findall(
+        r"^\| `(\w+)` \| (.+) \| (.+) \|$",
+        (Path(__file__).parents[1] / "docs" / "queries.md").read_text(),
+        re.MULTILINE,
+    )
+}
+
+
+def assert_documented_columns(name: str, result) -> None:
+    columns = from_arrow_schema(result.schema, prefer_timestamp_ntz=True)
+    assert ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in columns) == DOCUMENTED[name][1]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+def results(request, spark, awkward_dir) -> Iterator[dict[tuple[str, str], Future]]:
     """The results that the selected tests ask for, worked out several at a time."""
+    large = spark.newSession()
+    for setting, value in AS_IF_LARGE.items():
+        large.conf.set(setting, value)
 
     def run(name: str, data_dir: str):
-        return QUERIES[name](spark, data_dir).toArrow()
+        return QUERIES[name](large if data_dir == awkward_dir else spark, data_dir).toArrow()
 
     wanted = [
         (test.callspec.params["name"], test.callspec.params["tables"])
@@ -45,6 +64,7 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("name", STATED)
 def test_query_returns_what_its_statement_does(request, results, name, tables):
     result = results[name, tables].result()
+    assert_documented_columns(name, result)
     assert_same_rows(result, statement_of(QUERIES[name]), request.getfixturevalue(tables))
 
 
@@ -52,15 +72,16 @@ def test_query_returns_what_its_statement_does(request, results, name, tables):
 @pytest.mark.parametrize("name", UNSTATED)
 def test_query_without_a_statement_copes_with_empty_tables(results, name, tables):
     rows_for_the_calendar = {"approx_distinct_buyers": 120}
-    assert results[name, tables].result().num_rows == rows_for_the_calendar.get(name, 0)
+    result = results[name, tables].result()
+    assert_documented_columns(name, result)
+    assert result.num_rows == rows_for_the_calendar.get(name, 0)
 
 
 def test_every_statement_belongs_to_a_query():
-    statements = Path(slicehouse.__file__).parent.rglob("*.sql")
+    statements = (path for area in AREAS for path in Path(area.__file__).parent.rglob("*.sql"))
     assert sorted(path.stem for path in statements) == sorted(STATED)
 
 
 def test_documentation_says_what_every_query_returns():
-    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
-    documented = dict(re.findall(r"^\| `(\w+)` \| (.+) \|$", documentation, re.MULTILINE))
+    documented = {name: summary for name, (summary, _) in DOCUMENTED.items()}
     assert documented == {name: inspect.getdoc(q).splitlines()[0] for name, q in QUERIES.items()}

@@ -6,7 +6,7 @@ shards reply in parcels too. Blocks are bucketed, so the replies come to them an
 shuffled. A shard sees a key once per block at most, however common it is.
 
 A task needs about thirty times the size of a block in memory. Larger blocks make for fewer and
-fuller parcels, so give a corpus of many terabytes blocks as large as the executors allow.
+fuller parcels, so they grow with the square root of the corpus, as far as ordinary executors allow.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,12 @@ from pyspark.sql import DataFrame
 
 from slicehouse.llm.batches import as_bytes
 from slicehouse.scratch import new_folder
-from slicehouse.session import shuffle_partitions
+from slicehouse.session import estimated_bytes, shuffle_partitions
 from slicehouse.sources.schemas import BIGINT, schema
 
-BLOCK_BYTES = 4 * 2**20
+SMALLEST_BLOCK, LARGEST_BLOCK = 4 * 2**20, 32 * 2**20
+# The bytes of text that a parcel should stand for.
+PARCEL_BYTES = 1000
 
 
 @dataclass(frozen=True)
@@ -38,8 +41,11 @@ class Blocks:
     shards: int
 
     @classmethod
-    def of(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
+    def of(cls, texts: DataFrame, block_bytes: int | None = None) -> Blocks:
         """Store `texts` in the shared folder, in blocks of `block_bytes` plus one text at most."""
+        if block_bytes is None:
+            balanced = isqrt(PARCEL_BYTES * estimated_bytes(texts))
+            block_bytes = min(max(balanced, SMALLEST_BLOCK), LARGEST_BLOCK)
         spark, encoded = texts.sparkSession, as_bytes(texts)
         numbered = encoded.mapInArrow(
             partial(_numbered, block_bytes), schema(encoded.schema, block=BIGINT)

@@ -17,15 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.llm.backoff import BackoffAutomaton, Tokenized
-from slicehouse.llm.blocks import (
-    BLOCK_BYTES,
-    Blocks,
-    group_value,
-    parcels,
-    per_group,
-    senders,
-    unpacked,
-)
+from slicehouse.llm.blocks import Blocks, group_value, parcels, per_group, senders, unpacked
 from slicehouse.llm.documents import ids_and_texts, store
 
 LOCAL_COUNTS = "shard bigint, length bigint, block bigint, keys array<bigint>, counts array<int>"
@@ -53,7 +45,7 @@ def score_documents(
     training: Column,
     order: int = 2,
     strength: float = 1000.0,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Learn n-grams of up to `order` tokens from the rows where `training` is true, and score all.
 

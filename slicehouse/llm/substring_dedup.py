@@ -20,15 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicehouse.llm.blocks import (
-    BLOCK_BYTES,
-    Blocks,
-    group_value,
-    parcels,
-    per_group,
-    senders,
-    unpacked,
-)
+from slicehouse.llm.blocks import Blocks, group_value, parcels, per_group, senders, unpacked
 from slicehouse.llm.documents import ids_and_texts, store
 from slicehouse.llm.hashing import GOLDEN, places_in_sequences, window_hashes, word_hashes
 
@@ -42,7 +34,7 @@ WORD_WITH_SPACING = re.compile(rb"\S+\s*")
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window: int = 13, first_length: int = 4, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, window: int = 13, first_length: int = 4, block_bytes: int | None = None
 ) -> DataFrame:
     """Cut out each word covered by `window` words that a document with a smaller id has as well.
 

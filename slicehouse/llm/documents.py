@@ -11,7 +11,7 @@ from slicehouse.scratch import materialize
 from slicehouse.session import spread_if_small
 
 # Runs of ASCII white space, except for the lone spaces that need no replacing.
-IRREGULAR_SPACING = r"[\x09-\x0D\x20]{2,}|[\x09-\x0D]"
+IRREGULAR_SPACING = r"[ \t\n\x0B\f\r](?:[ \t\n\x0B\f\r]+|(?<! ))"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

@@ -1,8 +1,8 @@
 """Reading and writing the catalogue as CSV files, without losing a record or its number.
 
 A supplier's file has the four columns of `HEADER`, and its records are numbered in file order. The
-files written here have two more: the record's number, and for a rejected record its raw text, quoted
-so that it can't harm its neighbours.
+files written here have two more: the record's number, and for a rejected record its raw text,
+quoted so that it can't harm its neighbours.
 """
 
 from __future__ import annotations

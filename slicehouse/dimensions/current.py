@@ -32,7 +32,8 @@ def merge_into_current(warehouse: Warehouse, feed: str, staged: DataFrame) -> No
     """
     table = current_table(warehouse, feed)
     journal = warehouse.journal(table.name, table)
-    known = having_ids(table.read(), staged, "source_id").withColumn("month", table.partitioning.value)
+    known = having_ids(table.read(), staged, "source_id")
+    known = known.withColumn("month", table.partitioning.value)
     arriving = staged.withColumn("first_staged", F.col("execution_date"))
     newest = latest_per(
         known.unionByName(arriving, allowMissingColumns=True),

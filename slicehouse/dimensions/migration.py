@@ -37,9 +37,9 @@ class Takeover(NamedTuple):
 def take_over(old: DataFrame, warehouse: Warehouse) -> Takeover:
     """Replace the product dimension by an `old` one, and go on from its keys and days.
 
-    Of the rows for one id and day, the one loaded last stays, and all versions are dated anew. An id
-    keeps its smallest key. `dds.retired_product_keys` leads from its other keys to that one, for
-    facts that still use them, and none of them is ever given out again. `old` is read several times.
+    Of the rows for one id and day, the one loaded last stays, and all versions are dated anew. An
+    id keeps its smallest key. `dds.retired_product_keys` leads from its other keys to that one, for
+    facts that still use them, and none is ever given out again. `old` is read several times.
     """
     newest = ["processed_dttm", "valid_from", *ATTRIBUTES]
     single = latest_per(old, VERSION_KEY, newest, sk=F.min("sk"), old_rows=F.count("*"))

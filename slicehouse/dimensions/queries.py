@@ -127,8 +127,8 @@ def dds_products_publish(spark: SparkSession, data: Data, day: date = LAST_DAY)
     sent.append(publish(dimension.table.read(), copy))
 
     columns = ("action", "id", "execution_date", *ATTRIBUTES, "valid_from", "valid_to")
-    numbered = (own.select(F.lit(n).alias("publication"), *columns) for n, own in enumerate(sent, 1))
-    return reduce(DataFrame.union, numbered)
+    numbered = (changes.withColumn("publication", F.lit(n)) for n, changes in enumerate(sent, 1))
+    return reduce(DataFrame.union, numbered).select("publication", *columns)
 
 
 def dds_products_takeover(spark: SparkSession, data: Data) -> DataFrame:

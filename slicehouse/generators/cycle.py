@@ -43,9 +43,8 @@ class CatalogueCycle:
         If the round before stopped between storing its products and writing its marks, this one
         only finishes it. So repeating a call after a stop gives what one call would have.
         """
-        records = self.read()
-        available = records.where(record_status() == AVAILABLE)
-        released = self.target.stored("catalogue_downloads").join(available, "record_no", "left_semi")
+        records, marks = self.read(), self.target.stored("catalogue_downloads")
+        released = marks.join(records.where(record_status() == AVAILABLE), "record_no", "left_semi")
         if released.isEmpty():
             released = release_products(records, self.sales, self.target, request)
         self._write(current_catalogue(records, self.target))

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicehouse.catalogue.records import REJECTED, parse
+from slicehouse.catalogue.records import DOWNLOADED, REJECTED, parse
 from slicehouse.generators import orders, products, subset
 from slicehouse.generators.cycle import CatalogueCycle
 from slicehouse.period import FEED_RUN_TIME
@@ -78,9 +78,10 @@ def catalogue_cycle(
 
     released = release(1, first_size).union(release(2, second_size))
     stored = released.join(target.stored("products").selectExpr("id AS product_id"), "product_id")
+    is_released = (F.col("status") == DOWNLOADED) & F.isnotnull("product_id")
     return parse(cycle.read()).join(stored, "record_no", "left").select(
         "record_no",
-        F.expr("if(status = 'downloaded' AND product_id IS NOT NULL, 'released', status) AS status"),
+        F.when(is_released, "released").otherwise(F.col("status")).alias("status"),
         *PRODUCT_ATTRIBUTES.names,
         F.when(F.col("status") == REJECTED, F.col("csv_text")).alias("rejected_text"),
         "release_round",

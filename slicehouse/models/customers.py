@@ -69,8 +69,8 @@ def _bulk_days(per_day: DataFrame, cutoff: date) -> list[date]:
 def _history(per_day: DataFrame, cutoff: date, days_ahead: int) -> DataFrame:
     """What was known about each customer at `cutoff`, and whether they ordered in the days after.
 
-    No feature looks further back than the longest span, so they mean the same at any cutoff. The true
-    dates of a bulk day's orders are unknown, so they count evenly for all spans and aren't recent.
+    No feature looks further back than the longest span, so they mean the same at any cutoff. The
+    true dates of a bulk day's orders are unknown, so they are spread over twice that span.
     """
     age, orders = F.datediff(F.lit(cutoff), "order_date"), F.col("count")
     is_bulk, longest = F.col("is_bulk"), max(RECENT_SPANS)
@@ -149,8 +149,8 @@ def _all_in_use(points: DataFrame, centres: list[Point], wanted: int) -> list[Po
 
     Until then, the point farthest from a shared centre gets its own, and the others are re-centred.
     """
-    point, weight = F.col("point"), F.col("count")
-    mean = F.array(*(F.sum(point[axis] * weight) / F.sum(weight) for axis in range(len(centres[0]))))
+    point, weight, axes = F.col("point"), F.col("count"), range(len(centres[0]))
+    mean = F.array(*(F.sum(point[axis] * weight) / F.sum(weight) for axis in axes))
     while True:
         centres = sorted(centres)
         placed = points.select("point", "count", _nearest(point, centres).alias("nearest"))

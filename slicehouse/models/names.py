@@ -47,8 +47,8 @@ def letter_groups(name: Column) -> Column:
 class NameClassifier:
     """A way to cut names into terms, and how many sightings it takes for a term to be believed.
 
-    Each term is smoothed with `caution` imagined examples that have the labels' usual shares. A term
-    then favours just the labels that it was seen with, which keeps the model sparse.
+    Each term is smoothed with `caution` imagined examples that have the labels' usual shares. A
+    term then favours just the labels that it was seen with, which keeps the model sparse.
     """
 
     terms: Callable[[Column], Column]

@@ -25,9 +25,9 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     customers who bought it, plus the weight of the strongest rule that leads to it from one of the
     customer's own products.
 
-    No rule is left out of that. But as only the strongest one counts, a winner is sure to be near the
-    top of some product's rules: behind at most the products owned and the other winners. So only
-    that many rules per product are read, and the result is exact.
+    No rule is left out of that. But as only the strongest one counts, a winner is sure to be near
+    the top of some product's rules: behind at most the products owned and the other winners. So
+    only that many rules per product are read, and the result is exact.
     """
     purchases = materialize(purchases.select("customer_id", "order_id", "product_id"))
     owned = materialize(purchases.select("customer_id", "product_id").distinct())
@@ -35,9 +35,9 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
         owned.groupBy("customer_id").agg(F.count("*").alias("owned")), customers=F.count("*")
     )
     rules = _ranked_rules(purchases, owned, found["customers"])
-    spans = rules.groupBy("product_id").agg(F.min("rule").alias("first"), F.count("*").alias("size"))
     spans, popular = materialize_with(
-        spans, size=F.max(F.when(F.isnull("product_id"), F.col("size")))
+        rules.groupBy("product_id").agg(F.min("rule").alias("first"), F.count("*").alias("size")),
+        size=F.max(F.when(F.isnull("product_id"), F.col("size"))),
     )
 
     leads = lookup(lookup(owned, customers, "customer_id"), spans, "product_id", keys_like=owned)
@@ -66,16 +66,17 @@ def _ranked_rules(purchases: DataFrame, owned: DataFrame, customers: int) -> Dat
     buyers = owned.groupBy(F.col("product_id").alias("suggested"))
     shares = materialize(buyers.agg((F.count("*") / max(customers, 1)).alias("score")))
 
-    beyond_chance = F.col("pair_baskets") * (1 - 1 / F.col("lift")) - DISCOUNT
+    excess = F.col("pair_baskets") * (1 - 1 / F.col("lift")) - DISCOUNT
     both_ways = F.stack(
         F.lit(2), "product_a", "product_b", "baskets_a", "product_b", "product_a", "baskets_b"
     )
     directed = materialize(
         product_pairs(purchases, DISCOUNT + 1)
-        .where(beyond_chance > 0)
-        .select(both_ways.alias("product_id", "suggested", "baskets"), beyond_chance.alias("excess"))
+        .where(excess > 0)
+        .select(both_ways.alias("product_id", "suggested", "baskets"), excess.alias("excess"))
     )
     score = F.col("score") + F.col("excess") / (F.col("baskets") + CAUTION)
-    rules = lookup(directed, shares, "suggested").select("product_id", "suggested", score.alias("score"))
+    scored = lookup(directed, shares, "suggested").withColumn("score", score)
+    rules = scored.drop("baskets", "excess").unionByName(shares, allowMissingColumns=True)
     order = ["product_id", F.desc("score"), "suggested"]
-    return number_rows(rules.unionByName(shares, True), order, "rule", start=0).rows
+    return number_rows(rules, order, "rule", start=0).rows

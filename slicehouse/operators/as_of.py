@@ -29,7 +29,8 @@ def lookup_as_of(
         versions.groupBy(key).agg(in_order.alias("_history")), longest=F.max(F.size("_history"))
     )
 
-    searched = lookup(rows, histories, key, "left", keys_like=keys_like).withColumn("_at", F.lit(-1))
+    searched = lookup(rows, histories, key, "left", keys_like=keys_like)
+    searched = searched.withColumn("_at", F.lit(-1))
     for bit in reversed(range((found["longest"] or 0).bit_length())):
         ahead = f"_at + {2**bit}"
         step = f"if(get(_history, {ahead}).`{starts}` <= `{day}`, {ahead}, _at)"

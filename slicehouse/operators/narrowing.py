@@ -17,12 +17,12 @@ MOST_RANGES = 2_000_000
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str, most: int = MOST_RANGES) -> DataFrame:
     """All `rows` whose bigint `key` is in `wanted`, and perhaps some more, without a shuffle.
 
-    Up to `most` ids are matched exactly. More are merged into `most` or fewer ranges of neighbouring
-    ids. Those stay selective because ids are given out over time, and a day's changes lie together.
+    Up to `most` ids are matched exactly. More are merged into that many ranges of neighbouring ids.
+    Those stay selective because ids are given out over time, and a day's changes lie together.
     """
     ids = wanted.select(key)
     if is_small(ids):
-        return rows.join(F.broadcast(ids), key, "left_semi").select(*rows.columns)
+        return rows.join(F.broadcast(ids.distinct()), key, "left_semi").select(*rows.columns)
     for shift in count(0, 3):
         ranges, found = materialize_with(
             ids.select(F.shiftright(key, shift).alias("_range")).distinct(),

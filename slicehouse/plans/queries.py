@@ -40,7 +40,7 @@ def simulate_sales_days(
     count: int | None = None,
     seed: int = 1,
 ) -> DataFrame:
-    """The orders of some rehearsed days as staged, with their lines in staging and in the source."""
+    """The orders of some rehearsed days as staged, with their staged and their source lines."""
     sales = copy_with_sequence(folder_of(spark, data), new_folder(spark, "sales"))
     warehouse = Warehouse.scratch(spark)
     count = sales.source("customers").count() if count is None else count

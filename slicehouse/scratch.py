@@ -58,7 +58,7 @@ def materialize_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, d
 
 
 def release(*stored: DataFrame) -> None:
-    """Remove the files that `materialize` made for these very frames, which nothing may read again."""
+    """Remove the files that `materialize` made for these very frames, which are of no more use."""
     for rows in stored:
         file_system, location = files.locate(rows.sparkSession, _folders_made.pop(rows))
         file_system.delete(location, True)

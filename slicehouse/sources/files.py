@@ -45,7 +45,8 @@ def subfolders_with(spark: SparkSession, folder: str, name: str) -> list[str]:
     """The names of the folders directly inside `folder` that hold a file called `name`."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     file_system, pattern = locate(spark, f"{literal}/*/{name}")
-    return [entry.getPath().getParent().getName() for entry in file_system.globStatus(pattern) or ()]
+    found = file_system.globStatus(pattern) or ()
+    return [entry.getPath().getParent().getName() for entry in found]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

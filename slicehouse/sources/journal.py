@@ -1,10 +1,10 @@
 """Updates of stored tables that survive a stop at any moment.
 
 Plain Parquet has no transactions. A job that rewrites a table from its own content, or that changes
-two tables together, therefore writes its output aside first and notes that it is complete. Only then
-are the replaced partitions emptied and the new files moved in, so each row is written once. A stop
-before the note leaves the tables as they were; after it, the next job to open the journal finishes
-the update. One job at a time may use a journal.
+two tables together, therefore writes its output aside first and notes that it is complete. Only
+then are the replaced partitions emptied and the new files moved in, so each row is written once. A
+stop before the note leaves the tables as they were; after it, the next job to open the journal
+finishes the update. One job at a time may use a journal.
 """
 
 from __future__ import annotations

@@ -73,7 +73,7 @@ STAGED = {
     "order_items": schema(SOURCE["order_items"], LINEAGE),
 }
 
-# The columns of the product dimension that readers use. processed_dttm is when a version was loaded.
+# The product dimension as its readers see it. processed_dttm is when a version was loaded.
 PRODUCT_VERSION = schema(
     schema(sk=BIGINT, id=BIGINT),
     PRODUCT_ATTRIBUTES,

@@ -73,8 +73,8 @@ def test_cycle_releases_every_available_record_once_and_keeps_the_others(spark,
     rows = catalogue_cycle(spark, awkward_dir).collect()
 
     assert bag(row[:6] for row in rows) == bag(
-        (no, status.replace("available", "released"), *fields, text if status == "rejected" else None)
-        for no, text, status, *fields in original
+        (no, was.replace("available", "released"), *fields, text if was == "rejected" else None)
+        for no, text, was, *fields in original
     )
     released = sorted((row.product_id, row.release_round) for row in rows if row.release_round)
     first_id = values(DataFolder(spark, awkward_dir).source("products"), "id")[-1] + 1

@@ -34,7 +34,8 @@ DOCUMENTED = {
 
 def assert_documented_columns(name: str, result) -> None:
     columns = from_arrow_schema(result.schema, prefer_timestamp_ntz=True)
-    assert ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in columns) == DOCUMENTED[name][1]
+    listed = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in columns)
+    assert listed == DOCUMENTED[name][1]
 
 
 @pytest.fixture(scope="module")

@@ -90,7 +90,7 @@ def test_narrowing_merges_too_many_ids_into_ranges_and_loses_no_row(spark, as_if
 
 
 def test_refresh_shuffles_no_line_of_another_date(spark, warehouse, tmp_path, as_if_large):
-    orders = [{"id": n, "order_date": march(1 if n else 2), "last_update": at(3)} for n in range(5000)]
+    orders = [{"id": n, "order_date": march(1 if n else 2)} for n in range(5000)]
     lines = [{"order_id": n, "last_update": at(3 if n else 9)} for n in range(5000)]
     sales = DataFolder(spark, write_tables(tmp_path, src_orders=orders, src_order_items=lines))
     table = daily_sales_table(warehouse)
@@ -103,7 +103,8 @@ def test_refresh_shuffles_no_line_of_another_date(spark, warehouse, tmp_path, as
 
 def test_merge_shuffles_only_the_stored_rows_of_its_own_ids(spark, warehouse):
     def staged(day, ids):
-        return frame(spark, STAGED["customers"], ((n, "a", "SLS", at(day), march(day)) for n in ids))
+        rows = ((n, "a", "SLS", at(day), march(day)) for n in ids)
+        return frame(spark, STAGED["customers"], rows)
 
     merge_into_current(warehouse, "customers", staged(1, range(5000)))
     with counted_shuffles(spark) as shuffled:

@@ -105,7 +105,11 @@ EXPECTED = {
     "midnight_rows_lost": (
         "*",
         "true",
-        [("customers", march(1), 1, 2), ("orders", march(8), 1, 2), ("order_items", march(1), 1, 3)],
+        [
+            ("customers", march(1), 1, 2),
+            ("orders", march(8), 1, 2),
+            ("order_items", march(1), 1, 3),
+        ],
     ),
     "slice_health": (
         "execution_date row_count id_count run_count repeated_ids status",
@@ -278,8 +282,8 @@ def test_report_has_the_rows_worked_out_by_hand(spark, shop_dir, name):
 def test_pairs_need_three_baskets_and_are_measured_against_chance(spark, tmp_path):
     baskets = [[1, 2, 2], [1, 2, 3], [1, 2, 3], [1], [4], [4]]
     lines = [(order_id, product) for order_id, own in enumerate(baskets) for product in own]
-    pairs = QUERIES["products_bought_together"](spark, write_tables(tmp_path, src_order_items=lines))
-    assert bag(pairs) == bag([(1, 2, 3, 4, 3, 1.5)])
+    data_dir = write_tables(tmp_path, src_order_items=lines)
+    assert bag(QUERIES["products_bought_together"](spark, data_dir)) == bag([(1, 2, 3, 4, 3, 1.5)])
 
 
 def test_lost_rows_and_placeholders_are_stored(spark, shop_dir, warehouse):

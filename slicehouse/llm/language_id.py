@@ -1,6 +1,6 @@
 """Language identification by Bayesian fusion of what a text, its markup and its address say.
 
-    P(language | all) ∝ P(text | language) P(declared | language) P(suffix | language) P(language | host)
+    P(language L | all) ∝ P(text | L) P(declared | L) P(suffix | L) P(L | host)
 
 The last factor is a prior from the host's other texts. It is smoothed towards the rest of the
 host's domain, and that towards the rest of the corpus. A long text speaks for itself; a short one
@@ -80,6 +80,9 @@ def identify_languages(
     `evidence` has a `text`, a `declared` language tag and a `host`, any of which may be null. Hints
     at languages without a profile say nothing, and rows without a host share one prior. A text
     without letters is `und` with a confidence of 1. Of tied languages, the first by name wins.
+
+    Long texts are read whole. Null ids pass through, and repeated rows get equal results. Other
+    columns are ignored, and an empty table gives an empty result.
     """
 
     def describe(texts: list[bytes]) -> list:
@@ -115,7 +118,7 @@ def identify_languages(
 
 
 def is_accepted(wanted: Collection[str] | None = None, min_confidence: float = 0.5) -> Column:
-    """Whether an identified language is certain enough and `wanted`; by default any known one is."""
+    """Whether a language is certain enough and `wanted`; by default any known one is."""
     language = F.col("language")
     fits = language != UNDETERMINED if wanted is None else language.isin(*wanted)
     return fits & (F.col("confidence") >= min_confidence)
@@ -147,7 +150,8 @@ def _host_priors(texts: DataFrame, languages: int) -> DataFrame:
     uniform = F.array_repeat(F.lit(1 / languages), languages)
     other_domains = _smoothed(corpus_votes, F.col("domain_votes"), uniform)
     other_hosts = _smoothed(F.col("domain_votes"), F.col("votes"), other_domains)
-    return store(lookup(hosts, domains, "domain").select("host", "votes", other_hosts.alias("above")))
+    in_domains = lookup(hosts, domains, "domain")
+    return store(in_domains.select("host", "votes", other_hosts.alias("above")))
 
 
 def _smoothed(votes: Column, own: Column, above: Column) -> Column:

@@ -1,8 +1,8 @@
-"""Removing boilerplate lines by their templates, with a parse tree as for logs (He and others, 2017).
+"""Removing boilerplate lines by their templates, with a log parse tree (He and others, 2017).
 
 Tokens with digits are masked. A line then descends a tree of fixed depth, by its number of tokens
-and its leading tokens, to a leaf. In a leaf, the lines vote on the token at each place. A line keeps
-its best-supported tokens, and the others become variable fields:
+and its leading tokens, to a leaf. In a leaf, the lines vote on the token at each place. A line
+keeps its best-supported tokens, and the others become variable fields:
 
     Posted by Ada on Monday   ->   Posted by <*> on <*>
 
@@ -30,8 +30,9 @@ class TemplateTree:
     """How lines are generalised, and when a template recurs.
 
     Lines meet in a leaf if they agree in length and in their first `depth` tokens. A template keeps
-    at least the share `similarity` of a line's tokens, and more than just the leading ones. It
-    recurs if `min_documents` different documents have it; repeated rows count as one.
+    at least the share `similarity` of a line's tokens, and more than just the leading ones. Tokens
+    that tie in the vote are all kept. A template recurs if `min_documents` different documents have
+    it; repeated rows count as one.
     """
 
     depth: int = 2
@@ -53,9 +54,12 @@ class TemplateTree:
     def remove_lines(self, documents: DataFrame, keep_first: bool = True) -> DataFrame:
         """For each row: `doc_id`, its `text` without recurring lines, `n_lines` and `n_removed`.
 
-        With `keep_first`, the document with the smallest id keeps a template's lines, so that copies
-        of a text don't erase it from the corpus. Lines end at line feeds. Blank lines always stay,
-        as do lines that repeat within one document only. A null or empty text is one blank line.
+        With `keep_first`, the smallest id keeps a template's lines, so that copies of a text don't
+        erase it from the corpus. Lines end at line feeds. Blank lines always stay, as do lines that
+        repeat within one document only. A null or empty text is one blank line.
+
+        Long texts are read whole, repeated rows get equal results, and a null id comes last. Other
+        columns are ignored, and an empty table gives an empty result.
         """
         texts = keys_and_texts(documents)
         _, lines = self._parse(texts)

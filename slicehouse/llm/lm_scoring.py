@@ -57,6 +57,9 @@ def score_documents(
     probability under unigrams with half a count added), `score` (that under the whole model) and
     `train_tokens`. A null or empty text has just its end. A null in `training` counts as false.
     Without any training rows, every token is the one unknown token and all scores are 0.
+
+    Long texts are read whole, null ids pass through, and repeated rows are counted and scored each
+    time. Other columns are ignored, and an empty table gives an empty result.
     """
     if order < 1 or strength <= 0:
         raise ValueError("The order and the strength must be positive")

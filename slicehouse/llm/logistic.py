@@ -48,7 +48,7 @@ class Example:
 
 @dataclass(frozen=True)
 class Swap:
-    """Two inputs that should score alike: the features that only one has, and the price of a gap."""
+    """Two inputs that should score alike: the features that only one has, and a gap's price."""
 
     before: Sequence[int]
     after: Sequence[int]

@@ -37,8 +37,11 @@ def near_duplicates(
     """For each row: `doc_id`, its 64-bit `fingerprint` as a bigint, and its `component_id`.
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits. A component is
-    all that links connect, and is named after its smallest id; null if it has none. Texts without
-    words have the fingerprint 0, and are linked like any other.
+    all that links connect, and is named after its smallest id; null if it has none.
+
+    Null and empty texts have the fingerprint 0, and are linked like any other. Long texts are read
+    whole, and a tied bit is 0. Repeated rows get equal results, other columns are ignored, and an
+    empty table gives an empty result.
     """
     return _with_leaders(documents, shingle_words, max_distance).select(
         "doc.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")

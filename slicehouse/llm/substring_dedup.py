@@ -43,7 +43,8 @@ def remove_repeated_passages(
 
     Returns `doc_id`, the remaining `text` with its own spacing, `n_words` and `n_removed`. Texts
     shorter than a window stay whole, and so do repeats within one document or between rows of one
-    id. A row without an id loses to any row that has one.
+    id. A row without an id loses to any row that has one. A null text comes back empty, and a long
+    one is read whole. Other columns are ignored, and an empty table gives an empty result.
     """
     if window < 1 or first_length < 1:
         raise ValueError("A window needs at least one word")

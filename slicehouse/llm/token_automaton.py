@@ -121,7 +121,7 @@ def _numbering(alphabet: int, merges: Sequence[tuple[int, int]]) -> tuple[list[i
 def _trie(
     alphabet: int, spelled: Sequence[tuple[int, ...]]
 ) -> tuple[dict[int, int], list[int], list[int]]:
-    """The trie's transitions, the longest token on the way to each node, and that within a token."""
+    """The transitions, each node's longest token, and each token's longest proper prefix."""
     transitions, longest, shorter = {}, [NO_TOKEN], [NO_TOKEN] * len(spelled)
     usable = (token for token, symbols in enumerate(spelled) if symbols)
     for token in sorted(usable, key=lambda token: len(spelled[token])):

@@ -88,7 +88,9 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """For each row: `doc_id`, the probability `score` that it is toxic, and `predicted`.
 
-        A text without any weighted term, such as a null or empty one, scores by the intercept.
+        A text without any weighted term, such as a null or empty one, scores by the intercept. A
+        score of exactly 0.5 predicts toxic. Each text is read whole and on its own, so null ids and
+        repeated rows pass through. Other columns are ignored, and no rows give no scores.
         """
         weights, intercept = self.weights, self.intercept
 
@@ -189,7 +191,7 @@ def _swaps(
     stand_ins: Mapping[str, Sequence[str]],
     penalty: float,
 ) -> list[Swap]:
-    """What swaps change in the features. Only identity terms and their stems can, so there are few."""
+    """What swaps change in the features. That is only identity terms and their stems."""
 
     def changes(text: bytes) -> list[tuple[list[int], list[int], float]]:
         shares: Counter = Counter()

@@ -87,7 +87,8 @@ def judge_urls(
     Where none fits, `rule` is null and the page is blocked if its `score` reaches `threshold`.
 
     A null address, or one without `://`, has an empty host and path, and scores by the intercept.
-    Every row is judged alone, so null ids and repeated rows pass through.
+    Each address is read whole and on its own, so null ids and repeated rows pass through. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     host, path = F.col("host"), F.col("path")
     fitting = [

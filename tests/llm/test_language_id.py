@@ -17,8 +17,8 @@ EVIDENCE = "doc_id bigint, text string, declared string, host string"
 
 @pytest.fixture(scope="module")
 def profiles(spark):
-    rows = [(f"{GERMAN} {EITHER}", "DE-at"), (f"{FRENCH} {EITHER}", "fr"), (None, "fr"), ("q", None)]
-    return train_profiles(frame(spark, LABELLED, rows))
+    rows = [(f"{GERMAN} {EITHER}", "DE-at"), (f"{FRENCH} {EITHER}", "fr")]
+    return train_profiles(frame(spark, LABELLED, [*rows, (None, "fr"), ("q", None)]))
 
 
 def languages(spark, profiles, *rows):

@@ -10,14 +10,18 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicehouse.llm.documents import ascii_lower, keys_and_texts, store, whole_text, without
+from slicehouse.llm.documents import keys_and_texts, store, whole_text, without
 from slicehouse.operators.lookup import lookup
 
 # Words consist of ASCII letters and digits, and of all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
+# Java matches a class of single characters by one lookup, and a class of ranges range by range.
+WORD = "[^" + "".join(rf"\x{ord(sign):02X}" for sign in SEPARATORS) + "]+"
 WINDOW = 13
 SHINGLE_WORDS = 3
 # An index of up to this many rows, of 16 bytes each, is broadcast. A larger one is shuffled.
@@ -102,7 +106,9 @@ def _hits(texts: DataFrame, benchmark: DataFrame, window: int, broadcast_rows: i
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
+    lowered_and_spaced = string.ascii_lowercase + " " * len(SEPARATORS)
+    plain = F.translate(text, string.ascii_uppercase + SEPARATORS, lowered_and_spaced)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -137,7 +143,7 @@ def _postings(words: DataFrame, lengths: list[int]) -> DataFrame:
 def _prefixes(windows: DataFrame, postings: DataFrame, fits: bool) -> DataFrame:
     """The rarest `shingle` of each window, with its `offset` in the window and that one's `size`.
 
-    Equal rows are merged, so a posting meets a bounded number of them however many windows share it.
+    Equal rows are merged, so a posting meets few of them however many windows share its shingle.
     """
     placed = _with_places(windows.select("passage", "size", F.split("passage", " ").alias("words")))
     whole = (F.col("place") == 0) | (F.col("place") + SHINGLE_WORDS <= F.col("size"))

@@ -1,4 +1,4 @@
-"""Predicting a product's category or sub-category from its name, with naive Bayes.
+"""Predicting a product's category or sub-category from its name, by a vote of the name's terms.
 
 A model is a table with a row for each term and label that were seen together. Names are scored by
 joining their terms to it, so neither the vocabulary nor the number of labels has a limit.
@@ -17,18 +17,16 @@ from slicehouse.functions.dates import day_of
 from slicehouse.functions.text import tidy_label
 from slicehouse.models.selection import compare
 from slicehouse.operators.lookup import join_many_to_many, lookup
-from slicehouse.scratch import materialize, materialize_with
+from slicehouse.scratch import materialize
 from slicehouse.session import run_side_by_side, spread_if_small
 
-# Weights are whole millionths, so that their sum is the same in any order.
-WEIGHT_UNITS = 1e6
-# The logarithm of the largest odds that can be added up as doubles.
-LARGEST_LOG_ODDS = 600.0
+# Votes are whole billionths, so that their sum is the same in any order.
+VOTE_UNITS = 1e9
 
 
 def words(name: Column) -> Column:
-    """The words and numbers of a name, and each of its other signs."""
-    return F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+|\S"), 0)
+    """The words, numbers and hyphenated codes of a name, and each of its other signs."""
+    return F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}-]+|\S"), 0)
 
 
 def words_and_pairs(name: Column) -> Column:
@@ -47,8 +45,8 @@ def letter_groups(name: Column) -> Column:
 class NameClassifier:
     """A way to cut names into terms, and how many sightings it takes for a term to be believed.
 
-    Each term is smoothed with `caution` imagined examples that have the labels' usual shares. A
-    term then favours just the labels that it was seen with, which keeps the model sparse.
+    A term votes for each label with the square of the label's share of its sightings. Words that go
+    with every label thus say little, and so do codes that were seen only once or twice.
     """
 
     terms: Callable[[Column], Column]
@@ -57,36 +55,27 @@ class NameClassifier:
     def predict(self, examples: DataFrame, names: DataFrame) -> DataFrame:
         """Learn `label` from `name`, and give each distinct one of `names` its likeliest label.
 
-        Returns `name`, `predicted` and `confidence`; no rows if there are no examples.
+        Returns `name`, `predicted`, and as `confidence` its share of the votes. A name without any
+        known term gets the commonest label, or null if there are no examples.
         """
-        sizes, found = materialize_with(
-            examples.groupBy("label").agg(F.count("*").alias("size")), total=F.sum("size")
-        )
-        priors = sizes.select("label", (F.col("size") / found["total"]).alias("prior"))
-        seen = self._with_terms(examples).groupBy("term", "label").count()
-        weight = F.log1p(F.col("count") / self.caution / F.col("prior")) * WEIGHT_UNITS
-        model = materialize(
-            lookup(seen, priors, "label", keys_like=examples).withColumn("weight", F.floor(weight))
-        )
+        seen = materialize(self._with_terms(examples).groupBy("term", "label").count())
+        totals = seen.groupBy("term").agg(F.sum("count").alias("total"))
+        share = F.col("count") / (F.col("total") + self.caution)
+        model = lookup(seen, totals, "term").withColumn("votes", F.ceil(share**2 * VOTE_UNITS))
 
-        # Of the labels that no term of a name speaks for, only the commonest one can win.
-        label, prior = priors.orderBy(F.desc("prior"), "label").first() or (None, None)
+        commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").first()
         names = spread_if_small(names.select("name").distinct(), "name")
-        unprompted = names.where(F.lit(prior) > 0).select("name", *map(F.lit, (label, prior, 0)))
-        votes = join_many_to_many(self._with_terms(names), model, "term")
-        evidence = F.log("prior") + F.sum("weight") / WEIGHT_UNITS
+        fallback = names.select("name", F.lit(commonest and commonest.label), F.lit(0))
         candidates = (
-            votes.select("name", "label", "prior", "weight")
-            .union(unprompted)
-            .groupBy("name", "label", "prior")
-            .agg(evidence.alias("evidence"))
+            join_many_to_many(self._with_terms(names), materialize(model), "term")
+            .select("name", "label", "votes")
+            .union(fallback)
+            .groupBy("name", "label")
+            .agg(F.sum("votes").alias("votes"))
         )
-
-        odds = F.exp(F.least("evidence", F.lit(LARGEST_LOG_ODDS)))
-        of_the_others = F.greatest(1 - F.sum("prior"), F.lit(0.0))
         return candidates.groupBy("name").agg(
-            F.min(F.struct(-F.col("evidence"), "label"))["label"].alias("predicted"),
-            F.round(F.max(odds) / (F.sum(odds) + of_the_others), 9).alias("confidence"),
+            F.min(F.struct(-F.col("votes"), "label"))["label"].alias("predicted"),
+            (F.max("votes") / F.greatest(F.sum("votes"), F.lit(1))).alias("confidence"),
         )
 
     def _with_terms(self, rows: DataFrame) -> DataFrame:
@@ -94,11 +83,11 @@ class NameClassifier:
 
 
 CANDIDATES = {
-    "A": NameClassifier(words, caution=1.0),
-    "B": NameClassifier(words_and_pairs, caution=8.0),
-    "C": NameClassifier(letter_groups, caution=8.0),
+    "A": NameClassifier(words, caution=3.0),
+    "B": NameClassifier(words_and_pairs, caution=6.0),
+    "C": NameClassifier(letter_groups, caution=3.0),
 }
-CATEGORY_CLASSIFIER = NameClassifier(words, caution=4.0)
+CATEGORY_CLASSIFIER = CANDIDATES["A"]
 
 
 def predict_categories(products: DataFrame, test_from: date) -> DataFrame:
@@ -113,8 +102,7 @@ def predict_categories(products: DataFrame, test_from: date) -> DataFrame:
         "id", split.alias("split"), label.alias("label"), _caseless_name()
     )
     predictions = CATEGORY_CLASSIFIER.predict(rows.where(F.col("split") == "train"), rows)
-    labelled = lookup(rows, materialize(predictions), "name", "left")
-    return labelled.drop("name").fillna({"confidence": 0.0})
+    return lookup(rows, materialize(predictions), "name").drop("name")
 
 
 def compare_sub_category_models(products: DataFrame, test_from: date) -> DataFrame:
@@ -132,7 +120,7 @@ def compare_sub_category_models(products: DataFrame, test_from: date) -> DataFra
 
     tested = held_out
     for predictions in run_side_by_side(products.sparkSession, predict, CANDIDATES):
-        tested = lookup(tested, predictions, "name", "left", keys_like=held_out)
+        tested = lookup(tested, predictions, "name", keys_like=held_out)
     return compare(materialize(tested.drop("name")), list(CANDIDATES))
 
 

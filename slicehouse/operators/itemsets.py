@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.operators.lookup import lookup
-from slicehouse.scratch import materialize, materialize_with
+from slicehouse.scratch import materialize, materialize_with, release
 
 _LONGER_SET = "concat_ws(',', members, item) AS members"
 
@@ -26,9 +26,8 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
     `contents` has a `basket` and a bigint `item`, which may repeat. A set's `members` are its items
     in ascending order, joined by commas.
     """
-    found, branches = [], _common_items_by_basket(contents, min_baskets)
+    found, branches = [], materialize(_grown(_common_items_by_basket(contents, min_baskets)))
     for size in count(2):
-        branches = materialize(_grown(branches))
         longer = branches.withColumn("item", F.explode("rest")).groupBy("members", "item")
         frequent, sets = materialize_with(
             longer.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_baskets),
@@ -38,7 +37,9 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
         # A frequent set with one more item would have more subsets of this size than there are.
         if sets["count"] <= size:
             break
-        branches = _pruned(branches, frequent)
+        spent, branches = branches, materialize(_grown(_pruned(branches, frequent)))
+        release(spent)
+    release(branches)
     return reduce(DataFrame.union, found)
 
 

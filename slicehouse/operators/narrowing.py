@@ -2,40 +2,65 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicehouse.scratch import materialize_with
+from slicehouse.scratch import materialize_with, release
 from slicehouse.session import is_small
 
 # So many bigints at most are broadcast.
 MOST_RANGES = 2_000_000
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, key: str, most: int = MOST_RANGES) -> DataFrame:
-    """All `rows` whose bigint `key` is in `wanted`, and perhaps some more, without a shuffle.
+@dataclass(frozen=True)
+class IdRanges:
+    """Few enough `ranges` of 2 ** `shift` ids each to broadcast, all within `bounds`.
 
-    Up to `most` ids are matched exactly. More are merged into that many ranges of neighbouring ids.
-    Those stay selective because ids are given out over time, and a day's changes lie together.
+    Ranges stay selective because ids are given out over time, and a day's changes lie together.
     """
+
+    key: str
+    ranges: DataFrame
+    shift: int
+    bounds: tuple[int, int]
+
+    @classmethod
+    def covering(cls, wanted: DataFrame, key: str, most: int = MOST_RANGES) -> IdRanges:
+        """At most `most` ranges that hold the bigint `key` of `wanted`; single ids if those do."""
+        for shift in count(0, 3):
+            ranges, found = materialize_with(
+                wanted.select(F.shiftright(key, shift).alias("_range")).distinct(),
+                count=F.count("*"),
+                first=F.coalesce(F.min("_range"), F.lit(0)),
+                last=F.coalesce(F.max("_range"), F.lit(0)),
+            )
+            if found["count"] <= most:
+                break
+            release(ranges)
+        return cls(key, ranges, shift, (found["first"] << shift, (found["last"] + 1 << shift) - 1))
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        """The `rows` in a range. The plain bounds reach the scan, which can skip whole files."""
+        return self._joined(rows.where(F.col(self.key).between(*self.bounds)), "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """All other `rows`."""
+        return self._joined(rows, "left_anti")
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        in_range = F.shiftright(self.key, self.shift) == F.col("_range")
+        return rows.join(F.broadcast(self.ranges), in_range, how)
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str, most: int = MOST_RANGES) -> DataFrame:
+    """All `rows` whose bigint `key` is in `wanted`, and perhaps some more, without a shuffle."""
     ids = wanted.select(key)
     if is_small(ids):
         return rows.join(F.broadcast(ids.distinct()), key, "left_semi").select(*rows.columns)
-    for shift in count(0, 3):
-        ranges, found = materialize_with(
-            ids.select(F.shiftright(key, shift).alias("_range")).distinct(),
-            count=F.count("*"),
-            first=F.coalesce(F.min("_range"), F.lit(0)),
-            last=F.coalesce(F.max("_range"), F.lit(0)),
-        )
-        if found["count"] <= most:
-            break
-    # The plain bounds reach the scan, which can then skip whole files.
-    bounded = F.col(key).between(found["first"] << shift, (found["last"] + 1 << shift) - 1)
-    in_a_range = F.shiftright(key, shift) == F.col("_range")
-    return rows.where(bounded).join(F.broadcast(ranges), in_a_range, "left_semi")
+    return IdRanges.covering(ids, key, most).inside(rows)
 
 
 def having_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -45,3 +70,12 @@ def having_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     if is_small(ids):
         return nearly
     return nearly.join(ids.distinct(), key, "left_semi").select(*rows.columns)
+
+
+def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that match none of `keys`, whose first column is a bigint. Few are shuffled."""
+    if is_small(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    ranges = IdRanges.covering(keys, keys.columns[0])
+    doubtful = ranges.inside(rows).join(keys.distinct(), keys.columns, "left_anti")
+    return ranges.outside(rows).unionByName(doubtful)

@@ -35,8 +35,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scope_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and read them back.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute `rows` once into the shared folder, with any Parquet `options`, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike `checkpoint()`, it
     also gives the planner the true size of the rows and lets later steps read single columns.
@@ -44,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
     # Dictionaries slow the write down, and could make a flood of equal rows look fit to broadcast.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).options(**options).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _folders_made[stored] = path
     return stored

@@ -16,9 +16,8 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from slicehouse.session import is_small
+from slicehouse.operators.narrowing import lacking_keys
 from slicehouse.sources import files
 from slicehouse.sources.tables import PartitionedTable, Table
 
@@ -52,13 +51,13 @@ def upsert(
     """The change that puts `rows` in place of stored rows with their keys, as MERGE would.
 
     Stored rows that meet `delete` go too. Only `partitions` are read and rewritten, so they must
-    hold all rows that go. The rows that stay aren't shuffled if Spark can tell that the keys are
-    few. `keys` may name a stored frame for that, with the keys of `rows` and any others that go.
+    hold all rows that go. `keys` may name a stored frame, whose size Spark knows, with the keys of
+    `rows` and any others that go.
     """
     partitions = sorted(set(partitions))
-    keys = (rows if keys is None else keys).select(*table.key)
-    keys = F.broadcast(keys) if is_small(keys) else keys.distinct()
-    kept = table.read(partitions).join(keys, list(table.key), "left_anti")
+    if not partitions:
+        return append(table, rows)
+    kept = lacking_keys(table.read(partitions), (rows if keys is None else keys).select(*table.key))
     if delete is not None:
         kept = kept.where(~delete.eqNullSafe(True))
     return Change(table, kept.unionByName(rows.selectExpr(*table.schema.names)), partitions)

@@ -157,7 +157,8 @@ class PartitionedTable(Table):
 
     def clear(self, partitions: Iterable[Partition]) -> None:
         """Drop `partitions`, by overwriting each with a result that has no rows and no files."""
-        if folders := self._folders(partitions):
+        filled = partial(files.data_files_in, self.spark)
+        if folders := list(filter(filled, self._folders(partitions))):
             nothing = self.spark.range(0).select("id", F.lit("").alias(self.partitioning.name))
             run_side_by_side(self.spark, partial(self._overwrite_folder, nothing), folders)
 
@@ -211,6 +212,6 @@ class PartitionedTable(Table):
         return salted.hint("rebalance", name, "_salt").drop("_salt")
 
     def _folders(self, partitions: Iterable[Partition]) -> list[str]:
-        wanted = set(map(str, partitions))
-        stored = sorted(wanted.intersection(self.partitions())) if wanted else []
-        return [f"{self.path}/{self.partitioning.name}={partition}" for partition in stored]
+        wanted = {f"{self.partitioning.name}={partition}" for partition in partitions}
+        present = wanted.intersection(files.names_in(self.spark, self.path)) if wanted else ()
+        return [f"{self.path}/{name}" for name in sorted(present)]

@@ -19,7 +19,19 @@ from slicehouse.sources.folder import DataFolder
 from slicehouse.sources.schemas import STAGED
 from slicehouse.staging.feeds import CUSTOMERS
 from slicehouse.staging.loads import load_days
-from tests.support import RUN_TIME, at, bag, counted_shuffles, frame, march, values, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    RUN_TIME,
+    at,
+    bag,
+    counted_shuffles,
+    frame,
+    march,
+    recorded_writes,
+    settings,
+    values,
+    write_tables,
+)
 
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|EvalPython|Window .*\n.*Sort .*\n.*SinglePartition"
 
@@ -101,15 +113,16 @@ def test_refresh_shuffles_no_line_of_another_date(spark, warehouse, tmp_path, as
     assert bag(table.read(), "order_date", "line_count") == {(march(2), 1): 1}
 
 
-def test_merge_shuffles_only_the_stored_rows_of_its_own_ids(spark, warehouse):
+@pytest.mark.parametrize("changed", [{}, AS_IF_LARGE])
+def test_merge_shuffles_only_the_stored_rows_of_its_own_ids(spark, warehouse, changed):
     def staged(day, ids):
         rows = ((n, "a", "SLS", at(day), march(day)) for n in ids)
         return frame(spark, STAGED["customers"], rows)
 
     merge_into_current(warehouse, "customers", staged(1, range(5000)))
-    with counted_shuffles(spark) as shuffled:
+    with settings(spark, changed), counted_shuffles(spark) as shuffled:
         merge_into_current(warehouse, "customers", staged(2, [7, 9999]))
-    assert 0 < shuffled[0] < 10
+    assert 0 < shuffled[0] < (25 if changed else 10)
 
 
 def test_a_row_meets_its_keys_thousand_versions_only_once(spark, as_if_large):

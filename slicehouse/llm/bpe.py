@@ -78,9 +78,9 @@ class Tokenizer:
     def encode(self, documents: DataFrame) -> DataFrame:
         """For each row: `doc_id` and the `token_ids` of its text; none for a null or empty one.
 
-        Special tokens that are spelled out in a text get their ids. None is added. Each text is read
-        whole and on its own, so null ids and repeated rows pass through. Other columns are ignored,
-        and an empty table gives an empty result.
+        Special tokens that are spelled out in a text get their ids. None is added. Each text is
+        read whole and on its own, so null ids and repeated rows pass through. Other columns are
+        ignored, and an empty table gives an empty result.
         """
         codec, rows = self.codec, ids_and_texts(documents)
         return map_texts(rows, lambda texts: [codec.encode(texts)], "token_ids array<int>")

@@ -27,9 +27,9 @@ def exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFram
     """For each row: `doc_id`, `keep_id`, `group_size`, `kept` and the digest `text_sha256`.
 
     Of equal texts, exactly one row is kept, also among repeated rows. It has the smallest id, which
-    is the group's `keep_id`. A row without an id is kept only if its whole group has none. A null text
-    equals an empty one, and a long one is compared whole. Other columns are ignored, and an empty
-    table gives an empty result.
+    is the group's `keep_id`. A row without an id is kept only if its whole group has none. A null
+    text equals an empty one, and a long one is compared whole. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     digests = _digests(documents)
     frequent = F.broadcast(frequent_digests(digests, counters))

@@ -1,53 +1,90 @@
-"""Recommending products to customers from what is ordered together and what is popular."""
+"""Recommending products to customers from what others of the same taste buy.
+
+Customers are divided into tastes, as a mixture of distributions over products that is fitted by
+hard expectation-maximisation. Every purchase counts, and the cost grows with the purchases alone:
+no pairs of products are formed, and no customer is scored against the whole assortment.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicehouse.marts.baskets import product_pairs
 from slicehouse.operators.latest import top_per
 from slicehouse.operators.lookup import lookup
 from slicehouse.operators.ordered import number_rows
 from slicehouse.operators.repeat import repeat_rows
-from slicehouse.scratch import materialize, materialize_with
+from slicehouse.scratch import materialize, materialize_with, release
+from slicehouse.session import spread_if_small
+
+TASTES, ROUNDS = 48, 4
+# Buyers of average taste added to a product's own, so that a few sales don't tie it to one taste.
+CAUTION = 16
+# Evidence is counted in whole millionths, so that its sum is the same in any order.
+EVIDENCE_UNITS = 10**6
 
-# A pair's first baskets count for nothing. Any two products of one large order share a basket.
-DISCOUNT = 2
-# Baskets added to a product's own, so that rules from little evidence weigh less.
-CAUTION = 20
+
+class _Buyers(NamedTuple):
+    """Each `product_id`'s array of `buyers` by taste, and each taste's share of all purchases."""
+
+    by_product: DataFrame
+    shares: list[float]
 
 
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
     """The `count` best-scoring products for each customer, of those that only others have bought.
 
-    `purchases` are order lines with their `customer_id`. A product's score is the share of all
-    customers who bought it, plus the weight of the strongest rule that leads to it from one of the
-    customer's own products.
-
-    No rule is left out of that. But as only the strongest one counts, a winner is sure to be near
-    the top of some product's rules: behind at most the products owned and the other winners. So
-    only that many rules per product are read, and the result is exact.
+    `purchases` have a `customer_id` and a `product_id`. A product's score is its number of buyers,
+    times how much likelier than others the customers of this taste are to buy it.
     """
-    purchases = materialize(purchases.select("customer_id", "order_id", "product_id"))
     owned = materialize(purchases.select("customer_id", "product_id").distinct())
-    customers, found = materialize_with(
-        owned.groupBy("customer_id").agg(F.count("*").alias("owned")), customers=F.count("*")
-    )
-    rules = _ranked_rules(purchases, owned, found["customers"])
-    spans, popular = materialize_with(
-        rules.groupBy("product_id").agg(F.min("rule").alias("first"), F.count("*").alias("size")),
-        size=F.max(F.when(F.isnull("product_id"), F.col("size"))),
-    )
+    return best_for_tastes(owned, learn_tastes(owned), count)
+
 
-    leads = lookup(lookup(owned, customers, "customer_id"), spans, "product_id", keys_like=owned)
-    by_popularity = customers.withColumns({"first": F.lit(0), "size": F.lit(popular["size"] or 0)})
-    leads = leads.drop("product_id").unionByName(by_popularity)
-    read = repeat_rows(leads, F.least("size", F.col("owned") + count), "step")
-    votes = lookup(read.selectExpr("customer_id", "first + step AS rule"), rules, "rule")
+def learn_tastes(owned: DataFrame) -> DataFrame:
+    """Each `customer_id` with a `taste`, and with the number of products `owned`.
+
+    Tastes start at random. In each round, every customer moves to the one whose other customers
+    make this one's products likeliest.
+    """
+    customers = owned.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    customers = materialize(customers.withColumn("taste", F.pmod(F.hash("customer_id"), TASTES)))
+    for _ in range(ROUNDS):
+        placed = lookup(spread_if_small(owned, "customer_id"), customers, "customer_id")
+        buyers = _buyers(placed)
+        evidence = ", ".join(
+            f"sum(floor({EVIDENCE_UNITS} * log1p((buyers[{n}] - int(taste = {n})) / {usual}D)))"
+            for n, usual in enumerate(CAUTION * share for share in buyers.shares)
+        )
+        weighed = (
+            lookup(placed, buyers.by_product, "product_id", keys_like=owned)
+            .groupBy("customer_id", "owned")
+            .agg(F.expr(f"array({evidence}) AS evidence"))
+        )
+        likeliest = F.array_position("evidence", F.array_max("evidence")).cast("int") - 1
+        spent = customers
+        customers = materialize(weighed.select("customer_id", "owned", likeliest.alias("taste")))
+        release(spent, buyers.by_product)
+    return customers
+
+
+def best_for_tastes(owned: DataFrame, customers: DataFrame, count: int) -> DataFrame:
+    """The recommendations for `customers` whose tastes are known.
+
+    A winner is behind at most the products owned and the other winners, either in the ranking of
+    the customer's taste or in the general one. So only that much of each is read, and none is lost.
+    """
+    rankings = _rankings(_buyers(lookup(owned, customers, "customer_id")))
+    spans = rankings.groupBy("taste").agg(F.min("entry").alias("first"), F.count("*").alias("size"))
+    in_both = customers.withColumn("taste", F.explode(F.array("taste", F.lit(TASTES))))
+    depth = F.least("size", F.col("owned") + count)
+    read = repeat_rows(in_both.join(F.broadcast(spans), "taste"), depth, "step")
+    offers = lookup(read.selectExpr("customer_id", "first + step AS entry"), rankings, "entry")
 
     candidates = (
-        votes.selectExpr("customer_id", "suggested AS product_id", "score")
+        offers.select(*owned.columns, "score")
         .unionByName(owned, allowMissingColumns=True)
         .groupBy(*owned.columns)
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
@@ -57,26 +94,27 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     return best.select("customer_id", "place", "product_id", "score")
 
 
-def _ranked_rules(purchases: DataFrame, owned: DataFrame, customers: int) -> DataFrame:
-    """The `score` of `suggested` for owners of `product_id`, numbered as `rule` from best to worst.
+def _buyers(placed: DataFrame) -> _Buyers:
+    counts = ", ".join(f"count_if(taste = {n})" for n in range(TASTES))
+    totals = ", ".join(f"ifnull(sum(buyers[{n}]), 0) + 1" for n in range(TASTES))
+    by_product, found = materialize_with(
+        placed.groupBy("product_id").agg(F.expr(f"array({counts}) AS buyers")),
+        sizes=F.expr(f"array({totals})"),
+    )
+    return _Buyers(by_product, [size / sum(found["sizes"]) for size in found["sizes"]])
+
 
-    The rules of one product are consecutive. Those of the null product come first; they hold for
-    everybody, and score by popularity alone.
-    """
-    buyers = owned.groupBy(F.col("product_id").alias("suggested"))
-    shares = materialize(buyers.agg((F.count("*") / max(customers, 1)).alias("score")))
+def _rankings(buyers: _Buyers) -> DataFrame:
+    """The `score` of each `product_id` that a `taste` buys, numbered as `entry` from the best on.
 
-    excess = F.col("pair_baskets") * (1 - 1 / F.col("lift")) - DISCOUNT
-    both_ways = F.stack(
-        F.lit(2), "product_a", "product_b", "baskets_a", "product_b", "product_a", "baskets_b"
-    )
-    directed = materialize(
-        product_pairs(purchases, DISCOUNT + 1)
-        .where(excess > 0)
-        .select(both_ways.alias("product_id", "suggested", "baskets"), excess.alias("excess"))
-    )
-    score = F.col("score") + F.col("excess") / (F.col("baskets") + CAUTION)
-    scored = lookup(directed, shares, "suggested").withColumn("score", score)
-    rules = scored.drop("baskets", "excess").unionByName(shares, allowMissingColumns=True)
-    order = ["product_id", F.desc("score"), "suggested"]
-    return number_rows(rules, order, "rule", start=0).rows
+    One more taste holds the general ranking: what products score in a taste that never bought them.
+    """
+    by_taste = buyers.by_product.selectExpr(
+        "product_id",
+        "aggregate(buyers, 0L, (total, own) -> total + own) AS total",
+        "posexplode(array_append(buyers, 0L)) AS (taste, own)",
+    ).where(f"own > 0 OR taste = {TASTES}")
+    share = F.lit([*buyers.shares, 1.0])[F.col("taste")]
+    lift = (F.col("own") / share + CAUTION) / (F.col("total") + CAUTION)
+    scored = by_taste.select("taste", "product_id", (F.col("total") * lift).alias("score"))
+    return number_rows(scored, ["taste", F.desc("score"), "product_id"], "entry").rows

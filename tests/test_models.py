@@ -13,7 +13,7 @@ import pytest
 from slicehouse.functions.dates import days_through
 from slicehouse.models import queries
 from slicehouse.models.demand import forecast
-from slicehouse.models.recommendations import CAUTION, DISCOUNT
+from slicehouse.models.recommendations import CAUTION, TASTES, best_for_tastes
 from slicehouse.models.selection import compare
 from tests.support import bag, frame, march, sql, write_tables
 
@@ -236,40 +236,29 @@ def recommendations(spark, data_dir):
 def test_recommendations_beat_the_best_sellers(spark, medium_dir):
     outcomes = recommendations(spark, medium_dir)
     hits = sum(bool(recommended & bought) for recommended, _, bought in outcomes)
-    assert hits >= 1.2 * sum(bool(popular & bought) for _, popular, bought in outcomes)
-
+    assert hits >= 1.7 * sum(bool(popular & bought) for _, popular, bought in outcomes)
+
+
+def test_recommendations_equal_scoring_every_product_for_every_customer(spark, as_if_large):
+    draw = np.random.default_rng(1)
+    bought = draw.random((150, 120)) < draw.random((150, 1)) * draw.random(120) ** 3
+    bought[0, 4:] = True
+    tastes = draw.integers(TASTES, size=len(bought))
+
+    by_taste = np.array([bought[tastes == taste].sum(axis=0) for taste in range(TASTES)])
+    sizes, buyers = by_taste.sum(axis=1, keepdims=True) + 1, bought.sum(axis=0)
+    scores = buyers * (by_taste * sizes.sum() / sizes + CAUTION) / (buyers + CAUTION)
+    expected = [
+        (customer, score)
+        for customer, own in enumerate(bought)
+        for score in np.sort(scores[tastes[customer]][~own & (buyers > 0)])[-10:]
+    ]
 
-def test_recommendations_are_the_best_under_all_rules(spark, small_dir):
-    past = """
-        SELECT customer_id, order_id, product_id
-        FROM src_order_items JOIN src_orders ON id = order_id WHERE order_date < '2022-04-01'
-    """
-    best_scores = f"""
-        WITH past AS ({past}), owned AS (SELECT DISTINCT customer_id, product_id FROM past),
-        baskets AS (
-            SELECT *, count(*) OVER (PARTITION BY product_id) AS n,
-                   count(DISTINCT order_id) OVER () AS total
-            FROM (SELECT DISTINCT order_id, product_id FROM past)
-        ), rules AS (
-            SELECT a.product_id, b.product_id AS suggested,
-                   (count(*) - a.n * b.n / a.total - {DISCOUNT}) / (a.n + {CAUTION}) AS weight
-            FROM baskets AS a JOIN baskets AS b USING (order_id)
-            GROUP BY a.product_id, b.product_id, a.n, b.n, a.total
-        ), strongest AS (
-            SELECT customer_id, suggested AS product_id, max(weight) AS weight
-            FROM owned JOIN rules USING (product_id) GROUP BY ALL
-        ), shares AS (
-            SELECT product_id, count(*) / (SELECT count(DISTINCT customer_id) FROM owned) AS share
-            FROM owned GROUP BY product_id
-        )
-        SELECT customer_id, share + greatest(weight, 0) AS score
-        FROM (SELECT DISTINCT customer_id FROM owned) CROSS JOIN shares
-        ANTI JOIN owned USING (customer_id, product_id)
-        LEFT JOIN strongest USING (customer_id, product_id)
-        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY score DESC) <= 10
-    """
-    found = queries.product_recommendations(spark, small_dir).select("customer_id", "score")
-    assert np.allclose(sorted(found.collect()), sorted(sql(small_dir, best_scores)), rtol=1e-12)
+    owned = frame(spark, "customer_id bigint, product_id bigint", np.argwhere(bought).tolist())
+    known = zip(range(len(bought)), bought.sum(axis=1).tolist(), tastes.tolist())
+    customers = frame(spark, "customer_id bigint, owned bigint, taste int", known)
+    found = best_for_tastes(owned, customers, 10).select("customer_id", "score")
+    assert np.allclose(sorted(found.collect()), expected, rtol=1e-12)
 
 
 def test_recommendations_cope_with_awkward_orders(spark, awkward_dir):

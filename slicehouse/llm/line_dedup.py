@@ -6,15 +6,15 @@ keeps its best-supported tokens, and the others become variable fields:
 
     Posted by Ada on Monday   ->   Posted by <*> on <*>
 
-Voting makes the templates independent of the order of the rows, and is done by groupings, so that
-no task holds a whole leaf. Only DataFrame functions are used.
+Voting makes the templates independent of the order of the rows. A leaf of bounded size votes within
+one task; a larger one is spread by its tokens. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicehouse.llm.documents import first_document, keys_and_texts, single_spaced, store
@@ -33,11 +33,16 @@ class TemplateTree:
     at least the share `similarity` of a line's tokens, and more than just the leading ones. Tokens
     that tie in the vote are all kept. A template recurs if `min_documents` different documents have
     it; repeated rows count as one.
+
+    The last two settings choose a plan and never change a result: the tokens of the largest leaf
+    that votes within a task, and the number of leaves, of 16 bytes each, that may be broadcast.
     """
 
     depth: int = 2
     similarity: float = 0.6
     min_documents: int = 3
+    local_tokens: int = 5_000_000
+    broadcast_leaves: int = 4_000_000
 
     def __post_init__(self) -> None:
         if self.depth < 1 or self.min_documents < 2 or not 0 < self.similarity <= 1:
@@ -84,9 +89,14 @@ class TemplateTree:
     def _parse(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The templates, and the `template_id` of each line, in the leaves where some may recur."""
         lines = self._lines(texts)
-        leaves = store(lines.select("leaf"))
-        crowded = leaves.groupBy("leaf").count().where(F.col("count") >= self.min_documents)
-        suspects = lookup(lines, store(crowded.select("leaf")), "leaf", keys_like=leaves)
+        leaves = store(lines.select("leaf", "length"))
+        sizes = leaves.groupBy("leaf").agg(F.count("*"), F.sum("length"))
+        sizes = sizes.toDF("leaf", "lines", "size")
+        crowded = store(sizes.where(F.col("lines") >= self.min_documents).drop("lines"))
+        if crowded.count() <= self.broadcast_leaves:
+            suspects = lines.join(F.broadcast(crowded), "leaf")
+        else:
+            suspects = lookup(lines, crowded, "leaf", keys_like=leaves)
         suspects = store(suspects.withColumn("shape_id", F.xxhash64("shape")))
 
         templates = store(self._templates(suspects))
@@ -95,7 +105,7 @@ class TemplateTree:
         return templates, store(parsed.drop("shape_id"))
 
     def _lines(self, texts: DataFrame) -> DataFrame:
-        """The masked `shape` and the `leaf` of each line that isn't blank."""
+        """The masked `shape`, the `length` and the `leaf` of each line that isn't blank."""
         lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         spaced = lines.where(F.col("line").rlike(r"[^\x09-\x0D\x20]")).select(
             "doc", "line_no", F.trim(single_spaced("line")).alias("line")
@@ -105,19 +115,31 @@ class TemplateTree:
         has_fields = line.rlike("[0-9]") & line.rlike(WORD_WITHOUT_DIGIT)
         shape = F.when(has_fields, F.regexp_replace(line, TOKEN_WITH_DIGIT, WILDCARD))
         masked = spaced.select("doc", "line_no", F.coalesce(shape, line).alias("shape"))
-        length, leading = F.size(F.split("shape", " ")), F.substring_index("shape", " ", self.depth)
-        return masked.withColumn("leaf", F.xxhash64(length, leading))
+        leaf = F.xxhash64("length", F.substring_index("shape", " ", self.depth))
+        return masked.withColumn("length", F.size(F.split("shape", " "))).withColumn("leaf", leaf)
+
+    def _votes(self, suspects: DataFrame) -> DataFrame:
+        """For each `shape_id`, its `tokens` in order, each with its `votes` in the leaf."""
+
+        def tokens_of(shapes: DataFrame) -> DataFrame:
+            placed = F.posexplode(F.split("shape", " ")).alias("place", "token")
+            tokens = shapes.select("leaf", "shape_id", "count", placed)
+            return tokens.withColumn("cell", F.xxhash64("leaf", "place", "token"))
+
+        def gathered(voted: DataFrame) -> DataFrame:
+            in_order = F.sort_array(F.collect_list(F.struct("place", "token", "votes")))
+            return voted.groupBy("leaf", "shape_id").agg(in_order.alias("tokens"))
+
+        fits, shape = F.col("size") <= self.local_tokens, ("leaf", "shape_id", "shape")
+        small, large = (suspects.where(part).groupBy(*shape).count() for part in (fits, ~fits))
+        in_cell = F.sum("count").over(Window.partitionBy("cell", "leaf"))
+        local = tokens_of(small.repartition("leaf")).withColumn("votes", in_cell)
+        spread = store(tokens_of(large))
+        votes = spread.groupBy("cell").agg(F.sum("count").alias("votes"))
+        return gathered(local).union(gathered(lookup(spread, votes, "cell")))
 
     def _templates(self, suspects: DataFrame) -> DataFrame:
         """For each `shape_id`, its `template` and a hash of that, `template_id`."""
-        shapes = suspects.groupBy("leaf", "shape_id", "shape").count()
-        tokens = shapes.select("*", F.posexplode(F.split("shape", " ")).alias("place", "token"))
-        cell = F.xxhash64("leaf", "place", "token").alias("cell")
-        tokens = store(tokens.select("shape_id", "count", "place", "token", cell))
-        votes = tokens.groupBy("cell").agg(F.sum("count").alias("votes"))
-        in_order = F.sort_array(F.collect_list(F.struct("place", "token", "votes")))
-        voted = lookup(tokens, votes, "cell").groupBy("shape_id").agg(in_order.alias("tokens"))
-
         length = F.size("tokens")
         by_share = F.ceil(F.round(length * self.similarity, 6))
         constants = F.greatest(by_share, F.least(length, F.lit(self.depth + 1))).cast("int")
@@ -127,7 +149,8 @@ class TemplateTree:
             return F.when(token["votes"] >= least, token["token"]).otherwise(WILDCARD)
 
         fields = F.zip_with("tokens", F.array_repeat(needed, length), generalised)
-        templates = voted.select("shape_id", F.array_join(fields, " ").alias("template"))
+        template = F.array_join(fields, " ").alias("template")
+        templates = self._votes(suspects).select("shape_id", template)
         return templates.withColumn("template_id", F.xxhash64("template"))
 
     def _recurring(self, lines: DataFrame) -> DataFrame:

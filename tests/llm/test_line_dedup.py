@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from slicehouse.llm.line_dedup import TemplateTree
 from tests.llm.corpus import ODD_ROWS, documents, words
 from tests.support import bag
@@ -59,7 +61,8 @@ def expected_texts(rows, tree):
         yield doc_id, "\n".join(rare)
 
 
-def test_groupings_build_the_same_tree_as_a_dictionary(spark):
+@pytest.mark.parametrize("plan", [{}, {"local_tokens": 150, "broadcast_leaves": 0}])
+def test_either_plan_builds_the_same_tree_as_a_dictionary(spark, as_if_large, plan):
     draw = random.Random(3)
 
     def line():
@@ -67,7 +70,7 @@ def test_groupings_build_the_same_tree_as_a_dictionary(spark):
         return " ".join([draw.choice("pq"), *rest])
 
     rows = [(n, "\n".join(line() for _ in range(6))) for n in range(90)]
-    tree = TemplateTree(depth=1, similarity=0.5, min_documents=2)
+    tree = TemplateTree(depth=1, similarity=0.5, min_documents=2, **plan)
     cleaned = tree.remove_lines(documents(spark, rows), keep_first=False).collect()
     assert bag(row[:2] for row in cleaned) == bag(expected_texts(rows, tree))
     assert 100 < sum(row.n_removed for row in cleaned) < 440

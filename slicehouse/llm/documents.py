@@ -68,7 +68,7 @@ def first_rows(wrapped: DataFrame, key: str) -> DataFrame:
     return ranked.where(F.col("place") == 1).select("row.*")
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, **options: str) -> DataFrame:
     """Materialize `rows` in the shared folder, and free the shuffle files that led to them.
 
     Spark would otherwise keep those until its next garbage collection, so that the steps of a job
@@ -78,6 +78,6 @@ def store(rows: DataFrame) -> DataFrame:
     before = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, **options)
     finally:
         settings.set(SHUFFLE_CLEANUP, before)

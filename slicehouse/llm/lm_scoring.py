@@ -67,7 +67,8 @@ def score_documents(
     blocks = Blocks.of(texts, block_bytes)
 
     local = blocks.apply(partial(_count_block, order, blocks.shards), LOCAL_COUNTS)
-    counts = store(per_group(local, ["length", "shard"], _add_up, CORPUS_COUNTS))
+    added_up = per_group(local, ["length", "shard"], _add_up, CORPUS_COUNTS)
+    counts = store(added_up, compression="zstd")
     word_shards = counts.where(F.col("length") == 1).select("shard", "total", "kinds").distinct()
     tokens, kinds = word_shards.agg(F.sum("total"), F.sum("kinds")).first()
 

@@ -6,8 +6,9 @@ keeps its best-supported tokens, and the others become variable fields:
 
     Posted by Ada on Monday   ->   Posted by <*> on <*>
 
-Voting makes the templates independent of the order of the rows. A leaf of bounded size votes within
-one task; a larger one is spread by its tokens. Only DataFrame functions are used.
+Voting makes the templates independent of the order of the rows. A leaf that is a small part of a
+task's work votes within one task; a larger one is spread by its tokens. Only DataFrame functions
+are used.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from slicehouse.llm.documents import first_document, keys_and_texts, single_spaced, store
 from slicehouse.operators.lookup import lookup
+from slicehouse.operators.salting import PIECES_PER_TASK
+from slicehouse.session import shuffle_partitions
 
 WILDCARD = "<*>"
 TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
@@ -93,7 +96,11 @@ class TemplateTree:
         sizes = leaves.groupBy("leaf").agg(F.count("*"), F.sum("length"))
         sizes = sizes.toDF("leaf", "lines", "size")
         crowded = store(sizes.where(F.col("lines") >= self.min_documents).drop("lines"))
-        if crowded.count() <= self.broadcast_leaves:
+        count, tokens = crowded.agg(F.count("*"), F.sum("size")).first()
+        fair_share = (tokens or 0) / shuffle_partitions(texts.sparkSession) / PIECES_PER_TASK
+        is_small = F.col("size") <= min(self.local_tokens, fair_share)
+        crowded = crowded.select("leaf", is_small.alias("is_small"))
+        if count <= self.broadcast_leaves:
             suspects = lines.join(F.broadcast(crowded), "leaf")
         else:
             suspects = lookup(lines, crowded, "leaf", keys_like=leaves)
@@ -130,7 +137,7 @@ class TemplateTree:
             in_order = F.sort_array(F.collect_list(F.struct("place", "token", "votes")))
             return voted.groupBy("leaf", "shape_id").agg(in_order.alias("tokens"))
 
-        fits, shape = F.col("size") <= self.local_tokens, ("leaf", "shape_id", "shape")
+        fits, shape = F.col("is_small"), ("leaf", "shape_id", "shape")
         small, large = (suspects.where(part).groupBy(*shape).count() for part in (fits, ~fits))
         in_cell = F.sum("count").over(Window.partitionBy("cell", "leaf"))
         local = tokens_of(small.repartition("leaf")).withColumn("votes", in_cell)

@@ -61,13 +61,14 @@ def expected_texts(rows, tree):
         yield doc_id, "\n".join(rare)
 
 
-@pytest.mark.parametrize("plan", [{}, {"local_tokens": 150, "broadcast_leaves": 0}])
+@pytest.mark.parametrize("plan", [{}, {"local_tokens": 0, "broadcast_leaves": 0}])
 def test_either_plan_builds_the_same_tree_as_a_dictionary(spark, as_if_large, plan):
     draw = random.Random(3)
 
     def line():
+        """Two first tokens make large leaves, and the others small ones."""
         rest = draw.choices([*"abcdefghij", "x1", "22"], k=draw.randint(0, 7))
-        return " ".join([draw.choice("pq"), *rest])
+        return " ".join([draw.choice("ppppqqqqrstuvwxy"), *rest])
 
     rows = [(n, "\n".join(line() for _ in range(6))) for n in range(90)]
     tree = TemplateTree(depth=1, similarity=0.5, min_documents=2, **plan)

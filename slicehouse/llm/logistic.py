@@ -61,10 +61,16 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    examples: Sequence[Example], width: int, l1: float, l2: float, swaps: Sequence[Swap] = ()
+    examples: Sequence[Example],
+    width: int,
+    l1: np.ndarray | float,
+    l2: float,
+    swaps: Sequence[Swap] = (),
+    non_negative: int = 0,
 ) -> tuple[np.ndarray, float]:
     """The weights of `width` features and the intercept that minimise the penalised log loss.
 
+    `l1` may differ between features, and the first `non_negative` weights stay at 0 or above.
     Each swap adds half its penalty times the square of the gap between its two logits. One negative
     example without features is always included, so a model that has seen nothing says no.
 
@@ -94,6 +100,7 @@ def fit_logistic(
     for _ in range(MOST_STEPS):
         moved = ahead - steps * gradient(ahead)
         moved = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
+        moved[:non_negative] = np.maximum(moved[:non_negative], 0)
         change = moved - weights
         run = 0 if np.dot((ahead - moved) / steps, change) > 0 else run + 1
         weights, ahead = moved, moved + run / (run + 3) * change

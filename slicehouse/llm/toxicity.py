@@ -3,13 +3,16 @@
 Abuse often names the group that it attacks, so a plain classifier learns that the name is toxic.
 Here each labelled sentence that names a group is paired with copies that name other groups, or no
 group at all, and every change of score between the two is penalised.
+
+Terms can only raise a score, so no friendly word excuses abuse. What makes up for the terms that a
+long text has by chance is its length, which has weights of its own.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from math import fsum
 
@@ -37,14 +40,16 @@ IDENTITY_TERMS = (
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"[.!?\n]+")
 # A word also counts by its stems of these lengths, which its inflected forms share.
-STEM_LENGTHS = (5, 7)
+STEM_LENGTHS = (5, 6, 7)
+# A text has one of these marks for each power of two that its number of distinct words reaches.
+LENGTH_MARKS = {2**power: f"#{2**power}" for power in range(4, 16)}
 # The log likelihood ratio that one in a hundred meaningless terms reaches by chance.
 SIGNIFICANT = 3.3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic regression on the terms that a text has: their `weights`, and an `intercept`."""
+    """Logistic regression on a text's terms and length marks: `weights`, and an `intercept`."""
 
     weights: dict[str, float]
     intercept: float
@@ -58,29 +63,31 @@ class ToxicityModel:
         max_examples: int = 100_000,
         vocabulary_size: int = 4096,
         swap_penalty: float = 1.0,
-        sparsity: float = 0.1,
+        sparsity: float = 0.3,
         identity_terms: Sequence[str] = IDENTITY_TERMS,
     ) -> ToxicityModel:
         """Learn from the `documents` that `labels` (`doc_id`, `toxic` as 0 or 1) has a label for.
 
-        At most `max_examples` ids are used, picked by a hash. Of their terms, the identity terms
-        and up to `vocabulary_size` that say most about the label can get a weight. `swap_penalty`
-        prices the change of a sentence's logit under a swap, and `sparsity` the size of a weight.
+        At most `max_examples` ids are used, picked by a hash. Of their terms, the `vocabulary_size`
+        that go most clearly with toxic texts can get a weight. `swap_penalty` prices the change of
+        a sentence's logit under a swap. `sparsity` prices the weight of a barely significant term,
+        and clearer ones cost much less (Zou, 2006), so that a stem is preferred to its forms.
 
         Null labels and ids are skipped, and an id with both labels is toxic. Without any examples,
         the model calls nothing toxic.
         """
         examples = spread_if_small(_labelled_texts(documents, labels, max_examples))
-        stand_ins = _stand_ins(identity_terms)
-        vocabulary = sorted({*_telling_terms(examples, vocabulary_size), *stand_ins})
+        telling = _telling_terms(examples, vocabulary_size)
+        vocabulary = telling | dict.fromkeys(LENGTH_MARKS.values(), SIGNIFICANT)
         numbers = {term: number for number, term in enumerate(vocabulary)}
 
         weights, intercept = fit_logistic(
             _examples(examples, numbers),
             len(vocabulary),
-            l1=sparsity,
-            l2=0.003,
-            swaps=_swaps(examples, numbers, stand_ins, swap_penalty),
+            l1=sparsity * (SIGNIFICANT / np.fromiter(vocabulary.values(), float)) ** 2,
+            l2=0.03,
+            swaps=_swaps(examples, numbers, _stand_ins(identity_terms), swap_penalty),
+            non_negative=len(telling),
         )
         weighted = zip(vocabulary, weights.tolist())
         return cls({term: weight for term, weight in weighted if weight}, intercept)
@@ -88,25 +95,30 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """For each row: `doc_id`, the probability `score` that it is toxic, and `predicted`.
 
-        A text without any weighted term, such as a null or empty one, scores by the intercept. A
-        score of exactly 0.5 predicts toxic. Each text is read whole and on its own, so null ids and
-        repeated rows pass through. Other columns are ignored, and no rows give no scores.
+        A null or empty text scores by the intercept, and a score of exactly 0.5 predicts toxic.
+        Each text is read whole and on its own, so null ids and repeated rows pass through. Other
+        columns are ignored, and no rows give no scores.
         """
-        weights, intercept = self.weights, self.intercept
+        weights, intercept, found_in = self.weights, self.intercept, _finder(self.weights)
 
         def describe(texts: list[bytes]) -> list[np.ndarray]:
-            present = (weights.keys() & terms_of(_decoded(text)) for text in texts)
-            logits = np.array([fsum(map(weights.get, terms)) for terms in present])
+            logits = np.array([fsum(map(weights.get, found_in(text))) for text in texts])
             return [sigmoid(logits + intercept)]
 
         scored = map_texts(ids_and_texts(documents), describe, "score double")
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def terms_of(text: str) -> set[str]:
-    """The runs of letters and digits in a text, in lower case, and their stems."""
-    words = set(WORD.findall(text.lower()))
-    return words.union(*([word[:length] for word in words] for length in STEM_LENGTHS))
+def words_of(text: str) -> set[str]:
+    """The runs of letters and digits in a text, in lower case."""
+    return set(WORD.findall(text.lower()))
+
+
+def terms_of(words: set[str]) -> set[str]:
+    """The words, their stems such as `idiot-`, and `idiot+` for a stem that has several forms."""
+    forms = Counter([word[:n] for n in STEM_LENGTHS for word in words if len(word) > n])
+    varied = [stem + "+" for stem, count in forms.items() if count > 1]
+    return words.union([stem + "-" for stem in forms], varied)
 
 
 def counterfactuals(
@@ -116,18 +128,31 @@ def counterfactuals(
 
     The shares of all swaps of one term in one sentence add up to 1.
     """
-    for sentence in SENTENCE_END.split(text.lower()):
-        words = set(WORD.findall(sentence))
+    for words in map(words_of, SENTENCE_END.split(text)):
         for group in stand_ins.keys() & words:
-            rest = terms_of(" ".join(words - {group}))
+            before, rest = terms_of(words), words - {group}
             for other in stand_ins[group]:
-                yield rest | terms_of(group), rest | terms_of(other), 1 / len(stand_ins[group])
+                yield before, terms_of(rest | {other}), 1 / len(stand_ins[group])
 
 
 def _decoded(text: bytes) -> str:
     return text.decode(errors="replace")
 
 
+def _finder(vocabulary: Collection[str]) -> Callable[[bytes], set[str]]:
+    """A function from a text to the terms and length marks of `vocabulary` that it has."""
+    shortest = min(STEM_LENGTHS)
+    known, beginnings = set(vocabulary), {term[:shortest] for term in vocabulary}
+
+    def found_in(text: bytes) -> set[str]:
+        words = words_of(_decoded(text))
+        terms = terms_of({word for word in words if word[:shortest] in beginnings})
+        terms.update(mark for least, mark in LENGTH_MARKS.items() if len(words) >= least)
+        return terms & known
+
+    return found_in
+
+
 def _stand_ins(identity_terms: Sequence[str]) -> dict[str, list[str]]:
     lines = [line.split() for line in identity_terms]
     return {
@@ -145,14 +170,14 @@ def _labelled_texts(documents: DataFrame, labels: DataFrame, most: int) -> DataF
     return store(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).drop("doc_id"))
 
 
-def _telling_terms(examples: DataFrame, most: int) -> list[str]:
-    """The terms whose share of toxic texts is least likely to differ from the whole by chance."""
+def _telling_terms(examples: DataFrame, most: int) -> dict[str, float]:
+    """The terms whose excess of toxic texts is least likely to be chance, with their evidence."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, toxic = Counter(), Counter()
             for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                terms = terms_of(_decoded(text))
+                terms = terms_of(words_of(_decoded(text)))
                 texts.update(terms)
                 toxic.update(terms if label else ())
             if texts:
@@ -164,13 +189,14 @@ def _telling_terms(examples: DataFrame, most: int) -> list[str]:
 
     toxic_share = examples.agg(F.avg("toxic")).first()[0]
     if toxic_share in (None, 0, 1):
-        return []
+        return {}
     counts = as_bytes(examples).mapInArrow(count_terms, "term string, texts bigint, toxic bigint")
     toxic, clean = F.sum("toxic"), F.sum("texts") - F.sum("toxic")
     evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
-    weighed = counts.groupBy("term").agg(evidence.alias("evidence"))
+    in_excess = toxic > F.sum("texts") * toxic_share
+    weighed = counts.groupBy("term").agg(F.when(in_excess, evidence).alias("evidence"))
     ranked = weighed.where(F.col("evidence") >= SIGNIFICANT)
-    return [row["term"] for row in ranked.orderBy(F.desc("evidence"), "term").take(most)]
+    return dict(ranked.orderBy(F.desc("evidence"), "term").take(most))
 
 
 def _features(terms: set[str], numbers: Mapping[str, int]) -> tuple[int, ...]:
@@ -178,8 +204,10 @@ def _features(terms: set[str], numbers: Mapping[str, int]) -> tuple[int, ...]:
 
 
 def _examples(examples: DataFrame, numbers: Mapping[str, int]) -> list[Example]:
+    found_in = _finder(numbers)
+
     def describe(texts: list[bytes]) -> list[list[tuple[int, ...]]]:
-        return [[_features(terms_of(_decoded(text)), numbers) for text in texts]]
+        return [[_features(found_in(text), numbers) for text in texts]]
 
     alike = map_texts(examples, describe, "features array<int>").groupBy("features", "toxic")
     return [Example(*row) for row in sorted(alike.count().collect())]

@@ -42,7 +42,7 @@ def test_only_the_sentence_that_names_a_group_is_swapped():
     swaps = counterfactuals("No group here. Two Women sang!", {"women": ["men", "people"]})
     assert list(swaps) == [
         ({"two", "women", "sang"}, {"two", "men", "sang"}, 0.5),
-        ({"two", "women", "sang"}, {"two", "people", "peopl", "sang"}, 0.5),
+        ({"two", "women", "sang"}, {"two", "people", "peopl-", "sang"}, 0.5),
     ]
 
 
@@ -53,6 +53,25 @@ def test_every_odd_row_gets_a_score_and_the_end_of_a_long_text_counts(spark):
     assert all(0 < row.score < 1 for row in scored)
 
 
+def test_harmless_words_never_lower_a_score(spark):
+    texts = ["vile neighbours", "vile neighbours " + " ".join(PLAIN)]
+    scored = trained(spark).score(documents(spark, enumerate(texts))).orderBy("doc_id")
+    bare, padded = (row.score for row in scored.collect())
+    assert padded >= bare >= 0.5
+
+
+def test_several_unseen_forms_of_a_stem_say_more_than_one(spark):
+    # Made-up words: any text has one form of the stem, and only abusive ones have two.
+    forms = (f"blarg{chr(ord('一') + n)}" for n in range(260))
+    clean = [(f"{next(forms)} is here", 0) for _ in range(200)]
+    abusive = [(f"{next(forms)} is {next(forms)}", 1) for _ in range(30)]
+    texts, labels = zip(*clean, *abusive)
+    labelled = frame(spark, LABEL_COLUMNS, enumerate(labels))
+    model = ToxicityModel.train(documents(spark, enumerate(texts)), labelled)
+    scored = model.score(documents(spark, [(1, "blargish is here"), (2, "blargish blargers")]))
+    assert bag(scored, "doc_id", "predicted") == bag([(1, 0), (2, 1)])
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = ToxicityModel.train(documents(spark, []), frame(spark, LABEL_COLUMNS, []))
     assert values(model.score(documents(spark, [(1, "vile"), (2, None)])), "predicted") == [0, 0]

@@ -8,8 +8,9 @@ from decimal import Decimal
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from slicehouse.marts import baskets, facts, payments, queries
+from slicehouse.marts import baskets, estimates, facts, payments, queries
 from slicehouse.sources.schemas import SOURCE
 from tests.support import at, bag, data_files, frame, march, sql
 
@@ -119,3 +120,24 @@ def test_estimated_prices_occur_and_lie_close_to_their_rank(request, spark, tabl
             assert price in prices
             assert sum(other < price for other in prices) <= (share + 0.005) * len(prices) + 1
             assert sum(other <= price for other in prices) >= (share - 0.005) * len(prices) - 1
+
+
+def test_summaries_of_many_tasks_are_merged_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "TASKS_PER_MERGE", 3)
+    # Product 1 is heavy in every task, product 2 only in the last, and all others occur once.
+    lines = spark.range(0, 60_000, numPartitions=12).selectExpr(
+        "CASE WHEN id >= 59400 THEN 2 WHEN id % 3 = 0 THEN 1 ELSE id + 10 END AS product_id",
+        "1L AS currency_id",
+        "CAST(id AS decimal(10, 2)) AS price",
+        "id % 5000 AS customer_id",
+        "DATE '2022-03-01' AS order_date",
+    )
+    assert bag(estimates.heavy_products(lines, 100)) == bag([(1, 19_800, 60_000), (2, 600, 60_000)])
+
+    products = frame(spark, SOURCE["products"], [])
+    (prices,) = estimates.price_quantiles(lines, products, {"p90": 0.9}).collect()
+    assert prices.line_count == 60_000 and abs(prices.p90 - 54_000) <= 300
+
+    sketches = estimates.buyer_sketches(lines)
+    ((orders, buyers),) = sketches.select("order_count", F.hll_sketch_estimate("buyers")).collect()
+    assert orders == 60_000 and buyers == pytest.approx(5000, rel=0.05)

@@ -139,7 +139,8 @@ def counted_shuffles(spark: SparkSession) -> Iterator[list[int]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    # A long session soon forgets its skipped stages, which have shuffled nothing.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     total.append(sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages))
 
 

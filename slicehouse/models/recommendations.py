@@ -3,12 +3,19 @@
 Customers are divided into tastes, as a mixture of distributions over products that is fitted by
 hard expectation-maximisation. Every purchase counts, and the cost grows with the purchases alone:
 no pairs of products are formed, and no customer is scored against the whole assortment.
+
+Purchases are worked on in blocks of bounded size. A block is sent the figures of its own products,
+once each, so what a task holds grows neither with the customers nor with the assortment.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +24,16 @@ from slicehouse.operators.lookup import lookup
 from slicehouse.operators.ordered import number_rows
 from slicehouse.operators.repeat import repeat_rows
 from slicehouse.scratch import materialize, materialize_with, release
-from slicehouse.session import spread_if_small
+from slicehouse.session import ROWS_PER_TASK, blocks_for, spread_if_large
 
 TASTES, ROUNDS = 48, 4
 # Buyers of average taste added to a product's own, so that a few sales don't tie it to one taste.
 CAUTION = 16
 # Evidence is counted in whole millionths, so that its sum is the same in any order.
 EVIDENCE_UNITS = 10**6
+# A customer with more products than a basket holds has several, which go to different blocks.
+BASKET_SIZE = 1024
+PURCHASES_PER_BLOCK = 1_000_000
 
 
 class _Buyers(NamedTuple):
@@ -33,6 +43,18 @@ class _Buyers(NamedTuple):
     shares: list[float]
 
 
+class _Baskets(NamedTuple):
+    """Arrays of `products`, each with `customer_id`, `owned`, `taste` and one of the `blocks`."""
+
+    rows: DataFrame
+    blocks: int
+
+    def purchases(self) -> DataFrame:
+        """A row for each `product_id` in a basket, with a task for each `block`."""
+        by_block = self.rows.repartitionById(self.blocks, "block")
+        return by_block.select("block", "taste", F.explode("products").alias("product_id"))
+
+
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
     """The `count` best-scoring products for each customer, of those that only others have bought.
 
@@ -51,22 +73,23 @@ def learn_tastes(owned: DataFrame) -> DataFrame:
     """
     customers = owned.groupBy("customer_id").agg(F.count("*").alias("owned"))
     customers = materialize(customers.withColumn("taste", F.pmod(F.hash("customer_id"), TASTES)))
+    baskets = _baskets(owned, customers)
+    wanted = materialize(baskets.purchases().select("block", "product_id").distinct())
+    spent = [customers, baskets.rows]
     for _ in range(ROUNDS):
-        placed = lookup(spread_if_small(owned, "customer_id"), customers, "customer_id")
-        buyers = _buyers(placed)
-        evidence = ", ".join(
-            f"sum(floor({EVIDENCE_UNITS} * log1p((buyers[{n}] - int(taste = {n})) / {usual}D)))"
-            for n, usual in enumerate(CAUTION * share for share in buyers.shares)
+        buyers = _buyers(baskets.purchases())
+        weighed = materialize(_weighed(baskets, wanted, buyers), compression="zstd")
+        joint = materialize(_joint_tastes(weighed))
+        release(*spent, buyers.by_product)
+        spent = [weighed, joint]
+        moved = (
+            lookup(weighed, joint, "customer_id", "left")
+            .withColumn("taste", F.coalesce("joint_taste", "taste"))
+            .select(*baskets.rows.columns)
         )
-        weighed = (
-            lookup(placed, buyers.by_product, "product_id", keys_like=owned)
-            .groupBy("customer_id", "owned")
-            .agg(F.expr(f"array({evidence}) AS evidence"))
-        )
-        likeliest = F.array_position("evidence", F.array_max("evidence")).cast("int") - 1
-        spent = customers
-        customers = materialize(weighed.select("customer_id", "owned", likeliest.alias("taste")))
-        release(spent, buyers.by_product)
+        baskets = _Baskets(moved, baskets.blocks)
+    customers = materialize(baskets.rows.select("customer_id", "owned", "taste").distinct())
+    release(*spent, wanted)
     return customers
 
 
@@ -76,22 +99,144 @@ def best_for_tastes(owned: DataFrame, customers: DataFrame, count: int) -> DataF
     A winner is behind at most the products owned and the other winners, either in the ranking of
     the customer's taste or in the general one. So only that much of each is read, and none is lost.
     """
-    rankings = _rankings(_buyers(lookup(owned, customers, "customer_id")))
+    baskets = _baskets(owned, customers)
+    rankings = _rankings(_buyers(baskets.purchases()))
     spans = rankings.groupBy("taste").agg(F.min("entry").alias("first"), F.count("*").alias("size"))
-    in_both = customers.withColumn("taste", F.explode(F.array("taste", F.lit(TASTES))))
+    near, far = (
+        top_per(candidates, ["customer_id"], [F.desc("score"), "product_id"], count)
+        for candidates in (
+            _candidates_near_the_top(baskets, rankings, spans, count),
+            _candidates_at_any_depth(baskets, rankings, spans, count),
+        )
+    )
+    return near.unionByName(far).select("customer_id", "place", "product_id", "score")
+
+
+def _baskets(owned: DataFrame, customers: DataFrame) -> _Baskets:
+    purchases = owned.count()
+    blocks = blocks_for(owned.sparkSession, purchases, PURCHASES_PER_BLOCK)
+    large = customers.where(F.col("owned") > BASKET_SIZE).select(
+        "customer_id", F.ceil(F.col("owned") / BASKET_SIZE).alias("baskets")
+    )
+    sorted_in = lookup(owned, materialize(large), "customer_id", "left").selectExpr(
+        "customer_id", "product_id", "pmod(hash(product_id), ifnull(baskets, 1)) AS basket"
+    )
+    empty = customers.where(F.col("owned") == 0).withColumn("products", F.array())
+    rows = (
+        spread_if_large(sorted_in, purchases, "customer_id", "basket")
+        .groupBy("customer_id", "basket")
+        .agg(F.collect_list("product_id").alias("products"))
+        .join(customers, "customer_id")
+        .unionByName(empty, allowMissingColumns=True)
+        .withColumn("block", F.pmod(F.hash("customer_id", "basket"), blocks))
+        .select("customer_id", "owned", "block", "products", "taste")
+    )
+    return _Baskets(materialize(rows, compression="zstd"), blocks)
+
+
+def _weighed(baskets: _Baskets, wanted: DataFrame, buyers: _Buyers) -> DataFrame:
+    """The baskets with their likeliest `taste`, and the `evidence` if a customer has several."""
+    figures = lookup(wanted, buyers.by_product, "product_id").withColumn(
+        "buyers", F.col("buyers").cast("array<int>")
+    )
+    of_baskets, of_figures = (
+        rows.repartitionById(baskets.blocks, "block").groupBy("block")
+        for rows in (baskets.rows, figures)
+    )
+    columns = ", ".join(f"{name} {kind}" for name, kind in baskets.rows.dtypes)
+    return of_baskets.cogroup(of_figures).applyInArrow(
+        _weigher(buyers.shares), f"{columns}, evidence array<bigint>"
+    )
+
+
+def _weigher(shares: list[float]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Weighs one block. A customer's own purchase is no evidence for the present taste."""
+
+    def weigh(baskets: pa.Table, figures: pa.Table) -> pa.Table:
+        products = baskets["products"].combine_chunks()
+        sizes = products.value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        ids = figures["product_id"].combine_chunks()
+        bought = pc.index_in(products.flatten(), ids).to_numpy()
+        present = np.repeat(baskets["taste"].to_numpy(), sizes)
+        buyers = figures["buyers"].combine_chunks().flatten().to_numpy().reshape(-1, TASTES)
+
+        evidence = np.empty((len(baskets), TASTES), np.int64)
+        for taste, share in enumerate(shares):
+            others = np.ascontiguousarray(buyers[:, taste])[bought] - (present == taste)
+            weights = np.floor(EVIDENCE_UNITS * np.log1p(others / (CAUTION * share)))
+            evidence[:, taste] = np.add.reduceat(weights.astype(np.int64), starts)
+
+        is_partial = baskets["owned"].to_numpy() > sizes
+        partial = (row if needed else None for row, needed in zip(evidence, is_partial))
+        return (
+            baskets.drop_columns("taste")
+            .append_column("taste", pa.array(evidence.argmax(axis=1), pa.int32()))
+            .append_column("evidence", pa.array(partial, pa.list_(pa.int64())))
+        )
+
+    return weigh
+
+
+def _joint_tastes(weighed: DataFrame) -> DataFrame:
+    """The `joint_taste` of each `customer_id` whose evidence lies in several baskets."""
+    totals = ", ".join(f"sum(evidence[{n}])" for n in range(TASTES))
+    likeliest = F.array_position("total", F.array_max("total")).cast("int") - 1
+    return (
+        weighed.where(F.isnotnull("evidence"))
+        .groupBy("customer_id")
+        .agg(F.expr(f"array({totals}) AS total"))
+        .select("customer_id", likeliest.alias("joint_taste"))
+    )
+
+
+def _candidates_near_the_top(
+    baskets: _Baskets, rankings: DataFrame, spans: DataFrame, count: int
+) -> DataFrame:
+    """For customers with one basket, who need only so much of the rankings as can be broadcast."""
+    top = materialize(
+        rankings.join(F.broadcast(spans), "taste")
+        .where(F.col("entry") - F.col("first") < BASKET_SIZE + count)
+        .select("taste", "entry", "product_id", "score")
+    )
+    ranked = F.sort_array(F.collect_list(F.struct("entry", "product_id")))["product_id"]
+    lists = top.groupBy("taste").agg(ranked.alias("ranked"))
+    unowned = F.array_except(F.slice("ranked", 1, F.size("products") + count), "products")
+    single = baskets.rows.where(F.col("owned") <= BASKET_SIZE)
+    tasks = blocks_for(single.sparkSession, 2 * count * single.count(), ROWS_PER_TASK)
+    return (
+        _in_both_rankings(single.repartition(tasks, "customer_id"))
+        .join(F.broadcast(lists), "taste")
+        .select("customer_id", "taste", F.explode(F.slice(unowned, 1, count)).alias("product_id"))
+        .join(F.broadcast(top), ["taste", "product_id"])
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"))
+    )
+
+
+def _candidates_at_any_depth(
+    baskets: _Baskets, rankings: DataFrame, spans: DataFrame, count: int
+) -> DataFrame:
+    """For customers who own more than a basket holds. Each one's work is shared among tasks."""
+    large = baskets.rows.where(F.col("owned") > BASKET_SIZE)
+    owned = large.select("customer_id", F.explode("products").alias("product_id"))
+    in_both = _in_both_rankings(large.select("customer_id", "owned", "taste").distinct())
     depth = F.least("size", F.col("owned") + count)
     read = repeat_rows(in_both.join(F.broadcast(spans), "taste"), depth, "step")
-    offers = lookup(read.selectExpr("customer_id", "first + step AS entry"), rankings, "entry")
-
-    candidates = (
-        offers.select(*owned.columns, "score")
-        .unionByName(owned, allowMissingColumns=True)
+    entries = materialize(read.selectExpr("customer_id", "first + step AS entry"))
+    offers = lookup(entries, rankings, "entry").select(*owned.columns, "score")
+    offered_or_owned = offers.unionByName(owned, allowMissingColumns=True)
+    return (
+        spread_if_large(offered_or_owned, entries.count(), *owned.columns)
         .groupBy(*owned.columns)
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")
+        .drop("is_owned")
     )
-    best = top_per(candidates, ["customer_id"], [F.desc("score"), "product_id"], count)
-    return best.select("customer_id", "place", "product_id", "score")
+
+
+def _in_both_rankings(customers: DataFrame) -> DataFrame:
+    return customers.withColumn("taste", F.explode(F.array("taste", F.lit(TASTES))))
 
 
 def _buyers(placed: DataFrame) -> _Buyers:

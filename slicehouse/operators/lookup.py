@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicehouse.operators.salting import HotKeys
-from slicehouse.session import is_small
+from slicehouse.session import is_small, spread_if_large
 
 
 def keyed_as(table: DataFrame, key: str, *columns: Column | str) -> DataFrame:
@@ -26,7 +26,8 @@ def lookup(
     """Join `rows` to `details`, which has few rows per `key`, without overloading any task.
 
     `details` is broadcast if it is within the session's broadcast threshold. Otherwise both sides
-    are shuffled, with the rows of each hot key salted and its details copied once per salt.
+    are shuffled, with the rows of each hot key salted and its details copied once per salt, into a
+    number of tasks that grows with `rows`.
 
     `how` is inner, left, left_semi or left_anti, and `where` a further join condition. If `rows`
     is costly, `keys_like` names a cheaper frame with the same hot keys to look for them in.
@@ -39,9 +40,13 @@ def lookup(
         details = F.broadcast(details)
     else:
         hot = HotKeys.of(rows if keys_like is None else keys_like, key)
+        row_keys, detail_keys = [key], [key]
         if hot.salts:
             rows, details = hot.with_one_salt(rows, "_salt"), hot.with_every_salt(details, "_copy")
             matches &= F.col("_salt") == F.col("_copy")
+            row_keys, detail_keys = [key, "_salt"], [key, "_copy"]
+        rows = spread_if_large(rows, hot.row_count, *row_keys)
+        details = spread_if_large(details, hot.row_count, *detail_keys)
     joined = rows.join(details.withColumnRenamed(key, "_key"), matches, how)
     return joined.drop("_key", "_salt", "_copy")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +22,14 @@ PIECES_PER_TASK = 8
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of the column `key` that are too common, with the number of `salts` for each."""
+    """The values of the column `key` that are too common, with the number of `salts` for each.
+
+    `row_count` estimates the number of all rows, if the keys were looked for in them.
+    """
 
     key: str
     salts: dict[object, int]
+    row_count: int = 0
 
     @classmethod
     def of(
@@ -42,7 +46,8 @@ class HotKeys:
             .take(MOST_HOT_KEYS + 1)
         )
         counts = {row[key]: row["_rows"] for row in commonest[1:]}
-        return cls.among(key, counts, commonest[0]["_rows"] / pieces if commonest else 0)
+        sampled = commonest[0]["_rows"] if commonest else 0
+        return replace(cls.among(key, counts, sampled / pieces), row_count=round(sampled / sample))
 
     @classmethod
     def among(cls, key: str, counts: Mapping[object, int], rows_per_piece: float) -> HotKeys:

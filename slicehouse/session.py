@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextvars
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -26,6 +27,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
 }
 MOST_TASKS_FOR_SMALL_INPUT = 32
+ROWS_PER_TASK = 500_000
 
 
 def build_session(
@@ -68,6 +70,25 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if is_small(rows) else rows
 
 
+def spread_if_large(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Shuffle `rows` by `keys` into enough tasks for a join or grouping of `count` rows.
+
+    Adaptive execution merges tasks by their compressed size, and so can give one millions of narrow
+    rows to sort. It keeps a stated number of tasks. Inputs too small for that are left to it.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(count / ROWS_PER_TASK)
+    if tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+        return rows
+    return rows.repartition(max(tasks, shuffle_partitions(spark)), *keys)
+
+
+def blocks_for(spark: SparkSession, count: int, per_block: int) -> int:
+    """How many blocks of about `per_block` hold `count` rows. Few rows still fill the cores."""
+    cores = min(spark.sparkContext.defaultParallelism, MOST_TASKS_FOR_SMALL_INPUT)
+    return max(math.ceil(count / per_block), cores)
+
+
 def run_side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

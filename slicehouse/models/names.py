@@ -1,7 +1,9 @@
 """Predicting a product's category or sub-category from its name, by a vote of the name's terms.
 
-A model is a table with a row for each term and label that were seen together. Names are scored by
-joining their terms to it, so neither the vocabulary nor the number of labels has a limit.
+A model is a table with a row for each term, which holds its votes for the labels it was seen with.
+Names are scored by joining their terms to it, so neither the vocabulary nor the number of labels
+has a limit. They are scored in blocks, each of which is sent the votes of its own terms once. The
+many rows for each name, term and label are thus added up where they arise, and never shuffled.
 """
 
 from __future__ import annotations
@@ -10,18 +12,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicehouse.functions.dates import day_of
 from slicehouse.functions.text import tidy_label
 from slicehouse.models.selection import compare
-from slicehouse.operators.lookup import join_many_to_many, lookup
+from slicehouse.operators.lookup import lookup
 from slicehouse.scratch import materialize
-from slicehouse.session import run_side_by_side, spread_if_small
+from slicehouse.session import blocks_for, run_side_by_side
 
 # Votes are whole billionths, so that their sum is the same in any order.
 VOTE_UNITS = 1e9
+NAMES_PER_BLOCK = 25_000
 
 
 def words(name: Column) -> Column:
@@ -58,25 +61,54 @@ class NameClassifier:
         Returns `name`, `predicted`, and as `confidence` its share of the votes. A name without any
         known term gets the commonest label, or null if there are no examples.
         """
-        seen = materialize(self._with_terms(examples).groupBy("term", "label").count())
-        totals = seen.groupBy("term").agg(F.sum("count").alias("total"))
-        share = F.col("count") / (F.col("total") + self.caution)
-        model = lookup(seen, totals, "term").withColumn("votes", F.ceil(share**2 * VOTE_UNITS))
-
         commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").first()
-        names = spread_if_small(names.select("name").distinct(), "name")
-        fallback = names.select("name", F.lit(commonest and commonest.label), F.lit(0))
+        label = F.lit(commonest and commonest.label).cast(examples.schema["label"].dataType)
+        blank = F.array(F.struct(label.alias("label"), F.lit(0).cast("bigint").alias("votes")))
         candidates = (
-            join_many_to_many(self._with_terms(names), materialize(model), "term")
-            .select("name", "label", "votes")
-            .union(fallback)
-            .groupBy("name", "label")
+            self._with_ballots(names.select("name"), materialize(self._ballots(examples)))
+            .select("block", "name", F.inline(F.coalesce("ballot", blank)))
+            .groupBy("block", "name", "label")
             .agg(F.sum("votes").alias("votes"))
         )
-        return candidates.groupBy("name").agg(
+        winners = candidates.groupBy("block", "name").agg(
             F.min(F.struct(-F.col("votes"), "label"))["label"].alias("predicted"),
             (F.max("votes") / F.greatest(F.sum("votes"), F.lit(1))).alias("confidence"),
         )
+        return winners.drop("block")
+
+    def _ballots(self, examples: DataFrame) -> DataFrame:
+        """The model: each `term` with its `ballot`, an array of the `votes` for each `label`."""
+        seen = self._with_terms(examples).groupBy("term", "label").count()
+        total = F.sum("count").over(Window.partitionBy("term"))
+        share = F.col("count") / (total + self.caution)
+        return (
+            seen.withColumn("votes", F.ceil(share**2 * VOTE_UNITS))
+            .groupBy("term")
+            .agg(F.sort_array(F.collect_list(F.struct("label", "votes"))).alias("ballot"))
+        )
+
+    def _with_ballots(self, names: DataFrame, ballots: DataFrame) -> DataFrame:
+        """Each distinct `name` with the `ballot` of each of its terms, and a task for each `block`.
+
+        An unknown term has a null ballot, and so has a name without terms.
+        """
+        blocks = blocks_for(names.sparkSession, names.count(), NAMES_PER_BLOCK)
+        placed = names.distinct().withColumn("block", F.pmod(F.hash("name"), blocks))
+        wanted = self._with_terms(placed.repartitionById(blocks, "block")).drop("name").distinct()
+        # Stored ballots compress so well that a large model could look fit to broadcast.
+        sent = wanted.join(ballots.hint("merge"), "term")
+        together = placed.unionByName(sent, allowMissingColumns=True)
+
+        is_name = F.isnull("ballot")
+        terms = F.when(is_name, F.array_distinct(self.terms(F.col("name"))))
+        of_term = F.first("ballot", ignorenulls=True).over(Window.partitionBy("term", "block"))
+        return (
+            together.repartitionById(blocks, "block")
+            .withColumn("is_name", is_name)
+            .withColumn("term", F.explode_outer(terms.otherwise(F.array("term"))))
+            .withColumn("ballot", of_term)
+            .where("is_name")
+        )
 
     def _with_terms(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("term", F.explode(F.array_distinct(self.terms(F.col("name")))))

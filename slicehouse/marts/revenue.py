@@ -11,6 +11,8 @@ from slicehouse.functions.text import tidy_label
 from slicehouse.marts.facts import dated_lines
 from slicehouse.operators.latest import top_per
 from slicehouse.operators.lookup import keyed_as, lookup
+from slicehouse.operators.salting import HotKeys
+from slicehouse.session import spread_if_large
 
 ROLLUP_LEVELS = ("currency_id", "order_month", "category", "sub_category")
 
@@ -45,14 +47,22 @@ def _finest_groups(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
 
     Towards a subtotal an order counts in just the first of its groups. So the lines are summed once
     instead of once per level, and even the largest order brings one row per group into the window.
+    Unless an order is very large, one shuffle by order serves the sums, the join and the window.
     """
     categories = keyed_as(products, "product_id", "category", "sub_category")
     months = keyed_as(orders, "order_id", F.trunc("order_date", "month").alias("order_month"))
+    hot_orders = HotKeys.of(lines, "order_id")
+
+    def by_order(rows: DataFrame) -> DataFrame:
+        return spread_if_large(rows, hot_orders.row_count, "order_id")
+
+    sold = lookup(lines, categories, "product_id", "left")
     parts_of_orders = (
-        lookup(lines, categories, "product_id", "left")
+        (sold if hot_orders.salts else by_order(sold))
         .groupBy("order_id", "currency_id", "category", "sub_category")
         .agg(F.count("*").alias("line_count"), total_net().alias("net"))
-        .join(months.dropna(), "order_id")
+        .transform(by_order)
+        .join(by_order(months.dropna()), "order_id")
     )
     in_order = Window.partitionBy("order_id").orderBy("currency_id", "category")
 

Find a batch's order ids once in stream_orders_with_items

Symptom: Every batch read and shuffled its order ids again and again, and scanned each stored table twice to rewrite it.
Evidence: the profiler on the large input (5.0M input rows): 51,710,925 rows read, 188 MB shuffled, 40 exchanges, 728 CPU s a GB, 129 stages of which 56 scan. The id ranges were rebuilt four times a batch, and rows that single-id ranges had already matched exactly still went through a sort-merge join.
Fix: IdRanges keeps the ids that it stores, and narrowed, having_ids and upsert accept it in their place, so one set of ranges serves the whole batch. The confirming join now runs only when ids had to be merged into wider ranges. The broadcast limit is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1272 -> 829 s, shuffle 2.43 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.26 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4251 -> 2980 s, shuffle 15.07 -> 11.22 GB, spill 0.30 -> 0.00 GB, read 24.53 -> 19.75 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 1242 -> 1074 MB; with hot keys, at 1 GB of input CPU 1090 -> 855 s, shuffle 2.29 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.22 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -20,9 +20,12 @@ class IdRanges:
     """Few enough `ranges` of 2 ** `shift` ids each to broadcast, all within `bounds`.
 
     Ranges stay selective because ids are given out over time, and a day's changes lie together.
+    The wanted `ids` themselves are stored too, so a job that needs them for several tables can find
+    the ranges once and pass them in place of the ids.
     """
 
     key: str
+    ids: DataFrame
     ranges: DataFrame
     shift: int
     bounds: tuple[int, int]
@@ -30,17 +33,27 @@ class IdRanges:
     @classmethod
     def covering(cls, wanted: DataFrame, key: str, most: int = MOST_RANGES) -> IdRanges:
         """At most `most` ranges that hold the bigint `key` of `wanted`; single ids if those do."""
+        ids = wanted
         for shift in count(0, 3):
             ranges, found = materialize_with(
-                wanted.select(F.shiftright(key, shift).alias("_range")).distinct(),
+                ids.select(F.shiftright(key, shift).alias("_range")).distinct(),
                 count=F.count("*"),
                 first=F.coalesce(F.min("_range"), F.lit(0)),
                 last=F.coalesce(F.max("_range"), F.lit(0)),
             )
+            if shift == 0:
+                ids = ranges.toDF(key)
             if found["count"] <= most:
                 break
-            release(ranges)
-        return cls(key, ranges, shift, (found["first"] << shift, (found["last"] + 1 << shift) - 1))
+            if shift > 0:
+                release(ranges)
+        bounds = found["first"] << shift, (found["last"] + 1 << shift) - 1
+        return cls(key, ids, ranges, shift, bounds)
+
+    @property
+    def are_exact(self) -> bool:
+        """Whether each range is a single id, so that no other id is inside."""
+        return self.shift == 0
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The `rows` in a range. The plain bounds reach the scan, which can skip whole files."""
@@ -55,27 +68,41 @@ class IdRanges:
         return rows.join(F.broadcast(self.ranges), in_range, how)
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, key: str, most: int = MOST_RANGES) -> DataFrame:
+def narrowed(
+    rows: DataFrame, wanted: DataFrame | IdRanges, key: str, most: int = MOST_RANGES
+) -> DataFrame:
     """All `rows` whose bigint `key` is in `wanted`, and perhaps some more, without a shuffle."""
+    if isinstance(wanted, IdRanges):
+        return wanted.inside(rows)
     ids = wanted.select(key)
     if is_small(ids):
         return rows.join(F.broadcast(ids.distinct()), key, "left_semi").select(*rows.columns)
     return IdRanges.covering(ids, key, most).inside(rows)
 
 
-def having_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def having_ids(rows: DataFrame, wanted: DataFrame | IdRanges, key: str) -> DataFrame:
     """Exactly the `rows` whose bigint `key` is in `wanted`. Few others are ever shuffled."""
-    ids = wanted.select(key)
-    nearly = narrowed(rows, ids, key)
-    if is_small(ids):
+    if isinstance(wanted, IdRanges):
+        ranges = wanted
+    elif is_small(wanted.select(key)):
+        return narrowed(rows, wanted, key)
+    else:
+        ranges = IdRanges.covering(wanted, key)
+    nearly = narrowed(rows, ranges, key)
+    if ranges.are_exact:
         return nearly
-    return nearly.join(ids.distinct(), key, "left_semi").select(*rows.columns)
+    return nearly.join(ranges.ids, key, "left_semi").select(*rows.columns)
 
 
-def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def lacking_keys(rows: DataFrame, keys: DataFrame | IdRanges) -> DataFrame:
     """The `rows` that match none of `keys`, whose first column is a bigint. Few are shuffled."""
-    if is_small(keys):
+    if isinstance(keys, IdRanges):
+        ranges, unwanted = keys, keys.ids
+    elif is_small(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_anti")
-    ranges = IdRanges.covering(keys, keys.columns[0])
-    doubtful = ranges.inside(rows).join(keys.distinct(), keys.columns, "left_anti")
+    else:
+        ranges, unwanted = IdRanges.covering(keys, keys.columns[0]), keys.distinct()
+    if ranges.are_exact and unwanted.columns == [ranges.key]:
+        return ranges.outside(rows)
+    doubtful = ranges.inside(rows).join(unwanted, unwanted.columns, "left_anti")
     return ranges.outside(rows).unionByName(doubtful)

@@ -17,7 +17,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
-from slicehouse.operators.narrowing import lacking_keys
+from slicehouse.operators.narrowing import IdRanges, lacking_keys
 from slicehouse.sources import files
 from slicehouse.sources.tables import PartitionedTable, Table
 
@@ -46,18 +46,20 @@ def upsert(
     rows: DataFrame,
     partitions: Iterable[str],
     delete: Column | None = None,
-    keys: DataFrame | None = None,
+    keys: DataFrame | IdRanges | None = None,
 ) -> Change:
     """The change that puts `rows` in place of stored rows with their keys, as MERGE would.
 
     Stored rows that meet `delete` go too. Only `partitions` are read and rewritten, so they must
     hold all rows that go. `keys` may name a stored frame, whose size Spark knows, with the keys of
-    `rows` and any others that go.
+    `rows` and any others that go. If the key is one id, ranges already found for them do as well.
     """
     partitions = sorted(set(partitions))
     if not partitions:
         return append(table, rows)
-    kept = lacking_keys(table.read(partitions), (rows if keys is None else keys).select(*table.key))
+    if not isinstance(keys, IdRanges):
+        keys = (rows if keys is None else keys).select(*table.key)
+    kept = lacking_keys(table.read(partitions), keys)
     if delete is not None:
         kept = kept.where(~delete.eqNullSafe(True))
     return Change(table, kept.unionByName(rows.selectExpr(*table.schema.names)), partitions)

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType
 from slicehouse.functions.dates import day_of
 from slicehouse.functions.money import NET, or_zero, total_net
 from slicehouse.operators.lookup import keyed_as
-from slicehouse.operators.narrowing import having_ids, narrowed
+from slicehouse.operators.narrowing import IdRanges, having_ids, narrowed
 from slicehouse.scratch import materialize, materialize_with
 from slicehouse.sources.journal import Change, upsert
 from slicehouse.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema
@@ -90,7 +90,7 @@ def match_orders_with_lines(
     events = headers.unionByName(created.withColumn("lines", F.lit(1)), allowMissingColumns=True)
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        ids = materialize(batch.select("order_id").distinct())
+        ids = IdRanges.covering(batch, "order_id")
         waited, weeks = _materialize_for(waiting, having_ids(waiting.read(), ids, "order_id"))
         unmatched = materialize(_unmatched_lines(batch, waited))
         updated, found = materialize_with(
@@ -98,8 +98,9 @@ def match_orders_with_lines(
             months=F.collect_set(F.when(~F.col("is_new"), matched.partitioning.value)),
         )
         still_waiting = unmatched.join(updated, "order_id", "left_anti")
+        # Every stored order that the batch names is among the updated ones.
         return [
-            upsert(matched, updated, found["months"]),
+            upsert(matched, updated, found["months"], keys=ids),
             upsert(waiting, still_waiting, weeks, keys=ids),
         ]
 

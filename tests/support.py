@@ -144,6 +144,19 @@ def counted_shuffles(spark: SparkSession) -> Iterator[list[int]]:
     total.append(sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages))
 
 
+@contextmanager
+def counted_reads(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds the number of rows read meanwhile, by streams as well."""
+    context, total = spark.sparkContext._jsc.sc(), []
+    first_job = context.dagScheduler().numTotalJobs()
+    yield total
+    context.listenerBus().waitUntilEmpty()
+    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    total.append(sum(store.lastStageAttempt(stage).inputRecords() for stage in stages))
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""

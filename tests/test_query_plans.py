@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from slicehouse.dimensions.current import merge_into_current
 from slicehouse.marts.facts import daily_sales_table, refresh_daily_sales
 from slicehouse.operators.as_of import lookup_as_of
-from slicehouse.operators.narrowing import having_ids, narrowed
+from slicehouse.operators.narrowing import IdRanges, having_ids, lacking_keys, narrowed
 from slicehouse.queries import QUERIES
 from slicehouse.sources.folder import DataFolder
 from slicehouse.sources.schemas import STAGED
@@ -101,6 +101,18 @@ def test_narrowing_merges_too_many_ids_into_ranges_and_loses_no_row(spark, as_if
     assert narrowed(rows, wanted.limit(0), "id").isEmpty()
 
 
+@pytest.mark.parametrize("most", [100, 4])
+def test_ranges_found_once_give_exact_matches_and_shuffle_only_if_merged(spark, as_if_large, most):
+    ids, others = [-70, *range(1000, 1040)], [(-71,), (1040,), (5000,), (None,)]
+    ranges = IdRanges.covering(frame(spark, "id bigint", zip([*ids, *ids, None])), "id", most)
+    rows = frame(spark, "id bigint", [*zip(ids), *others] * 2)
+
+    with counted_shuffles(spark) as shuffled:
+        assert bag(having_ids(rows, ranges, "id")) == bag(zip(ids * 2))
+        assert bag(lacking_keys(rows, ranges)) == bag(others * 2)
+    assert (shuffled[0] == 0) == (most > len(ids))
+
+
 def test_refresh_shuffles_no_line_of_another_date(spark, warehouse, tmp_path, as_if_large):
     orders = [{"id": n, "order_date": march(1 if n else 2)} for n in range(5000)]
     lines = [{"order_id": n, "last_update": at(3 if n else 9)} for n in range(5000)]

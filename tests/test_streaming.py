@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from slicehouse.dimensions.current import current_table
 from slicehouse.dimensions.queries import dds_products_history
+from slicehouse.operators.narrowing import MOST_RANGES, IdRanges
 from slicehouse.sources import files
 from slicehouse.sources.folder import DataFolder
 from slicehouse.sources.tables import PartitionedTable
@@ -22,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     at,
     bag,
+    counted_reads,
     data_files,
     frame,
     march,
@@ -158,6 +160,36 @@ def test_lines_wait_for_their_order_and_count_once_despite_stops(warehouse, deli
     assert bag(sales.waiting_lines(warehouse).read()) == {(9, march(5), 1): 1}
 
 
+def test_matching_reads_a_stored_row_only_to_find_and_to_keep_it(spark, deliver, as_if_large):
+    orders = [{"id": n, "order_date": march(5)} for n in range(1001)]
+    waiting = [line(n, at(5)) for n in range(1000, 2000)]
+    deliver("match-orders", orders=orders[:-1], order_items=waiting)
+    with counted_reads(spark) as read:
+        deliver("match-orders", orders=orders[-1:], order_items=[line(0, at(5))])
+    assert 2000 < read[0] < 2 * 2000 + 50
+
+
+@pytest.mark.parametrize("most", [MOST_RANGES, 2])
+def test_matching_copes_with_null_and_repeated_ids(
+    warehouse, deliver, as_if_large, monkeypatch, most
+):
+    covering = IdRanges.covering
+    monkeypatch.setattr(IdRanges, "covering", lambda ids, key, *_: covering(ids, key, most))
+    first, second = (
+        [{"id": order_id, "order_date": march(5)} for order_id in ids]
+        for ids in ([1, 2, 2, 3, None], [1, 4, None])
+    )
+    deliver("match-orders", orders=first, order_items=[line(n, at(5)) for n in (1, 2, 4, 5, None)])
+    deliver("match-orders", orders=[], order_items=[])
+    deliver("match-orders", orders=second, order_items=[line(n, None) for n in (3, 3, None)])
+
+    counts = bag(sales.matched_orders(warehouse).read(), "order_id", "timely_lines", "other_lines")
+    assert counts == bag([(1, 0, 0), (2, 2, 0), (3, 0, 2), (4, 1, 0), (None, 0, 0), (None, 0, 0)])
+    assert bag(sales.waiting_lines(warehouse).read()) == bag(
+        [(5, march(5), 1), (None, march(5), 1), (None, None, 1)]
+    )
+
+
 def test_unreadable_file_fails_the_job_and_leaves_no_stream_running(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox" / "order_items"
     inbox.mkdir(parents=True)

Make fewer passes over each batch in stream_order_items_dedupe

Symptom: Every arriving line was read five times: for its day, for its order id, to be compared, and twice more from a scratch copy of the new lines.
Evidence: the profiler on the large input (4.1M lines): 34,276,393 rows read, 37 stages of which 19 scan, 401 MB of Parquet written, 421 MB shuffled, 939 CPU s a GB. The scratch copy was there so that the append could sample day sizes, which had just been counted exactly.
Fix: Store the batch's line counts by order and day in place of that copy, and take days, day sizes and order ids from them. append accepts the known sizes, so new lines go straight to the table and large days are still cut into pieces. No order ids are gathered when none of the batch's days is stored yet.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1026 -> 987 s, shuffle 4.67 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 4.40 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 498 -> 498 MB; at 6 GB of input CPU 4705 -> 3166 s, shuffle 28.06 -> 29.46 GB, spill 7.64 -> 7.87 GB, read 49.05 -> 27.23 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1085 -> 1064 s, shuffle 4.59 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 4.45 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 498 -> 498 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -122,9 +122,13 @@ class PartitionedTable(Table):
                 names.discard(cleared)
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
-    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
-        """The partitions that `rows` belong in, and how many of them belong in each."""
-        return dict(rows.groupBy(self.partitioning.value.cast("string")).count().collect())
+    def partitions_of(self, rows: DataFrame, weight: str | None = None) -> dict[str, int]:
+        """The partitions that `rows` belong in, and how many of them belong in each.
+
+        If a row stands for several, `weight` names the column that holds their number.
+        """
+        size = F.sum(weight) if weight else F.count("*")
+        return dict(rows.groupBy(self.partitioning.value.cast("string")).agg(size).collect())
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of the whole table, or of some partitions without listing the others' files."""
@@ -136,9 +140,12 @@ class PartitionedTable(Table):
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` to the partitions that they belong in."""
-        self._laid_out(rows).write.parquet(self.path, "append", self.partitioning.name)
+    def append(self, rows: DataFrame, sizes: Mapping[str, int] | None = None) -> None:
+        """Add `rows` to the partitions that they belong in.
+
+        `sizes`, from `partitions_of` these or similar rows, spare the pass that finds large days.
+        """
+        self._laid_out(rows, sizes=sizes).write.parquet(self.path, "append", self.partitioning.name)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Rows computed from it have to go through a `Journal`."""
@@ -194,7 +201,9 @@ class PartitionedTable(Table):
         writer = laid_out.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", self.partitioning.name)
 
-    def _laid_out(self, rows: DataFrame, one_day: bool = False) -> DataFrame:
+    def _laid_out(
+        self, rows: DataFrame, one_day: bool = False, sizes: Mapping[str, int] | None = None
+    ) -> DataFrame:
         """`rows` with their partition, arranged so that they make few files but keep tasks busy."""
         name = self.partitioning.name
         stored = conform(rows, self.schema).withColumn(name, self.partitioning.value)
@@ -207,6 +216,9 @@ class PartitionedTable(Table):
         # equal rows. So days that hold a large share of the rows are cut into pieces first.
         if one_day:
             salted = stored.withColumn("_salt", F.spark_partition_id())
+        elif sizes is not None:
+            hot = HotKeys.among(name, sizes, sum(sizes.values()) / PIECES_OF_A_WRITE)
+            salted = hot.with_one_salt(stored.withColumn(name, F.col(name).cast("string")), "_salt")
         else:
             salted = HotKeys.of(stored, name, PIECES_OF_A_WRITE).with_one_salt(stored, "_salt")
         return salted.hint("rebalance", name, "_salt").drop("_salt")

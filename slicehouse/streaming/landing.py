@@ -55,9 +55,15 @@ def drop_resent_lines(warehouse: Warehouse, lines: DataFrame) -> list[DataStream
     table = distinct_lines(warehouse)
 
     def append_new(batch: DataFrame, _: int) -> None:
-        stored = narrowed(table.read(table.partitions_of(batch)), batch, "order_id")
+        # Each pass over a batch reads all its columns, so one pass finds both days and orders.
+        by_order_and_day = batch.groupBy("order_id", day_of("last_update").alias("last_update"))
+        touched = materialize(by_order_and_day.count())
+        days = table.partitions_of(touched, weight="count")
+        stored = table.read(days)
+        if days.keys() & table.partitions():
+            stored = narrowed(stored, touched, "order_id")
         copies = batch.withColumn("new", F.lit(True)).union(stored.withColumn("new", F.lit(False)))
         firsts = copies.groupBy(*batch.columns).agg(F.every("new").alias("new")).where("new")
-        table.append(materialize(firsts.drop("new")))
+        table.append(firsts.drop("new"), sizes=days)
 
     return [for_each_batch(lines, warehouse, table.name, append_new)]

@@ -16,7 +16,7 @@ from slicehouse.sources import files
 from slicehouse.sources.journal import Change, append, upsert
 from slicehouse.sources.schemas import BIGINT, DATE, STRING, schema
 from slicehouse.sources.tables import PartitionedTable, Table, by_day, by_month
-from tests.support import bag, data_files, frame, march, stopped_at
+from tests.support import bag, counted_reads, data_files, frame, march, stopped_at, values
 
 NOTES = schema(id=BIGINT, day=DATE, text=STRING)
 OLD = [(1, march(1), "old"), (2, march(2), "old"), (3, march(3), "old")]
@@ -65,6 +65,18 @@ def test_day_with_a_flood_of_equal_rows_is_written_by_several_tasks(spark, daily
     assert sum(file.day > date(2022, 1, 1) for file in per_file) == 99
 
 
+def test_append_with_known_sizes_reads_its_rows_once_and_cuts_large_days(spark, daily, as_if_large):
+    day = "date_add(DATE '2021-01-01', int(if(id % 3 = 0, 0, id % 100))) AS day"
+    rows = spark.range(0, 300_000, 1, 16).selectExpr("1 AS id", day, "'same' AS text")
+    sizes = daily.partitions_of(rows.groupBy("day").count(), weight="count")
+    assert sizes == daily.partitions_of(rows)
+
+    with counted_reads(spark) as read:
+        daily.append(rows, sizes)
+    per_file = values(daily.read().groupBy(F.input_file_name()).count(), "count")
+    assert read == [300_000] and sum(per_file) == 300_000 + len(OLD) and max(per_file) < 50_000
+
+
 def test_failed_replace_keeps_the_old_rows(spark, daily):
     broken = spark.range(1).select("id", F.lit(march(1)), F.raise_error("unreadable"))
     with pytest.raises(Exception, match="unreadable"):

@@ -28,6 +28,7 @@ from tests.support import (
     frame,
     march,
     stopped_at,
+    values,
     write_tables,
 )
 
@@ -117,6 +118,31 @@ def test_resent_lines_are_dropped_across_restarts(warehouse, deliver):
     assert bag(landing.distinct_lines(warehouse).read(), "created") == bag(zip(moments))
 
 
+def test_dropping_resent_lines_reads_a_batch_twice_and_stored_lines_once(
+    spark, warehouse, deliver, as_if_large
+):
+    lines = [{**line(n % 10, at(1 + n % 2)), "product_id": n} for n in range(1500)]
+    deliver("drop-resent-lines", order_items=lines[:1000])
+    with counted_reads(spark) as read:
+        deliver("drop-resent-lines", order_items=lines[500:])
+    assert 2000 <= read[0] < 3 * 1000 + 100
+    assert values(landing.distinct_lines(warehouse).read(), "product_id") == list(range(1500))
+
+
+def test_resent_lines_are_dropped_amid_nulls_floods_and_empty_batches(
+    warehouse, deliver, as_if_large
+):
+    odd = [line(None, at(5)), line(-(2**63), None), {"order_id": 2}]
+    deliver("drop-resent-lines", order_items=[line(1, at(5))] * 300 + odd * 2)
+    deliver("drop-resent-lines", order_items=[])
+    deliver("drop-resent-lines", order_items=[line(1, at(6))])
+    forget_last_batch(warehouse)
+    deliver("drop-resent-lines", order_items=[line(1, at(5)), *odd[1:]])
+    assert bag(landing.distinct_lines(warehouse).read(), "order_id", "last_update") == bag(
+        [(1, at(5)), (1, at(6)), (None, at(5)), (-(2**63), None), (2, None)]
+    )
+
+
 def test_late_line_corrects_its_hour_and_a_repeated_batch_counts_once(warehouse, deliver):
     deliver("hourly-revenue", order_items=[line(1, at(1, 9, 59)), line(2, at(20)), line(3, None)])
     forget_last_batch(warehouse)

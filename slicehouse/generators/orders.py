@@ -87,6 +87,13 @@ class OrderRequest:
     placed_at: datetime
 
 
+class Choices(NamedTuple):
+    """The customers and the products that a draw picks from, each numbered by id."""
+
+    buyers: Numbered
+    assortment: Numbered
+
+
 class DrawnOrders(NamedTuple):
     """New orders with their ids and lines."""
 
@@ -95,14 +102,26 @@ class DrawnOrders(NamedTuple):
     lines: DataFrame
 
 
-def add_orders(sales: Sales, target: Sales, request: OrderRequest) -> range:
+def add_orders(
+    sales: Sales,
+    target: Sales,
+    request: OrderRequest,
+    choices: Choices | None = None,
+    first_free: int | None = None,
+) -> range:
     """Append random orders and their lines to `target`, both or neither, and return the new ids.
 
     `target` may be `sales` itself. The ids come from its sequence. Without one they go on from the
     greatest id in either, counting those of deleted orders that have left lines in `target`.
+
+    A caller that adds orders repeatedly can pass the `choices` of `sales`, and an id `first_free`
+    that it knows to be above all stored ones, so that neither is worked out again.
     """
-    first_id = target.take_ids("orders", request.count, first_free_order_id(sales, target)).start
-    drawn = draw_orders(sales.source("customers"), sales.source("products"), first_id, request)
+    if first_free is None:
+        first_free = first_free_order_id(sales, target)
+    first_id = target.take_ids("orders", request.count, first_free).start
+    customers, products = sales.source("customers"), sales.source("products")
+    drawn = draw_orders(customers, products, first_id, request, choices)
     target.insert(orders=drawn.orders, order_items=drawn.lines)
     return drawn.ids
 
@@ -110,15 +129,27 @@ def add_orders(sales: Sales, target: Sales, request: OrderRequest) -> range:
 def first_free_order_id(sales: Sales, target: Sales) -> int:
     """The id after those of all orders in `sales` and `target`, and those that its lines name."""
     named_by_lines = target.stored("order_items").select(F.col("order_id").alias("id"))
+    if target is sales:
+        return next_id(sales.source("orders"), named_by_lines)
     return next_id(sales.source("orders"), target.stored("orders"), named_by_lines)
 
 
+def choices_among(customers: DataFrame, products: DataFrame) -> Choices:
+    """Number the customers and the products. The result holds for as long as their ids do."""
+    spark, tables = customers.sparkSession, {"customer": customers, "product": products}
+    return Choices(*run_side_by_side(spark, lambda what: _numbered(tables[what], what), tables))
+
+
 def draw_orders(
-    customers: DataFrame, products: DataFrame, first_id: int, request: OrderRequest
+    customers: DataFrame,
+    products: DataFrame,
+    first_id: int,
+    request: OrderRequest,
+    choices: Choices | None = None,
 ) -> DrawnOrders:
     """New orders and their lines. Without customers there are none; without products, no lines."""
-    spark, tables = customers.sparkSession, {"customer": customers, "product": products}
-    buyers, assortment = run_side_by_side(spark, lambda what: _numbered(tables[what], what), tables)
+    spark = customers.sparkSession
+    buyers, assortment = choices or choices_among(customers, products)
     profile, placed_at = request.profile, timestamp(request.placed_at)
     order = Draws(request.seed, ["order_id"])
     last_id = first_id + (request.count if buyers.count else 0)

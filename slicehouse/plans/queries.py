@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from slicehouse.dimensions.products import ProductDimension
 from slicehouse.functions.dates import days_through
+from slicehouse.generators.orders import choices_among
 from slicehouse.operators.narrowing import narrowed
 from slicehouse.period import FEED_RUN_TIME, LAST_DAY
 from slicehouse.plans.daily import Account, run_audit, run_day
@@ -44,8 +45,13 @@ def simulate_sales_days(
     sales = copy_with_sequence(folder_of(spark, data), new_folder(spark, "sales"))
     warehouse = Warehouse.scratch(spark)
     count = sales.source("customers").count() if count is None else count
+    # The days change no customer or product, and every id after the first comes from the sequence.
+    choices = choices_among(sales.source("customers"), sales.source("products"))
+    first_free = None
     for day in days_through(first, last):
-        simulate_day(sales, warehouse, day, count, seed)
+        first_free = simulate_day(
+            sales, warehouse, day, count, seed, choices=choices, first_free=first_free
+        ).stop
 
     orders = warehouse.staging("orders").read().withColumnRenamed("source_id", "order_id")
     staged = warehouse.staging("order_items").read().selectExpr("order_id", "true AS is_staged")

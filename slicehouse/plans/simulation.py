@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, time
 
 from slicehouse.functions.dates import ONE_DAY
-from slicehouse.generators.orders import OrderRequest, ShortBaskets, add_orders
+from slicehouse.generators.orders import Choices, OrderRequest, ShortBaskets, add_orders
 from slicehouse.session import run_side_by_side
 from slicehouse.sources.folder import DataFolder
 from slicehouse.sources.protocols import Sales, Staging
@@ -29,11 +29,22 @@ def copy_with_sequence(sales: Sales, folder: str) -> DataFolder:
 
 
 def simulate_day(
-    sales: Sales, staging: Staging, day: date, count: int, seed: int, ids_of_others: int = 1
-) -> None:
-    """Add `count` orders at noon, let other writers take some ids, and stage the day that night."""
+    sales: Sales,
+    staging: Staging,
+    day: date,
+    count: int,
+    seed: int,
+    ids_of_others: int = 1,
+    choices: Choices | None = None,
+    first_free: int | None = None,
+) -> range:
+    """Add `count` orders at noon, let other writers take some ids, and stage the day that night.
+
+    Returns the ids of the new orders. `choices` and `first_free` are those of `add_orders`.
+    """
     request = OrderRequest(ShortBaskets(), count, seed, datetime.combine(day, ORDERS_ARE_PLACED))
-    ids = add_orders(sales, sales, request)
+    ids = add_orders(sales, sales, request, choices, first_free)
     sales.take_ids("orders", ids_of_others, first_free=ids.stop)
     run_time = datetime.combine(day + ONE_DAY, FEEDS_RUN)
     load_slices(sales, staging, (ORDERS, ORDER_ITEMS), day, run_time)
+    return ids

@@ -8,9 +8,11 @@ from unittest import mock
 import pytest
 
 from slicehouse.dimensions.products import dimension_table
+from slicehouse.generators import orders
 from slicehouse.plans.backfill import backfill, backfill_state
 from slicehouse.plans.daily import run_audit, run_day
 from slicehouse.plans.queries import simulate_sales_days
+from slicehouse.plans.simulation import copy_with_sequence, simulate_day
 from slicehouse.sources.folder import DataFolder
 from slicehouse.sources.tables import Table
 from slicehouse.staging.feeds import FEEDS
@@ -102,3 +104,42 @@ def test_rehearsed_days_skip_the_ids_that_another_writer_took(spark, tmp_path):
     assert [(row.order_id, row.execution_date) for row in rows] == expected
     assert all(row.customer_id in (4, 5) and row.order_date == row.execution_date for row in rows)
     assert all(1 <= row.staged_lines == row.source_lines <= 11 for row in rows)
+
+
+def test_rehearsal_numbers_its_choices_and_looks_for_a_free_id_only_once(spark, sales):
+    with (
+        mock.patch.object(orders, "number_rows", wraps=orders.number_rows) as numberings,
+        mock.patch.object(orders, "next_id", wraps=orders.next_id) as searches,
+    ):
+        assert simulate_sales_days(spark, sales, march(10), march(11)).count() == 8
+
+    assert numberings.call_count == 2
+    scanned = [path for c in searches.call_args_list for t in c.args for path in t.inputFiles()]
+    assert len(scanned) == len(set(scanned)) == 2
+
+
+@pytest.mark.parametrize(
+    "customers, products", [([4, 4, None, 5], [1, 1, None]), ([4], []), ([], [1])]
+)
+def test_rehearsal_equals_separate_days_on_null_repeated_and_missing_ids(
+    spark, warehouse, tmp_path, customers, products
+):
+    data_dir = write_tables(
+        tmp_path / "sales",
+        src_customers=zip(customers),
+        src_products=zip(products),
+        src_orders=zip([7, 7, None]),
+        src_order_items=zip([-3, None]),
+    )
+    copy = copy_with_sequence(DataFolder(spark, data_dir), str(tmp_path / "copy"))
+    for day in (march(1), march(2)):
+        simulate_day(copy, warehouse, day, count=5, seed=3)
+    lines = bag(warehouse.staging("order_items").read(), "order_id")
+    staged = bag(warehouse.staging("orders").read(), "source_id", "customer_id", "order_date")
+
+    rehearsed = simulate_sales_days(spark, data_dir, march(1), march(2), count=5, seed=3)
+    assert len(staged) == (10 if customers else 0)
+    assert bag(rehearsed) == bag(
+        (order, customer or 0, day, day, lines[(order,)], lines[(order,)])
+        for order, customer, day in staged
+    )
